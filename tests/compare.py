@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from datetime import UTC, datetime
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -26,21 +27,14 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC)
-    return tuple(value) if isinstance(value, list) else value
-
-
 def records(rows: DataFrame | pa.Table) -> list[dict]:
-    """Rows as dictionaries, with instants in UTC whatever the machine's zone."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    """Rows as dictionaries. Instants carry their zone, so the machine's own plays no role."""
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def in_order(rows) -> list[tuple]:
-    """Tuples in a fixed order that tolerates nulls and ignores floats."""
-    return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples in ascending order, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -55,18 +49,36 @@ def _type_name(kind: pa.DataType) -> str:
     return str(kind)
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _sorted(table: pa.Table) -> pa.Table:
+    """The table ordered by its exact columns, with lists as text and times as numbers."""
+
+    def comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+        if pa.types.is_list(column.type):
+            return pc.binary_join(column, "\x1f")
+        return column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+
+    table = pa.table([comparable(column) for column in table.columns], table.column_names)
+    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
+    return table.sort_by([(name, "ascending") for name in exact])
+
+
+def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(left.type):
+        return np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    both_null = pc.and_(left.is_null(), right.is_null())
+    return pc.coalesce(pc.equal(left, right), both_null).to_numpy()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = ([(f.name, _type_name(f.type)) for f in t.schema] for t in (actual, expected))
     assert got == wanted, f"columns {got}, expected {wanted}"
-    for got, wanted in zip(tuples(actual), tuples(expected)):
-        assert all(map(_same, got, wanted)), f"row {got}, expected {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    agrees = np.all(list(map(_agreement, actual.columns, expected.columns)), axis=0)
+    differing = np.flatnonzero(~agrees)[:1]
+    assert records(actual.take(differing)) == records(expected.take(differing)), (
+        f"row {records(actual.take(differing))}, expected {records(expected.take(differing))}"
+    )
 
 
 def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
