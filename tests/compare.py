@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillmart.schemas import TableSpec
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of `folder` as a view."""
@@ -83,3 +85,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
     assert_same_table(rows.toArrow(), run_sql(folder, statement))
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column in ascending order, nulls first."""
+    return [value for (value,) in tuples(rows.select(name))]
+
+
+def stored_rows(folder: str, spec: TableSpec, row_type: type) -> list[tuple]:
+    """An input table read without Spark."""
+    return [row_type(**row) for row in records(run_sql(folder, f"FROM {spec.name}"))]

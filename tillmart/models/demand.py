@@ -32,7 +32,8 @@ def daily_units(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def _ordinary_days(history: DataFrame, start: date) -> DataFrame:
     """The shop's `shop_units` on each day up to `start`, silent days included."""
-    calendar = history.agg(F.sequence(F.min("order_date"), F.lit(start - timedelta(1))).alias("all"))
+    eve = F.lit(start - timedelta(days=1))
+    calendar = history.agg(F.sequence(F.min("order_date"), eve).alias("all"))
     totals = history.groupBy("order_date").agg(F.sum("units").alias("shop_units"))
     usual = F.median("shop_units").over(Window.partitionBy(F.year("order_date"), "weekday"))
     return (
@@ -54,7 +55,10 @@ def forecast_units(units: DataFrame, start: date, end: date) -> DataFrame:
 
     history = units.where(F.col("order_date") < start)
     weekday = Window.partitionBy("weekday")
-    profile = F.try_divide(*(recent(of, _MIX_HALF_LIFE).over(weekday) for of in ("shop_units", "1")))
+    profile = F.try_divide(
+        recent("shop_units", _MIX_HALF_LIFE).over(weekday),
+        recent("1", _MIX_HALF_LIFE).over(weekday),
+    )
     days = materialize(_ordinary_days(history, start).withColumn("profile", profile))
     level, shop_units = days.agg(
         F.try_divide(recent("shop_units", _LEVEL_HALF_LIFE), recent("profile", _LEVEL_HALF_LIFE)),
@@ -81,15 +85,17 @@ def backtest(
     units = materialize(daily_units(fact, products))
     day = ["category", "order_date"]
     day_of_last_week = F.date_add(F.lit(start), F.datediff("order_date", F.lit(start)) % 7 - 7)
+    last_week = units.toDF("category", "repeated", "repeated_units")
     compared = materialize(
         forecast_units(units, start, end)
         .join(units.toDF(*day, "actual_units"), day, "left")
         .withColumn("repeated", day_of_last_week)
-        .join(units.toDF("category", "repeated", "repeated_units"), ["category", "repeated"], "left")
+        .join(last_week, ["category", "repeated"], "left")
         .fillna(0, ["actual_units", "repeated_units"])
     )
     errors = compared.agg(
-        *(F.sum(F.abs(F.col("actual_units") - F.col(f"{of}_units"))) for of in ("forecast", "repeated"))
+        F.sum(F.abs(F.col("actual_units") - F.col("forecast_units"))),
+        F.sum(F.abs(F.col("actual_units") - F.col("repeated_units"))),
     ).first()
     report_metrics(warehouse, "demand_forecast", {"absolute_error": errors})
     return compared.select(*day, "actual_units", "forecast_units")

@@ -1,7 +1,7 @@
 """The models, ready to learn and test on a folder of input tables.
 
-Saved models and their measures go to `warehouse`, by default a new one under the session's shared
-folder.
+Saved models and their measures go to the warehouse at `output`, by default a new one in the
+session's shared folder.
 """
 
 from __future__ import annotations
@@ -30,56 +30,54 @@ LAST_FOUR_WEEKS = date(2024, 12, 4)
 YEAR_END = date(2024, 12, 31)
 
 
-def customer_segments(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every customer in one of five segments learned from recency, frequency and spend."""
     habits = buying_habits(Inputs(spark, folder).sales())
-    model = segments.learn_segments(warehouse or Warehouse.scratch(spark), habits)
+    model = segments.learn_segments(Warehouse.at(spark, output), habits)
     return segments.assign_segments(habits, model)
 
 
 def repeat_purchase_model(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    output: str | None = None,
     start: date = LAST_QUARTER,
     end: date = YEAR_END,
 ) -> DataFrame:
     """Each earlier buyer's probability of buying in a period, and whether they did."""
     sales = Inputs(spark, folder).sales()
-    return repeat_purchase.backtest(warehouse or Warehouse.scratch(spark), sales, start, end)
+    return repeat_purchase.backtest(Warehouse.at(spark, output), sales, start, end)
 
 
 def category_demand_forecast(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    output: str | None = None,
     start: date = LAST_FOUR_WEEKS,
     end: date = YEAR_END,
 ) -> DataFrame:
     """Forecast and actual units per category and day of a period."""
-    inputs, warehouse = Inputs(spark, folder), warehouse or Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     return demand.backtest(warehouse, inputs.sales(), inputs.products("category"), start, end)
 
 
 def product_recommendations(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    output: str | None = None,
     cutoff: date = LAST_QUARTER,
 ) -> DataFrame:
     """The ten products to offer each customer, learned from the purchases before `cutoff`."""
     sales = Inputs(spark, folder).sales()
-    return recommendations.backtest(warehouse or Warehouse.scratch(spark), sales, cutoff)
+    return recommendations.backtest(Warehouse.at(spark, output), sales, cutoff)
 
 
 def suggest_product_categories(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """A category for every current product, judged by its name and by the other products."""
     products = Inputs(spark, folder).products("product_name", "category")
-    return categories.suggest_and_report(warehouse or Warehouse.scratch(spark), products)
+    return categories.suggest_and_report(Warehouse.at(spark, output), products)
 
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:

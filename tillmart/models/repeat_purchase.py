@@ -60,7 +60,9 @@ def customers_at(fact: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame
     )
 
 
-def learn_model(warehouse: Warehouse, fact: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
+def learn_model(
+    warehouse: Warehouse, fact: DataFrame, cutoff: date, horizon: timedelta
+) -> DataFrame:
     """Learn from sales before `cutoff`, and save and return the weights."""
     examples = materialize(
         customers_at(fact, cutoff - horizon, horizon).select(

@@ -47,9 +47,10 @@ def learn_segments(
     if customers:
         points = habits.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-        centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1])
-    rows = [(number, centre, means, scales) for number, centre in enumerate(centres)]
-    return warehouse.write(SEGMENT_MODEL, literal_rows(warehouse.spark, rows, SEGMENT_MODEL.columns))
+        centres = sorted(fitted.clusterCenters(), key=lambda centre: centre[-1])
+    rows = [(number, centre.tolist(), means, scales) for number, centre in enumerate(centres)]
+    model = literal_rows(warehouse.spark, rows, SEGMENT_MODEL.columns)
+    return warehouse.write(SEGMENT_MODEL, model)
 
 
 def assign_segments(habits: DataFrame, model: DataFrame) -> DataFrame:

@@ -81,7 +81,10 @@ def score_sales(fact: DataFrame, product_history: DataFrame) -> DataFrame:
     profiles = sales.groupBy(*TRAITS).count()
     for trait in TRAITS:
         profiles = profiles.withColumn(f"n_{trait}", F.sum("count").over(Window.partitionBy(trait)))
-    surprises = {t: F.ln(F.max(f"n_{t}").over(Window.partitionBy()) / F.col(f"n_{t}")) for t in TRAITS}
+    surprises = {
+        trait: F.ln(F.max(f"n_{trait}").over(Window.partitionBy()) / F.col(f"n_{trait}"))
+        for trait in TRAITS
+    }
     strongest = F.greatest(
         *(F.struct(size.alias("size"), F.lit(t).alias("trait")) for t, size in surprises.items())
     )

@@ -48,20 +48,17 @@ def with_version_at(
         F.struct(*VERSION_ORDER, *values).alias("version"),
     ).where(F.col("since") < F.col("until"))
 
-    busy = spans.groupBy(key).count().where(F.col("count") > few_versions)
-    (most_versions,) = busy.agg(F.max("count")).first()
-    if not most_versions:
+    busy = materialize(spans.groupBy(key).count().where(F.col("count") > few_versions).select(key))
+    if busy.isEmpty():
         return _join_periods(events, _periods_of_few(spans, key), key, at, name)
 
-    busy = materialize(busy.select(key))
     if fits_broadcast(busy):
         busy = F.broadcast(busy)
     quiet_events, quiet_spans = (lookup(rows, busy, [key], "left_anti") for rows in (events, spans))
     busy_events, busy_spans = (lookup(rows, busy, [key], "left_semi") for rows in (events, spans))
-    busy_periods = _periods_of_many(busy_spans, key, most_versions)
     return union_all(
         _join_periods(quiet_events, _periods_of_few(quiet_spans, key), key, at, name),
-        _merge_timelines(busy_events, busy_periods, key, at, name),
+        _merge_timelines(busy_events, _periods_of_many(busy_spans, key), key, at, name),
     )
 
 
@@ -98,36 +95,50 @@ def _join_periods(events: DataFrame, periods: DataFrame, key: str, at: str, name
     return unpin(joined, [key]).withColumn(name, period.version).drop("period")
 
 
-def _periods_of_many(spans: DataFrame, key: str, most_versions: int) -> DataFrame:
-    """The start and winner of each period, in n log n rows however the versions overlap.
+def _periods_of_many(spans: DataFrame, key: str) -> DataFrame:
+    """The start, `number` and winner of each period, in n log n rows however versions overlap.
 
-    A key's periods are numbered, and grouped into cells of 1, 2, 4, ... periods. Each version
-    bids for the outermost whole cells that it covers at every size. A period's winner is the
-    best bid on any cell that holds it.
+    Every start and end of a version begins a period. Numbering these in order also ranks the
+    versions: of two that compete, the one whose start has the higher number wins.
     """
+    record_id = F.col("version.record_id").alias("record_id")
     bounds = materialize(
-        spans.select(key, F.explode(F.array("since", "until")).alias("since")).distinct()
+        union_all(
+            spans.select(key, "since", record_id, "version"),
+            spans.select(key, F.col("until").alias("since"), record_id),
+        )
     )
-    numbering = GroupOrder.of(bounds, [key], ["since"])
+    numbering = GroupOrder.of(bounds, [key], ["since", "record_id"])
     periods = materialize(numbering.with_totals_before(bounds, number=F.lit(1)))
+    ranges = periods.groupBy(key, "record_id").agg(
+        F.min("number").alias("first"), F.max("number").alias("end")
+    )
+    winners = _latest_covering(periods.drop("version"), materialize(ranges), key)
+    versions = periods.select(key, F.col("number").alias("first"), "version")
+    return lookup(winners, versions, [key, "first"])
 
-    ends = periods.select(key, F.col("since").alias("until"), F.col("number").alias("end_number"))
-    numbered = lookup(lookup(spans, periods, [key, "since"]), ends, [key, "until"])
-    sizes = F.explode(F.lit([2**power for power in range((2 * most_versions).bit_length())]))
-    first_cell = F.expr("(number + size - 1) div size")
-    last_cell = F.expr("end_number div size - 1")
+
+def _latest_covering(points: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Add to each point the greatest `first` of the ranges up to `end` that hold its `number`.
+
+    Numbers are grouped into cells of 1, 2, 4, ... Each range bids for the outermost whole cells
+    that it covers at every size, and a point takes the best bid on any cell that holds it.
+    """
+    (longest,) = ranges.agg(F.max(F.col("end") - F.col("first"))).first()
+    sizes = F.explode(F.lit([2**power for power in range(longest.bit_length())]))
+    first_cell, last_cell = F.expr("(first + size - 1) div size"), F.expr("end div size - 1")
     bids = (
-        numbered.withColumn("size", sizes)
+        ranges.withColumn("size", sizes)
         .where(first_cell <= last_cell)
         .withColumn("cell", F.explode(F.array(first_cell, last_cell)))
         .groupBy(key, "size", "cell")
-        .agg(F.max("version").alias("version"))
+        .agg(F.max("first").alias("first"))
     )
-    cells = periods.withColumn("size", sizes).withColumn("cell", F.expr("number div size"))
+    cells = points.withColumn("size", sizes).withColumn("cell", F.expr("number div size"))
     return (
         lookup(cells, bids, [key, "size", "cell"])
-        .groupBy(key, "since")
-        .agg(F.max("version").alias("version"))
+        .groupBy(points.columns)
+        .agg(F.max("first").alias("first"))
     )
 
 
@@ -136,14 +147,15 @@ def _merge_timelines(
 ) -> DataFrame:
     """Sort events among the period starts, and give each the period that began last."""
     # A period has no tiebreak, so it sorts before the events of the moment at which it begins.
+    period = F.struct("version").alias("period")
     timeline = materialize(
         union_all(
             events.withColumn("tiebreak", F.xxhash64(*events.columns)),
-            periods.select(key, F.col("since").alias(at), F.struct("version").alias("period")),
+            periods.select(key, F.col("since").alias(at), "number", period),
         )
     )
     return (
-        GroupOrder.of(timeline, [key], [at, "tiebreak"])
+        GroupOrder.of(timeline, [key], [at, "tiebreak", "number"])
         .with_previous(timeline, "in_force", F.col("period"))
         .where(F.isnull("period"))
         .select(*events.columns, F.col("in_force.version").alias(name))

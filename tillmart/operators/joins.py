@@ -25,9 +25,9 @@ def unpin(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step counts on the join's partitioning. A neighbouring aggregate or join on the same
-    keys would silently switch that off; restating the keys keeps it on.
+    keys would silently switch that off. Restating each key as the least of itself keeps it on.
     """
-    return rows.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
+    return rows.withColumns({key: F.least(key, key) for key in keys})
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

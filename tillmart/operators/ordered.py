@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,49 +24,73 @@ SAMPLES_PER_BLOCK = 16
 _BLOCKS_PER_PARTITION = 4
 
 _BLOCK = "_block"
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
-class GroupOrder:
-    """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
+class _Cuts:
+    """Where the hot groups are cut: a sorted array of `count` values of `position`."""
 
-    `order` must tell a group's rows apart. `block` numbers the blocks of the hot groups and is
-    null elsewhere; it is `None` if no group is hot.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    block: Column | None = None
+    points: Column
+    count: int
+    position: Column
+    is_hot: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
-        """Find the hot groups of `rows`. This reads them twice, so materialize costly rows."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
         blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
         fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
         group = F.xxhash64(F.lit(0), *keys)
         position = F.struct(group.alias("_group"), *order)
         positions = rows.select(position.alias("position"))
-        sample = (
+        # Positions travel as JSON, which brings every type back unchanged.
+        marks = (
             positions.sample(fraction, seed=0)
             .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-            .select(F.explode("sample").alias("position"))
+            .select(F.posexplode("sample").alias("index", "position"))
+            .where(F.col("index") % SAMPLES_PER_BLOCK == 0)
             .select(
                 F.col("position._group").alias("group"),
                 F.to_json("position", EXACT_JSON).alias("text"),
             )
             .collect()
         )
-        marks = sample[::SAMPLES_PER_BLOCK]
-        cuts = [mark for before, mark in zip(marks, marks[1:]) if before.group == mark.group]
+        cuts = [mark for before, mark in pairwise(marks) if before.group == mark.group]
         if not cuts:
-            return cls(keys, order)
-        cut_points = F.from_json(
+            return None
+        points = F.from_json(
             F.lit(f"[{','.join(cut.text for cut in cuts)}]"),
             f"array<{positions.schema['position'].dataType.simpleString()}>",
             EXACT_JSON,
         )
-        is_hot = group.isin(sorted({cut.group for cut in cuts}))
-        return cls(keys, order, F.when(is_hot, _count_up_to(cut_points, len(cuts), position)))
+        return cls(points, len(cuts), position, group.isin(sorted({cut.group for cut in cuts})))
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts up to each row of a hot group, found by binary search."""
+        block, position = F.col(_BLOCK), F.col(_POSITION)
+        rows = rows.withColumns({_BLOCK: F.when(self.is_hot, 0), _POSITION: self.position})
+        for power in reversed(range(self.count.bit_length())):
+            further = block + 2**power
+            is_passed = F.get(self.points, further - 1) <= position
+            rows = rows.withColumn(_BLOCK, F.when(is_passed, further).otherwise(block))
+        return rows.drop(_POSITION)
+
+
+@dataclass(frozen=True)
+class GroupOrder:
+    """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
+
+    `order` must tell a group's rows apart. `cuts` is `None` if no group is hot.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: _Cuts | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
+        """Find the hot groups of `rows`. This reads them twice, so materialize costly rows."""
+        return cls(keys, order, _Cuts.find(rows, keys, order))
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null `value` among the group's earlier rows."""
@@ -108,19 +133,18 @@ class GroupOrder:
 
         `values` gives for each new column the value of a row and the summary of a block.
         """
-        if self.block is None:
+        if self.cuts is None:
             group = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: over(row, group) for name, (row, _) in values.items()})
 
-        rows = rows.withColumn(_BLOCK, self.block)
         block = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
         block_id = F.struct(*self.keys, _BLOCK).alias("_block_id")
-        within = rows.select(
+        within = self.cuts.with_block(rows).select(
             "*", block_id, *(over(row, block).alias(f"_own_{n}") for n, (row, _) in values.items())
         )
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         across = (
-            rows.where(F.col(_BLOCK).isNotNull())
+            self.cuts.with_block(rows.where(self.cuts.is_hot))
             .groupBy(*self.keys, _BLOCK)
             .agg(*(summary.alias(name) for name, (_, summary) in values.items()))
             .select(block_id, *(over(F.col(n), blocks).alias(f"_carried_{n}") for n in values))
@@ -135,15 +159,3 @@ class GroupOrder:
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(
-            F.get(ascending, count + stride - 1) <= value, count + stride
-        ).otherwise(count),
-    )

@@ -86,10 +86,10 @@ def refresh_customers(warehouse: Warehouse, snapshots: DataFrame, strict: bool =
     """Merge exports into the history, then bring the dimension level with it.
 
     Each step knows from its table what it has done, so a run that stopped in between resumes
-    with the second.
+    with the second. The outcome has the dimension and the number of rejected exports.
     """
-    merge_exports(warehouse, snapshots)
-    return load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS, strict)
+    rejected = merge_exports(warehouse, snapshots).findings
+    return Outcome(load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS, strict).version, rejected)
 
 
 def compact_history(warehouse: Warehouse) -> DataFrame:

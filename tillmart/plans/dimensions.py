@@ -1,4 +1,4 @@
-"""What the customer and the product dimension share: merging changes and taking the current rows."""
+"""What both dimensions share: merging changes into a history and taking its current rows."""
 
 from __future__ import annotations
 

@@ -36,20 +36,34 @@ def publish_mart(warehouse: Warehouse, fact: DataFrame, strict: bool = False) ->
 def refresh_mart(warehouse: Warehouse, sources: FactSources) -> Outcome:
     """Recompute the dates of the sales loaded since the last refresh; the first builds all.
 
-    The newest `created_at` is committed together with the mart, so it never runs ahead of it.
-    Touched dates are rebuilt rather than added to, which makes a rerun harmless.
+    The newest `created_at` and the number of sales are committed together with the mart, so they
+    never run ahead of it. Touched dates are rebuilt rather than added to, which makes a rerun
+    harmless. Corrections to old sales and new names in a dimension need `publish_mart`.
     """
-    version = warehouse.table(MART_SALES_DAILY).version()
-    loaded_through = version.notes.get("loaded_through")
-    newest = F.unix_micros(F.max("created_at"))
-    if loaded_through is None:
-        (mark,) = sources.sales().agg(newest).first()
-        return Outcome(version.replace(daily_mart(sources.fact()), loaded_through=mark))
-
-    new_sales = sources.sales().where(F.col("created_at") > instant_of_micros(loaded_through))
-    marks = dict(new_sales.groupBy("order_date").agg(newest).collect())
-    if not marks:
+    version, sales = warehouse.table(MART_SALES_DAILY).version(), sources.sales()
+    mark, sale_count = version.notes.get("loaded_through"), sales.count()
+    newest = F.unix_micros(F.max("created_at")).alias("newest")
+    if mark is None:
+        (mark,) = sales.agg(newest).first()
+        mart = daily_mart(sources.fact())
+        return Outcome(version.replace(mart, loaded_through=mark, sale_count=sale_count))
+
+    new_sales = sales.where(F.col("created_at") > instant_of_micros(mark))
+    loads = new_sales.groupBy("order_date").agg(newest, F.count("*").alias("sales")).collect()
+    days = {load.order_date for load in loads}
+    # A slow load can commit after a quicker one with a later run time, and so lie below the mark.
+    if version.notes["sale_count"] + sum(load.sales for load in loads) != sale_count:
+        days.update(version.table.partitions_of(_miscounted_days(sales, version.read())))
+    if not days:
         return Outcome(version)
-    days = list(marks)
-    rebuilt = daily_mart(sources.fact_of_days(days))
-    return Outcome(version.replace_partitions(rebuilt, days, loaded_through=max(marks.values())))
+    mark = max((load.newest for load in loads), default=mark)
+    mart = daily_mart(sources.fact_of_days(days))
+    return Outcome(
+        version.replace_partitions(mart, days, loaded_through=mark, sale_count=sale_count)
+    )
+
+
+def _miscounted_days(sales: DataFrame, mart: DataFrame) -> DataFrame:
+    """The dates on which the mart counts more or fewer orders than there are sales."""
+    balance = mart.select("order_date", "total_order").union(sales.select("order_date", F.lit(-1)))
+    return balance.groupBy("order_date").agg(F.sum("total_order").alias("gap")).where("gap != 0")

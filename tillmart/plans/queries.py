@@ -1,8 +1,9 @@
 """The load plans, ready to run on a folder of input tables.
 
-Each works in a new warehouse under the session's shared folder, leaves the inputs untouched and
-returns the table that it has written. To keep a lasting warehouse, call the plans themselves or
-use the command line.
+Each leaves the inputs untouched, writes to the warehouse at `output`, by default a new one in the
+session's shared folder, and returns the table that it has written. Called again with the same
+`output`, it finishes what is left and doubles nothing. Where a load is `strict`, any finding stops
+it before it publishes.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from tillmart.schemas import (
     PRODUCT_CHANGES,
     PRODUCT_HISTORY,
     PRODUCTS,
+    STORED_TABLES,
 )
 from tillmart.session import materialize, run_together
 from tillmart.sources.customer_exports import latest_export
@@ -51,27 +53,27 @@ QUARTER_LOAD = LoadWindow(RUN_AT, start=datetime(2024, 12, 15), end=datetime(202
 MORNING_LOAD = LoadWindow(datetime(2024, 12, 22, 5, 30))
 
 
-def _load_feed(inputs: Inputs, feed: Feed, window: LoadWindow) -> DataFrame:
-    warehouse = inputs.scratch_warehouse(feed.sales)
+def _load_feed(inputs: Inputs, output: str | None, feed: Feed, window: LoadWindow) -> DataFrame:
+    warehouse = inputs.adopt_into(output, feed.sales)
     return sales_loads.load_sales(warehouse, feed, inputs.read(feed.deliveries), window).read()
 
 
 def load_online_sales(
-    spark: SparkSession, folder: str, window: LoadWindow = QUARTER_LOAD
+    spark: SparkSession, folder: str, output: str | None = None, window: LoadWindow = QUARTER_LOAD
 ) -> DataFrame:
     """The web orders after appending the window's new ones from every sound JSON file."""
-    return _load_feed(Inputs(spark, folder), ONLINE_FEED, window)
+    return _load_feed(Inputs(spark, folder), output, ONLINE_FEED, window)
 
 
 def load_offline_sales(
-    spark: SparkSession, folder: str, window: LoadWindow = QUARTER_LOAD
+    spark: SparkSession, folder: str, output: str | None = None, window: LoadWindow = QUARTER_LOAD
 ) -> DataFrame:
     """The store sales after appending the window's new ones from every sound CSV file."""
-    return _load_feed(Inputs(spark, folder), OFFLINE_FEED, window)
+    return _load_feed(Inputs(spark, folder), output, OFFLINE_FEED, window)
 
 
 def default_window_sales(
-    spark: SparkSession, folder: str, window: LoadWindow = MORNING_LOAD
+    spark: SparkSession, folder: str, output: str | None = None, window: LoadWindow = MORNING_LOAD
 ) -> DataFrame:
     """The stored sales that a run covers: by default 24 hours online, two dates in stores."""
     inputs = Inputs(spark, folder)
@@ -80,7 +82,7 @@ def default_window_sales(
 
 
 def concurrent_load_commits(
-    spark: SparkSession, folder: str, backfill: LoadWindow = QUARTER_LOAD
+    spark: SparkSession, folder: str, output: str | None = None, backfill: LoadWindow = QUARTER_LOAD
 ) -> DataFrame:
     """Run a backfill and a daily load of overlapping windows into one table at the same time.
 
@@ -88,7 +90,7 @@ def concurrent_load_commits(
     and whether one of the two loads added it.
     """
     inputs = Inputs(spark, folder)
-    warehouse = inputs.scratch_warehouse(ONLINE_SALES)
+    warehouse = inputs.adopt_into(output, ONLINE_SALES)
     end, half_day = backfill.bounds()[1], timedelta(hours=12)
     daily = LoadWindow(backfill.run_at, start=end - half_day, end=end + half_day)
     load = partial(sales_loads.load_sales, warehouse, ONLINE_FEED, inputs.read(ONLINE_FILES))
@@ -104,106 +106,128 @@ def concurrent_load_commits(
 
 
 def load_sales_with_quarantine(
-    spark: SparkSession, folder: str, run_at: datetime = RUN_AT
+    spark: SparkSession, folder: str, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Load both feeds record by record, and return what became of each record."""
     inputs = Inputs(spark, folder)
-    warehouse = inputs.scratch_warehouse(ONLINE_SALES, OFFLINE_SALES)
+    warehouse = inputs.adopt_into(output, ONLINE_SALES, OFFLINE_SALES)
     deliveries = {feed: inputs.read(feed.deliveries) for feed in FEEDS}
     return sales_loads.load_with_quarantine(warehouse, deliveries, run_at)
 
 
 def upsert_offline_corrections(
-    spark: SparkSession, folder: str, run_at: datetime = RUN_AT
+    spark: SparkSession, folder: str, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """The store sales after the last resent record of each sale has updated or entered them."""
     inputs = Inputs(spark, folder)
-    warehouse, lines = inputs.scratch_warehouse(OFFLINE_SALES), inputs.read(OFFLINE_LINES)
+    warehouse, lines = inputs.adopt_into(output, OFFLINE_SALES), inputs.read(OFFLINE_LINES)
     return sales_loads.merge_corrections(warehouse, OFFLINE_FEED, lines, run_at)
 
 
-def load_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def load_customer_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The customer history after merging the newest export, if that is free of faults."""
     inputs = Inputs(spark, folder)
     export = latest_export(inputs.read(CUSTOMER_SNAPSHOTS))
-    return customers.merge_exports(inputs.scratch_warehouse(CUSTOMER_HISTORY), export).read()
+    return customers.merge_exports(inputs.adopt_into(output, CUSTOMER_HISTORY), export).read()
 
 
-def replay_customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def replay_customer_snapshots(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The customer history after merging every faultless export, oldest first."""
     inputs = Inputs(spark, folder)
     backlog = inputs.read(CUSTOMER_SNAPSHOTS)
-    return customers.merge_exports(inputs.scratch_warehouse(CUSTOMER_HISTORY), backlog).read()
+    return customers.merge_exports(inputs.adopt_into(output, CUSTOMER_HISTORY), backlog).read()
 
 
-def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+def load_customers(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The customer dimension: each customer's open version."""
-    warehouse = Inputs(spark, folder).scratch_warehouse(CUSTOMER_HISTORY)
-    return load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS).read()
+    warehouse = Inputs(spark, folder).adopt_into(output, CUSTOMER_HISTORY)
+    return load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS, strict).read()
 
 
-def refresh_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_customer_dimension(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The customer dimension after the newest export has been merged into the history."""
     inputs = Inputs(spark, folder)
     export = latest_export(inputs.read(CUSTOMER_SNAPSHOTS))
-    return customers.refresh_customers(inputs.scratch_warehouse(CUSTOMER_HISTORY), export).read()
+    warehouse = inputs.adopt_into(output, CUSTOMER_HISTORY)
+    return customers.refresh_customers(warehouse, export, strict).read()
 
 
-def compact_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def compact_customer_history(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The customer history with neighbouring versions that record no change united."""
-    return customers.compact_history(Inputs(spark, folder).scratch_warehouse(CUSTOMER_HISTORY))
+    return customers.compact_history(Inputs(spark, folder).adopt_into(output, CUSTOMER_HISTORY))
 
 
-def repair_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def repair_customer_history(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The customer history without gaps, overlaps or second open versions."""
-    return customers.repair_history(Inputs(spark, folder).scratch_warehouse(CUSTOMER_HISTORY))
+    return customers.repair_history(Inputs(spark, folder).adopt_into(output, CUSTOMER_HISTORY))
 
 
-def load_products(spark: SparkSession, folder: str) -> DataFrame:
+def load_products(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The product dimension: each product's open version."""
-    warehouse = Inputs(spark, folder).scratch_warehouse(PRODUCT_HISTORY)
-    return load_dimension(warehouse, PRODUCT_HISTORY, PRODUCTS).read()
+    warehouse = Inputs(spark, folder).adopt_into(output, PRODUCT_HISTORY)
+    return load_dimension(warehouse, PRODUCT_HISTORY, PRODUCTS, strict).read()
 
 
-def merge_product_history(spark: SparkSession, folder: str) -> DataFrame:
+def merge_product_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The product history after applying the catalogue edits."""
     inputs = Inputs(spark, folder)
     edits = inputs.read(PRODUCT_CHANGES)
-    return products.merge_edits(inputs.scratch_warehouse(PRODUCT_HISTORY), edits).read()
+    return products.merge_edits(inputs.adopt_into(output, PRODUCT_HISTORY), edits).read()
 
 
 def create_and_seed_tables(
-    spark: SparkSession, folder: str, run_at: datetime = RUN_AT
+    spark: SparkSession, folder: str, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Create the mart's tables, and return the product history with the starter products."""
-    return set_up(Inputs(spark, folder).scratch_warehouse(PRODUCT_HISTORY), run_at).read()
+    return set_up(Inputs(spark, folder).adopt_into(output, PRODUCT_HISTORY), run_at).read()
 
 
-def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_sales(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The sales fact: both channels with current customer and product names."""
     fact = Inputs(spark, folder).fact_sources().fact()
-    return publish_fact(Warehouse.scratch(spark), fact).read()
+    return publish_fact(Warehouse.at(spark, output), fact, strict).read()
 
 
-def load_mart_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+def load_mart_sales_daily(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The daily mart: units, amount and orders per day, product, customer, channel and store."""
     fact = Inputs(spark, folder).fact_sources().fact()
-    return publish_mart(Warehouse.scratch(spark), fact).read()
+    return publish_mart(Warehouse.at(spark, output), fact, strict).read()
 
 
 def refresh_mart_end_to_end(
-    spark: SparkSession, folder: str, window: LoadWindow = QUARTER_LOAD
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    window: LoadWindow = QUARTER_LOAD,
+    strict: bool = False,
 ) -> DataFrame:
     """The daily mart after every load has run, starting from the raw deliveries."""
-    return refresh_all(Inputs(spark, folder), Warehouse.scratch(spark), window)
+    inputs = Inputs(spark, folder)
+    return refresh_all(inputs, inputs.adopt_into(output, *STORED_TABLES), window, strict)
 
 
-def export_channel_files(spark: SparkSession, folder: str) -> DataFrame:
+def export_channel_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every sale as read back from the JSON and CSV exports."""
-    return export_channels(Inputs(spark, folder).scratch_warehouse(ONLINE_SALES, OFFLINE_SALES))
+    return export_channels(Inputs(spark, folder).adopt_into(output, ONLINE_SALES, OFFLINE_SALES))
 
 
-def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
+def publish_to_database(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Deliver dimensions, fact and mart to the session's database; returns their row counts."""
     inputs, database = Inputs(spark, folder), Database.of_session(spark)
     fact = materialize(inputs.fact_sources().fact())

@@ -31,11 +31,11 @@ from tillmart.schemas import (
     ONLINE_SALES,
     PRODUCT_HISTORY,
     PRODUCTS,
-    STORED_TABLES,
     TableSpec,
 )
 from tillmart.session import run_together
 from tillmart.sources.customer_exports import latest_export
+from tillmart.sources.drop_folder import DropFolder
 from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED, Feed
 from tillmart.sources.inputs import Inputs
 from tillmart.storage.files import Folder
@@ -95,14 +95,13 @@ def published_sources(warehouse: Warehouse) -> FactSources:
 
 
 def refresh_all(
-    inputs: Inputs, warehouse: Warehouse, window: LoadWindow, strict: bool = False
+    inputs: Inputs | DropFolder, warehouse: Warehouse, window: LoadWindow, strict: bool = False
 ) -> DataFrame:
     """Run every load once its inputs are published, and return the mart.
 
     Loads that do not depend on each other run side by side. Rejected files and exports are
     recorded and hold up nothing. Called again with the same window, it does what is unfinished.
     """
-    inputs.adopt_into(warehouse, *STORED_TABLES)
     spark, once = warehouse.spark, RunLog.of(warehouse, window).once
 
     def dimension(history: TableSpec, current: TableSpec) -> None:

@@ -16,7 +16,7 @@ from tillmart.plans.outcome import Outcome, announce
 from tillmart.schemas import TableSpec
 from tillmart.session import materialize, run_together
 from tillmart.sources.feeds import Feed
-from tillmart.sources.violations import MALFORMED, UNREADABLE, VIOLATIONS
+from tillmart.sources.violations import VIOLATIONS
 from tillmart.storage.merge import append_new
 from tillmart.storage.warehouse import Warehouse
 
@@ -55,20 +55,11 @@ def load_sales(
 ) -> Outcome:
     """Append the window's new sales from all sound files, stamped with the run time.
 
-    A file is rejected for any fault of a record in the window. Records outside it, or without a
-    date, are dropped unchecked; but one that cannot be read or has a malformed date might lie in
-    the window, so it rejects its file too. Of records that share an id, the first sent is loaded.
+    A file with any of the feed's `offences` loads nothing and is reported with the first. Of
+    records that share an id, the first sent is loaded.
     """
-    in_window = feed.in_window(window)
-    undatable = F.filter(
-        "violations",
-        lambda found: (found.rule == UNREADABLE)
-        | ((found.rule == MALFORMED) & (found.field == feed.time_field)),
-    )
-    records = feed.records(deliveries).where(in_window | F.isnull(feed.time_field))
-    accepted, rejected = screen_files(
-        feed, records, F.when(in_window, F.col("violations")).otherwise(undatable)
-    )
+    records = feed.records(deliveries).where(feed.in_window(window) | F.isnull(feed.time_field))
+    accepted, rejected = screen_files(feed, records, feed.offences(window))
     start, end = window.bounds()
     rejected = rejected.withColumns({"window_start": F.lit(start), "window_end": F.lit(end)})
     append_new(warehouse.table(REJECTED_FILES).version(), rejected)

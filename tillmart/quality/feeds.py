@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import local_date
+from tillmart.functions.clock import LoadWindow, local_date
+from tillmart.functions.money import total
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
+from tillmart.sources.csv_lines import header_names
 from tillmart.sources.customer_exports import export_records
 from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED, Feed
-from tillmart.sources.offline_feed import header_names
 from tillmart.sources.online_feed import online_elements
 from tillmart.sources.violations import DUPLICATE, violation
 
@@ -24,6 +25,34 @@ def feed_violations(feed: Feed, deliveries: DataFrame) -> DataFrame:
     return feed.without_copies(faulty.select("file_id", "record_no", F.inline_outer("violations")))
 
 
+def preview_load(feed: Feed, deliveries: DataFrame, window: LoadWindow) -> DataFrame:
+    """Per file with records: whether a load of `window` would take it, and what it would leave out.
+
+    A load drops the records outside its window without a word; this shows how many they are.
+    """
+    inside = F.col("inside")
+    records = feed.records(deliveries).select(
+        "file_id",
+        "record_no",
+        "price",
+        feed.in_window(window).alias("inside"),
+        (F.size(feed.offences(window)) > 0).alias("offends"),
+    )
+    verdict = F.when(F.bool_or("offends"), "rejected").when(F.bool_or(inside), "accepted")
+    return (
+        feed.without_copies(records)
+        .groupBy(F.lit(feed.name).alias("feed"), "file_id")
+        .agg(
+            verdict.otherwise("out_of_window").alias("verdict"),
+            F.count_if("offends").alias("offences"),
+            F.count_if(inside).alias("records_inside"),
+            (F.count("record_no") - F.count_if(inside)).alias("records_outside"),
+            total(F.when(inside, F.col("price"))).alias("revenue_inside"),
+            total(F.when(~inside, F.col("price"))).alias("revenue_outside"),
+        )
+    )
+
+
 def column_drift(online_files: DataFrame, offline_lines: DataFrame) -> DataFrame:
     """Per delivered file, the expected columns that are 'missing' and the 'unknown' ones."""
     objects = online_elements(online_files).where(F.isnotnull("record_no"))

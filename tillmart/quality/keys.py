@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total
+from tillmart.functions.text import fold
 from tillmart.operators.history import open_versions
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
@@ -56,3 +57,18 @@ def orphan_keys(sales: DataFrame, history: DataFrame, dimension: str) -> DataFra
         .where(F.isnotnull("reason"))
         .select("dimension", "key_value", "reason", "sale_count", "revenue")
     )
+
+
+def misspelt_keys(sales: DataFrame, history: DataFrame, dimension: str) -> DataFrame:
+    """Orphan ids that differ from exactly one current id only in case or outer spaces."""
+    key = f"{dimension}_id"
+    spellings = (
+        open_versions(history)
+        .groupBy(fold(key).alias("spelling"))
+        .agg(F.min(key).alias("suggested_id"), (F.min(key) == F.max(key)).alias("is_sole"))
+        .where("is_sole")
+    )
+    orphans = orphan_keys(sales, history, dimension).withColumn("spelling", fold("key_value"))
+    return lookup(orphans, spellings, ["spelling"], "inner").select(
+        "dimension", "key_value", "suggested_id", "sale_count", "revenue"
+    )

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.clock import LoadWindow
 from tillmart.operators.rows import union_all
+from tillmart.plans.queries import QUARTER_LOAD
 from tillmart.quality import feeds, histories, identity, keys, sales
 from tillmart.schemas import (
     CUSTOMER_HISTORY,
@@ -19,7 +21,7 @@ from tillmart.schemas import (
     PRODUCT_HISTORY,
 )
 from tillmart.sources.customer_exports import latest_export
-from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED
+from tillmart.sources.feeds import FEEDS, OFFLINE_FEED, ONLINE_FEED
 from tillmart.sources.inputs import Inputs
 
 
@@ -41,6 +43,16 @@ def validate_offline_lines(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(line_id, "file_id", "field", "rule", "bad_value")
 
 
+def preview_sales_load(
+    spark: SparkSession, folder: str, window: LoadWindow = QUARTER_LOAD
+) -> DataFrame:
+    """Which delivered files a load would take or reject, and what its window would leave out."""
+    inputs = Inputs(spark, folder)
+    return union_all(
+        *(feeds.preview_load(feed, inputs.read(feed.deliveries), window) for feed in FEEDS)
+    )
+
+
 def validate_customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, malformed dates and repeated ids in every customer export."""
     return feeds.export_violations(Inputs(spark, folder).read(CUSTOMER_SNAPSHOTS))
@@ -97,6 +109,16 @@ def check_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def match_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan ids that are only a current id misspelt, with the id that was probably meant."""
+    inputs = Inputs(spark, folder)
+    all_sales = inputs.sales()
+    return union_all(
+        keys.misspelt_keys(all_sales, inputs.read(CUSTOMER_HISTORY), "customer"),
+        keys.misspelt_keys(all_sales, inputs.read(PRODUCT_HISTORY), "product"),
+    )
+
+
 def check_prices_against_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose amount differs from the list price that was in force."""
     inputs = Inputs(spark, folder)

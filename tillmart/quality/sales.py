@@ -20,7 +20,9 @@ def price_differences(sales: DataFrame, product_history: DataFrame) -> DataFrame
     """Sales whose amount is not their quantity times the list price at the time of sale."""
     sale = ["transaction_type", "order_id", "product_id", "quantity", "price"]
     timed = sales.where(F.isnotnull("sold_local")).select(*sale, "sold_local")
-    priced = with_version_at(timed, product_history, "product_id", "sold_local", ["price"], "listed")
+    priced = with_version_at(
+        timed, product_history, "product_id", "sold_local", ["price"], "listed"
+    )
     difference = F.col("price") - F.col("quantity") * F.col("listed.price")
     return priced.where(difference != 0).select(
         *sale,
@@ -29,6 +31,44 @@ def price_differences(sales: DataFrame, product_history: DataFrame) -> DataFrame
     )
 
 
+def control_totals(sales: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFrame:
+    """Per date and channel, the sales and whether fact and mart hold the same count and sums.
+
+    The dates that do not agree are the ones to backfill.
+    """
+
+    def layer(name: str, rows: DataFrame, *measures: Column | str) -> DataFrame:
+        picked = rows.select(F.lit(name), "order_date", "transaction_type", *measures)
+        return picked.toDF("layer", "order_date", "transaction_type", "sales", "units", "amount")
+
+    def totals_of(name: str) -> Column:
+        def own(measure: str) -> Column:
+            return F.when(F.col("layer") == name, F.col(measure)).otherwise(0)
+
+        return F.struct(
+            F.sum(own("sales")).alias("sale_count"),
+            F.sum(own("units")).alias("units"),
+            total(own("amount")).alias("revenue"),
+        ).alias(name)
+
+    layers = union_all(
+        layer("stored", sales, F.lit(1), "quantity", "price"),
+        layer("fact", fact, F.lit(1), "quantity", "price"),
+        layer("mart", mart, "total_order", "total_quantity", "total_price_paid"),
+    )
+    return (
+        layers.groupBy("order_date", "transaction_type")
+        .agg(*map(totals_of, ("stored", "fact", "mart")))
+        .select(
+            "order_date",
+            "transaction_type",
+            "stored.*",
+            (F.col("fact") == F.col("stored")).alias("fact_agrees"),
+            (F.col("mart") == F.col("stored")).alias("mart_agrees"),
+        )
+    )
+
+
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Exact nulls, distinct values and top frequency of every column, from a single scan."""
 

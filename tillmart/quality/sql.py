@@ -45,6 +45,33 @@ FROM checked WHERE rule IS NOT NULL
 UNION ALL
 SELECT line_id, file_id, NULL, 'unreadable', NULL FROM offline_records WHERE NOT readable"""
 
+PREVIEW_SALES_LOAD = f"""
+WITH {ONLINE_RECORDS}, {OFFLINE_RECORDS},
+records AS (
+    SELECT 'online' AS feed, file_id, price, well_formed,
+        (order_date BETWEEN '2024-12-15 00:00:00+07' AND '2025-03-25 00:00:00+07') IS TRUE
+            AS inside,
+        order_date IS NULL AND json_type(e, 'order_date') <> 'NULL' AS undatable
+    FROM online_records
+    UNION ALL
+    SELECT 'online', file_id, NULL, false, NULL, true FROM arrays WHERE elements IS NULL
+    UNION ALL
+    SELECT 'offline', file_id, price, well_formed,
+        (transaction_date BETWEEN '2024-12-15' AND '2025-03-25') IS TRUE,
+        NOT readable
+            OR transaction_date IS NULL AND cells[list_position(names, 'transaction_date')] <> ''
+    FROM offline_records
+)
+SELECT feed, file_id,
+    CASE WHEN bool_or(offends) THEN 'rejected' WHEN bool_or(inside) THEN 'accepted'
+        ELSE 'out_of_window' END AS verdict,
+    count(*) FILTER (offends) AS offences, count(*) FILTER (inside) AS records_inside,
+    count(*) FILTER (NOT inside) AS records_outside,
+    coalesce(sum(price) FILTER (inside), 0)::decimal(28, 2) AS revenue_inside,
+    coalesce(sum(price) FILTER (NOT inside), 0)::decimal(28, 2) AS revenue_outside
+FROM (SELECT *, undatable OR inside AND NOT well_formed AS offends FROM records)
+GROUP BY feed, file_id"""
+
 VALIDATE_CUSTOMER_SNAPSHOTS = f"""
 WITH {EXPORT_RECORDS}
 SELECT row_id, snapshot_at, field, 'null' AS rule, bad_value
@@ -154,6 +181,18 @@ SELECT 'product', product_id,
 FROM sales WHERE product_id NOT IN (SELECT product_id FROM product_history WHERE valid_to IS NULL)
 GROUP BY product_id"""
 
+MATCH_ORPHAN_KEYS = f"""
+WITH orphans AS ({CHECK_ORPHAN_KEYS}),
+known AS (
+    SELECT 'customer' AS dimension, customer_id AS id FROM customer_history WHERE valid_to IS NULL
+    UNION
+    SELECT 'product', product_id FROM product_history WHERE valid_to IS NULL
+)
+SELECT dimension, key_value, min(id) AS suggested_id, sale_count, revenue
+FROM orphans JOIN known USING (dimension)
+WHERE translate(trim(key_value, ' '), {_A_TO_Z}) = translate(trim(id, ' '), {_A_TO_Z})
+GROUP BY ALL HAVING count(*) = 1"""
+
 CHECK_PRICES_AGAINST_CATALOG = f"""
 WITH {SALES}
 SELECT transaction_type, order_id, product_id, quantity, s.price, h.price AS list_price,

@@ -21,11 +21,9 @@ from tillmart.session import materialize
 
 def first_sales(fact: DataFrame) -> DataFrame:
     """Each customer's earliest sale; an undated one only for a customer who has no other."""
-    sales = fact.select(
-        "customer_id", "order_date", "transaction_type", "order_id", "store_id", "product_id", "price"
-    )
-    order = [F.isnull("order_date"), "order_date", "transaction_type", "order_id"]
-    return first_per_key(sales, ["customer_id"], order)
+    order = ["order_date", "transaction_type", "order_id"]
+    sales = fact.select("customer_id", *order, "store_id", "product_id", "price")
+    return first_per_key(sales, ["customer_id"], [F.isnull("order_date"), *order])
 
 
 def new_customer_spend_tiers(
@@ -150,8 +148,9 @@ def tier_migration(fact: DataFrame, tiers: SpendTiers = SpendTiers()) -> DataFra
         .groupBy("customer_id", "quarter_start")
         .agg(spend_when(1).alias("before"), spend_when(0).alias("after"))
     )
-    from_tier, to_tier = (F.coalesce(tiers.of(moves[s]), F.lit("None")) for s in ("before", "after"))
-    return moves.groupBy("quarter_start", from_tier.alias("from_tier"), to_tier.alias("to_tier")).agg(
+    from_tier = F.coalesce(tiers.of(F.col("before")), F.lit("None")).alias("from_tier")
+    to_tier = F.coalesce(tiers.of(F.col("after")), F.lit("None")).alias("to_tier")
+    return moves.groupBy("quarter_start", from_tier, to_tier).agg(
         F.count("*").alias("customer_count"),
         (total("after") - total("before")).cast(DIFFERENCE).alias("spend_change"),
     )

@@ -15,7 +15,9 @@ from tillmart.reports.months import recent_since
 from tillmart.session import materialize
 
 
-def top_categories(fact: DataFrame, products: DataFrame, months: int = 3, top: int = 5) -> DataFrame:
+def top_categories(
+    fact: DataFrame, products: DataFrame, months: int = 3, top: int = 5
+) -> DataFrame:
     """The categories with the most distinct orders in the latest active months."""
     recent = fact.where(F.col("order_date") >= recent_since(fact, months))
     ranking = [F.desc("total_order"), F.asc_nulls_last("category")]

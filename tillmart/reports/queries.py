@@ -143,10 +143,12 @@ def approx_category_orders(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.category_orders(inputs.sales(), inputs.products("category"))
 
 
-def approx_rolling_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_customers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store daily summaries, and estimate from them the customers of the last 7 and 30 days."""
     sketches = estimates.daily_customer_sketches(Inputs(spark, folder).sales())
-    stored = Warehouse.scratch(spark).write(estimates.DAILY_CUSTOMERS, sketches)
+    stored = Warehouse.at(spark, output).write(estimates.DAILY_CUSTOMERS, sketches)
     return estimates.rolling_customers(stored)
 
 

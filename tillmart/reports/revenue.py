@@ -79,7 +79,8 @@ def revenue_growth(fact: DataFrame) -> DataFrame:
 def rolling_revenue(fact: DataFrame) -> DataFrame:
     """Each store's daily revenue without gaps, with 7-day, 28-day and month-to-date totals."""
     calendar = Window.partitionBy(*STORE).orderBy("order_date")
-    days_covered = F.coalesce(F.datediff(F.lead("order_date").over(calendar), "order_date"), F.lit(1))
+    next_sale_day = F.lead("order_date").over(calendar)
+    days_covered = F.coalesce(F.datediff(next_sale_day, "order_date"), F.lit(1))
     series = (
         _store_days(fact)
         .withColumn("days_covered", days_covered)

@@ -6,9 +6,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillmart.functions.clock import local_date, month_start
 
@@ -33,6 +33,17 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the declared columns and types. A null where none may be fails the job."""
+
+        def checked(column: StructField) -> Column:
+            value = F.col(column.name).cast(column.dataType)
+            if not column.nullable:
+                value = F.coalesce(value, F.raise_error(f"{self.name}.{column.name} is null"))
+            return value.alias(column.name)
+
+        return rows.select(*map(checked, self.schema))
+
     def partition(self) -> Column:
         return self.derive_partition() if self.derive_partition else F.col(self.partition_by)
 

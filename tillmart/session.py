@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_fallback_users: Counter[tuple[SparkSession, str]] = Counter()
+_fallback_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,15 +76,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session leaves unset."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Apply, for the duration of the block, those settings that the session leaves unset.
+
+    Jobs that run side by side share such a setting, and the last of them takes it back.
+    """
+    with _fallback_lock:
+        applied = [
+            name
+            for name in settings
+            if _fallback_users[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _fallback_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _fallback_lock:
+            for name in applied:
+                _fallback_users[spark, name] -= 1
+                if not _fallback_users[spark, name]:
+                    del _fallback_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -1 +1 @@
-"""Readers for the input tables, the two sales feeds and the customer exports."""
+"""Readers for input tables and delivered files: the two sales feeds and the customer exports."""

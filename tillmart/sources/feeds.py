@@ -13,6 +13,7 @@ from tillmart.operators.rows import first_per_key, last_per_key
 from tillmart.schemas import OFFLINE_LINES, OFFLINE_SALES, ONLINE_FILES, ONLINE_SALES, TableSpec
 from tillmart.sources.offline_feed import OFFLINE_FIELDS, offline_records
 from tillmart.sources.online_feed import ONLINE_FIELDS, online_records
+from tillmart.sources.violations import MALFORMED, UNREADABLE
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,19 @@ class Feed:
     def in_window(self, window: LoadWindow) -> Column:
         return F.coalesce(self.covered_by(window, self.time_field), F.lit(False))
 
+    def offences(self, window: LoadWindow) -> Column:
+        """Those violations of a record for which a load of `window` rejects its whole file.
+
+        Records outside the window, or without a date, go unchecked. But one that cannot be read
+        or has a malformed date might lie in the window, so it offends too.
+        """
+        undatable = F.filter(
+            "violations",
+            lambda found: (found.rule == UNREADABLE)
+            | ((found.rule == MALFORMED) & (found.field == self.time_field)),
+        )
+        return F.when(self.in_window(window), F.col("violations")).otherwise(undatable)
+
     def without_copies(self, records: DataFrame) -> DataFrame:
         """Each record once. Only deliveries without a key can repeat a row."""
         return records if self.deliveries.key else records.distinct()

@@ -1,4 +1,8 @@
-"""The folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
+"""The folder of input tables, each a Parquet file or folder called `<table>.parquet`.
+
+For reading, a warehouse serves as well. So every report, check and model can run on the tables
+that the loads have published.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,9 @@ from tillmart.operators.history import current_versions
 from tillmart.operators.sales import FactSources, unite_channels
 from tillmart.schemas import (
     CUSTOMER_HISTORY,
+    OFFLINE_LINES,
     OFFLINE_SALES,
+    ONLINE_FILES,
     ONLINE_SALES,
     PRODUCT_HISTORY,
     TableSpec,
@@ -29,7 +35,15 @@ class Inputs:
         return f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        published = Warehouse(self.spark, self.folder).table(spec).version()
+        if published.number:
+            return published.read()
+        rows = self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        # Feed text packs so tightly that a scan too small to fill the cores is still slow to parse.
+        if spec in (ONLINE_FILES, OFFLINE_LINES):
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        return rows
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
@@ -61,12 +75,9 @@ class Inputs:
             self.products("product_name"),
         )
 
-    def adopt_into(self, warehouse: Warehouse, *specs: TableSpec) -> Warehouse:
-        """Let the given tables start from these inputs, where the warehouse still lacks them."""
+    def adopt_into(self, root: str | None, *specs: TableSpec) -> Warehouse:
+        """The warehouse at `root`, where those given tables that it lacks start from the inputs."""
+        warehouse = Warehouse.at(self.spark, root)
         for spec in specs:
             warehouse.table(spec).create(adopt=self.path(spec))
         return warehouse
-
-    def scratch_warehouse(self, *specs: TableSpec) -> Warehouse:
-        """A new warehouse in the shared folder whose given tables start from these inputs."""
-        return self.adopt_into(Warehouse.scratch(self.spark), *specs)

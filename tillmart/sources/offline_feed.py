@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.forms import parse_amount, parse_date, parse_integer
-from tillmart.functions.text import csv_fields, drop_carriage_return
 from tillmart.operators.rows import evaluate_once, none_null
+from tillmart.sources.csv_lines import bind_cells
 from tillmart.sources.violations import UNKNOWN, field_violation, record_violations, violation
 
 _TEXT_FIELDS = ("store_id", "transaction_id", "customer_id", "product_id")
@@ -16,37 +16,20 @@ _PARSED_FIELDS = {"quantity": parse_integer, "price": parse_amount, "transaction
 OFFLINE_FIELDS = (*_TEXT_FIELDS, *_PARSED_FIELDS)
 
 
-def header_names() -> Column:
-    """The column names in `header_text`, or null if it is not valid CSV."""
-    return csv_fields(drop_carriage_return(F.col("header_text")))
-
-
-def _delivered(name: str) -> Column:
-    """The line's value under a header name; null if there is no such name or it is empty."""
-    index = F.array_position("names", name).cast("int") - 1
-    return F.nullif(F.get("values", index), F.lit(""))
-
-
 def offline_records(lines: DataFrame) -> DataFrame:
     """Typed store sales in the shape that `Feed` describes, with `line_id` as `record_no`.
 
     Values bind to the header's names, so a file may order its columns as it likes. Empty lines
     give nothing. Copies of a line are kept, because most uses reduce them at no extra shuffle.
     """
-    split = (
-        lines.withColumn("raw_text", drop_carriage_return(F.col("line_text")))
-        .where(F.col("raw_text") != "")
-        .withColumns({"names": header_names(), "values": csv_fields(F.col("raw_text"))})
-    )
-    readable = F.coalesce(F.array_size("names") == F.array_size("values"), F.lit(False))
-    typed = {name: _delivered(name) for name in _TEXT_FIELDS}
-    typed |= {name: parse(F.trim(_delivered(name))) for name, parse in _PARSED_FIELDS.items()}
-    typed = {name: F.when(readable, value) for name, value in typed.items()}
+    cells = F.col("cells")
+    typed = {name: cells[name] for name in _TEXT_FIELDS}
+    typed |= {name: parse(F.trim(cells[name])) for name, parse in _PARSED_FIELDS.items()}
 
     complete = none_null(*OFFLINE_FIELDS) & (F.size("names") == len(OFFLINE_FIELDS))
     violations = record_violations(
         [
-            field_violation(name, F.array_contains("names", name), _delivered(name), F.col(name))
+            field_violation(name, F.array_contains("names", name), cells[name], F.col(name))
             for name in OFFLINE_FIELDS
         ],
         F.transform(
@@ -55,8 +38,8 @@ def offline_records(lines: DataFrame) -> DataFrame:
         ),
     )
     return (
-        evaluate_once(split, {**typed, "readable": readable})
-        .withColumn("well_formed", complete)
+        evaluate_once(bind_cells(lines, OFFLINE_FIELDS), typed)
+        .withColumns({"readable": cells.isNotNull(), "well_formed": complete})
         .select(
             "file_id",
             F.col("line_id").alias("record_no"),

@@ -53,20 +53,21 @@ def online_elements(files: DataFrame) -> DataFrame:
     """
     parsed = files.withColumn("elements", json_elements(F.col("body")))
     readable = F.col("elements").isNotNull()
-    elements = parsed.select(
-        "file_id",
-        "received_at",
-        readable.alias("readable"),
-        F.when(~readable, F.col("body")).alias("unreadable_body"),
-        F.coalesce("elements", F.array(F.lit(None).cast("variant"))).alias("elements"),
-    ).select("*", F.posexplode("elements").alias("index", "element"))
     fields = F.col("element").try_cast("map<string, variant>")
-    return elements.withColumns(
-        {
-            "record_no": F.when(F.col("readable"), F.col("index") + 1),
-            "fields": F.coalesce(fields, F.create_map().cast("map<string, variant>")),
-        }
-    ).drop("elements", "index")
+    return (
+        parsed.select(
+            "file_id",
+            "received_at",
+            readable.alias("readable"),
+            F.when(~readable, F.col("body")).alias("unreadable_body"),
+            "elements",
+        )
+        .select("*", F.posexplode_outer("elements").alias("index", "element"))
+        .where(F.isnotnull("index") | ~F.col("readable"))
+        .withColumn("record_no", F.col("index") + 1)
+        .withColumn("fields", F.coalesce(fields, F.create_map().cast("map<string, variant>")))
+        .drop("elements", "index")
+    )
 
 
 def online_records(files: DataFrame) -> DataFrame:

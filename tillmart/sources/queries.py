@@ -14,15 +14,13 @@ from tillmart.storage.warehouse import Warehouse
 UNREADABLE_FILES = TableSpec("unreadable_files", "file_id bigint, received_at timestamp")
 
 
-def read_online_json(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def read_online_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One typed row per order in the JSON files, null where a value is not in its form.
 
-    Files that are no JSON array give no row. They are listed in `warehouse`, by default a new one.
+    Files that are no JSON array give no row. They are listed in the warehouse at `output`.
     """
     files = Inputs(spark, folder).read(ONLINE_FILES)
-    (warehouse or Warehouse.scratch(spark)).write(UNREADABLE_FILES, unreadable_files(files))
+    Warehouse.at(spark, output).write(UNREADABLE_FILES, unreadable_files(files))
     records = online_records(files).where(F.isnotnull("record_no"))
     return records.select("file_id", "record_no", *ONLINE_FIELDS, "well_formed")
 

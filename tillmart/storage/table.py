@@ -74,7 +74,7 @@ class Table:
         several tasks. A caller that gives `rows_per_file` has distributed the rows itself.
         """
         spec, load = self.spec, f"load={uuid.uuid4()}"
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in spec.schema))
+        rows = spec.conform(rows)
         if spec.partition_by:
             rows = rows.withColumn(spec.partition_by, spec.partition())
             if not rows_per_file:

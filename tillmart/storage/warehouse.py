@@ -19,9 +19,9 @@ class Warehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse at `root`; without one, a new one in the session's shared folder."""
+        return cls(spark, root or scratch_path(spark, "warehouse"))
 
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])

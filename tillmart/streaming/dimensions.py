@@ -64,7 +64,8 @@ def open_catalog(warehouse: Warehouse, product_history: DataFrame) -> None:
 
 def _latest_states(states: DataFrame) -> DataFrame:
     """Per product the state that takes effect last; a starting row wins a tie with an edit."""
-    return last_per_key(states, ["product_id"], ["effective_at", F.isnull("change_id"), "change_id"])
+    precedence = ["effective_at", F.isnull("change_id"), "change_id"]
+    return last_per_key(states, ["product_id"], precedence)
 
 
 def track_catalog(edits: DataFrame) -> StreamJob:

@@ -13,6 +13,8 @@ from tillmart.operators.rows import labels_where, none_null
 from tillmart.operators.sales import daily_mart, dated, sales_fact
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
 from tillmart.session import materialize
+from tillmart.storage.merge import append_new
+from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming.runner import MicroBatch, StreamJob
 
 PARKED_SALES = TableSpec(
@@ -42,19 +44,40 @@ def _adding_up(spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*spec.key).agg(*measures)
 
 
+def _name_or_park(
+    sales: DataFrame, customers: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The sales that get both names, and the others with the dimensions that lack them."""
+    fact = materialize(sales_fact(sales, customers, products))
+    is_named = none_null("customer_name", "product_name")
+    missing = labels_where({name: F.isnull(f"{name}_name") for name in ("customer", "product")})
+    return fact.where(is_named), fact.where(~is_named).withColumn("missing_dimensions", missing)
+
+
 def feed_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Append each sale to the fact, or park it if its customer or product is unknown."""
 
     def process(batch: MicroBatch) -> None:
-        fact = materialize(sales_fact(batch.rows, customers, products))
-        is_named = none_null("customer_name", "product_name")
-        missing = labels_where({name: F.isnull(f"{name}_name") for name in ("customer", "product")})
-        batch.append(PARKED_SALES, fact.where(~is_named).withColumn("missing_dimensions", missing))
-        batch.append(FACT_SALES, fact.where(is_named))
+        named, parked = _name_or_park(batch.rows, customers, products)
+        batch.append(PARKED_SALES, parked)
+        batch.append(FACT_SALES, named)
 
     return StreamJob("fact_sales", sales, process, FACT_SALES)
 
 
+def release_parked(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> int:
+    """Move the parked sales that the dimensions now know into the fact; returns their number.
+
+    The fact is committed first and takes each sale once, so a stop in between loses nothing.
+    """
+    waiting = warehouse.table(PARKED_SALES).version()
+    sales = waiting.read().drop("customer_name", "product_name")
+    named, parked = _name_or_park(sales, customers, products)
+    released = append_new(warehouse.table(FACT_SALES).version(), named)
+    waiting.replace(parked)
+    return released
+
+
 def feed_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Add each batch's totals to the mart, rewriting only the dates that the batch touches."""
 

@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
-Each reads its tables as file streams, works off what has arrived in a new warehouse under the
-session's shared folder, and returns the table that it keeps.
+Each reads its tables as file streams, works off what has arrived, and returns the table that it
+keeps in the warehouse at `output`, by default a new one in the session's shared folder. Called
+again with the same `output`, it goes on with the files that have come since.
 """
 
 from __future__ import annotations
@@ -23,77 +24,85 @@ from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming import dimensions, ingest, marts, returns, spend_tiers, web_activity
 
 
-def stream_online_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_online_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The new web orders of all faultless files, each once."""
     inputs = Inputs(spark, folder)
     job = ingest.ingest_online(inputs.stream(ONLINE_FILES), inputs.read(ONLINE_SALES))
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_offline_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_offline_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The new store sales of all well-formed lines, each once."""
     inputs = Inputs(spark, folder)
     job = ingest.ingest_offline(inputs.stream(OFFLINE_LINES), inputs.read(OFFLINE_SALES))
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_history(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The customer history after merging the sound rows of every export."""
     inputs = Inputs(spark, folder)
     job = dimensions.track_customers(inputs.stream(CUSTOMER_SNAPSHOTS))
-    return job.catch_up(inputs.scratch_warehouse(CUSTOMER_HISTORY))
+    return job.catch_up(inputs.adopt_into(output, CUSTOMER_HISTORY))
 
 
-def stream_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_catalog(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The current products, where the latest edit wins whenever it arrives."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     dimensions.open_catalog(warehouse, inputs.read(PRODUCT_HISTORY))
     return dimensions.track_catalog(inputs.stream(PRODUCT_CHANGES)).catch_up(warehouse)
 
 
-def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The fact of all sales whose customer and product are known."""
     inputs = Inputs(spark, folder)
     job = marts.feed_fact(
         inputs.sales_stream(), inputs.customers("name"), inputs.products("product_name")
     )
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_mart_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mart_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The daily mart, with late sales added to their own days."""
     inputs = Inputs(spark, folder)
     job = marts.feed_mart(
         inputs.sales_stream(), inputs.customers("name"), inputs.products("product_name")
     )
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_close(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each store's daily totals, split into what came in time and what came late."""
     job = marts.close_store_days(Inputs(spark, folder).sales_stream())
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_revenue(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Web orders and revenue over the last hour, every fifteen minutes."""
     job = web_activity.track_sliding_revenue(Inputs(spark, folder).stream(ONLINE_SALES))
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer's web orders, grouped into shopping sessions."""
     job = web_activity.track_sessions(Inputs(spark, folder).stream(ONLINE_SALES))
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spend_tiers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer's running spend, first sale date and tier."""
     job = spend_tiers.track_spend_tiers(Inputs(spark, folder).sales_stream())
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))
 
 
-def stream_cross_channel_returns(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cross_channel_returns(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store returns with the web orders of the last 30 days that they may undo."""
     job = returns.track_returns(Inputs(spark, folder).sales_stream())
-    return job.catch_up(Warehouse.scratch(spark))
+    return job.catch_up(Warehouse.at(spark, output))

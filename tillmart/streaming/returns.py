@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.clock import month_start
+from tillmart.operators.joins import lookup
+from tillmart.operators.rows import union_all
 from tillmart.operators.sales import OFFLINE, ONLINE, dated
 from tillmart.schemas import TableSpec
 from tillmart.storage.table import Version
@@ -36,24 +38,33 @@ RETURN_MATCHES = replace(
 def match_returns(returns: DataFrame, orders: DataFrame, max_days: int) -> DataFrame:
     """Each return with every order of its customer and product from up to `max_days` before.
 
-    The week of the order is part of the join key. That spreads a busy account over many tasks,
-    and a return meets hardly any order that is too old.
+    Returns of one customer, product and day all match the same orders, so these are looked up
+    once per such day. Week and day are part of the join keys, which spreads a busy account over
+    many tasks, and every pair that the last join forms belongs to the result.
     """
-    weeks = F.sequence(
-        F.floor((F.unix_date("order_date") - max_days) / 7), F.floor(F.unix_date("order_date") / 7)
-    )
-    returned = returns.withColumn("weeks", weeks).withColumnsRenamed(
+
+    def week_of(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / 7)
+
+    returned = returns.withColumnsRenamed(
         {"order_id": "transaction_id", "order_date": "transaction_date"}
     )
-    ordered = orders.withColumn("week", F.floor(F.unix_date("order_date") / 7))
+    return_day = ["customer_id", "product_id", "transaction_date"]
+    ordered = orders.withColumn("week", week_of("order_date"))
+    first_week = week_of(F.date_sub("transaction_date", max_days))
     days_between = F.datediff("transaction_date", "order_date")
-    pairs = (
-        returned.withColumn("week", F.explode("weeks"))
+    in_reach = (
+        returned.select(return_day)
+        .distinct()
+        .withColumn("week", F.explode(F.sequence(first_week, week_of("transaction_date"))))
         .join(ordered, ["customer_id", "product_id", "week"])
         .where(days_between.between(0, max_days))
-        .select("transaction_id", "order_id", days_between.alias("days_between"))
+        .select(*return_day, "order_id", days_between.alias("days_between"))
     )
-    return returned.join(pairs, "transaction_id", "left").select(RETURN_MATCHES.schema.names)
+    # Adaptive execution can split both sides of an inner join, but only one of an outer join.
+    matched = returned.join(in_reach, return_day)
+    unmatched = lookup(returned, in_reach.select(return_day).distinct(), return_day, "left_anti")
+    return union_all(matched, unmatched).select(RETURN_MATCHES.schema.names)
 
 
 def track_returns(sales: DataFrame, max_days: int = 30) -> StreamJob:
@@ -62,7 +73,8 @@ def track_returns(sales: DataFrame, max_days: int = 30) -> StreamJob:
     A stream-stream outer join would need a watermark and could never take back its "no match".
     """
     channel, quantity = F.col("transaction_type"), F.col("quantity")
-    is_order, is_return = (channel == ONLINE) & (quantity > 0), (channel == OFFLINE) & (quantity < 0)
+    is_order = (channel == ONLINE) & (quantity > 0)
+    is_return = (channel == OFFLINE) & (quantity < 0)
 
     def rematch(version: Version, batch: MicroBatch, **notes) -> None:
         reach = F.date_add("order_date", F.when(channel == ONLINE, max_days).otherwise(0))
@@ -77,7 +89,8 @@ def track_returns(sales: DataFrame, max_days: int = 30) -> StreamJob:
             return
         kept = batch.warehouse.table(MATCHABLE_SALES).version()
         earliest, latest = F.date_sub(F.lit(min(months)), max_days), F.last_day(F.lit(max(months)))
-        orders = kept.read().where(channel == ONLINE).where(F.col("order_date").between(earliest, latest))
+        in_reach = F.col("order_date").between(earliest, latest)
+        orders = kept.read().where((channel == ONLINE) & in_reach)
         matches = match_returns(kept.read(months).where(channel == OFFLINE), orders, max_days)
         version.replace_partitions(matches, months, **notes)
 
