@@ -86,7 +86,7 @@ def test_one_refresh_leads_from_files_to_the_standing_reports(spark, warehouse,
     assert customers.new_customer_spend_tiers(warehouse.read(FACT_SALES), months=2).isEmpty()
 
 
-def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, drop):
+def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, drop, capsys):
     assert run("load-products") == 0
     assert run("load-sales", "offline", "--files", drop, *THE_YEAR) == 0
     assert run("load-fact", "--strict") == 1
@@ -96,6 +96,8 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
     late = [HEADER, "S1,T6,C1,P1,1,1000,2024-12-24", "S1,T7,C1,P1,one,1000,2024-12-24"]
     (drop / "offline_sales_late.csv").write_text("\n".join(late))
     assert run("load-sales", "offline", "--files", drop, "--run-at", "2024-12-25T01:00") == 1
+    assert run("show", "rejected_files") == 0
+    assert "quantity|malformed|      one" in capsys.readouterr().out
     assert [run("load-records", "--files", drop), run("audit")] == [0, 1]
     assert run("backfill-fact", "2024-12-01", "2024-12-31") == 0
     assert [run("update-mart"), run("audit")] == [0, 0]
@@ -106,6 +108,15 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
     assert len(column(warehouse.read(OFFLINE_SALES), "transaction_id")) == 7
 
 
+def test_a_stream_keeps_its_tables_in_the_named_warehouse(warehouse, odd_tables):
+    assert main(["query", "stream_fact_sales", odd_tables, "--output", warehouse.root]) == 0
+    assert main(["release-parked", warehouse.root, odd_tables]) == 0
+    before, after = (tuples(warehouse.read_by_name("parked_sales", number)) for number in (1, 2))
+    assert before and before == after
+    with pytest.raises(SystemExit, match="writes no tables"):
+        main(["query", "monthly_revenue", odd_tables, "--output", warehouse.root])
+
+
 def test_the_list_explains_every_query(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

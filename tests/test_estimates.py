@@ -37,7 +37,8 @@ def test_distinct_orders_and_customers_per_category(spark, folder):
 
 def test_distinct_customers_of_any_period_come_from_stored_summaries(spark, warehouse, folder):
     buyers = defaultdict(list)
-    for sale in records(run_sql(folder, f"WITH {SALES} FROM dated")):
+    statement = f"WITH {SALES} SELECT transaction_type, order_date, customer_id FROM dated"
+    for sale in records(run_sql(folder, statement)):
         buyers[sale["transaction_type"], sale["order_date"]].append(sale["customer_id"])
 
     def within(channel, end, days):

@@ -143,6 +143,14 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(warehouse, odd_r
     assert max(column(monthly_files(table), "file_count")) > 1
 
 
+def test_an_undivided_table_compacts_to_one_file(warehouse):
+    table = warehouse.table(schemas.CUSTOMERS)
+    for customer in ("C1", "C2"):
+        table.version().append(frame(schemas.CUSTOMER_HISTORY, [CustomerVersion("r", customer)]))
+    compacted = compact(table).read()
+    assert (column(compacted, "customer_id"), len(compacted.inputFiles())) == (["C1", "C2"], 1)
+
+
 def test_a_repeated_export_replaces_the_previous_one(warehouse):
     for sale in ("A", "B"):
         warehouse.write(OFFLINE_SALES, frame(OFFLINE_SALES, [StoreSale(sale)]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import ProductVersion, frame
 from tests.compare import column, in_order, tuples
 from tillmart.operators import joins
-from tillmart.operators.as_of import with_version_at
+from tillmart.operators.as_of import VersionsInForce
 from tillmart.operators.components import connected_components
 from tillmart.operators.itemsets import frequent_pairs, frequent_sets
 from tillmart.operators.near_match import pairs_within_one_edit
@@ -83,7 +83,8 @@ def test_as_of_join_finds_the_latest_covering_version(draw, few_versions):
 
     sales = frame("product_id string, at timestamp_ntz", events)
     versions = frame(PRODUCT_HISTORY, history)
-    joined = with_version_at(sales, versions, "product_id", "at", ["price"], "then", few_versions)
+    in_force = VersionsInForce(sales, versions, "product_id", "at", ["price"], few_versions)
+    joined = in_force.attach(sales, "then")
     expected = in_order((*event, winner(*event)) for event in events)
     assert tuples(joined.select("product_id", "at", "then.record_id")) == expected
 

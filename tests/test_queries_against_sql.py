@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly what that SQL returns."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,6 +10,7 @@ from tillmart.models import sql as models_sql
 from tillmart.plans import sql as plans_sql
 from tillmart.quality import sql as quality_sql
 from tillmart.reports import sql as reports_sql
+from tillmart.session import run_together
 from tillmart.sources import sql as sources_sql
 from tillmart.streaming import sql as streaming_sql
 
@@ -22,11 +25,12 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+def test_query_equals_its_sql(spark, name, small_tables, odd_tables, empty_tables):
+    def compare(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+    run_together(spark, *(partial(compare, it) for it in (small_tables, odd_tables, empty_tables)))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS - {"create_and_seed_tables"}))

@@ -40,6 +40,19 @@ def test_readers_see_only_commits_and_earlier_versions_stay(table):
     assert [column(table.version(n).read(), "id") for n in table.version_numbers()] == [[1], [3]]
 
 
+def test_the_newest_version_is_found_among_any_number(table):
+    for number in range(1, 20):
+        assert table.version().commit([]).number == number
+
+
+def test_a_table_can_be_read_by_its_name_alone(warehouse, table):
+    table.version().replace(entries(1)).replace(entries(2, day=None))
+    assert tuples(warehouse.read_by_name("diary")) == [(2, None, None)]
+    assert tuples(warehouse.read_by_name("diary", 1)) == [(1, MAY, None)]
+    with pytest.raises(LookupError):
+        warehouse.read_by_name("diary", 3)
+
+
 def test_writing_from_an_outdated_version_is_refused(table):
     outdated = table.version()
     table.version().append(entries(1))
@@ -99,3 +112,16 @@ def test_a_delivery_replaces_all_rows_or_none(spark):
     with pytest.raises(Exception, match="INTEGER"):
         database.publish(DIARY, frame("id date, day date, note string", [(MAY, MAY, None)]))
     assert tuples(database.read("diary")) == [(3, None, "Zoë's " * 500)]
+
+
+def test_sql_clients_can_group_by_delivered_text(spark):
+    database = Database.of_session(spark)
+    database.publish(DIARY, entries(1, 2, note="rain").union(entries(3)))
+    counts = database.read('(SELECT "note", COUNT(*) AS days FROM diary GROUP BY "note") counts')
+    assert tuples(counts) == [(None, 1), ("rain", 2)]
+
+
+def test_very_long_text_is_delivered_whole(spark):
+    database = Database.of_session(spark)
+    database.publish(DIARY, entries(1, note="x" * 40_000))
+    assert column(database.read("diary"), "note") == ["x" * 40_000]

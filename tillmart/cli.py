@@ -42,11 +42,12 @@ from tillmart.sources.inputs import Inputs
 from tillmart.storage.database import Database
 from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming import queries as stream_queries
+from tillmart.streaming.marts import release_parked
 
 _log = logging.getLogger("tillmart")
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
-_PARTITIONED = {spec.name: spec for spec in (*STORED_TABLES, *DERIVED_TABLES) if spec.partition_by}
+_TABLES = {spec.name: spec for spec in (*STORED_TABLES, *DERIVED_TABLES)}
 
 _QUERY_MODULES = (
     source_queries,
@@ -159,7 +160,7 @@ def _audit(warehouse: Warehouse, options: Namespace) -> int:
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite a table into few files per partition."""
-    compact(warehouse.table(_PARTITIONED[options.table]), options.file_bytes)
+    compact(warehouse.table(_TABLES[options.table]), options.file_bytes)
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
@@ -175,8 +176,27 @@ def _deliver(warehouse: Warehouse, options: Namespace) -> None:
     deliver(Database.of_session(warehouse.spark), tables).show()
 
 
+def _release_parked(warehouse: Warehouse, options: Namespace) -> None:
+    """Move the sales that the fact stream has parked into the fact, once their ids are known."""
+    inputs = Inputs(warehouse.spark, options.histories)
+    released = release_parked(warehouse, inputs.customers("name"), inputs.products("product_name"))
+    _log.info("%d sales released", released)
+
+
+def _show(warehouse: Warehouse, options: Namespace) -> None:
+    """Show or save any table of the warehouse, such as the findings of a load."""
+    _present(warehouse.read_by_name(options.table, options.version), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
-    rows = named_queries()[options.name](spark, options.folder)
+    query = named_queries()[options.name]
+    if options.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no tables; use --save to keep its result")
+    outputs = {"output": options.output} if options.output else {}
+    _present(query(spark, options.folder, **outputs), options)
+
+
+def _present(rows: DataFrame, options: Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)
     else:
@@ -185,7 +205,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _shared_options() -> tuple[ArgumentParser, ...]:
     """The groups of options that several commands take."""
-    feed, source, run_at, window, strict = (ArgumentParser(add_help=False) for _ in range(5))
+    groups = tuple(ArgumentParser(add_help=False) for _ in range(6))
+    feed, source, run_at, window, strict, result = groups
     feed.add_argument("feed", choices=_FEEDS)
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--files", metavar="FOLDER", help="delivered JSON and CSV files")
@@ -195,13 +216,15 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     window.add_argument("--start", help="default: 24 hours before the run time", **moment)
     window.add_argument("--end", help="included; default: the run time", **moment)
     strict.add_argument("--strict", action="store_true", help="publish nothing on any finding")
-    return feed, source, run_at, window, strict
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows there as Parquet")
+    return groups
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillmart", description="A retail sales mart on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    feed, source, run_at, window, strict = _shared_options()
+    feed, source, run_at, window, strict, result = _shared_options()
 
     def job(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         location = ArgumentParser(add_help=False)
@@ -225,17 +248,20 @@ def _parser() -> ArgumentParser:
     job("update-mart", _update_mart)
     job("audit", _audit)
     compaction = job("compact", _compact)
-    compaction.add_argument("table", choices=_PARTITIONED)
+    compaction.add_argument("table", choices=_TABLES)
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     job("export", _export)
     job("deliver", _deliver)
+    job("release-parked", _release_parked).add_argument("histories", help="their folder")
+    show = job("show", _show, result)
+    show.add_argument("table")
+    show.add_argument("--version", type=int, help="default: the newest")
 
     commands.add_parser("list", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query, and show or save its result.")
+    query = commands.add_parser("query", help="Show or save a query's result.", parents=[result])
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("folder", help="input tables, or a warehouse for a query that only reads")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    query.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet to a new folder")
+    query.add_argument("--output", metavar="WAREHOUSE", help="where a query that writes does so")
     return parser
 
 

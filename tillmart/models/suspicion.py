@@ -1,20 +1,22 @@
 """Ranking sales by how unusual they are, without any labelled fraud to learn from.
 
-A sale is described by four coarse traits. The model is how often each value of a trait occurs,
-and a sale scores the log of how much rarer its values are than the commonest ones. This is the
-histogram-based outlier score of Goldstein and Dengel (2012).
+A sale is described by four coarse traits. For each, it scores minus the log of the share of all
+sales that are at least as unusual: as far from the usual price or quantity, or of as rare a kind.
+Summing such tail probabilities follows the outlier score ECOD of Li et al. (2022).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
 from tillmart.session import materialize
 
-TRAITS = ("unit_price", "amount_bought", "kind_of_sale", "catalog_status")
+_DISTANCES = ("unit_price", "amount_bought")
+
+TRAITS = (*_DISTANCES, "kind_of_sale", "catalog_status")
 
 _SALE = (
     "transaction_type",
@@ -51,22 +53,25 @@ def _with_kind(fact: DataFrame) -> DataFrame:
 
 
 def describe_sales(fact: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Each sale with its `TRAITS`; price and quantity as doublings from the product's usual."""
-    units = F.abs(F.col("quantity").cast("double"))
-    levels = {
-        "unit_price": F.log2(F.try_divide(F.abs("price"), units)),
-        "amount_bought": F.log2(units),
-    }
+    """Each sale with its `TRAITS`; price and quantity in whole doublings away from the usual.
+
+    A product's usual price is its mean list price, or what is paid for it if it has none.
+    """
+    log_units = F.log2(F.abs(F.col("quantity").cast("double")))
+    log_price = F.log2(F.abs("price")) - log_units
     usual = fact.groupBy("product_id").agg(
-        *(F.mode(F.rint(level * 4) / 4, True).alias(f"usual_{n}") for n, level in levels.items())
+        F.avg(log_units).alias("usual_units"), F.avg(log_price).alias("usually_paid")
     )
     listed = product_history.groupBy("product_id").agg(
-        F.min(F.when(F.isnull("valid_to"), "current").otherwise("retired")).alias("catalog_status")
+        F.min(F.when(F.isnull("valid_to"), "current").otherwise("retired")).alias("catalog_status"),
+        F.avg(F.log2("price")).alias("usually_listed"),
     )
+    usual_price = F.coalesce("usually_listed", "usually_paid")
     return (
         lookup(_with_kind(fact), usual.join(listed, "product_id", "left"), ["product_id"])
-        .withColumns({n: (level - F.col(f"usual_{n}")).cast("int") for n, level in levels.items()})
-        .fillna({"catalog_status": "unknown", **dict.fromkeys(levels, 0)})
+        .withColumn("unit_price", F.abs(log_price - usual_price).cast("int"))
+        .withColumn("amount_bought", F.abs(log_units - F.col("usual_units")).cast("int"))
+        .fillna({"catalog_status": "unknown", **dict.fromkeys(_DISTANCES, 0)})
         .select(*_SALE, *TRAITS)
     )
 
@@ -75,28 +80,28 @@ def score_sales(fact: DataFrame, product_history: DataFrame) -> DataFrame:
     """Every sale with its `suspicion`, its `suspicion_rank` and the trait that adds most to it.
 
     An ordinary sale scores 0, and equal scores share a rank. Scores are worked out once per
-    combination of trait values, of which the ranges of the column types allow under 200,000.
+    combination of trait values, of which the ranges of the column types allow under 40,000.
     """
     sales = materialize(describe_sales(fact, product_history))
-    profiles = sales.groupBy(*TRAITS).count()
+    return sales.join(F.broadcast(_score_profiles(sales)), list(TRAITS)).drop(*TRAITS)
+
+
+def _score_profiles(sales: DataFrame) -> DataFrame:
+    def sales_over(window: WindowSpec) -> Column:
+        return F.sum("count").over(window)
+
+    profiles = sales.groupBy(*TRAITS).count().withColumn("all", sales_over(Window.partitionBy()))
     for trait in TRAITS:
-        profiles = profiles.withColumn(f"n_{trait}", F.sum("count").over(Window.partitionBy(trait)))
-    surprises = {
-        trait: F.ln(F.max(f"n_{trait}").over(Window.partitionBy()) / F.col(f"n_{trait}"))
-        for trait in TRAITS
-    }
-    strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(t).alias("trait")) for t, size in surprises.items())
-    )
+        normality = -F.col(trait) if trait in _DISTANCES else sales_over(Window.partitionBy(trait))
+        profiles = profiles.withColumn("normality", normality).withColumn(
+            f"{trait}_score", F.ln(F.col("all") / sales_over(Window.orderBy("normality")))
+        )
+    scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
+    reasons = (F.struct(scores[t].alias("score"), F.lit(t).alias("trait")) for t in TRAITS)
     suspicion = F.col("suspicion")
-    up_to_here = F.sum("count").over(Window.orderBy(suspicion.desc()))
-    tied = F.sum("count").over(Window.partitionBy(suspicion))
-    scores = profiles.withColumns(
-        {"suspicion": sum(surprises.values()), "main_reason": strongest.trait}
-    ).select(
+    return profiles.withColumn("suspicion", sum(scores.values())).select(
         *TRAITS,
         suspicion,
-        (up_to_here - tied + 1).alias("suspicion_rank"),
-        F.when(suspicion > 0, F.col("main_reason")).alias("main_reason"),
+        (F.col("all") - sales_over(Window.orderBy(suspicion)) + 1).alias("suspicion_rank"),
+        F.when(suspicion > 0, F.greatest(*reasons).trait).alias("main_reason"),
     )
-    return sales.join(F.broadcast(scores), list(TRAITS)).drop(*TRAITS)

@@ -1,9 +1,9 @@
 """The as-of join: for each event, the history version in force at its time.
 
 Histories may overlap, so they are first cut into disjoint periods that each name their winning
-version. An event then meets at most one period, and none is multiplied or lost. Keys with few
-versions use an ordinary join with a range condition. For a key with many, that would compare
-every event with every period, so its events and periods are sorted into one timeline instead.
+version. An event then meets at most one period, and none is multiplied or lost. For a key with
+few versions, a range condition finds that period. For a key with many, it would compare every
+event with every period, so each distinct time of its events is resolved once and joined exactly.
 """
 
 from __future__ import annotations
@@ -26,100 +26,121 @@ _DAWN = "-99999-01-01"
 _DOOMSDAY = "+99999-01-01"
 
 
-def with_version_at(
-    events: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    values: Sequence[str],
-    name: str,
-    few_versions: int = FEW_VERSIONS,
-) -> DataFrame:
-    """Add a struct `name` with `record_id` and `values` of the version covering the time `at`.
+class VersionsInForce:
+    """The versions of `history` that cover the times `at` of `events`, matched by `key`.
 
-    It is null if the time is null or no version covers it. `at` must have the type of the
-    history's bounds. `few_versions` chooses between two exact methods and never changes a result.
+    `at` must have the type of the history's bounds. `few_versions` chooses between two exact
+    methods and never changes a result.
     """
-    time_type = history.schema["valid_from"].dataType
-    spans = history.select(
-        key,
-        F.coalesce("valid_from", F.lit(_DAWN).cast(time_type)).alias("since"),
-        F.coalesce("valid_to", F.lit(_DOOMSDAY).cast(time_type)).alias("until"),
-        F.struct(*VERSION_ORDER, *values).alias("version"),
-    ).where(F.col("since") < F.col("until"))
-
-    busy = materialize(spans.groupBy(key).count().where(F.col("count") > few_versions).select(key))
-    if busy.isEmpty():
-        return _join_periods(events, _periods_of_few(spans, key), key, at, name)
-
-    if fits_broadcast(busy):
-        busy = F.broadcast(busy)
-    quiet_events, quiet_spans = (lookup(rows, busy, [key], "left_anti") for rows in (events, spans))
-    busy_events, busy_spans = (lookup(rows, busy, [key], "left_semi") for rows in (events, spans))
-    return union_all(
-        _join_periods(quiet_events, _periods_of_few(quiet_spans, key), key, at, name),
-        _merge_timelines(busy_events, _periods_of_many(busy_spans, key), key, at, name),
-    )
+
+    def __init__(
+        self,
+        events: DataFrame,
+        history: DataFrame,
+        key: str,
+        at: str,
+        values: Sequence[str],
+        few_versions: int = FEW_VERSIONS,
+    ):
+        self.key, self.at, self.busy_keys = key, at, None
+        time_type = history.schema["valid_from"].dataType
+        spans = history.select(
+            F.col(key).alias("owner"),
+            F.coalesce("valid_from", F.lit(_DAWN).cast(time_type)).alias("since"),
+            F.coalesce("valid_to", F.lit(_DOOMSDAY).cast(time_type)).alias("until"),
+            F.struct(*VERSION_ORDER, *values).alias("version"),
+        ).where(F.col("since") < F.col("until"))
+
+        busy = spans.groupBy("owner").count().where(F.col("count") > few_versions)
+        if busy.isEmpty():
+            self.periods = _periods_of_few(spans)
+            return
+        busy = materialize(busy.select("owner", F.lit(True).alias("is_busy")))
+        if fits_broadcast(busy):
+            busy = F.broadcast(busy)
+        moments = lookup(events.select(key, at).toDF("owner", "moment"), busy, ["owner"], "semi")
+        self.busy_keys = busy.withColumnRenamed("owner", key)
+        self.periods = union_all(
+            _periods_of_few(lookup(spans, busy, ["owner"], "anti")),
+            _resolve_moments(lookup(spans, busy, ["owner"], "semi"), moments.distinct()),
+        )
+
+    def attach(self, events: DataFrame, name: str) -> DataFrame:
+        """Add to those events a struct `name` with the `record_id` and `values` of their version.
+
+        It is null if the time is null or no version covers it.
+        """
+        period, moment = F.col("period"), F.col(self.at)
+        covers = (period.since <= moment) & (moment < period.until)
+        if self.busy_keys is not None:
+            events, is_busy = lookup(events, self.busy_keys, [self.key]), F.col("is_busy")
+            covers = period.moment.eqNullSafe(F.when(is_busy, moment)) & (is_busy | covers)
+        periods = self.periods.select(F.struct("*").alias("period"))
+        joined = unpin(events, [self.key]).join(
+            periods, (period.owner == F.col(self.key)) & covers, "left"
+        )
+        return unpin(joined, [self.key]).withColumn(name, period.version).drop("period", "is_busy")
 
 
-def _periods_of_few(spans: DataFrame, key: str) -> DataFrame:
+def _periods_of_few(spans: DataFrame) -> DataFrame:
     """Disjoint periods of keys whose versions are known to fit one small array."""
 
     def winner(moment: Column) -> Column:
         covering = F.filter("spans", lambda span: (span.since <= moment) & (moment < span.until))
         return F.array_max(covering.version)
 
-    bounds = F.array_sort(F.array_union("spans.since", "spans.until"))
     periods = F.transform(
         "bounds",
         lambda moment, index: F.struct(
+            "owner",
             moment.alias("since"),
             F.get("bounds", index + 1).alias("until"),
             winner(moment).alias("version"),
-            F.col(key).alias("owner"),
         ),
     )
     return (
-        spans.groupBy(key)
+        spans.groupBy("owner")
         .agg(F.collect_list(F.struct("since", "until", "version")).alias("spans"))
-        .withColumn("bounds", bounds)
-        .select(F.explode(periods).alias("period"))
-        .where(F.col("period.version").isNotNull())
+        .withColumn("bounds", F.array_sort(F.array_union("spans.since", "spans.until")))
+        .select(F.inline(periods))
+        .where(F.isnotnull("version"))
     )
 
 
-def _join_periods(events: DataFrame, periods: DataFrame, key: str, at: str, name: str) -> DataFrame:
-    period, moment = F.col("period"), F.col(at)
-    covers = (period.owner == F.col(key)) & (period.since <= moment) & (moment < period.until)
-    joined = unpin(events, [key]).join(periods, covers, "left")
-    return unpin(joined, [key]).withColumn(name, period.version).drop("period")
-
-
-def _periods_of_many(spans: DataFrame, key: str) -> DataFrame:
-    """The start, `number` and winner of each period, in n log n rows however versions overlap.
+def _resolve_moments(spans: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each covered `moment` with its `version`, in n log n rows however the versions overlap.
 
-    Every start and end of a version begins a period. Numbering these in order also ranks the
-    versions: of two that compete, the one whose start has the higher number wins.
+    Starts and ends are numbered in order of time, and a moment takes the number of the last one
+    up to it. The numbers also rank the versions: of two rivals, the later start wins.
     """
     record_id = F.col("version.record_id").alias("record_id")
-    bounds = materialize(
+    timeline = materialize(
         union_all(
-            spans.select(key, "since", record_id, "version"),
-            spans.select(key, F.col("until").alias("since"), record_id),
-        )
+            spans.select("owner", F.col("since").alias("moment"), record_id, "version"),
+            spans.select("owner", F.col("until").alias("moment"), record_id),
+            moments,
+        ).withColumn("is_event", F.isnull("record_id"))
     )
-    numbering = GroupOrder.of(bounds, [key], ["since", "record_id"])
-    periods = materialize(numbering.with_totals_before(bounds, number=F.lit(1)))
-    ranges = periods.groupBy(key, "record_id").agg(
+    is_bound = ~F.col("is_event")
+    order = GroupOrder.of(timeline, ["owner"], ["moment", "is_event", "record_id"])
+    timeline = materialize(order.with_totals_before(timeline, number=is_bound.cast("int")))
+
+    bounds = timeline.where(is_bound)
+    ranges = bounds.groupBy("owner", "record_id").agg(
         F.min("number").alias("first"), F.max("number").alias("end")
     )
-    winners = _latest_covering(periods.drop("version"), materialize(ranges), key)
-    versions = periods.select(key, F.col("number").alias("first"), "version")
-    return lookup(winners, versions, [key, "first"])
+    events = timeline.where("is_event and number > 0").select(
+        "owner", "moment", (F.col("number") - 1).alias("number")
+    )
+    winners = _latest_covering(events.select("owner", "number").distinct(), materialize(ranges))
+    starts = bounds.select("owner", F.col("number").alias("first"), "version")
+    winners = lookup(winners, starts, ["owner", "first"], "inner")
+    resolved = lookup(events, winners, ["owner", "number"], "inner")
+    return resolved.select("owner", "moment", "version")
 
 
-def _latest_covering(points: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
-    """Add to each point the greatest `first` of the ranges up to `end` that hold its `number`.
+def _latest_covering(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each covered `number` with the greatest `first` of the ranges up to `end` that hold it.
 
     Numbers are grouped into cells of 1, 2, 4, ... Each range bids for the outermost whole cells
     that it covers at every size, and a point takes the best bid on any cell that holds it.
@@ -131,32 +152,12 @@ def _latest_covering(points: DataFrame, ranges: DataFrame, key: str) -> DataFram
         ranges.withColumn("size", sizes)
         .where(first_cell <= last_cell)
         .withColumn("cell", F.explode(F.array(first_cell, last_cell)))
-        .groupBy(key, "size", "cell")
+        .groupBy("owner", "size", "cell")
         .agg(F.max("first").alias("first"))
     )
     cells = points.withColumn("size", sizes).withColumn("cell", F.expr("number div size"))
     return (
-        lookup(cells, bids, [key, "size", "cell"])
-        .groupBy(points.columns)
+        lookup(cells, bids, ["owner", "size", "cell"], "inner")
+        .groupBy("owner", "number")
         .agg(F.max("first").alias("first"))
     )
-
-
-def _merge_timelines(
-    events: DataFrame, periods: DataFrame, key: str, at: str, name: str
-) -> DataFrame:
-    """Sort events among the period starts, and give each the period that began last."""
-    # A period has no tiebreak, so it sorts before the events of the moment at which it begins.
-    period = F.struct("version").alias("period")
-    timeline = materialize(
-        union_all(
-            events.withColumn("tiebreak", F.xxhash64(*events.columns)),
-            periods.select(key, F.col("since").alias(at), "number", period),
-        )
-    )
-    return (
-        GroupOrder.of(timeline, [key], [at, "tiebreak", "number"])
-        .with_previous(timeline, "in_force", F.col("period"))
-        .where(F.isnull("period"))
-        .select(*events.columns, F.col("in_force.version").alias(name))
-    )

@@ -37,14 +37,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key is not in the uniquely keyed, much larger `stored`.
+def narrowed_for(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the much larger `stored`, among them all that share a key with `batch`.
 
-    An anti join can only broadcast its right side, so on its own it would shuffle every stored
-    key for every batch. If the batch's keys are few, they filter the stored ones in the scan.
+    An outer or anti join from `batch` cannot broadcast it, and would shuffle every stored row for
+    every batch. If the batch's keys are few, they filter the stored rows in the scan instead.
     """
-    keys = list(keys)
-    taken = stored.select(keys)
-    if fits_broadcast(batch.select(keys)):
-        taken = F.broadcast(taken.join(F.broadcast(batch.select(keys)), keys, "left_semi"))
-    return batch.join(taken, keys, "left_anti")
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key is not in the uniquely keyed, much larger `stored`."""
+    return batch.join(narrowed_for(batch, stored.select(*keys), keys), list(keys), "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import month_start
 from tillmart.functions.money import total
+from tillmart.schemas import TableSpec
 from tillmart.session import shuffle_partitions
 from tillmart.storage.files import Folder
 from tillmart.storage.merge import require_same_rows
@@ -18,25 +19,32 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Rewrite each partition into as few files of about the target size as it needs.
 
-    A large partition is spread by key over one task per file. Readers are switched only after
-    the new files have proved to hold the same rows.
+    Readers are switched only after the new files have proved to hold the same rows.
     """
-    spark, version = table.spark, table.version()
+    version = table.version()
     rows = version.read()
-    stored_bytes = sum(Folder(spark, path).size_in_bytes() for path in version.locations())
+    stored_bytes = sum(Folder(table.spark, path).size_in_bytes() for path in version.locations())
+    files = stored_bytes // target_file_bytes + 1
     rows_per_file = max(1, target_file_bytes * rows.count() // max(stored_bytes, 1))
+    staged = table.stage(_one_task_per_file(rows, table.spec, files, rows_per_file), rows_per_file)
+    require_same_rows(rows, table.scan(staged))
+    return version.switch_to(staged)
+
 
+def _one_task_per_file(
+    rows: DataFrame, spec: TableSpec, files: int, rows_per_file: int
+) -> DataFrame:
+    """Gather a small partition in one task, and spread a large one by key over several."""
+    if not spec.partition_by:
+        return rows.repartition(files)
+    placed = rows.withColumn("_partition", F.struct(spec.partition().alias("value")))
     # One row per partition, and partitions follow the calendar, so this is safe to broadcast.
-    placed = rows.withColumn("_partition", F.struct(table.spec.partition().alias("value")))
-    files = placed.groupBy("_partition").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    file_number = F.pmod(F.xxhash64(*table.spec.key), F.col("_files"))
-    tasks = max(shuffle_partitions(spark), stored_bytes // target_file_bytes)
-    spread = placed.join(F.broadcast(files), "_partition").repartition(
+    needs = placed.groupBy("_partition").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    file_number = F.pmod(F.xxhash64(*spec.key), F.col("_files"))
+    tasks = max(shuffle_partitions(rows.sparkSession), files)
+    return placed.join(F.broadcast(needs), "_partition").repartition(
         tasks, "_partition", file_number
     )
-    staged = table.stage(spread, rows_per_file)
-    require_same_rows(rows, table.scan(staged))
-    return version.switch_to(staged)
 
 
 def monthly_files(store_sales: Table) -> DataFrame:

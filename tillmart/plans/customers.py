@@ -27,7 +27,10 @@ DROPPED_VERSIONS = TableSpec("dropped_customer_versions", CUSTOMER_HISTORY.colum
 
 
 def merged_exports(history: Version) -> list[int]:
-    """The times of the exports in a history, in microseconds and oldest first."""
+    """The times of the exports in a history, in microseconds and oldest first.
+
+    Each export lists every customer, so there are few enough of them to be kept in a note.
+    """
     return history.notes.get("merged_exports", [])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow, business_time
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, narrowed_for
 from tillmart.operators.rows import first_per_key, union_all
 from tillmart.plans.outcome import Outcome, announce
 from tillmart.schemas import TableSpec
@@ -131,6 +131,7 @@ def load_with_quarantine(
 def _statuses(feed: Feed, records: DataFrame, stored: DataFrame) -> DataFrame:
     sale_id, arrival = feed.sale_id, F.struct(*feed.arrival)
     good = records.where("well_formed")
+    stored = narrowed_for(good, stored, [sale_id])
     sales = (
         good.groupBy(sale_id)
         .agg(F.min(arrival).alias("first_arrival"))
@@ -162,7 +163,8 @@ def merge_corrections(
 
     spec, sale_id, values = feed.sales, feed.sale_id, F.struct(*feed.fields)
     version = warehouse.table(spec).version()
-    stored = version.read().select(sale_id, values.alias("stored"), "created_at")
+    resent = narrowed_for(records.where("well_formed"), version.read(), [sale_id])
+    stored = resent.select(sale_id, values.alias("stored"), "created_at")
     is_new = F.isnull("stored")
     changes = materialize(
         feed.last_sent(records)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow, local_date
 from tillmart.functions.money import total
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, narrowed_for
 from tillmart.operators.rows import union_all
+from tillmart.session import materialize
 from tillmart.sources.csv_lines import header_names
 from tillmart.sources.customer_exports import export_records
 from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED, Feed
@@ -99,11 +100,19 @@ def export_violations(snapshots: DataFrame) -> DataFrame:
 def reconcile_orders(files: DataFrame, stored: DataFrame, start: date, end: date) -> DataFrame:
     """Compare the last sent state of each web order with the stored one.
 
-    An order counts if either side dates it from `start` to `end`. Both sides are joined whole,
-    because a correction may have moved an order into or out of the period.
+    An order counts if either side dates it from `start` to `end`. Its other side may lie outside
+    the period, because a correction can move an order.
     """
+
+    def in_period(side: str) -> Column:
+        return F.coalesce(local_date(f"{side}.order_date").between(start, end), F.lit(False))
+
     order = F.struct(*(name for name in ONLINE_FEED.fields if name != "order_id"))
-    sent = ONLINE_FEED.last_sent(ONLINE_FEED.records(files)).select("order_id", order.alias("sent"))
+    last_sent = ONLINE_FEED.last_sent(ONLINE_FEED.records(files))
+    sent = materialize(last_sent.select("order_id", order.alias("sent")))
+    kept = stored.select("order_id", order.alias("kept"))
+    elsewhere = kept.where(~in_period("kept"))
+    moved = narrowed_for(sent.where(in_period("sent")), elsewhere, ["order_id"])
     status = (
         F.when(F.isnull("kept"), "feed_only")
         .when(F.isnull("sent"), "stored_only")
@@ -111,11 +120,8 @@ def reconcile_orders(files: DataFrame, stored: DataFrame, start: date, end: date
         .otherwise("different")
     )
     return (
-        sent.join(stored.select("order_id", order.alias("kept")), "order_id", "full")
-        .where(
-            local_date("sent.order_date").between(start, end)
-            | local_date("kept.order_date").between(start, end)
-        )
+        sent.join(union_all(kept.where(in_period("kept")), moved), "order_id", "full")
+        .where(in_period("sent") | in_period("kept"))
         .select(
             "order_id",
             status.alias("status"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, TimestampType
 
 from tillmart.functions.clock import local_date, micros_in
 from tillmart.functions.money import DIFFERENCE, total
-from tillmart.operators.as_of import with_version_at
+from tillmart.operators.as_of import VersionsInForce
 from tillmart.operators.joins import lookup
 from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.rows import literal_rows, union_all
@@ -20,9 +20,8 @@ def price_differences(sales: DataFrame, product_history: DataFrame) -> DataFrame
     """Sales whose amount is not their quantity times the list price at the time of sale."""
     sale = ["transaction_type", "order_id", "product_id", "quantity", "price"]
     timed = sales.where(F.isnotnull("sold_local")).select(*sale, "sold_local")
-    priced = with_version_at(
-        timed, product_history, "product_id", "sold_local", ["price"], "listed"
-    )
+    prices = VersionsInForce(timed, product_history, "product_id", "sold_local", ["price"])
+    priced = prices.attach(timed, "listed")
     difference = F.col("price") - F.col("quantity") * F.col("listed.price")
     return priced.where(difference != 0).select(
         *sale,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import month_start
 from tillmart.functions.money import total
-from tillmart.operators.as_of import with_version_at
+from tillmart.operators.as_of import VersionsInForce
 from tillmart.operators.history import VERSION_ORDER, current_versions, version_order
 from tillmart.operators.rows import last_per_key
 from tillmart.operators.sales import dated, with_category
@@ -22,10 +22,10 @@ def fact_as_of(
     """Every sale with the customer and product versions that were valid when it was made."""
     sale = ["transaction_type", "order_id", "sold_at", "price"]
     rows = sales.select(*sale, "sold_local", "customer_id", "product_id")
-    rows = with_version_at(rows, customer_history, "customer_id", "sold_at", ["name"], "customer")
+    customers = VersionsInForce(rows, customer_history, "customer_id", "sold_at", ["name"])
     listing = ["product_name", "category", "price"]
-    rows = with_version_at(rows, product_history, "product_id", "sold_local", listing, "product")
-    return rows.select(
+    products = VersionsInForce(rows, product_history, "product_id", "sold_local", listing)
+    return products.attach(customers.attach(rows, "customer"), "product").select(
         *sale,
         F.col("customer.record_id").alias("customer_record_id"),
         F.col("customer.name").alias("customer_name"),
@@ -73,8 +73,9 @@ def change_log(customer_history: DataFrame) -> DataFrame:
 def category_restatement(sales: DataFrame, product_history: DataFrame) -> DataFrame:
     """Yearly revenue by a product's category at the time of sale and its category today."""
     rows = dated(sales).select("product_id", "order_date", "sold_local", "price")
+    filings = VersionsInForce(rows, product_history, "product_id", "sold_local", ["category"])
     per_product = (
-        with_version_at(rows, product_history, "product_id", "sold_local", ["category"], "then")
+        filings.attach(rows, "then")
         .withColumns({"year_": F.year("order_date"), "category_then": F.col("then.category")})
         .groupBy("year_", "category_then", "product_id")
         .agg(F.count("*").alias("sales"), F.sum("price").alias("amount"))

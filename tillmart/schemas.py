@@ -33,6 +33,15 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def layout(self) -> dict:
+        """The arguments from which a reader can rebuild this spec."""
+        return {
+            "columns": " ".join(self.columns.split()),
+            "partition_by": self.partition_by,
+            "file_format": self.file_format,
+            "file_options": self.file_options,
+        }
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in the declared columns and types. A null where none may be fails the job."""
 

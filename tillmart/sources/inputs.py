@@ -23,6 +23,9 @@ from tillmart.schemas import (
 )
 from tillmart.storage.warehouse import Warehouse
 
+# Parsing these costs far more than moving them, and a lone file may not split into several tasks.
+_FEED_TEXT = (ONLINE_FILES, OFFLINE_LINES)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -39,11 +42,7 @@ class Inputs:
         if published.number:
             return published.read()
         rows = self.spark.read.schema(spec.schema).parquet(self.path(spec))
-        # Feed text packs so tightly that a scan too small to fill the cores is still slow to parse.
-        if spec in (ONLINE_FILES, OFFLINE_LINES):
-            cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-        return rows
+        return self._spread(rows) if spec in _FEED_TEXT and len(rows.inputFiles()) == 1 else rows
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
@@ -51,7 +50,8 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+        return self._spread(rows) if spec in _FEED_TEXT else rows
 
     def sales(self) -> DataFrame:
         return unite_channels(self.read(ONLINE_SALES), self.read(OFFLINE_SALES))
@@ -81,3 +81,6 @@ class Inputs:
         for spec in specs:
             warehouse.table(spec).create(adopt=self.path(spec))
         return warehouse
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.schemas import TableSpec
 from tillmart.session import scratch_path
@@ -16,16 +17,22 @@ from tillmart.storage.merge import RowsDiffer
 URL_SETTING = "spark.tillmart.jdbcUrl"
 
 _ATTEMPTS = 3
+_DERBY_VARCHAR_LIMIT = 32_672
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC URL. `connections` limits how many tasks write to it at once."""
+    """A database at a JDBC URL. `connections` limits how many tasks write to it at once.
+
+    Some databases cannot compare or group the type that Spark picks for text. With a
+    `varchar_limit`, new tables get VARCHAR columns wherever their values fit.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    varchar_limit: int | None = None
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -40,7 +47,8 @@ class Database:
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         folder = scratch_path(spark, "database").removeprefix("file:")
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:directory:{folder};create=true")
+        url = f"jdbc:derby:directory:{folder};create=true"
+        return cls(spark, url, varchar_limit=_DERBY_VARCHAR_LIMIT)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
@@ -54,8 +62,13 @@ class Database:
         and the delivery starts over.
         """
         rows = rows.select(spec.schema.names)
-        expected = rows.count()
-        self._write(rows.limit(0), spec.name, "ignore")
+        texts = [name for name, kind in rows.dtypes if kind == "string" and self.varchar_limit]
+        too_long = (F.bool_or(F.octet_length(name) > self.varchar_limit) for name in texts)
+        expected, *exceeds = rows.agg(F.count("*"), *too_long).first()
+        fitting = [name for name, is_too_long in zip(texts, exceeds) if not is_too_long]
+        varchars = ", ".join(f"{name} varchar({self.varchar_limit})" for name in fitting)
+        column_types = {"createTableColumnTypes": varchars} if varchars else {}
+        self._write(rows.limit(0), spec.name, "ignore", **column_types)
         for _ in range(_ATTEMPTS):
             with self._staged(rows, spec.name) as staging, self._transaction() as statement:
                 counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
@@ -66,8 +79,8 @@ class Database:
                     )
         raise RowsDiffer(f"could not stage exactly {expected} rows for {spec.name}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000, **options)
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
     @contextmanager

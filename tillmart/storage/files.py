@@ -26,6 +26,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._root, name))
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._root).getLength()
 

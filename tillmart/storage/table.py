@@ -9,8 +9,10 @@ earlier versions stay readable.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +44,16 @@ class Table:
         self.path = path
         self.spec = spec
         self.log = Folder(spark, f"{path}/versions")
+        # Written folders never change, so the listing made to audit a load serves its readers too.
+        self._scan = lru_cache(maxsize=1)(self._list_and_scan)
 
     def version_numbers(self) -> list[int]:
-        return sorted(int(name) for name in self.log.names())
+        return list(range(1, self._newest_number() + 1))
 
     def version(self, number: int | None = None) -> Version:
         """A committed version, by default the newest. Version 0 is the table before any commit."""
         if number is None:
-            number = max(self.version_numbers(), default=0)
+            number = self._newest_number()
         if number == 0:
             return Version(self)
         entry = self.log.read_entry(str(number))
@@ -63,7 +67,7 @@ class Table:
 
         Adopted files are read where they lie. They are neither copied nor ever changed.
         """
-        if not self.version_numbers():
+        if not self._newest_number():
             Version(self, adopted=adopt).commit([])
         return self
 
@@ -90,6 +94,27 @@ class Table:
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders, committed or not, as a single file scan."""
+        return self._scan(tuple(sorted(folders)))
+
+    def location(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values that `rows` fall into: at most one per calendar day."""
+        return [value for (value,) in rows.select(self.spec.partition()).distinct().collect()]
+
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so a search spares listing the many versions of a stream."""
+
+        def is_free(number: int) -> bool:
+            return not self.log.has(str(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
+    def _list_and_scan(self, folders: Sequence[str]) -> DataFrame:
         spec = self.spec
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in spec.schema)
@@ -107,13 +132,6 @@ class Table:
             rows = reader.load([self.location(name) for name in folders], schema=spec.schema)
         return rows.select(spec.schema.names)
 
-    def location(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that `rows` fall into: at most one per calendar day."""
-        return [value for (value,) in rows.select(self.spec.partition()).distinct().collect()]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -174,8 +192,8 @@ class Version:
         """Commit a version that holds the given folders besides any adopted files."""
         number = self.number + 1
         entry = {"folders": folders, "adopted": self.adopted, "notes": {**self.notes, **notes}}
-        columns = " ".join(self.table.spec.columns.split())
-        if not self.table.log.claim_entry(str(number), {"columns": columns, **entry}):
+        layout = self.table.spec.layout()
+        if not self.table.log.claim_entry(str(number), {"layout": layout, **entry}):
             raise CommitConflict(f"{self.table.path} has changed since version {self.number}")
         return Version(self.table, number, **entry)
 

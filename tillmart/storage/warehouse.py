@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schemas import TableSpec
 from tillmart.session import scratch_path
+from tillmart.storage.files import Folder
 from tillmart.storage.table import Table
 
 
@@ -17,6 +18,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _tables: dict[TableSpec, Table] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -27,11 +29,21 @@ class Warehouse:
         return "/".join([self.root.rstrip("/"), *names])
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.name), spec)
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, self.path(spec.name), spec)
+        return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def read_by_name(self, name: str, version: int | None = None) -> DataFrame:
+        """A version of any table, by default the newest, read as its own commits describe it."""
+        log = Folder(self.spark, self.path(name, "versions"))
+        if not log.has(str(version or 1)):
+            raise LookupError(f"{self.path(name)} has no version {version or 1}")
+        spec = TableSpec(name, **log.read_entry(str(version or 1))["layout"])
+        return Table(self.spark, self.path(name), spec).version(version).read()
+
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's rows in one commit and return them as read back."""
         return self.table(spec).version().replace(rows).read()
