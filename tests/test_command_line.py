@@ -8,13 +8,7 @@ from tests.builders import HEADER, ProductVersion, write_tables
 from tests.compare import column, tuples
 from tillmart.cli import main, named_queries
 from tillmart.reports import customers, queries
-from tillmart.schemas import (
-    FACT_SALES,
-    MART_SALES_DAILY,
-    OFFLINE_SALES,
-    PRODUCT_HISTORY,
-    STORED_TABLES,
-)
+from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, PRODUCT_HISTORY
 from tillmart.sources.online_feed import ONLINE_FIELDS
 
 WEB_ORDERS = [
@@ -49,8 +43,7 @@ def run(warehouse, tmp_path):
         return main([name, warehouse.root, *map(str, arguments)])
 
     catalog = [ProductVersion(it, it, category=category) for it, category in CATEGORIES.items()]
-    tables = {**dict.fromkeys(STORED_TABLES, ()), PRODUCT_HISTORY: catalog}
-    command("setup", "--adopt", write_tables(tmp_path / "tables", tables))
+    command("setup", "--adopt", write_tables(tmp_path / "tables", {PRODUCT_HISTORY: catalog}))
     return command
 
 
@@ -104,6 +97,9 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
 
     (drop / "offline_sales_late.csv").write_text("\n".join(late).replace("one", "1"))
     assert run("correct-sales", "offline", "--files", drop) == 0
+    for backfill in ("backfill-fact", "backfill-mart"):
+        assert [run("audit"), run(backfill, "2024-12-24", "2024-12-24")] == [1, 0]
+    assert run("audit") == 0
     assert [run("compact", "fact_sales"), run("export"), run("deliver")] == [0, 0, 0]
     assert len(column(warehouse.read(OFFLINE_SALES), "transaction_id")) == 7
 

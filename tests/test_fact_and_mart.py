@@ -1,7 +1,10 @@
 """Publishing, backfilling and refreshing the fact and the mart; compaction and exports."""
 
+import csv
 from datetime import date
 from decimal import Decimal
+from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -151,6 +154,17 @@ def test_an_undivided_table_compacts_to_one_file(warehouse):
     assert (column(compacted, "customer_id"), len(compacted.inputFiles())) == (["C1", "C2"], 1)
 
 
+def test_any_text_survives_the_csv_export_as_other_programs_read_it(warehouse):
+    ids = sorted(map("".join, product('a", \\\r\n\0\ufeff\U0001f600', repeat=3)))
+    warehouse.write(OFFLINE_SALES, frame(OFFLINE_SALES, map(StoreSale, ids)))
+    assert column(export_channels(warehouse), "order_id") == ids
+    exported = []
+    for path in Path(warehouse.path(CSV_EXPORT.name)).rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            exported += [sale["transaction_id"] for sale in csv.DictReader(lines)]
+    assert sorted(exported) == ids
+
+
 def test_a_repeated_export_replaces_the_previous_one(warehouse):
     for sale in ("A", "B"):
         warehouse.write(OFFLINE_SALES, frame(OFFLINE_SALES, [StoreSale(sale)]))

@@ -84,6 +84,17 @@ def test_adopted_files_are_read_in_place_and_never_changed(table, tmp_path):
     assert {path: path.read_bytes() for path in existing.iterdir()} == before
 
 
+def test_a_mistyped_path_is_not_adopted(table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        table.create(adopt=str(tmp_path / "nowhere"))
+    assert table.version_numbers() == []
+
+
+def test_a_sparse_table_does_not_get_a_file_per_task(warehouse):
+    notes = TableSpec("notes", DIARY.columns, sparse=True)
+    assert len(warehouse.write(notes, entries(1, 2, 3, 4)).inputFiles()) == 1
+
+
 def test_a_draft_left_by_a_stopped_commit_blocks_nothing(table):
     Path(table.path, "versions", "_draft-stopped").mkdir(parents=True)
     assert table.version().append(entries(1)).number == 1
@@ -114,6 +125,19 @@ def test_a_delivery_replaces_all_rows_or_none(spark):
     assert tuples(database.read("diary")) == [(3, None, "Zoë's " * 500)]
 
 
+def test_rows_that_a_retried_task_staged_twice_never_reach_the_target(spark, monkeypatch):
+    write, repeats = Database._write, iter([2, 1])
+
+    def unreliable(database, rows, table, mode, **options):
+        for _ in range(next(repeats) if mode == "append" else 1):
+            write(database, rows, table, mode, **options)
+
+    monkeypatch.setattr(Database, "_write", unreliable)
+    database = Database.of_session(spark)
+    database.publish(DIARY, entries(1, 2))
+    assert column(database.read("diary"), "id") == [1, 2]
+
+
 def test_sql_clients_can_group_by_delivered_text(spark):
     database = Database.of_session(spark)
     database.publish(DIARY, entries(1, 2, note="rain").union(entries(3)))

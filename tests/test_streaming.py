@@ -1,5 +1,7 @@
 """Streams that get their input in pieces and are stopped half way still count each row once."""
 
+import os
+
 import pytest
 
 from tests import by_hand
@@ -9,6 +11,7 @@ from tests.interference import stopped_at
 from tillmart import schemas
 from tillmart.plans.sales_loads import QUARANTINE
 from tillmart.schemas import CUSTOMER_HISTORY, FACT_SALES, ONLINE_SALES, PRODUCT_HISTORY
+from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming import (
     dimensions,
     ingest,
@@ -19,6 +22,7 @@ from tillmart.streaming import (
     sql,
     web_activity,
 )
+from tillmart.streaming.runner import MicroBatch
 
 BOTH_CHANNELS = [ONLINE_SALES, schemas.OFFLINE_SALES]
 
@@ -72,7 +76,7 @@ def test_batch_cuts_and_stops_change_nothing(spark, warehouse, tmp_path, odd_row
     final = run_in_pieces(lambda: query(spark, folder, warehouse.root), inputs, pieces, result)
     assert_matches_sql(final, folder, getattr(sql, name.upper()))
 
-    at_once = warehouse.at(spark)
+    at_once = Warehouse.at(spark)
     for spec in side_tables:
         query(spark, folder, at_once.root)
         keys = tuples(at_once.read(spec).select(*spec.key))
@@ -132,3 +136,24 @@ def test_parked_sales_enter_the_fact_once_their_dimensions_know_them(spark, ware
     assert column(warehouse.read(FACT_SALES), "order_id") == ["A", "B"]
     parked = warehouse.read(marts.PARKED_SALES).select("order_id", "missing_dimensions")
     assert tuples(parked) == [("C", ["product"])]
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
+    inputs = tmp_path / "inputs"
+    folder = write_tables(inputs, {ONLINE_SALES: [WebOrder("A")]})
+    queries.stream_order_sessions(spark, folder, warehouse.root)
+    write_tables(inputs, {ONLINE_SALES: [WebOrder("B")]})
+    os.utime(max(inputs.rglob("part-*")), (1, 1))
+    sessions = queries.stream_order_sessions(spark, folder, warehouse.root)
+    assert column(sessions, "order_count") == [2]
+
+
+def test_a_batch_starts_over_when_another_job_commits_first(warehouse):
+    def overtaken_once(version, rows, **notes):
+        if not version.number:
+            warehouse.write(ONLINE_SALES, frame(ONLINE_SALES, [WebOrder("theirs")]))
+        version.append(rows, **notes)
+
+    batch = MicroBatch(warehouse, "orders", 0, frame(ONLINE_SALES, [WebOrder("ours")]))
+    batch.change(ONLINE_SALES, overtaken_once, batch.rows)
+    assert column(warehouse.read(ONLINE_SALES), "order_id") == ["ours", "theirs"]

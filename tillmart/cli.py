@@ -84,7 +84,10 @@ def _window(options: Namespace) -> LoadWindow:
 def _setup(warehouse: Warehouse, options: Namespace) -> None:
     """Create the missing tables and add the starter products."""
     if options.adopt:
-        Inputs(warehouse.spark, options.adopt).adopt_into(warehouse.root, *STORED_TABLES)
+        inputs = Inputs(warehouse.spark, options.adopt)
+        if not (present := list(filter(inputs.has, STORED_TABLES))):
+            raise SystemExit(f"{options.adopt} holds no sales or history table")
+        inputs.adopt_into(warehouse.root, *present)
     set_up(warehouse, business_time())
 
 
@@ -138,6 +141,11 @@ def _load_mart(warehouse: Warehouse, options: Namespace) -> None:
     mart.publish_mart(warehouse, warehouse.read(FACT_SALES), options.strict)
 
 
+def _backfill_mart(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild the daily mart from the sales fact for a range of dates only."""
+    mart.backfill_mart(warehouse, options.start, options.end)
+
+
 def _update_mart(warehouse: Warehouse, options: Namespace) -> None:
     """Recompute those dates of the daily mart that newly loaded sales touch."""
     mart.refresh_mart(warehouse, published_sources(warehouse))
@@ -241,10 +249,10 @@ def _parser() -> ArgumentParser:
     job("load-customers", _load_customers, source, strict)
     job("load-products", _load_products, strict).add_argument("--edits", metavar="FOLDER")
     job("load-fact", _load_fact, strict)
-    backfill = job("backfill-fact", _backfill_fact)
-    backfill.add_argument("start", type=date.fromisoformat)
-    backfill.add_argument("end", type=date.fromisoformat)
     job("load-mart", _load_mart, strict)
+    for backfill in (job("backfill-fact", _backfill_fact), job("backfill-mart", _backfill_mart)):
+        backfill.add_argument("start", type=date.fromisoformat)
+        backfill.add_argument("end", type=date.fromisoformat)
     job("update-mart", _update_mart)
     job("audit", _audit)
     compaction = job("compact", _compact)

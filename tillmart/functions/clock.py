@@ -56,6 +56,13 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def days_between(start: date, end: date) -> list[date]:
+    """Every date from `start` to `end`, both included."""
+    if end < start:
+        raise ValueError(f"the period ends on {end}, before its start on {start}")
+    return [start + timedelta(offset) for offset in range((end - start).days + 1)]
+
+
 def business_time(moment: date | datetime | None = None) -> datetime:
     """`moment` on the shop's clock. A bare date means its midnight, and nothing means now."""
     zone = ZoneInfo(business_zone())

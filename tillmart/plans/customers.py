@@ -91,8 +91,10 @@ def refresh_customers(warehouse: Warehouse, snapshots: DataFrame, strict: bool =
     Each step knows from its table what it has done, so a run that stopped in between resumes
     with the second. The outcome has the dimension and the number of rejected exports.
     """
-    rejected = merge_exports(warehouse, snapshots).findings
-    return Outcome(load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS, strict).version, rejected)
+    merged, dimension = merge_exports(warehouse, snapshots), warehouse.table(CUSTOMERS).version()
+    if dimension.notes.get("history_version") != merged.version.number:
+        dimension = load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS, strict).version
+    return Outcome(dimension, merged.findings)
 
 
 def compact_history(warehouse: Warehouse) -> DataFrame:

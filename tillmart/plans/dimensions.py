@@ -38,15 +38,13 @@ def load_dimension(
     """Replace a dimension with the current version of each id in its history.
 
     Ids with several open versions are reported, and the newest is taken unless `strict` stops
-    the load. A dimension that was built from this very version of the history is left alone.
+    the load. The dimension notes which version of the history it was built from.
     """
     (key,) = dimension.key
     source, target = warehouse.table(history).version(), warehouse.table(dimension).version()
     open_rows = source.read(OPEN)
     conflicts = repeated_keys(open_rows, F.col(key))
     findings = report(warehouse, conflicts_spec(dimension), conflicts, strict)
-    if target.notes.get("history_version") != source.number:
-        values = (name for name in dimension.schema.names if name != key)
-        current = current_versions(open_rows, key, *values)
-        target = target.replace(current, history_version=source.number)
-    return Outcome(target, findings)
+    values = (name for name in dimension.schema.names if name != key)
+    current = current_versions(open_rows, key, *values)
+    return Outcome(target.replace(current, history_version=source.number), findings)

@@ -23,7 +23,8 @@ JSON_EXPORT = TableSpec(
     file_options={**EXACT_JSON, "mode": "FAILFAST"},
 )
 
-# Spark's CSV defaults trim spaces, escape with a backslash and end a record at any line break.
+# Spark's CSV defaults trim spaces, escape with a backslash, end a record at any line break, and
+# lose a NUL character that stands next to a quote.
 CSV_EXPORT = TableSpec(
     "offline_sales_csv",
     """transaction_id string, store_id string, customer_id string, product_id string,
@@ -35,6 +36,7 @@ CSV_EXPORT = TableSpec(
         "mode": "FAILFAST",
         "quoteAll": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

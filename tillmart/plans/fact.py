@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.clock import days_between
 from tillmart.functions.money import total
 from tillmart.operators.rows import labels_where, union_all
 from tillmart.operators.sales import FactSources
@@ -20,6 +21,7 @@ FACT_FINDINGS = TableSpec(
     "fact_sales_findings",
     """problem string, order_id string, transaction_type string, customer_id string,
     product_id string""",
+    sparse=True,
 )
 
 
@@ -51,10 +53,7 @@ def publish_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False) ->
 
 def backfill_fact(warehouse: Warehouse, sources: FactSources, start: date, end: date) -> Outcome:
     """Rebuild the dates from `start` to `end`, both included; all others keep their files."""
-    if end < start:
-        raise ValueError(f"the backfill ends on {end}, before its start on {start}")
-    days = [start + timedelta(offset) for offset in range((end - start).days + 1)]
-    version = warehouse.table(FACT_SALES).version()
+    version, days = warehouse.table(FACT_SALES).version(), days_between(start, end)
     return Outcome(version.replace_partitions(sources.fact_of_days(days), days))
 
 

@@ -1,19 +1,23 @@
-"""Publishing the daily sales mart, whole or for the dates that new sales touch."""
+"""Publishing the daily sales mart, whole, for a range of dates or for those of new sales."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import instant_of_micros
+from tillmart.functions.clock import days_between, instant_of_micros
 from tillmart.operators.rows import labels_where, none_null
 from tillmart.operators.sales import FactSources, daily_mart
 from tillmart.plans.outcome import Outcome, report
-from tillmart.schemas import MART_SALES_DAILY, TableSpec
+from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
 from tillmart.storage.warehouse import Warehouse
 
 MART_FINDINGS = TableSpec(
-    "mart_sales_daily_findings", f"null_columns array<string>, {MART_SALES_DAILY.columns}"
+    "mart_sales_daily_findings",
+    f"null_columns array<string>, {MART_SALES_DAILY.columns}",
+    sparse=True,
 )
 
 _EXPECTED_COLUMNS = ("order_date", "product_name", "customer_name")
@@ -30,7 +34,14 @@ def publish_mart(warehouse: Warehouse, fact: DataFrame, strict: bool = False) ->
     table = warehouse.table(MART_SALES_DAILY)
     version, staged = table.version(), table.stage(daily_mart(fact))
     findings = report(warehouse, MART_FINDINGS, mart_findings(table.scan(staged)), strict)
-    return Outcome(version.switch_to(staged, loaded_through=None), findings)
+    return Outcome(version.switch_to(staged, refreshed=None), findings)
+
+
+def backfill_mart(warehouse: Warehouse, start: date, end: date) -> Outcome:
+    """Rebuild the dates from `start` to `end` from the published fact, reading only those."""
+    version, days = warehouse.table(MART_SALES_DAILY).version(), days_between(start, end)
+    fact = warehouse.table(FACT_SALES).version().read(days)
+    return Outcome(version.replace_partitions(daily_mart(fact), days))
 
 
 def refresh_mart(warehouse: Warehouse, sources: FactSources) -> Outcome:
@@ -38,29 +49,27 @@ def refresh_mart(warehouse: Warehouse, sources: FactSources) -> Outcome:
 
     The newest `created_at` and the number of sales are committed together with the mart, so they
     never run ahead of it. Touched dates are rebuilt rather than added to, which makes a rerun
-    harmless. Corrections to old sales and new names in a dimension need `publish_mart`.
+    harmless. Corrections to old sales and new names in a dimension need a backfill or a rebuild.
     """
     version, sales = warehouse.table(MART_SALES_DAILY).version(), sources.sales()
-    mark, sale_count = version.notes.get("loaded_through"), sales.count()
+    last, sale_count = version.notes.get("refreshed"), sales.count()
     newest = F.unix_micros(F.max("created_at")).alias("newest")
-    if mark is None:
-        (mark,) = sales.agg(newest).first()
-        mart = daily_mart(sources.fact())
-        return Outcome(version.replace(mart, loaded_through=mark, sale_count=sale_count))
+    if not last:
+        progress = {"through": sales.agg(newest).first().newest or 0, "sale_count": sale_count}
+        return Outcome(version.replace(daily_mart(sources.fact()), refreshed=progress))
 
-    new_sales = sales.where(F.col("created_at") > instant_of_micros(mark))
+    new_sales = sales.where(F.col("created_at") > instant_of_micros(last["through"]))
     loads = new_sales.groupBy("order_date").agg(newest, F.count("*").alias("sales")).collect()
     days = {load.order_date for load in loads}
     # A slow load can commit after a quicker one with a later run time, and so lie below the mark.
-    if version.notes["sale_count"] + sum(load.sales for load in loads) != sale_count:
+    if last["sale_count"] + sum(load.sales for load in loads) != sale_count:
         days.update(version.table.partitions_of(_miscounted_days(sales, version.read())))
     if not days:
         return Outcome(version)
-    mark = max((load.newest for load in loads), default=mark)
+    through = max((load.newest for load in loads), default=last["through"])
+    progress = {"through": through, "sale_count": sale_count}
     mart = daily_mart(sources.fact_of_days(days))
-    return Outcome(
-        version.replace_partitions(mart, days, loaded_through=mark, sale_count=sale_count)
-    )
+    return Outcome(version.replace_partitions(mart, days, refreshed=progress))
 
 
 def _miscounted_days(sales: DataFrame, mart: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ QUARANTINE = TableSpec(
     f"""feed string, file_id bigint, record_no bigint, received_at timestamp, raw_text string,
     violations {VIOLATIONS}""",
     key=_ORIGIN,
+    sparse=True,
 )
 
 RECORD_LEDGER = TableSpec(

@@ -153,7 +153,7 @@ def approx_rolling_customers(
 
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quantiles of monthly spend, to judge whether the tier limits still fit."""
+    """Estimated quantiles of monthly spend, to see whether the tier limits still fit."""
     return estimates.spend_quantiles(Inputs(spark, folder).sales())
 
 

@@ -18,7 +18,8 @@ class TableSpec:
     """A table's name, columns as DDL, and key.
 
     `partition_by` names what divides its files into folders: one of its columns, or a value
-    that `derive_partition` computes from them.
+    that `derive_partition` computes from them. A `sparse` table takes a few rows out of large
+    scans; they are gathered before writing, or every scan task would leave a tiny file.
     """
 
     name: str
@@ -26,6 +27,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     derive_partition: Callable[[], Column] | None = None
+    sparse: bool = False
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
 

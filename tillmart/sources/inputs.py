@@ -21,6 +21,7 @@ from tillmart.schemas import (
     PRODUCT_HISTORY,
     TableSpec,
 )
+from tillmart.storage.files import Folder
 from tillmart.storage.warehouse import Warehouse
 
 # Parsing these costs far more than moving them, and a lone file may not split into several tasks.
@@ -37,6 +38,9 @@ class Inputs:
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
+
     def read(self, spec: TableSpec) -> DataFrame:
         published = Warehouse(self.spark, self.folder).table(spec).version()
         if published.number:
@@ -46,7 +50,8 @@ class Inputs:
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
-        reader = self.spark.readStream.schema(spec.schema)
+        # By default Spark passes over a file that is dated a week before the newest it has seen.
+        reader = self.spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.

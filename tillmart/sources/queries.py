@@ -11,7 +11,9 @@ from tillmart.sources.offline_feed import OFFLINE_FIELDS, offline_records
 from tillmart.sources.online_feed import ONLINE_FIELDS, online_records, unreadable_files
 from tillmart.storage.warehouse import Warehouse
 
-UNREADABLE_FILES = TableSpec("unreadable_files", "file_id bigint, received_at timestamp")
+UNREADABLE_FILES = TableSpec(
+    "unreadable_files", "file_id bigint, received_at timestamp", sparse=True
+)
 
 
 def read_online_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

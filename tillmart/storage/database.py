@@ -62,13 +62,8 @@ class Database:
         and the delivery starts over.
         """
         rows = rows.select(spec.schema.names)
-        texts = [name for name, kind in rows.dtypes if kind == "string" and self.varchar_limit]
-        too_long = (F.bool_or(F.octet_length(name) > self.varchar_limit) for name in texts)
-        expected, *exceeds = rows.agg(F.count("*"), *too_long).first()
-        fitting = [name for name, is_too_long in zip(texts, exceeds) if not is_too_long]
-        varchars = ", ".join(f"{name} varchar({self.varchar_limit})" for name in fitting)
-        column_types = {"createTableColumnTypes": varchars} if varchars else {}
-        self._write(rows.limit(0), spec.name, "ignore", **column_types)
+        expected = rows.count()
+        self._write(rows.limit(0), spec.name, "ignore", **self._column_types(rows))
         for _ in range(_ATTEMPTS):
             with self._staged(rows, spec.name) as staging, self._transaction() as statement:
                 counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
@@ -79,6 +74,16 @@ class Database:
                     )
         raise RowsDiffer(f"could not stage exactly {expected} rows for {spec.name}")
 
+    def _column_types(self, rows: DataFrame) -> dict[str, str]:
+        """The writer option that gives VARCHAR to those text columns that fit it."""
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        if not (texts and self.varchar_limit):
+            return {}
+        longest = rows.agg(*(F.max(F.octet_length(name)) for name in texts)).first()
+        fitting = [name for name, size in zip(texts, longest) if (size or 0) <= self.varchar_limit]
+        varchars = ", ".join(f"{name} varchar({self.varchar_limit})" for name in fitting)
+        return {"createTableColumnTypes": varchars} if varchars else {}
+
     def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000, **options)
         writer.jdbc(self.url, table, mode, dict(self.properties))

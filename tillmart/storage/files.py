@@ -26,6 +26,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def full_path(self) -> str:
+        """The path in a form that holds from any working directory. It must exist."""
+        if not self._files.exists(self._root):
+            raise FileNotFoundError(self.path)
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._root, name))
 

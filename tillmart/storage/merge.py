@@ -45,6 +45,7 @@ def merge_partitions(
         return version.replace(rows, **notes)
     if not version.table.spec.partition_by:
         return version.replace(combine(version.read(), rows), **notes)
+    rows = materialize(rows)
     touched = version.table.partitions_of(rows)
     return version.replace_partitions(combine(version.read(touched), rows), touched, **notes)
 

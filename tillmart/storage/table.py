@@ -65,10 +65,10 @@ class Table:
     def create(self, adopt: str | None = None) -> Table:
         """Create the table where it is missing: empty, or on the existing files at `adopt`.
 
-        Adopted files are read where they lie. They are neither copied nor ever changed.
+        Adopted files are read where they lie and never changed. They must stay as they are.
         """
         if not self._newest_number():
-            Version(self, adopted=adopt).commit([])
+            Version(self, adopted=adopt and Folder(self.spark, adopt).full_path()).commit([])
         return self
 
     def stage(self, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
@@ -83,6 +83,8 @@ class Table:
             rows = rows.withColumn(spec.partition_by, spec.partition())
             if not rows_per_file:
                 rows = rows.hint("rebalance", spec.partition_by)
+        elif spec.sparse:
+            rows = rows.hint("rebalance")
         writer = rows.write.format(spec.file_format).options(**spec.file_options)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)

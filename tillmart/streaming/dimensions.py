@@ -24,6 +24,7 @@ QUARANTINED_LISTINGS = TableSpec(
     "quarantined_customer_rows",
     f"{CUSTOMER_SNAPSHOTS.columns}, violations {VIOLATIONS}",
     key=("row_id",),
+    sparse=True,
 )
 
 LIVE_CATALOG = TableSpec(

@@ -30,6 +30,7 @@ QUARANTINED_FILES = TableSpec(
     "quarantined_files",
     f"{ONLINE_FILES.columns}, record_no int, field string, rule string, bad_value string",
     key=("file_id",),
+    sparse=True,
 )
 
 

@@ -18,7 +18,10 @@ from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming.runner import MicroBatch, StreamJob
 
 PARKED_SALES = TableSpec(
-    "parked_sales", f"{FACT_SALES.columns}, missing_dimensions array<string>", FACT_SALES.key
+    "parked_sales",
+    f"{FACT_SALES.columns}, missing_dimensions array<string>",
+    key=FACT_SALES.key,
+    sparse=True,
 )
 
 STORE_DAYS = TableSpec(
@@ -35,6 +38,7 @@ ADJUSTMENTS = TableSpec(
     """transaction_type string, order_id string, store_id string, order_date date,
     price decimal(18,2), created_at timestamp, reason string""",
     key=("transaction_type", "order_id"),
+    sparse=True,
 )
 
 

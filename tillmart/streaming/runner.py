@@ -10,6 +10,7 @@ lives in its tables rather than in ever-growing executor state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.schemas import TableSpec
 from tillmart.storage.merge import append_new, merge_partitions
-from tillmart.storage.table import Version
+from tillmart.storage.table import CommitConflict, Version
 from tillmart.storage.warehouse import Warehouse
 
 
@@ -31,10 +32,15 @@ class MicroBatch:
     rows: DataFrame
 
     def change(self, spec: TableSpec, write: Callable, *arguments) -> None:
-        """Call `write(version, *arguments, **notes)`, unless the table has had this batch."""
-        version, note = self.warehouse.table(spec).version(), f"last_batch_of_{self.job}"
-        if version.notes.get(note, -1) < self.number:
-            write(version, *arguments, **{note: self.number})
+        """Call `write(version, *arguments, **notes)`, unless the table has had this batch.
+
+        If another job, such as a compaction, commits first, the write starts over from there.
+        """
+        table, note = self.warehouse.table(spec), f"last_batch_of_{self.job}"
+        while (version := table.version()).notes.get(note, -1) < self.number:
+            with suppress(CommitConflict):
+                write(version, *arguments, **{note: self.number})
+                return
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         self.change(spec, Version.append, rows)
