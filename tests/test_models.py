@@ -81,6 +81,14 @@ def test_segments_are_tighter_than_fifths_by_any_one_feature(spark, warehouse, r
     assert set(column(again, "segment")) == {3}
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_customers_than_segments_get_one_each(warehouse, kinds):
+    rows = [(f"C{number}", 0, 1, 100 * (number % kinds)) for number in range(9)]
+    habits = frame("customer_id string, recency_days int, purchase_days int, spend int", rows)
+    assigned = segments.assign_segments(habits, segments.learn_segments(warehouse, habits))
+    assert tuples(assigned) == [(*row, number % kinds) for number, row in enumerate(rows)]
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "large_tables"])
 def test_repeat_purchases_are_predicted_better_than_by_rule(spark, warehouse, request, tables):
     folder = request.getfixturevalue(tables)

@@ -102,6 +102,11 @@ def test_components_follow_long_chains_and_large_stars(draw):
     assert tuples(connected_components(frame("one int, other int", edges))) == expected
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    chain = spark.range(10_000).withColumn("next", F.col("id") + 1)
+    assert column(connected_components(chain), "root") == [0] * 10_000
+
+
 def contents_of(baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     return frame("basket int, item int", rows)
@@ -128,8 +133,8 @@ def test_frequent_sets_have_any_size(draw):
     )
 
 
-@pytest.mark.parametrize("ids_per_bundle", [3, 256])
-def test_near_matches_are_all_pairs_within_one_edit(draw, ids_per_bundle):
+@pytest.mark.parametrize("sizes", [{}, {"ids_per_bundle": 3}, {"max_pieces": 2}])
+def test_near_matches_are_all_pairs_within_one_edit(draw, sizes):
     def word():
         return draw.choice(["aa", "".join(draw.choices("ab\U0001f600", k=draw.randrange(6)))])
 
@@ -145,7 +150,7 @@ def test_near_matches_are_all_pairs_within_one_edit(draw, ids_per_bundle):
         if one[2] == other[2] and is_near(one[1], other[1])
     ]
     names = frame("id int, name string, day int", rows)
-    assert tuples(pairs_within_one_edit(names, "id", "name", "day", ids_per_bundle)) == expected
+    assert tuples(pairs_within_one_edit(names, "id", "name", "day", **sizes)) == expected
 
 
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.interference import session_settings
 from tillmart.operators.joins import lookup
+from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.sales import sales_fact
 from tillmart.plans.fact import publish_fact
 from tillmart.plans.queries import default_window_sales
@@ -60,6 +61,14 @@ def test_an_aggregate_on_the_join_key_does_not_prevent_the_split(spark, plan_of)
     assert re.search(SPLIT_JOIN, plan_of(sized))
 
 
+def test_a_hot_group_can_be_cut_for_thousands_of_tasks(spark):
+    rows = spark.range(200_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        order = GroupOrder.of(rows, [], ["id"])
+    assert order.cuts.count > 8_000
+    assert order.with_totals_before(rows, earlier=F.lit(1)).where("earlier = id").count() == 200_000
+
+
 def test_a_window_reaches_the_scans_of_both_channels(spark, small_tables, plan_of):
     backfill = Inputs(spark, small_tables).fact_sources().fact_of_days([date(2024, 6, 1)])
     for rows in (default_window_sales(spark, small_tables), backfill):

@@ -46,7 +46,8 @@ def learn_segments(
     centres = []
     if customers:
         points = habits.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # The block solver fails where there are fewer distinct points than segments.
+        fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         centres = sorted(fitted.clusterCenters(), key=lambda centre: centre[-1])
     rows = [(number, centre.tolist(), means, scales) for number, centre in enumerate(centres)]
     model = literal_rows(warehouse.spark, rows, SEGMENT_MODEL.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
-from tillmart.session import materialize
+from tillmart.session import materialize_as_files
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are left out.
     """
-    links = materialize(
+    links = materialize_as_files(
         edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("to"))
         .where(F.col("node") != F.col("to"))
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_files(_small_star(_large_star(links)))
     return links.withColumnRenamed("to", "root")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
-from tillmart.session import materialize, shuffle_partitions
+from tillmart.session import materialize, materialize_as_files, shuffle_partitions
 
 ITEMS_PER_SLICE = 128
 
@@ -110,7 +110,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     while True:
         merged = remainders.where(F.size("rest") > 1).groupBy("items", "rest")
         candidates = (
-            materialize(merged.agg(weight.alias("baskets")))
+            materialize_as_files(merged.agg(weight.alias("baskets")))
             .select("*", each)
             .select(grown, after.alias("rest"), "baskets")
         )

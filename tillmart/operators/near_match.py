@@ -2,7 +2,8 @@
 
 Two texts are within one edit only if they become equal when at most one character is deleted
 from each. Joining on those variants finds every such pair and few others, and the edit distance
-then decides.
+then decides. A very long text loses a piece of several characters at a time instead, so that its
+variants stay few.
 """
 
 from __future__ import annotations
@@ -14,15 +15,35 @@ from tillmart.operators.joins import lookup
 from tillmart.session import materialize, shuffle_partitions
 
 IDS_PER_BUNDLE = 256
+MAX_PIECES = 128
+
+
+def _variants(text: str, scope: str, shorter_by: int, max_pieces: int) -> Column:
+    """Hashes of a text without each of its pieces, as cut for a partner `shorter_by` longer.
+
+    The longer text of a pair sets the pieces. The shorter one has already lost a character of the
+    piece in which the two differ, so it gives up one fewer.
+    """
+    length = F.greatest(F.length(text) + shorter_by, F.lit(1))
+    piece = F.ceil(length / max_pieces).cast("int")
+    lost = piece - shorter_by
+    starts = F.sequence(F.lit(1), F.when(lost > 0, length).otherwise(1), piece)
+    return F.transform(starts, lambda at: F.xxhash64(scope, F.overlay(text, F.lit(""), at, lost)))
 
 
 def pairs_within_one_edit(
-    rows: DataFrame, id_column: str, text: str, scope: str, ids_per_bundle: int = IDS_PER_BUNDLE
+    rows: DataFrame,
+    id_column: str,
+    text: str,
+    scope: str,
+    ids_per_bundle: int = IDS_PER_BUNDLE,
+    max_pieces: int = MAX_PIECES,
 ) -> DataFrame:
     """Each pair `id_a` < `id_b` of one `scope` whose texts have a `distance` of 0 or 1.
 
     Ids that share a text are matched as bundles of about `ids_per_bundle`. So a very common text
-    is compared only once per bundle, and the many pairs it yields come from many tasks.
+    is compared only once per bundle, and the many pairs it yields come from many tasks. Neither
+    that size nor `max_pieces` changes a result.
     """
     copies = rows.groupBy(scope, text).count().where(F.col("count") > ids_per_bundle)
     bundle_no = F.pmod(F.xxhash64(id_column), F.ceil(F.col("count") / ids_per_bundle))
@@ -32,14 +53,8 @@ def pairs_within_one_edit(
         .agg(F.min(id_column).alias("bundle"), F.collect_list(id_column).alias("ids"))
         .select("bundle", scope, text, "ids")
     )
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(scope, F.overlay(text, F.lit(""), position, 1))
-
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
-    variants = bundles.select(
-        "bundle", F.explode(F.array_distinct(F.transform(positions, without))).alias("variant")
-    )
+    hashes = F.array_union(*(_variants(text, scope, gap, max_pieces) for gap in (0, 1)))
+    variants = bundles.select("bundle", F.explode(hashes).alias("variant"))
     neighbours = (
         variants.toDF("bundle_a", "variant")
         .join(variants.toDF("bundle_b", "variant").hint("shuffle_hash"), "variant")

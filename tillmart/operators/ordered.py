@@ -24,7 +24,6 @@ SAMPLES_PER_BLOCK = 16
 _BLOCKS_PER_PARTITION = 4
 
 _BLOCK = "_block"
-_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -66,14 +65,22 @@ class _Cuts:
         return cls(points, len(cuts), position, group.isin(sorted({cut.group for cut in cuts})))
 
     def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts up to each row of a hot group, found by binary search."""
-        block, position = F.col(_BLOCK), F.col(_POSITION)
-        rows = rows.withColumns({_BLOCK: F.when(self.is_hot, 0), _POSITION: self.position})
-        for power in reversed(range(self.count.bit_length())):
-            further = block + 2**power
-            is_passed = F.get(self.points, further - 1) <= position
-            rows = rows.withColumn(_BLOCK, F.when(is_passed, further).otherwise(block))
-        return rows.drop(_POSITION)
+        """Add the number of cuts up to each row of a hot group, found by binary search.
+
+        The search is one loop expression. Written out step by step, it stalls the optimizer.
+        """
+        strides = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
+
+        def cuts_up_to(position: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                is_passed = F.get(self.points, passed + stride - 1) <= position
+                return F.when(is_passed, passed + stride).otherwise(passed)
+
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # As the element of an array, a row's position is computed once and not at every step.
+        block = F.transform(F.array(self.position), cuts_up_to)[0]
+        return rows.withColumn(_BLOCK, F.when(self.is_hot, block))
 
 
 @dataclass(frozen=True)

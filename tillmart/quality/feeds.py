@@ -68,11 +68,11 @@ def _drift(feed: str, expected: Iterable[str], layouts: DataFrame, names: Column
     expected = list(expected)
     name = F.col("column_name")
     problem = F.when(~F.col("is_present"), "missing").when(~name.isin(expected), "unknown")
+    expected_then_found = F.concat(F.lit(expected), F.coalesce(names, F.array()))
     return (
-        layouts.select("file_id", F.coalesce(names, F.array()).alias("names"))
-        .withColumn("column_name", F.explode(F.array_union("names", F.lit(expected))))
+        layouts.select("file_id", F.posexplode(expected_then_found).alias("place", "column_name"))
         .groupBy("file_id", "column_name")
-        .agg(F.bool_or(F.array_contains("names", name)).alias("is_present"))
+        .agg((F.max("place") >= len(expected)).alias("is_present"))
         .select(F.lit(feed).alias("feed"), "file_id", "column_name", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

@@ -74,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the rows that one pass of a loop hands to the next.
+
+    A checkpoint keeps the size estimate of the plan that made it. Joins multiply these estimates
+    with every pass, until the arithmetic alone stalls the job. Files have a real size.
+    """
+    path = scratch_path(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those settings that the session leaves unset.

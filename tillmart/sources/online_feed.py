@@ -85,8 +85,8 @@ def online_records(files: DataFrame) -> DataFrame:
             for name in ONLINE_FIELDS
         ],
         F.transform(
-            F.array_except(F.map_keys(fields), F.lit(list(ONLINE_FIELDS))),
-            lambda name: violation(name, UNKNOWN, shown(fields[name])),
+            F.filter(F.map_entries(fields), lambda field: ~field.key.isin(*ONLINE_FIELDS)),
+            lambda field: violation(field.key, UNKNOWN, shown(field.value)),
         ),
     )
     return (

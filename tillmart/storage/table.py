@@ -24,12 +24,11 @@ from tillmart.storage.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_WRITE_SETTINGS = {
-    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening files dominates a small load over many dates, so it should still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Opening files dominates a small load over many dates, so it should still use every core.
+_EVERY_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class CommitConflict(RuntimeError):
@@ -88,7 +87,8 @@ class Table:
         writer = rows.write.format(spec.file_format).options(**spec.file_options)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        with fallback_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _TIME_STATISTICS | (_EVERY_CORE if spec.partition_by else {})
+        with fallback_settings(rows.sparkSession, settings):
             writer.save(self.location(load), partitionBy=spec.partition_by)
         if not spec.partition_by:
             return [load]

@@ -51,13 +51,17 @@ def track_sliding_revenue(
         .toDF(*SLIDING_REVENUE.schema.names)
     )
 
+    def by_month(rows: DataFrame) -> DataFrame:
+        """A stateful stream runs without adaptive execution, which would gather them otherwise."""
+        return rows.repartition(SLIDING_REVENUE.partition())
+
     def upsert(stored: DataFrame, updated: DataFrame) -> DataFrame:
-        return stored.join(updated, "window_start", "left_anti").unionByName(updated)
+        return by_month(stored.join(updated, "window_start", "left_anti").unionByName(updated))
 
     def process(batch: MicroBatch) -> None:
         # The state advances only when the batch is computed, so that must happen on a replay too.
         updated = materialize(batch.rows)
-        batch.change(SLIDING_REVENUE, merge_partitions, updated, upsert)
+        batch.change(SLIDING_REVENUE, merge_partitions, by_month(updated), upsert)
 
     return StreamJob("sliding_revenue", windows, process, SLIDING_REVENUE, output_mode="update")
 
