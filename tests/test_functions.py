@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -14,6 +15,7 @@ from tests.compare import tuples
 from tests.interference import session_settings
 from tillmart.functions import clock, forms, text
 from tillmart.functions.clock import LoadWindow
+from tillmart.functions.json_arrays import json_elements
 from tillmart.functions.money import SpendTiers
 
 
@@ -79,7 +81,20 @@ def test_csv_line_of_any_length_is_read_whole():
 def test_only_a_single_json_array_has_elements():
     broken = ["[1] [2]", "[1],[2]", "[1]]", "[1,]", "[1", "['a']", "[NaN]", "{}", "null", "", None]
     expected = {" [ ] ": 0, '[1, null, {"a": [2]}]\n': 3, **dict.fromkeys(broken)}
-    assert applied(lambda body: F.array_size(text.json_elements(body)), expected) == expected
+    assert applied(lambda body: F.array_size(json_elements(body)), expected) == expected
+
+
+def test_arrays_with_refused_elements_are_valid_exactly_if_they_are_json():
+    draw, expected = random.Random(0), {}
+    sound = '[{"a": 1, "a": [true, {}, -2.5e3]}, "x,\\"]", [[], {"b": null}], 1E2]'
+    for _ in range(3_000):
+        cut = draw.randrange(len(sound) + 1)
+        body = sound[:cut] + draw.choice(["", *'[]{}:,"1e.\\ ']) + sound[cut + draw.randrange(4) :]
+        try:
+            expected[body] = len(json.loads(body))
+        except ValueError:
+            expected[body] = None
+    assert applied(lambda body: F.array_size(json_elements(body)), expected) == expected
 
 
 def test_folding_touches_only_spaces_and_a_to_z():

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -49,6 +50,49 @@ def test_json_numbers_count_by_how_they_are_written():
     assert prices == (2, 2, 2, 1.25, None, 2147483648, None, None)
 
 
+def test_prices_are_judged_by_their_digits_and_never_rounded():
+    expected = {
+        "1234567890123456.78e0": Decimal("1234567890123456.78"),
+        "9.99999999999999999e15": Decimal("9999999999999999.99"),
+        "-1250E-3": Decimal("-1.25"),
+        "0e999999999999": 0,
+        "7." + "0" * 1_100: 7,
+        **dict.fromkeys(["1.0000000000000000001e0", "1e-400", "1e16", "1e400", "1" * 1_100]),
+    }
+    body = json.dumps([json_order("1e5", price="?")] * len(expected)).replace('"?"', "%s")
+    files = frame(ONLINE_FILES, [JsonFile(1, body=body % tuple(expected))])
+    records = ONLINE_FEED.records(files).select("record_no", "order_id", "price")
+    assert [row[1:] for row in tuples(records)] == [("1e5", price) for price in expected.values()]
+    refused = [number for number, price in expected.items() if price is None]
+    assert [row[-1] for row in tuples(feed_violations(ONLINE_FEED, files))] == refused
+
+
+def test_an_element_that_the_parser_refuses_does_not_take_its_neighbours_along():
+    refused = ['{"price":1,"price":2}', '{"a":' + "[" * 1_500 + "]" * 1_500 + "}"]
+    refused.append('{"%s":1}' % ("n" * 60_000))
+    body = json.dumps([json_order('A,"]'), "?", json_order("B")], indent=2)
+    files = [JsonFile(n, body=body.replace('"?"', it)) for n, it in enumerate(refused)]
+    records = ONLINE_FEED.records(frame(ONLINE_FILES, files))
+    sound = records.where("well_formed").select("record_no", "order_id")
+    assert tuples(sound) == [(1, 'A,"]')] * 3 + [(3, "B")] * 3
+    faulty = records.where("not well_formed").select("file_id", "violations.rule", "raw_text")
+    assert tuples(faulty) == [(n, ["unreadable"], text) for n, text in enumerate(refused)]
+
+
+@pytest.mark.parametrize("feed", [ONLINE_FEED, OFFLINE_FEED], ids=lambda feed: feed.name)
+def test_a_record_is_well_formed_exactly_if_it_has_no_violation(odd_rows, feed):
+    repeated_names = {
+        ONLINE_FILES: [JsonFile(-1, body='[{"price": 1, "price": 1}]')],
+        OFFLINE_LINES: [
+            CsvLine(-1, header_text=f"{HEADER},{name}", line_text=f"{csv_text('T1')},1")
+            for name in (*HEADER.split(","), "")
+        ],
+    }
+    deliveries = frame(feed.deliveries, odd_rows[feed.deliveries] + repeated_names[feed.deliveries])
+    verdicts = feed.records(deliveries).selectExpr("well_formed", "size(violations) = 0 as clean")
+    assert set(tuples(verdicts)) == {(True, True), (False, False)}
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_exactly_the_faulty_records_and_files_have_violations(spark, warehouse, request, tables):
     folder, record = request.getfixturevalue(tables), ["file_id", "record_no"]

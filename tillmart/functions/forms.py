@@ -33,6 +33,17 @@ def parse_amount(text: Column) -> Column:
     return _shaped(text, _AMOUNT).try_cast(AMOUNT)
 
 
+def parse_json_amount(number: Column) -> Column:
+    """Like `parse_amount`, for the text of a JSON number, which may have an exponent."""
+    digits = F.regexp_replace(number, r"[eE].*|\D", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.zeroifnull(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"))
+    fraction = F.regexp_extract(number, r"\.(\d+)", 1)
+    decimals = F.length(fraction) - (F.length(digits) - F.length(significant)) - exponent
+    amount = F.when(significant == "", "0").when(decimals.between(-16, 2), number)
+    return F.when(number.rlike(r"\A[-\d]"), amount).try_cast(AMOUNT)
+
+
 def parse_date(text: Column) -> Column:
     return _shaped(text, _DATE).try_cast("date")
 

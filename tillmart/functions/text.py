@@ -1,4 +1,4 @@
-"""Text expressions: loose comparison, strict CSV fields and strict JSON arrays."""
+"""Text expressions: loose comparison and strict CSV fields."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
@@ -40,16 +38,3 @@ def csv_fields(line: Column) -> Column:
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CONTENT))
     unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_LINE), unescaped)
-
-
-def json_elements(document: Column) -> Column:
-    """The elements of a document as variants, or null unless it is exactly one JSON array.
-
-    Spark ignores whatever follows the first JSON value. So the document is parsed inside an
-    outer array that ends in a seal, its own hash, which is reached only if nothing trails it.
-    """
-    seal = F.concat(F.lit("["), F.xxhash64(document).cast("string"), F.lit("]"))
-    sealed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
-    parsed = F.from_json(sealed, "array<array<variant>>", _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda parts: F.to_json(F.get(parts, 1)) == seal)
-    return F.get(F.get(intact, 0), 0)

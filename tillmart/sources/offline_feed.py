@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.forms import parse_amount, parse_date, parse_integer
 from tillmart.operators.rows import evaluate_once, none_null
 from tillmart.sources.csv_lines import bind_cells
-from tillmart.sources.violations import UNKNOWN, field_violation, record_violations, violation
+from tillmart.sources.violations import (
+    DUPLICATE,
+    UNKNOWN,
+    field_violation,
+    record_violations,
+    violation,
+)
 
 _TEXT_FIELDS = ("store_id", "transaction_id", "customer_id", "product_id")
 _PARSED_FIELDS = {"quantity": parse_integer, "price": parse_amount, "transaction_date": parse_date}
@@ -27,11 +33,14 @@ def offline_records(lines: DataFrame) -> DataFrame:
     typed |= {name: parse(F.trim(cells[name])) for name, parse in _PARSED_FIELDS.items()}
 
     complete = none_null(*OFFLINE_FIELDS) & (F.size("names") == len(OFFLINE_FIELDS))
+
+    def fault_of(name: str) -> Column:
+        mentions = F.size("names") - F.size(F.array_remove("names", name))
+        single = field_violation(name, mentions > 0, cells[name], F.col(name))
+        return F.when(mentions > 1, violation(name, DUPLICATE)).otherwise(single)
+
     violations = record_violations(
-        [
-            field_violation(name, F.array_contains("names", name), cells[name], F.col(name))
-            for name in OFFLINE_FIELDS
-        ],
+        map(fault_of, OFFLINE_FIELDS),
         F.transform(
             F.array_except("names", F.lit(list(OFFLINE_FIELDS))),
             lambda name: violation(name, UNKNOWN),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.forms import parse_amount, parse_offset_time
+from tillmart.functions.arrays import let
+from tillmart.functions.forms import parse_amount, parse_json_amount, parse_offset_time
+from tillmart.functions.json_arrays import json_elements, json_text, verbatim
 from tillmart.functions.money import AMOUNT
-from tillmart.functions.text import json_elements
 from tillmart.operators.rows import evaluate_once, none_null
 from tillmart.sources.violations import UNKNOWN, field_violation, record_violations, violation
 
@@ -21,13 +22,12 @@ def _integer(value: Column) -> Column:
 
 
 def _amount(value: Column) -> Column:
-    """A JSON number with at most two decimals; one written with an exponent arrives as a double."""
+    """A JSON number with at most two decimals, however it is written."""
     kind = F.schema_of_variant(value)
-    amount = value.try_cast(AMOUNT)
     return (
         F.when(kind.startswith("DECIMAL"), parse_amount(value.cast("string")))
-        .when(kind == "BIGINT", amount)
-        .when((kind == "DOUBLE") & (amount.cast("double") == value.try_cast("double")), amount)
+        .when(kind == "BIGINT", value.try_cast(AMOUNT))
+        .when(kind == "ARRAY<STRING>", let(verbatim(value), parse_json_amount))
     )
 
 
@@ -49,10 +49,12 @@ def online_elements(files: DataFrame) -> DataFrame:
     """One row per array element with its `fields` by name, and one per unreadable file.
 
     The latter has `readable` false, no `record_no`, and the file's text as `unreadable_body`.
+    An object that cannot be held as a variant is not `readable` either, but its neighbours are.
     Values stay variants, so that the number 7 can be told from the text "7".
     """
     parsed = files.withColumn("elements", json_elements(F.col("body")))
     readable = F.col("elements").isNotNull()
+    is_opaque_object = verbatim(F.col("element")).startswith("{")
     fields = F.col("element").try_cast("map<string, variant>")
     return (
         parsed.select(
@@ -65,6 +67,7 @@ def online_elements(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("elements").alias("index", "element"))
         .where(F.isnotnull("index") | ~F.col("readable"))
         .withColumn("record_no", F.col("index") + 1)
+        .withColumn("readable", F.coalesce(~is_opaque_object, "readable"))
         .withColumn("fields", F.coalesce(fields, F.create_map().cast("map<string, variant>")))
         .drop("elements", "index")
     )
@@ -77,7 +80,7 @@ def online_records(files: DataFrame) -> DataFrame:
     complete = none_null(*ONLINE_FIELDS) & (F.size(fields) == len(ONLINE_FIELDS))
 
     def shown(value: Column) -> Column:
-        return F.when(~F.is_variant_null(value), F.to_json(value))
+        return F.when(~F.is_variant_null(value), json_text(value))
 
     violations = record_violations(
         [
@@ -100,7 +103,7 @@ def online_records(files: DataFrame) -> DataFrame:
             "readable",
             "well_formed",
             violations.alias("violations"),
-            F.coalesce("unreadable_body", F.to_json("element")).alias("raw_text"),
+            F.coalesce("unreadable_body", json_text(F.col("element"))).alias("raw_text"),
         )
     )
 
