@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ProductVersion, StoreSale, frame
+from tests.builders import ProductVersion, StoreSale, frame, write_tables
 from tests.compare import assert_matches_sql, column, run_sql, tuples
 from tillmart.models import categories, demand, queries, repeat_purchase, segments, suspicion
 from tillmart.models.metrics import metrics_spec
@@ -112,9 +113,28 @@ def test_repeat_purchases_are_predicted_better_than_by_rule(spark, warehouse, re
     assert reported(warehouse, "repeat_purchase") == {
         "area_under_roc": pytest.approx(areas, abs=1e-3),
         "mean_squared_error": pytest.approx(errors),
+        "fitted_features": [6, 0],
     }
 
 
+def test_repeat_purchases_are_learned_from_one_quarter_of_history(spark, warehouse, large_tables):
+    sales = Inputs(spark, large_tables).sales().where(F.col("order_date") >= date(2024, 7, 1))
+    repeat_purchase.backtest(warehouse, sales, LAST_QUARTER, YEAR_END)
+    measures = reported(warehouse, "repeat_purchase")
+    (area, area_by_recency), (error, error_of_share) = (
+        measures[name] for name in ("area_under_roc", "mean_squared_error")
+    )
+    assert measures["fitted_features"][0] == 6
+    assert area > area_by_recency - 0.02 and error < error_of_share
+
+
+def test_a_history_with_one_outcome_is_reported_as_unfitted(warehouse):
+    sales = unite_channels(frame(ONLINE_SALES, []), frame(OFFLINE_SALES, [StoreSale("T1")]))
+    scored = repeat_purchase.backtest(warehouse, sales, LAST_QUARTER, YEAR_END)
+    assert column(scored, "probability") == pytest.approx([1 / 3])
+    assert reported(warehouse, "repeat_purchase")["fitted_features"] == [0, 0]
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "large_tables"])
 def test_the_forecast_beats_repeating_the_last_week(spark, warehouse, request, tables):
     folder = request.getfixturevalue(tables)
@@ -150,20 +170,32 @@ def test_recommendations_hit_as_often_as_best_sellers(spark, warehouse, request,
     assert reported(warehouse, "recommendations") == {"hits": hits}
 
 
-@pytest.mark.parametrize("shelf_size", [2, 6, 100])
-def test_no_product_behind_the_shelf_is_overlooked(spark, odd_tables, shelf_size):
+@pytest.mark.parametrize("block", [2, 1_024])
+def test_customers_get_new_products_however_many_they_own(spark, odd_tables, monkeypatch, block):
+    monkeypatch.setattr("tillmart.models.recommendations._BLOCK_POSITIONS", block)
     owned, _ = products_bought(odd_tables)
-    recommender = Recommender(Inputs(spark, odd_tables).sales(), LAST_QUARTER, 3, shelf_size)
+    recommender = Recommender(Inputs(spark, odd_tables).sales(), LAST_QUARTER, 3)
     popular = offers_by_customer(recommender.by_popularity())
     assert {customer: popular[customer] for customer in owned} == most_popular_unowned(owned, 3)
 
     learned = offers_by_customer(recommender.by_taste())
-    behind = set(column(recommender.products.where(F.col("position") >= shelf_size), "product_id"))
     for customer, unowned in most_popular_unowned(owned, None).items():
         offers = learned[customer]
         assert len(offers) == min(3, len(unowned)) and offers.keys() <= unowned.keys()
-        passed_over = (unowned.keys() & behind) - offers.keys()
-        assert all(unowned[product] <= min(offers.values()) for product in passed_over)
+
+
+def test_buyers_of_the_rarest_products_get_offers_of_their_own():
+    baskets = {f"regular {n}": [f"staple {item}" for item in range(1_100)] for n in range(5)}
+    for hobby in ("chess", "yarn"):
+        baskets |= {f"{hobby} fan {n}": [f"{hobby} set", f"{hobby} book"] for n in range(3)}
+        baskets[f"{hobby} beginner"] = [f"{hobby} set"]
+    bought = [StoreSale("T", "S1", who, item) for who, items in baskets.items() for item in items]
+    sales = unite_channels(frame(ONLINE_SALES, []), frame(OFFLINE_SALES, bought))
+    first = Recommender(sales, LAST_QUARTER).by_taste().where("place = 1")
+    assert tuples(first.where("customer_id like '%beginner'").drop("place", "score")) == [
+        ("chess beginner", "chess book"),
+        ("yarn beginner", "yarn book"),
+    ]
 
 
 def test_held_out_sales_change_no_prediction(spark, warehouse, small_tables):
@@ -224,10 +256,30 @@ def test_planted_oddities_are_the_most_suspicious_sales():
     stores = frame(OFFLINE_SALES, [*planted, *(StoreSale(f"T{n}") for n in range(200))])
     sales = unite_channels(frame(ONLINE_SALES, []), stores)
     scored = suspicion.score_sales(sales, frame(PRODUCT_HISTORY, [ProductVersion("r1")]))
-    assert Counter(column(scored, "suspicion_rank")) == {1: 4, 5: 200}
+    assert Counter(column(scored, "suspicion_rank")) == {1: 1, 2: 1, 3: 2, 5: 200}
     assert tuples(scored.where("suspicion > 0").select("order_id", "main_reason")) == [
         ("bulk", "amount_bought"),
         ("never bought", "kind_of_sale"),
         ("overpriced", "unit_price"),
         ("unlisted", "catalog_status"),
     ]
+
+
+def test_mild_oddities_among_real_sales_rank_above_the_ordinary(spark, medium_tables, tmp_path):
+    inputs = Inputs(spark, medium_tables)
+    tables = {it: tuples(inputs.read(it)) for it in (ONLINE_SALES, OFFLINE_SALES, PRODUCT_HISTORY)}
+    before = queries.score_suspicious_sales(spark, medium_tables)
+    model_id = before.orderBy("transaction_type", "suspicion", "order_id").first().order_id
+    sale = next(StoreSale(*row) for row in tables[OFFLINE_SALES] if row[0] == model_id)
+    # These oddities are made up for the test.
+    planted = {
+        "surcharged": {"price": round(sale.price * Decimal("1.5"), 2)},
+        "bulk": {"quantity": sale.quantity * 60, "price": sale.price * 60},
+        "giveaway": {"price": round(sale.price / 20, 2)},
+    }
+    tables[OFFLINE_SALES] += [sale._replace(transaction_id=it, **planted[it]) for it in planted]
+    scored = queries.score_suspicious_sales(spark, write_tables(tmp_path, tables)).toPandas()
+    found = scored.set_index("order_id").loc[list(planted)]
+    assert list(found.main_reason) == ["unit_price", "amount_bought", "unit_price"]
+    assert found.suspicion_rank.max() < len(scored) / 200
+    assert scored.suspicion.nunique() > len(scored) / 4

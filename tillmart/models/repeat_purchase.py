@@ -1,11 +1,14 @@
 """Who will buy again: a logistic regression on how recently and how often a customer bought.
 
 The model learns from the period just before the cutoff, as it looked from that period's start.
-No sale from the cutoff on can therefore reach a prediction.
+No sale from the cutoff on can therefore reach a prediction. A history that is shorter than two
+such periods is split in the middle, and its time is stretched until the second half fills one.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,9 +25,6 @@ from tillmart.storage.warehouse import Warehouse
 
 REPEAT_MODEL = TableSpec("repeat_purchase_model", "feature string, weight double", ("feature",))
 
-# For a history too short to learn from: even odds after a month, falling with every idle day.
-_RULE_OF_THUMB = {"intercept": 3.4, "recency": -1.0}
-
 
 def _features() -> dict[str, Column]:
     visits_missed = F.col("recency_days") * F.col("days") / (F.col("tenure_days") + 30)
@@ -38,9 +38,11 @@ def _features() -> dict[str, Column]:
     }
 
 
-def customers_at(fact: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
+def customers_at(
+    fact: DataFrame, cutoff: date, horizon: timedelta, stretch: float = 1
+) -> DataFrame:
     """Each earlier buyer as known at `cutoff`, and whether they `bought` within `horizon` of it."""
-    age = F.datediff(F.lit(cutoff), "order_date")
+    age = F.datediff(F.lit(cutoff), "order_date") * stretch
     earlier_age = F.when(age > 0, age)
     return (
         purchases(fact)
@@ -63,15 +65,22 @@ def customers_at(fact: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame
 def learn_model(
     warehouse: Warehouse, fact: DataFrame, cutoff: date, horizon: timedelta
 ) -> DataFrame:
-    """Learn from sales before `cutoff`, and save and return the weights."""
+    """Learn from sales before `cutoff`, and save and return the weights.
+
+    Unless some customers came back and some did not, no feature can get a weight. The model is
+    then only an intercept for the smoothed share of those who came back.
+    """
+    (oldest,) = purchases(fact).agg(F.max(F.datediff(F.lit(cutoff), "order_date"))).first()
+    period = min(horizon, timedelta(days=max((oldest or 0) // 2, 1)))
     examples = materialize(
-        customers_at(fact, cutoff - horizon, horizon).select(
+        customers_at(fact, cutoff - period, period, horizon / period).select(
             array_to_vector(F.array(*_features().values())).alias("features"),
             F.col("bought").cast("double").alias("label"),
         )
     )
-    weights = _RULE_OF_THUMB
-    if examples.select("label").distinct().count() == 2:
+    outcomes = Counter(dict(examples.groupBy("label").count().collect()))
+    weights = {"intercept": math.log((outcomes[1] + 1) / (outcomes[0] + 1))}
+    if len(outcomes) == 2:
         fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
         weights = dict(zip(_features(), fitted.coefficients.tolist()), intercept=fitted.intercept)
     rows = literal_rows(warehouse.spark, list(weights.items()), REPEAT_MODEL.columns)
@@ -117,6 +126,10 @@ def backtest(warehouse: Warehouse, fact: DataFrame, start: date, end: date) -> D
     )
     outcome = F.col("bought").cast("double")
     errors = scored.agg(F.avg((F.col("probability") - outcome) ** 2), F.var_pop(outcome)).first()
-    measures = {"area_under_roc": _areas_under_roc(scored), "mean_squared_error": errors}
+    measures = {
+        "area_under_roc": _areas_under_roc(scored),
+        "mean_squared_error": errors,
+        "fitted_features": (model.count() - 1, 0),
+    }
     report_metrics(warehouse, "repeat_purchase", measures)
     return scored

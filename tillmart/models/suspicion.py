@@ -1,22 +1,32 @@
 """Ranking sales by how unusual they are, without any labelled fraud to learn from.
 
-A sale is described by four coarse traits. For each, it scores minus the log of the share of all
-sales that are at least as unusual: as far from the usual price or quantity, or of as rare a kind.
-Summing such tail probabilities follows the outlier score ECOD of Li et al. (2022).
+A sale departs by some factor from its product's list price, from its product's usual quantity and
+from its customer's usual spend. Each departure is measured against how far all but a hundredth of
+the sales go in that direction, so a common discount is mild where the same surcharge is not. It
+scores like a heavy-tailed surprise, and a rare kind of sale or of product adds its log rarity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.as_of import VersionsInForce
 from tillmart.operators.joins import lookup
+from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.rows import union_all
 from tillmart.session import materialize
 
-_DISTANCES = ("unit_price", "amount_bought")
+# For each departure, the log factor that is unremarkable even if no sale ever goes that far.
+_LEAST_SPREAD = {"unit_price": 0.02, "amount_bought": 0.25, "customer_spend": 0.5}
+_KINDS = ("kind_of_sale", "catalog_status")
+
+TRAITS = (*_LEAST_SPREAD, *_KINDS)
 
-TRAITS = (*_DISTANCES, "kind_of_sale", "catalog_status")
+_TAIL = 0.01
+_MEDIAN_ACCURACY = 100
 
 _SALE = (
     "transaction_type",
@@ -47,61 +57,75 @@ def _with_kind(fact: DataFrame) -> DataFrame:
         .otherwise("opposite signs")
     )
     return union_all(
-        lookup(returns, bought, pair).select(*_SALE, return_kind.alias("kind_of_sale")),
-        fact.where(~is_return).select(*_SALE, other_kind.alias("kind_of_sale")),
+        lookup(returns, bought, pair).select(*fact.columns, return_kind.alias("kind_of_sale")),
+        fact.where(~is_return).select(*fact.columns, other_kind.alias("kind_of_sale")),
     )
 
 
-def describe_sales(fact: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Each sale with its `TRAITS`; price and quantity in whole doublings away from the usual.
+def describe_sales(sales: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Each sale with its `TRAITS`; departures are log factors, and null for a zero amount.
 
-    A product's usual price is its mean list price, or what is paid for it if it has none.
+    Where no list price was in force, the median price paid for the product stands in.
     """
-    log_units = F.log2(F.abs(F.col("quantity").cast("double")))
-    log_price = F.log2(F.abs("price")) - log_units
-    usual = fact.groupBy("product_id").agg(
-        F.avg(log_units).alias("usual_units"), F.avg(log_price).alias("usually_paid")
-    )
-    listed = product_history.groupBy("product_id").agg(
-        F.min(F.when(F.isnull("valid_to"), "current").otherwise("retired")).alias("catalog_status"),
-        F.avg(F.log2("price")).alias("usually_listed"),
+    sales = sales.select(*_SALE, "sold_local")
+    log_units, log_amount = F.ln(F.abs(F.col("quantity").cast("double"))), F.ln(F.abs("price"))
+
+    def median(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+
+    status = F.min(F.when(F.isnull("valid_to"), "current").otherwise("retired"))
+    statuses = product_history.groupBy("product_id").agg(status.alias("catalog_status"))
+    products = sales.groupBy("product_id").agg(
+        median(log_units).alias("usual_units"), median(log_amount - log_units).alias("usual_price")
     )
-    usual_price = F.coalesce("usually_listed", "usually_paid")
-    return (
-        lookup(_with_kind(fact), usual.join(listed, "product_id", "left"), ["product_id"])
-        .withColumn("unit_price", F.abs(log_price - usual_price).cast("int"))
-        .withColumn("amount_bought", F.abs(log_units - F.col("usual_units")).cast("int"))
-        .fillna({"catalog_status": "unknown", **dict.fromkeys(_DISTANCES, 0)})
-        .select(*_SALE, *TRAITS)
+    customers = sales.groupBy("customer_id").agg(median(log_amount).alias("usual_spend"))
+
+    prices = VersionsInForce(sales, product_history, "product_id", "sold_local", ["price"])
+    priced = prices.attach(materialize(_with_kind(sales)), "listed")
+    known = lookup(priced, products.join(statuses, "product_id", "left"), ["product_id"])
+    due = F.coalesce(F.ln("listed.price"), "usual_price")
+    return lookup(known, customers, ["customer_id"]).select(
+        *_SALE,
+        (log_amount - log_units - due).alias("unit_price"),
+        (log_units - F.col("usual_units")).alias("amount_bought"),
+        (log_amount - F.col("usual_spend")).alias("customer_spend"),
+        "kind_of_sale",
+        F.coalesce("catalog_status", F.lit("unknown")).alias("catalog_status"),
     )
 
 
-def score_sales(fact: DataFrame, product_history: DataFrame) -> DataFrame:
+def _trait_scores(described: DataFrame) -> dict[str, Column]:
+    scores = {}
+    tails = described.agg(*(F.percentile_approx(it, [_TAIL, 1 - _TAIL]) for it in _LEAST_SPREAD))
+    for (trait, least), bounds in zip(_LEAST_SPREAD.items(), tails.first()):
+        low, high = bounds or (0, 0)
+        departure = F.zeroifnull(trait)
+        spread = F.when(departure > 0, max(high, least)).otherwise(max(-low, least))
+        scores[trait] = 2 * F.log1p((departure / spread) ** 2)
+    for trait in _KINDS:
+        counts = dict(described.groupBy(trait).count().collect())
+        scores[trait] = F.lit(0.0)
+        for kind, count in counts.items():
+            rarity = math.log(max(counts.values()) / count)
+            scores[trait] = F.when(F.col(trait) == kind, rarity).otherwise(scores[trait])
+    return scores
+
+
+def score_sales(sales: DataFrame, product_history: DataFrame) -> DataFrame:
     """Every sale with its `suspicion`, its `suspicion_rank` and the trait that adds most to it.
 
-    An ordinary sale scores 0, and equal scores share a rank. Scores are worked out once per
-    combination of trait values, of which the ranges of the column types allow under 40,000.
+    A wholly ordinary sale scores 0, and equal scores share a rank.
     """
-    sales = materialize(describe_sales(fact, product_history))
-    return sales.join(F.broadcast(_score_profiles(sales)), list(TRAITS)).drop(*TRAITS)
-
-
-def _score_profiles(sales: DataFrame) -> DataFrame:
-    def sales_over(window: WindowSpec) -> Column:
-        return F.sum("count").over(window)
-
-    profiles = sales.groupBy(*TRAITS).count().withColumn("all", sales_over(Window.partitionBy()))
-    for trait in TRAITS:
-        normality = -F.col(trait) if trait in _DISTANCES else sales_over(Window.partitionBy(trait))
-        profiles = profiles.withColumn("normality", normality).withColumn(
-            f"{trait}_score", F.ln(F.col("all") / sales_over(Window.orderBy("normality")))
-        )
-    scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
+    described = materialize(describe_sales(sales, product_history))
+    scores = _trait_scores(described)
     reasons = (F.struct(scores[t].alias("score"), F.lit(t).alias("trait")) for t in TRAITS)
     suspicion = F.col("suspicion")
-    return profiles.withColumn("suspicion", sum(scores.values())).select(
-        *TRAITS,
-        suspicion,
-        (F.col("all") - sales_over(Window.orderBy(suspicion)) + 1).alias("suspicion_rank"),
-        F.when(suspicion > 0, F.greatest(*reasons).trait).alias("main_reason"),
+    scored = described.withColumn("suspicion", F.round(sum(scores.values()), 6)).withColumn(
+        "main_reason", F.when(suspicion > 0, F.greatest(*reasons).trait)
+    )
+    levels = materialize(scored.groupBy(suspicion).count().withColumn("highest_first", -suspicion))
+    order = GroupOrder.of(levels, [], ["highest_first"])
+    ranks = order.with_totals_before(levels, above=F.col("count"))
+    return lookup(scored, ranks, ["suspicion"]).select(
+        *_SALE, suspicion, (F.col("above") + 1).alias("suspicion_rank"), "main_reason"
     )
