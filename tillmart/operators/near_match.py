@@ -57,7 +57,7 @@ def pairs_within_one_edit(
     variants = bundles.select("bundle", F.explode(hashes).alias("variant"))
     neighbours = (
         variants.toDF("bundle_a", "variant")
-        .join(variants.toDF("bundle_b", "variant").hint("shuffle_hash"), "variant")
+        .join(variants.toDF("bundle_b", "variant"), "variant")
         .where(F.col("bundle_a") < F.col("bundle_b"))
         .select("bundle_a", "bundle_b")
         .distinct()
