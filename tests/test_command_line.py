@@ -1,49 +1,55 @@
 """A small made-up shop, run from its delivered files to its reports as a scheduler would."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
-from tests.builders import HEADER, ProductVersion, write_tables
+from tests.builders import HEADER, ProductVersion, StoreSale, write_tables
 from tests.compare import column, tuples
 from tillmart.cli import main, named_queries
+from tillmart.plans.mart import MART_FINDINGS
 from tillmart.reports import customers, queries
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, PRODUCT_HISTORY
 from tillmart.sources.online_feed import ONLINE_FIELDS
 
+# The first two orders lie a second apart, on either side of the shop's midnight at a month's end.
 WEB_ORDERS = [
-    ("W1", "C1", "P1", 2, 2000, "2024-12-23 08:00:00 +0700"),
-    ("W2", "C2", "P1", 1, 1000, "2024-12-02 08:00:00 +0700"),
-    ("W3", "C2", "P2", 3, 6000, "2024-12-03 08:00:00 +0700"),
-    ("W4", "C1", "P1", 1, 1000, "2024-12-04 08:00:00 +0700"),
-    ("W5", "C1", "P2", 5, 5000, "2024-12-05 08:00:00 +0700"),
+    ("W-71", "mira", "kettle", 1, 349.90, "2024-08-31 16:59:59 +0000"),
+    ("W-72", "mira", "oolong", 3, 150.10, "2024-08-31 12:00:00 -0500"),
+    ("W-73", "joss", "trowel", 2, 88.40, "2024-11-17 19:26:41 +0700"),
+    ("W-74", "noor", "kettle", 6, 2099.40, "2024-11-30 06:03:12 +0800"),
 ]
 STORE_LINES = [
-    "S1,T1,C1,P1,6,6000,2024-01-09 ",
-    "S1,T2,C2,P1,9,9000,2024-05-30 ",
-    "S2,T3,C2,P2,9,9000,2024-11-22 ",
-    "S2,T4,C1,P3,1,2000,2024-10-15 ",
-    "S1,T5,C2,P3,5,10000,2024-12-23 ",
+    "harbour,T-301,joss,oolong,4,208.00,2024-03-14",
+    "harbour,T-302,joss,kettle,1,339.00,2024-09-06",
+    "hillside,T-303,joss,oolong,-1,-52.00,2024-09-21",
+    "hillside,T-304,noor,trowel,1,45.25,2024-08-02",
+    "hillside,T-305,noor,oolong,2,99.95,2024-11-09",
+    "hillside,T-306,noor,oolong,1,51.05,2024-11-28",
 ]
+UNDATED_SALE = StoreSale("T-17", "harbour", "joss", "trowel", 1, Decimal("41.75"), None)
 CUSTOMER_LINES = [
     "customer_id,name,email,registration_date",
-    "C1,Ada,ada@shop.test,2023-01-01 09:00:00",
-    "C2,Ida,ida@shop.test,2023-02-01 09:00:00",
+    "mira,Mira Oakes,mira@shop.test,2024-08-30 22:14:03",
+    "joss,Joss Verity,joss@shop.test,2021-06-19 10:47:55",
+    "noor,Noor Halden,noor@shop.test,2023-10-05 15:31:20",
 ]
-CATEGORIES = {"P1": "Food", "P2": "Cleaning", "P3": "Food"}
+CATEGORIES = {"kettle": "Kitchen", "oolong": "Tea", "trowel": "Garden"}
 
 THE_YEAR = ["--start", "2024-01-01", "--end", "2025-01-01"]
 
 
 @pytest.fixture
 def run(warehouse, tmp_path):
-    """A function that runs a command on a warehouse which holds only the catalogue so far."""
+    """A function that runs a command on a warehouse with the catalogue and one old sale."""
 
     def command(name, *arguments):
         return main([name, warehouse.root, *map(str, arguments)])
 
     catalog = [ProductVersion(it, it, category=category) for it, category in CATEGORIES.items()]
-    command("setup", "--adopt", write_tables(tmp_path / "tables", {PRODUCT_HISTORY: catalog}))
+    existing = {PRODUCT_HISTORY: catalog, OFFLINE_SALES: [UNDATED_SALE]}
+    assert command("setup", "--strict", "--adopt", write_tables(tmp_path / "old", existing)) == 0
     return command
 
 
@@ -59,24 +65,34 @@ def drop(tmp_path):
 
 
 def test_one_refresh_leads_from_files_to_the_standing_reports(spark, warehouse, run, drop):
-    assert run("refresh", "--files", drop, "--strict", *THE_YEAR) == 0
-    assert warehouse.read(MART_SALES_DAILY).count() == 10
+    assert run("refresh", "--files", drop, "--strict", *THE_YEAR) == 1
+    assert column(warehouse.read(MART_FINDINGS), "null_columns") == [["order_date"]]
+    assert run("refresh", "--files", drop, *THE_YEAR) == 0
+    assert warehouse.read(MART_SALES_DAILY).count() == 11
 
     saved = warehouse.path("saved")
     assert main(["query", "monthly_revenue", warehouse.root, "--save", saved]) == 0
-    assert tuples(spark.read.parquet(saved)) == [
-        (2024, 1, "OFFLINE", "S1", 6000),
-        (2024, 5, "OFFLINE", "S1", 9000),
-        (2024, 10, "OFFLINE", "S2", 2000),
-        (2024, 11, "OFFLINE", "S2", 9000),
-        (2024, 12, "OFFLINE", "S1", 10000),
-        (2024, 12, "ONLINE", "ONLINE STORE", 15000),
+    assert [(*row[:4], str(row[4])) for row in tuples(spark.read.parquet(saved))] == [
+        (None, None, "OFFLINE", "harbour", "41.75"),
+        (2024, 3, "OFFLINE", "harbour", "208.00"),
+        (2024, 8, "OFFLINE", "hillside", "45.25"),
+        (2024, 8, "ONLINE", "ONLINE STORE", "349.90"),
+        (2024, 9, "OFFLINE", "harbour", "339.00"),
+        (2024, 9, "OFFLINE", "hillside", "-52.00"),
+        (2024, 9, "ONLINE", "ONLINE STORE", "150.10"),
+        (2024, 11, "OFFLINE", "hillside", "151.00"),
+        (2024, 11, "ONLINE", "ONLINE STORE", "2187.80"),
     ]
+    # The undated sale takes one of the three recent places, which leaves November and September.
     top_categories = queries.top_categories_recent(spark, warehouse.root)
-    assert top_categories.collect() == [("Food", 5, 1), ("Cleaning", 3, 2)]
-    spend_tiers = queries.new_customer_spend_tiers(spark, warehouse.root)
-    assert tuples(spend_tiers) == [("C1", 16000, "High"), ("C2", 35000, "High")]
-    assert customers.new_customer_spend_tiers(warehouse.read(FACT_SALES), months=2).isEmpty()
+    assert top_categories.collect() == [("Tea", 4, 1), ("Kitchen", 2, 2), ("Garden", 1, 3)]
+    assert tuples(queries.new_customer_spend_tiers(spark, warehouse.root)) == [
+        ("joss", Decimal("625.15"), "Medium"),
+        ("mira", 500, "Low"),
+        ("noor", Decimal("2295.65"), "High"),
+    ]
+    since_august = customers.new_customer_spend_tiers(warehouse.read(FACT_SALES), months=4)
+    assert column(since_august, "customer_id") == ["mira", "noor"]
 
 
 def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, drop, capsys):
@@ -86,7 +102,11 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
     assert run("load-customers", "--files", drop) == 0
     assert [run("load-fact", "--strict"), run("load-mart"), run("audit")] == [0, 0, 0]
 
-    late = [HEADER, "S1,T6,C1,P1,1,1000,2024-12-24", "S1,T7,C1,P1,one,1000,2024-12-24"]
+    late = [
+        HEADER,
+        "harbour,T-307,mira,trowel,1,44.00,2024-12-24",
+        "harbour,T-308,mira,oolong,one,53.50,2024-12-24",
+    ]
     (drop / "offline_sales_late.csv").write_text("\n".join(late))
     assert run("load-sales", "offline", "--files", drop, "--run-at", "2024-12-25T01:00") == 1
     assert run("show", "rejected_files") == 0
@@ -99,9 +119,10 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
     assert run("correct-sales", "offline", "--files", drop) == 0
     for backfill in ("backfill-fact", "backfill-mart"):
         assert [run("audit"), run(backfill, "2024-12-24", "2024-12-24")] == [1, 0]
-    assert run("audit") == 0
+    assert [run("backfill", "2024-12-24", "2024-12-24", "--strict"), run("audit")] == [0, 0]
+    assert [run("catch-up", "--strict"), run("update-names")] == [1, 0]
     assert [run("compact", "fact_sales"), run("export"), run("deliver")] == [0, 0, 0]
-    assert len(column(warehouse.read(OFFLINE_SALES), "transaction_id")) == 7
+    assert len(column(warehouse.read(OFFLINE_SALES), "transaction_id")) == 9
 
 
 def test_a_stream_keeps_its_tables_in_the_named_warehouse(warehouse, odd_tables):
@@ -109,6 +130,7 @@ def test_a_stream_keeps_its_tables_in_the_named_warehouse(warehouse, odd_tables)
     assert main(["release-parked", warehouse.root, odd_tables]) == 0
     before, after = (tuples(warehouse.read_by_name("parked_sales", number)) for number in (1, 2))
     assert before and before == after
+    assert main(["compact", warehouse.root, "parked_sales"]) == 0
     with pytest.raises(SystemExit, match="writes no tables"):
         main(["query", "monthly_revenue", odd_tables, "--output", warehouse.root])
 

@@ -30,7 +30,7 @@ FIRST, SECOND, THIRD = (date(2024, 6, day) for day in (1, 2, 3))
 
 def sources(*sales):
     """The given sales, in a shop that knows only customer C1 and product P1."""
-    return FactSources(
+    return FactSources.of(
         frame(schemas.ONLINE_SALES, [sale for sale in sales if isinstance(sale, WebOrder)]),
         frame(OFFLINE_SALES, [sale for sale in sales if isinstance(sale, StoreSale)]),
         frame(schemas.CUSTOMER_HISTORY, [CustomerVersion("r1")]),

@@ -5,15 +5,18 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import (
+    HEADER,
     CsvLine,
     JsonFile,
     StoreSale,
     WebOrder,
     at,
     csv_line,
+    csv_text,
     frame,
     json_file,
     json_order,
+    write_tables,
 )
 from tests.compare import column, run_sql, tuples
 from tests.interference import stopped_at
@@ -68,6 +71,16 @@ def test_the_default_window_for_stores_is_yesterday_and_today(warehouse):
     assert tuples(warehouse.read(REJECTED_FILES).select("record_no", "rule")) == [(7, "unreadable")]
 
 
+def test_a_file_whose_header_repeats_a_name_is_rejected_with_that_reason(warehouse):
+    line = CsvLine(1, header_text=f"{HEADER},price", line_text=f"{csv_text('T1')},20")
+    loaded = sales_loads.load_sales(
+        warehouse, OFFLINE_FEED, frame(OFFLINE_LINES, [line]), LoadWindow(RUN_AT)
+    )
+    assert (loaded.findings, loaded.read().count()) == (1, 0)
+    rejected = warehouse.read(REJECTED_FILES).select("record_no", "field", "rule")
+    assert tuples(rejected) == [(1, "price", "duplicate")]
+
+
 def test_a_backfill_and_a_daily_load_at_once_lose_and_double_nothing(spark, medium_tables):
     orders = concurrent_load_commits(spark, medium_tables)
     backfilled = run_sql(medium_tables, LOAD_ONLINE_SALES)["order_id"].to_pylist()
@@ -75,6 +88,19 @@ def test_a_backfill_and_a_daily_load_at_once_lose_and_double_nothing(spark, medi
     assert set(column(orders, "order_id")) >= set(backfilled)
 
 
+def test_each_of_two_loads_at_once_adds_the_orders_that_only_it_covers(spark, tmp_path):
+    times = {"backfill": "20 09", "both": "24 18", "daily": "25 09", "neither": "26 09"}
+    orders = [json_order(it, order_date=f"2025-03-{times[it]}:00:00 +0700") for it in times]
+    files = [json_file(1, *orders, json_order("stored"))]
+    folder = write_tables(tmp_path, {ONLINE_SALES: [WebOrder("stored")], ONLINE_FILES: files})
+    assert tuples(concurrent_load_commits(spark, folder)) == [
+        ("backfill", 1, True),
+        ("both", 1, True),
+        ("daily", 1, True),
+        ("stored", 1, False),
+    ]
+
+
 @pytest.mark.parametrize("stop", [RECORD_LEDGER, OFFLINE_SALES], ids=lambda spec: spec.name)
 def test_a_quarantine_load_accounts_for_each_record_once_after_a_stop(warehouse, stop):
     warehouse.write(OFFLINE_SALES, frame(OFFLINE_SALES, [StoreSale("stored")]))
@@ -125,3 +151,15 @@ def test_a_correction_can_move_a_sale_and_rewrites_only_the_months_it_touches(wa
     assert column(untouched, "transaction_id") == ["elsewhere"]
     again = sales_loads.merge_corrections(warehouse, OFFLINE_FEED, lines, RUN_AT)
     assert column(again, "action") == ["kept"] * 4
+
+
+def test_one_correction_to_an_adopted_table_writes_one_month(warehouse, tmp_path):
+    stored = [StoreSale(f"T{n}", transaction_date=date(2024, 1 + n % 6, 9)) for n in range(12)]
+    stored.append(StoreSale("undated", transaction_date=None))
+    folder = write_tables(tmp_path / "old", {OFFLINE_SALES: stored})
+    table = warehouse.table(OFFLINE_SALES).create(adopt=f"{folder}/offline_sales.parquet")
+    lines = frame(OFFLINE_LINES, [csv_line(1, 1, "T2", quantity=7, transaction_date="2024-03-09")])
+    sales_loads.merge_corrections(warehouse, OFFLINE_FEED, lines, RUN_AT)
+    assert column(table.scan(table.version().folders), "transaction_id") == ["T2", "T8"]
+    stored[2] = stored[2]._replace(quantity=7)
+    assert tuples(warehouse.read_by_name("offline_sales")) == sorted(stored)

@@ -1,5 +1,6 @@
 """Commits, versions and concurrent writers of warehouse tables, and delivery over JDBC."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -145,7 +146,8 @@ def test_sql_clients_can_group_by_delivered_text(spark):
     assert tuples(counts) == [(None, 1), ("rain", 2)]
 
 
-def test_very_long_text_is_delivered_whole(spark):
+def test_very_long_text_is_delivered_whole_after_a_delivery_of_short_text(spark):
     database = Database.of_session(spark)
-    database.publish(DIARY, entries(1, note="x" * 40_000))
+    for note in ("x", "x" * 40_000):
+        database.publish(replace(DIARY, free_text=("note",)), entries(1, note=note))
     assert column(database.read("diary"), "note") == ["x" * 40_000]

@@ -1,16 +1,32 @@
 """Streams that get their input in pieces and are stopped half way still count each row once."""
 
 import os
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tests import by_hand
-from tests.builders import CustomerVersion, ProductVersion, WebOrder, frame, write_tables
+from tests.builders import (
+    CustomerVersion,
+    Edit,
+    ProductVersion,
+    StoreSale,
+    WebOrder,
+    at,
+    frame,
+    json_file,
+    json_order,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, column, tuples
 from tests.interference import stopped_at
 from tillmart import schemas
+from tillmart.plans.compaction import compact
 from tillmart.plans.sales_loads import QUARANTINE
 from tillmart.schemas import CUSTOMER_HISTORY, FACT_SALES, ONLINE_SALES, PRODUCT_HISTORY
+from tillmart.sources.inputs import Inputs
+from tillmart.storage.table import Table
 from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming import (
     dimensions,
@@ -22,7 +38,8 @@ from tillmart.streaming import (
     sql,
     web_activity,
 )
-from tillmart.streaming.runner import MicroBatch
+from tillmart.streaming.runner import MicroBatch, StreamJob
+from tillmart.streaming.tables import STREAM_TABLES
 
 BOTH_CHANNELS = [ONLINE_SALES, schemas.OFFLINE_SALES]
 
@@ -157,3 +174,65 @@ def test_a_batch_starts_over_when_another_job_commits_first(warehouse):
     batch = MicroBatch(warehouse, "orders", 0, frame(ONLINE_SALES, [WebOrder("ours")]))
     batch.change(ONLINE_SALES, overtaken_once, batch.rows)
     assert column(warehouse.read(ONLINE_SALES), "order_id") == ["ours", "theirs"]
+
+
+def test_an_order_on_the_last_day_of_the_calendar_stops_no_stream(spark, warehouse, tmp_path):
+    inputs, last_day = tmp_path / "inputs", date(9999, 12, 31)
+    order = WebOrder("placeholder", order_date=at("9999-12-31 23:50"))
+    back = StoreSale("T1", quantity=-1, transaction_date=last_day)
+    for orders, sales in (([order], []), ([order._replace(order_id="again")], [back])):
+        folder = write_tables(inputs, {ONLINE_SALES: orders, schemas.OFFLINE_SALES: sales})
+        matches = queries.stream_cross_channel_returns(spark, folder, warehouse.root)
+        sessions = queries.stream_order_sessions(spark, folder, warehouse.root)
+    assert tuples(matches.select("order_id", "days_between")) == [("again", 0), ("placeholder", 0)]
+    assert column(sessions, "order_count") == [2]
+
+
+def busy_shop(numbers):
+    """One order, return, file and catalogue edit per number, spread over two years."""
+    days = {n: date(2023, 1, 10) + timedelta(n % 700) for n in numbers}
+    return {
+        ONLINE_SALES: [WebOrder(f"W{n}", f"C{n}", order_date=at(f"{days[n]} 12:00")) for n in days],
+        schemas.OFFLINE_SALES: [
+            StoreSale(f"T{n}", "S1", f"C{n}", quantity=-1, transaction_date=days[n]) for n in days
+        ],
+        schemas.ONLINE_FILES: [json_file(n, json_order(f"N{n}")) for n in days],
+        schemas.PRODUCT_CHANGES: [Edit(n, f"P{n}") for n in days],
+        PRODUCT_HISTORY: [],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("stream_spend_tiers", [spend_tiers.CUSTOMER_TOTALS]),
+        ("stream_product_catalog", [dimensions.LIVE_CATALOG]),
+        ("stream_order_sessions", [web_activity.SESSIONS]),
+        ("stream_cross_channel_returns", [returns.RETURN_MATCHES, returns.MATCHABLE_SALES]),
+        ("stream_online_ingest", [ingest.KNOWN_ORDER_IDS]),
+    ],
+)
+def test_a_one_row_batch_reads_and_writes_a_small_share(spark, warehouse, tmp_path, name, state):
+    inputs, query = tmp_path / "inputs", getattr(queries, name)
+    query(spark, write_tables(inputs, busy_shop(range(1_400))), warehouse.root)
+    versions = [warehouse.table(spec).version() for spec in state]
+    with patch.object(Table, "scan", autospec=True, side_effect=Table.scan) as scan:
+        with patch.object(StreamJob, "catch_up", lambda job, to: job.start(to).awaitTermination()):
+            query(spark, write_tables(inputs, busy_shop([1_750])), warehouse.root)
+    opened = {folder for call in scan.call_args_list for folder in call.args[1]}
+
+    for before in versions:
+        after = before.table.version()
+        assert 0 < len(opened & set(before.folders)) <= len(before.folders) / 8
+        assert 0 < after.read_beyond(before).count() <= before.count() / 8
+    assert state[-1] in STREAM_TABLES
+    assert tuples(compact(after.table).read()) == tuples(after.read())
+
+
+def test_a_late_order_finds_a_session_that_began_months_before(spark, warehouse, tmp_path):
+    inputs = tmp_path / "inputs"
+    for days in (["01-25", "02-20", "03-15", "04-10"], ["05-01"], ["07-20"]):
+        orders = [WebOrder(day, order_date=at(f"2024-{day}")) for day in days]
+        stream = Inputs(spark, write_tables(inputs, {ONLINE_SALES: orders})).stream(ONLINE_SALES)
+        sessions = web_activity.track_sessions(stream, timedelta(days=28)).catch_up(warehouse)
+    assert column(sessions, "order_count") == [1, 5]

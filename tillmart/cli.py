@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.functions.clock import LoadWindow, business_time
 from tillmart.models import queries as model_queries
-from tillmart.plans import customers, fact, mart, products, sales_loads
+from tillmart.plans import customers, fact, mart, products, rebuilds, sales_loads
 from tillmart.plans import queries as plan_queries
+from tillmart.plans.adoption import adopt_tables
 from tillmart.plans.compaction import TARGET_FILE_BYTES, compact
 from tillmart.plans.delivery import deliver
 from tillmart.plans.dimensions import load_dimension
 from tillmart.plans.exports import CSV_EXPORT, JSON_EXPORT, export_channels
 from tillmart.plans.outcome import PublishRefused
-from tillmart.plans.refresh import published_sources, refresh_all
+from tillmart.plans.progress import published_sources
+from tillmart.plans.refresh import refresh_all
+from tillmart.plans.renames import propagate_names
 from tillmart.plans.setup import set_up
 from tillmart.quality import queries as quality_queries
 from tillmart.quality.sales import control_totals
@@ -43,11 +46,12 @@ from tillmart.storage.database import Database
 from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming import queries as stream_queries
 from tillmart.streaming.marts import release_parked
+from tillmart.streaming.tables import STREAM_TABLES
 
 _log = logging.getLogger("tillmart")
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
-_TABLES = {spec.name: spec for spec in (*STORED_TABLES, *DERIVED_TABLES)}
+_TABLES = {spec.name: spec for spec in (*STORED_TABLES, *DERIVED_TABLES, *STREAM_TABLES)}
 
 _QUERY_MODULES = (
     source_queries,
@@ -87,7 +91,10 @@ def _setup(warehouse: Warehouse, options: Namespace) -> None:
         inputs = Inputs(warehouse.spark, options.adopt)
         if not (present := list(filter(inputs.has, STORED_TABLES))):
             raise SystemExit(f"{options.adopt} holds no sales or history table")
-        inputs.adopt_into(warehouse.root, *present)
+        locations = {spec: inputs.path(spec) for spec in present}
+        findings = adopt_tables(warehouse, locations, options.strict)
+        if options.strict and (example := findings.first()):
+            raise PublishRefused(f"tables with findings were not adopted, such as {example}")
     set_up(warehouse, business_time())
 
 
@@ -133,7 +140,8 @@ def _load_fact(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill_fact(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the sales fact for a range of dates only."""
-    fact.backfill_fact(warehouse, published_sources(warehouse), options.start, options.end)
+    sources = published_sources(warehouse)
+    fact.backfill_fact(warehouse, sources, options.start, options.end, options.strict)
 
 
 def _load_mart(warehouse: Warehouse, options: Namespace) -> None:
@@ -143,12 +151,28 @@ def _load_mart(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill_mart(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the daily mart from the sales fact for a range of dates only."""
-    mart.backfill_mart(warehouse, options.start, options.end)
+    mart.backfill_mart(warehouse, options.start, options.end, options.strict)
 
 
 def _update_mart(warehouse: Warehouse, options: Namespace) -> None:
     """Recompute those dates of the daily mart that newly loaded sales touch."""
-    mart.refresh_mart(warehouse, published_sources(warehouse))
+    mart.refresh_mart(warehouse, published_sources(warehouse), options.strict)
+
+
+def _backfill(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild fact and mart together for a range of dates."""
+    sources = published_sources(warehouse)
+    rebuilds.backfill(warehouse, sources, options.start, options.end, options.strict)
+
+
+def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild fact and mart together for the dates whose sales have changed."""
+    rebuilds.catch_up(warehouse, published_sources(warehouse), options.strict)
+
+
+def _update_names(warehouse: Warehouse, options: Namespace) -> None:
+    """Carry the dimensions' current names into fact and mart."""
+    propagate_names(warehouse)
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -241,7 +265,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=run)
         return command
 
-    job("setup", _setup).add_argument("--adopt", metavar="FOLDER", help="tables to start from")
+    setup = job("setup", _setup, strict)
+    setup.add_argument("--adopt", metavar="FOLDER", help="tables to audit and start from")
     job("refresh", _refresh, source, run_at, window, strict)
     job("load-sales", _load_sales, feed, source, run_at, window)
     job("load-records", _load_records, source, run_at)
@@ -250,10 +275,13 @@ def _parser() -> ArgumentParser:
     job("load-products", _load_products, strict).add_argument("--edits", metavar="FOLDER")
     job("load-fact", _load_fact, strict)
     job("load-mart", _load_mart, strict)
-    for backfill in (job("backfill-fact", _backfill_fact), job("backfill-mart", _backfill_mart)):
+    for suffix, run in (("", _backfill), ("-fact", _backfill_fact), ("-mart", _backfill_mart)):
+        backfill = job(f"backfill{suffix}", run, strict)
         backfill.add_argument("start", type=date.fromisoformat)
         backfill.add_argument("end", type=date.fromisoformat)
-    job("update-mart", _update_mart)
+    job("catch-up", _catch_up, strict)
+    job("update-mart", _update_mart, strict)
+    job("update-names", _update_names)
     job("audit", _audit)
     compaction = job("compact", _compact)
     compaction.add_argument("table", choices=_TABLES)

@@ -6,11 +6,12 @@ no result depends on the time zone of the session or of a machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ZONE_SETTING = "spark.tillmart.businessZone"
@@ -56,6 +57,20 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_of(days: Iterable[date | None]) -> set[date | None]:
+    """The first days of the dates' months; `None` stands for no date."""
+    return {day and day.replace(day=1) for day in days}
+
+
+def months_spanned(rows: DataFrame, first_day: Column, last_day: Column) -> list[str]:
+    """The first days of all months that any row's period touches, as text, which fits any year."""
+    periods = rows.select(month_start(first_day), month_start(last_day)).toDF("first", "last")
+    count = 12 * (F.year("last") - F.year("first")) + F.month("last") - F.month("first")
+    steps = periods.distinct().withColumn("step", F.explode(F.sequence(F.lit(0), count)))
+    months = steps.select(F.add_months("first", "step").cast("string")).distinct()
+    return [month for (month,) in months.collect()]
+
+
 def days_between(start: date, end: date) -> list[date]:
     """Every date from `start` to `end`, both included."""
     if end < start:
@@ -90,6 +105,10 @@ class LoadWindow:
         day_before = run_at.astimezone(ZoneInfo("UTC")) - timedelta(days=1)
         return business_time(self.start or day_before), business_time(self.end or run_at)
 
+    def months(self) -> set[date]:
+        start, end = self.bounds()
+        return months_of(days_between(start.date(), max(start, end).date()))
+
     def stamp(self) -> Column:
         """The run time as an instant."""
         return F.lit(business_time(self.run_at))

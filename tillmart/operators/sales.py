@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import LoadWindow, day_start, local_date, wall_clock
+from tillmart.functions.clock import LoadWindow, day_start, local_date, months_of, wall_clock
 from tillmart.functions.money import total
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import is_among
@@ -93,21 +93,34 @@ def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 @dataclass(frozen=True)
 class FactSources:
-    """The two sales tables and two current dimensions that the fact is built from."""
+    """The two sales tables and two current dimensions that the fact is built from.
 
-    online: DataFrame
-    offline: DataFrame
+    A sales table is a function that reads at least the given months, or everything for `None`.
+    """
+
+    online: Callable[[Collection | None], DataFrame]
+    offline: Callable[[Collection | None], DataFrame]
     customers: DataFrame
     products: DataFrame
 
+    @classmethod
+    def of(
+        cls, online: DataFrame, offline: DataFrame, customers: DataFrame, products: DataFrame
+    ) -> FactSources:
+        """From sales that are not divided by month."""
+        return cls(lambda _: online, lambda _: offline, customers, products)
+
     def sales(self) -> DataFrame:
-        return unite_channels(self.online, self.offline)
+        return unite_channels(self.online(None), self.offline(None))
 
     def fact(self) -> DataFrame:
         return sales_fact(self.sales(), self.customers, self.products)
 
-    def fact_of_days(self, days: Collection[date | None]) -> DataFrame:
-        sales = sales_of_days(self.online, self.offline, days)
+    def fact_of_days(self, days: Collection[date | None] | None) -> DataFrame:
+        if days is None:
+            return self.fact()
+        months = months_of(days)
+        sales = sales_of_days(self.online(months), self.offline(months), days)
         return sales_fact(sales, self.customers, self.products)
 
 

@@ -26,9 +26,10 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Version
     stored_bytes = sum(Folder(table.spark, path).size_in_bytes() for path in version.locations())
     files = stored_bytes // target_file_bytes + 1
     rows_per_file = max(1, target_file_bytes * rows.count() // max(stored_bytes, 1))
-    staged = table.stage(_one_task_per_file(rows, table.spec, files, rows_per_file), rows_per_file)
-    require_same_rows(rows, table.scan(staged))
-    return version.switch_to(staged)
+    gathered = _one_task_per_file(rows, table.spec, files, rows_per_file)
+    draft = version.draft(gathered, rows_per_file=rows_per_file)
+    require_same_rows(rows, draft.read())
+    return draft.publish()
 
 
 def _one_task_per_file(
@@ -38,7 +39,7 @@ def _one_task_per_file(
     if not spec.partition_by:
         return rows.repartition(files)
     placed = rows.withColumn("_partition", F.struct(spec.partition().alias("value")))
-    # One row per partition, and partitions follow the calendar, so this is safe to broadcast.
+    # One row per partition, and those are dates or buckets, so this is safe to broadcast.
     needs = placed.groupBy("_partition").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     file_number = F.pmod(F.xxhash64(*spec.key), F.col("_files"))
     tasks = max(shuffle_partitions(rows.sparkSession), files)

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from tillmart.operators.history import apply_changes, current_versions
 from tillmart.plans.outcome import Outcome, report
 from tillmart.quality.keys import repeated_keys
-from tillmart.schemas import TableSpec
+from tillmart.schemas import OPEN, TableSpec
 from tillmart.session import materialize
 from tillmart.storage.table import Version
 from tillmart.storage.warehouse import Warehouse
 
-# The partition of a history table that holds its open versions.
-OPEN = (True,)
-
 
 def conflicts_spec(dimension: TableSpec) -> TableSpec:
     """The table that lists a dimension's ids with several open versions."""

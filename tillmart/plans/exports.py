@@ -49,11 +49,11 @@ def export_table(warehouse: Warehouse, source: TableSpec, export: TableSpec) ->
     """Write an export, read it back, and let it replace the last one if nothing was lost."""
     table = warehouse.table(export)
     rows = warehouse.read(source).select(export.schema.names)
-    version, staged = table.version(), table.stage(rows)
+    draft = table.version().draft(rows)
     # CSV cannot tell empty text from null, and the text columns of a sale are never null.
-    read_back = table.scan(staged).fillna("")
+    read_back = draft.read().fillna("")
     require_same_rows(rows, read_back)
-    version.switch_to(staged)
+    draft.publish()
     return read_back
 
 

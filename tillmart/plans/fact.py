@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import days_between
 from tillmart.functions.money import total
+from tillmart.operators.joins import narrowed_for
 from tillmart.operators.rows import labels_where, union_all
 from tillmart.operators.sales import FactSources
 from tillmart.plans.outcome import Outcome, report
 from tillmart.quality.keys import repeated_keys
 from tillmart.schemas import FACT_SALES, TableSpec
-from tillmart.storage.table import Table
+from tillmart.storage.table import Table, Version
 from tillmart.storage.warehouse import Warehouse
 
 FACT_FINDINGS = TableSpec(
@@ -25,36 +27,46 @@ FACT_FINDINGS = TableSpec(
 )
 
 
-def fact_findings(fact: DataFrame) -> DataFrame:
-    """Sales without a customer or product name, and order ids that occur twice."""
+def reused_order_ids(fact: Version, days: Collection | None = None) -> DataFrame:
+    """The order ids of the given dates, by default all, that occur twice anywhere in the fact."""
+    ids = fact.read().select("order_id")
+    if days is None:
+        return repeated_keys(ids, F.col("order_id")).select(F.col("key_value").alias("order_id"))
+    rebuilt = fact.read(days).select("order_id")
+    reused = repeated_keys(narrowed_for(rebuilt, ids, ["order_id"]), F.col("order_id"))
+    return reused.select(F.col("key_value").alias("order_id")).join(rebuilt, "order_id", "semi")
+
+
+def fact_findings(fact: Version, days: Collection | None = None) -> DataFrame:
+    """On the given dates: sales without a customer or product name, and order ids used twice."""
     problems = labels_where(
         {
             "no_customer_name": F.isnull("customer_name"),
             "no_product_name": F.isnull("product_name"),
         }
     )
-    unnamed = fact.where(F.isnull("customer_name") | F.isnull("product_name"))
-    reused = repeated_keys(fact, F.col("order_id")).select(
-        F.lit("order_id_used_twice").alias("problem"), F.col("key_value").alias("order_id")
-    )
+    unnamed = fact.read(days).where(F.isnull("customer_name") | F.isnull("product_name"))
     return union_all(
         unnamed.withColumn("problem", F.explode(problems)).select(FACT_FINDINGS.schema.names),
-        reused,
+        reused_order_ids(fact, days).withColumn("problem", F.lit("order_id_used_twice")),
     )
 
 
-def publish_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False) -> Outcome:
-    """Write the fact, audit the written files, and only then switch readers to them."""
-    table = warehouse.table(FACT_SALES)
-    version, staged = table.version(), table.stage(fact)
-    findings = report(warehouse, FACT_FINDINGS, fact_findings(table.scan(staged)), strict)
-    return Outcome(version.switch_to(staged), findings)
+def publish_fact(
+    warehouse: Warehouse, fact: DataFrame, strict: bool = False, days: Collection | None = None
+) -> Outcome:
+    """Write the fact or some `days` of it, audit the files, and only then switch readers over."""
+    draft = warehouse.table(FACT_SALES).version().draft(fact, days)
+    findings = report(warehouse, FACT_FINDINGS, fact_findings(draft, days), strict)
+    return Outcome(draft.publish(), findings)
 
 
-def backfill_fact(warehouse: Warehouse, sources: FactSources, start: date, end: date) -> Outcome:
+def backfill_fact(
+    warehouse: Warehouse, sources: FactSources, start: date, end: date, strict: bool = False
+) -> Outcome:
     """Rebuild the dates from `start` to `end`, both included; all others keep their files."""
-    version, days = warehouse.table(FACT_SALES).version(), days_between(start, end)
-    return Outcome(version.replace_partitions(sources.fact_of_days(days), days))
+    days = days_between(start, end)
+    return publish_fact(warehouse, sources.fact_of_days(days), strict, days)
 
 
 def revenue_by_version(fact: Table) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import days_between, instant_of_micros
+from tillmart.functions.clock import days_between
 from tillmart.operators.rows import labels_where, none_null
 from tillmart.operators.sales import FactSources, daily_mart
 from tillmart.plans.outcome import Outcome, report
+from tillmart.plans.progress import Arrears
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
 from tillmart.storage.warehouse import Warehouse
 
@@ -31,48 +33,35 @@ def mart_findings(mart: DataFrame) -> DataFrame:
 
 def publish_mart(warehouse: Warehouse, fact: DataFrame, strict: bool = False) -> Outcome:
     """Aggregate a fact, audit the written files, and only then switch readers to them."""
-    table = warehouse.table(MART_SALES_DAILY)
-    version, staged = table.version(), table.stage(daily_mart(fact))
-    findings = report(warehouse, MART_FINDINGS, mart_findings(table.scan(staged)), strict)
-    return Outcome(version.switch_to(staged, refreshed=None), findings)
+    version = warehouse.table(MART_SALES_DAILY).version()
+    return _publish_days(warehouse, version, fact, None, strict, refreshed=None, caught_up=None)
 
 
-def backfill_mart(warehouse: Warehouse, start: date, end: date) -> Outcome:
+def backfill_mart(warehouse: Warehouse, start: date, end: date, strict: bool = False) -> Outcome:
     """Rebuild the dates from `start` to `end` from the published fact, reading only those."""
     version, days = warehouse.table(MART_SALES_DAILY).version(), days_between(start, end)
     fact = warehouse.table(FACT_SALES).version().read(days)
-    return Outcome(version.replace_partitions(daily_mart(fact), days))
-
-
-def refresh_mart(warehouse: Warehouse, sources: FactSources) -> Outcome:
-    """Recompute the dates of the sales loaded since the last refresh; the first builds all.
-
-    The newest `created_at` and the number of sales are committed together with the mart, so they
-    never run ahead of it. Touched dates are rebuilt rather than added to, which makes a rerun
-    harmless. Corrections to old sales and new names in a dimension need a backfill or a rebuild.
-    """
-    version, sales = warehouse.table(MART_SALES_DAILY).version(), sources.sales()
-    last, sale_count = version.notes.get("refreshed"), sales.count()
-    newest = F.unix_micros(F.max("created_at")).alias("newest")
-    if not last:
-        progress = {"through": sales.agg(newest).first().newest or 0, "sale_count": sale_count}
-        return Outcome(version.replace(daily_mart(sources.fact()), refreshed=progress))
-
-    new_sales = sales.where(F.col("created_at") > instant_of_micros(last["through"]))
-    loads = new_sales.groupBy("order_date").agg(newest, F.count("*").alias("sales")).collect()
-    days = {load.order_date for load in loads}
-    # A slow load can commit after a quicker one with a later run time, and so lie below the mark.
-    if last["sale_count"] + sum(load.sales for load in loads) != sale_count:
-        days.update(version.table.partitions_of(_miscounted_days(sales, version.read())))
-    if not days:
-        return Outcome(version)
-    through = max((load.newest for load in loads), default=last["through"])
-    progress = {"through": through, "sale_count": sale_count}
-    mart = daily_mart(sources.fact_of_days(days))
-    return Outcome(version.replace_partitions(mart, days, refreshed=progress))
+    return _publish_days(warehouse, version, fact, days, strict)
 
 
-def _miscounted_days(sales: DataFrame, mart: DataFrame) -> DataFrame:
-    """The dates on which the mart counts more or fewer orders than there are sales."""
-    balance = mart.select("order_date", "total_order").union(sales.select("order_date", F.lit(-1)))
-    return balance.groupBy("order_date").agg(F.sum("total_order").alias("gap")).where("gap != 0")
+def refresh_mart(warehouse: Warehouse, sources: FactSources, strict: bool = False) -> Outcome:
+    """Recompute the dates of the sales loaded since the last refresh; the first builds all."""
+    version = warehouse.table(MART_SALES_DAILY).version()
+    due = Arrears.of(version, sources, "refreshed")
+    if due.days == set():
+        return Outcome(version)
+    fact = sources.fact_of_days(due.days)
+    return _publish_days(warehouse, version, fact, due.days, strict, refreshed=due.mark)
+
+
+def _publish_days(
+    warehouse: Warehouse,
+    version: Version,
+    fact: DataFrame,
+    days: Collection | None,
+    strict: bool,
+    **notes,
+) -> Outcome:
+    draft = version.draft(daily_mart(fact), days)
+    findings = report(warehouse, MART_FINDINGS, mart_findings(draft.read(days)), strict)
+    return Outcome(draft.publish(**notes), findings)

@@ -29,7 +29,7 @@ class Outcome:
         return self.version.read()
 
 
-def announce(warehouse: Warehouse, spec: TableSpec, findings: DataFrame) -> int:
+def announce(warehouse: Warehouse, spec: TableSpec, findings: DataFrame | Version) -> int:
     """Count findings, and log where to look them up."""
     count = findings.count()
     if count:
@@ -39,10 +39,10 @@ def announce(warehouse: Warehouse, spec: TableSpec, findings: DataFrame) -> int:
 
 def report(warehouse: Warehouse, spec: TableSpec, findings: DataFrame, strict: bool = False) -> int:
     """Write a load's findings to their table and count them. If `strict`, any stops the load."""
-    written = warehouse.write(spec, findings)
+    written = warehouse.table(spec).version().replace(findings)
     count = announce(warehouse, spec, written)
     if strict and count:
         raise PublishRefused(
-            f"{count} findings in {warehouse.path(spec.name)}, such as {written.first()}"
+            f"{count} findings in {warehouse.path(spec.name)}, such as {written.read().first()}"
         )
     return count

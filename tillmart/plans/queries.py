@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow
 from tillmart.operators.sales import daily_mart, sales_in_window
-from tillmart.plans import customers, products, sales_loads
+from tillmart.plans import customers, products, renames, sales_loads
 from tillmart.plans.delivery import deliver
 from tillmart.plans.dimensions import load_dimension
 from tillmart.plans.exports import export_channels
@@ -77,8 +77,8 @@ def default_window_sales(
 ) -> DataFrame:
     """The stored sales that a run covers: by default 24 hours online, two dates in stores."""
     inputs = Inputs(spark, folder)
-    sales = sales_in_window(inputs.read(ONLINE_SALES), inputs.read(OFFLINE_SALES), window)
-    return sales.drop("created_at", "sold_at", "sold_local")
+    channels = (inputs.read(spec, window.months()) for spec in (ONLINE_SALES, OFFLINE_SALES))
+    return sales_in_window(*channels, window).drop("created_at", "sold_at", "sold_local")
 
 
 def concurrent_load_commits(
@@ -222,6 +222,29 @@ def refresh_mart_end_to_end(
     return refresh_all(inputs, inputs.adopt_into(output, *STORED_TABLES), window, strict)
 
 
+def propagate_dimension_changes(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The daily mart after the newest export and the catalogue edits have renamed its sales."""
+    inputs = Inputs(spark, folder)
+    warehouse = inputs.adopt_into(output, CUSTOMER_HISTORY, PRODUCT_HISTORY)
+
+    def first_load() -> None:
+        if not warehouse.table(MART_SALES_DAILY).version().number:
+            publish_mart(warehouse, publish_fact(warehouse, inputs.fact_sources().fact()).read())
+
+    def change_customers() -> None:
+        customers.refresh_customers(warehouse, latest_export(inputs.read(CUSTOMER_SNAPSHOTS)))
+
+    def change_products() -> None:
+        products.merge_edits(warehouse, inputs.read(PRODUCT_CHANGES))
+        load_dimension(warehouse, PRODUCT_HISTORY, PRODUCTS)
+
+    run_together(spark, first_load, change_customers, change_products)
+    renames.propagate_names(warehouse)
+    return renames.mart_with_renames(warehouse)
+
+
 def export_channel_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every sale as read back from the JSON and CSV exports."""
     return export_channels(Inputs(spark, folder).adopt_into(output, ONLINE_SALES, OFFLINE_SALES))

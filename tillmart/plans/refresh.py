@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillmart.functions.clock import LoadWindow, business_time
-from tillmart.operators.sales import FactSources
 from tillmart.plans.customers import merge_exports
 from tillmart.plans.dimensions import load_dimension
 from tillmart.plans.fact import publish_fact
 from tillmart.plans.mart import publish_mart
 from tillmart.plans.outcome import Outcome
+from tillmart.plans.progress import published_sources
 from tillmart.plans.sales_loads import load_sales
 from tillmart.reports.customers import new_customer_spend_tiers
 from tillmart.reports.products import top_categories
@@ -27,8 +27,6 @@ from tillmart.schemas import (
     CUSTOMERS,
     FACT_SALES,
     MART_SALES_DAILY,
-    OFFLINE_SALES,
-    ONLINE_SALES,
     PRODUCT_HISTORY,
     PRODUCTS,
     TableSpec,
@@ -76,7 +74,7 @@ class RunLog:
             return
         try:
             outcome = job()
-            counts = {"row_count": outcome.read().count(), "findings": outcome.findings}
+            counts = {"row_count": outcome.version.count(), "findings": outcome.findings}
         except Exception as error:
             self._record(f"{table.name}-{uuid.uuid4().hex}", table, "failed", error=str(error))
             raise
@@ -89,11 +87,6 @@ class RunLog:
         )
 
 
-def published_sources(warehouse: Warehouse) -> FactSources:
-    """The warehouse's current sales tables and dimensions."""
-    return FactSources(*map(warehouse.read, (ONLINE_SALES, OFFLINE_SALES, CUSTOMERS, PRODUCTS)))
-
-
 def refresh_all(
     inputs: Inputs | DropFolder, warehouse: Warehouse, window: LoadWindow, strict: bool = False
 ) -> DataFrame:

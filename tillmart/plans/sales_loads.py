@@ -14,7 +14,7 @@ from tillmart.operators.joins import lookup, narrowed_for
 from tillmart.operators.rows import first_per_key, union_all
 from tillmart.plans.outcome import Outcome, announce
 from tillmart.schemas import TableSpec
-from tillmart.session import materialize, run_together
+from tillmart.session import materialize, materialize_as_files, run_together
 from tillmart.sources.feeds import Feed
 from tillmart.sources.violations import VIOLATIONS
 from tillmart.storage.merge import append_new
@@ -76,7 +76,7 @@ def screen_files(feed: Feed, records: DataFrame, offences: Column) -> tuple[Data
         records.withColumn("offence", F.get(offences, 0)).drop("violations", "raw_text")
     )
     offending = judged.where(F.isnotnull("offence")).select("file_id", "record_no", "offence.*")
-    rejected = first_per_key(offending, ["file_id"], ["record_no"])
+    rejected = materialize_as_files(first_per_key(offending, ["file_id"], ["record_no"]))
     accepted = lookup(judged, rejected.select("file_id"), ["file_id"], "left_anti")
     return accepted, rejected.withColumn("feed", F.lit(feed.name))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ class TableSpec:
     `partition_by` names what divides its files into folders: one of its columns, or a value
     that `derive_partition` computes from them. A `sparse` table takes a few rows out of large
     scans; they are gathered before writing, or every scan task would leave a tiny file.
+    `free_text` names the columns that people fill in, whose length nothing bounds.
     """
 
     name: str
@@ -28,6 +29,7 @@ class TableSpec:
     partition_by: str | None = None
     derive_partition: Callable[[], Column] | None = None
     sparse: bool = False
+    free_text: tuple[str, ...] = ()
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -58,6 +60,14 @@ class TableSpec:
     def partition(self) -> Column:
         return self.derive_partition() if self.derive_partition else F.col(self.partition_by)
 
+    def in_buckets(self, count: int = 64) -> TableSpec:
+        """The same table divided by a hash of its key, so that few keys touch few folders."""
+        return replace(
+            self,
+            partition_by="bucket",
+            derive_partition=lambda: F.pmod(F.xxhash64(*self.key), count),
+        )
+
 
 ONLINE_FILES = TableSpec(
     "online_files",
@@ -105,6 +115,9 @@ OFFLINE_SALES = TableSpec(
     derive_partition=lambda: month_start("transaction_date"),
 )
 
+# The partition of a history table that holds its open versions.
+OPEN = (True,)
+
 # Open and closed versions lie apart, so that a merge never rewrites the closed ones.
 CUSTOMER_HISTORY = TableSpec(
     "customer_history",
@@ -131,6 +144,7 @@ CUSTOMERS = TableSpec(
     """customer_id string not null, name string not null, email string not null,
     registration_date timestamp""",
     key=("customer_id",),
+    free_text=("name", "email"),
 )
 
 PRODUCTS = TableSpec(
@@ -138,6 +152,7 @@ PRODUCTS = TableSpec(
     """product_id string not null, product_name string not null, category string not null,
     price decimal(18,2) not null""",
     key=("product_id",),
+    free_text=("product_name",),
 )
 
 FACT_SALES = TableSpec(
@@ -148,6 +163,7 @@ FACT_SALES = TableSpec(
     order_date date""",
     key=("transaction_type", "order_id"),
     partition_by="order_date",
+    free_text=("customer_name", "product_name"),
 )
 
 MART_SALES_DAILY = TableSpec(
@@ -164,6 +180,7 @@ MART_SALES_DAILY = TableSpec(
         "store_id",
     ),
     partition_by="order_date",
+    free_text=("customer_name", "product_name"),
 )
 
 STORED_TABLES = (ONLINE_SALES, OFFLINE_SALES, CUSTOMER_HISTORY, PRODUCT_HISTORY)

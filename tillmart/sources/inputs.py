@@ -6,7 +6,9 @@ that the loads have published.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from tillmart.schemas import (
     OFFLINE_SALES,
     ONLINE_FILES,
     ONLINE_SALES,
+    OPEN,
     PRODUCT_HISTORY,
     TableSpec,
 )
@@ -27,6 +30,9 @@ from tillmart.storage.warehouse import Warehouse
 # Parsing these costs far more than moving them, and a lone file may not split into several tasks.
 _FEED_TEXT = (ONLINE_FILES, OFFLINE_LINES)
 
+# A stream works off a backlog in batches of whole files, about this much at a time.
+BATCH_BYTES = 16 * 1024**3
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -41,19 +47,20 @@ class Inputs:
     def has(self, spec: TableSpec) -> bool:
         return Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, needed: Collection | None = None) -> DataFrame:
+        """A table's rows. Of a warehouse's table, only the `needed` partitions are opened."""
         published = Warehouse(self.spark, self.folder).table(spec).version()
         if published.number:
-            return published.read()
+            return published.read(needed)
         rows = self.spark.read.schema(spec.schema).parquet(self.path(spec))
         return self._spread(rows) if spec in _FEED_TEXT and len(rows.inputFiles()) == 1 else rows
 
-    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spec: TableSpec, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
         # By default Spark passes over a file that is dated a week before the newest it has seen.
         reader = self.spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # As a pattern, the path may name a single file as well as a folder.
         rows = reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
         return self._spread(rows) if spec in _FEED_TEXT else rows
@@ -61,21 +68,21 @@ class Inputs:
     def sales(self) -> DataFrame:
         return unite_channels(self.read(ONLINE_SALES), self.read(OFFLINE_SALES))
 
-    def sales_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def sales_stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         return unite_channels(
-            self.stream(ONLINE_SALES, files_per_batch), self.stream(OFFLINE_SALES, files_per_batch)
+            self.stream(ONLINE_SALES, batch_bytes), self.stream(OFFLINE_SALES, batch_bytes)
         )
 
     def customers(self, *values: str) -> DataFrame:
-        return current_versions(self.read(CUSTOMER_HISTORY), "customer_id", *values)
+        return current_versions(self.read(CUSTOMER_HISTORY, OPEN), "customer_id", *values)
 
     def products(self, *values: str) -> DataFrame:
-        return current_versions(self.read(PRODUCT_HISTORY), "product_id", *values)
+        return current_versions(self.read(PRODUCT_HISTORY, OPEN), "product_id", *values)
 
     def fact_sources(self) -> FactSources:
         return FactSources(
-            self.read(ONLINE_SALES),
-            self.read(OFFLINE_SALES),
+            partial(self.read, ONLINE_SALES),
+            partial(self.read, OFFLINE_SALES),
             self.customers("name"),
             self.products("product_name"),
         )

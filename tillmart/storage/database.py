@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillmart.schemas import TableSpec
-from tillmart.session import scratch_path
+from tillmart.session import materialize_as_files, scratch_path
 from tillmart.storage.merge import RowsDiffer
 
 URL_SETTING = "spark.tillmart.jdbcUrl"
@@ -25,7 +25,7 @@ class Database:
     """A database at a JDBC URL. `connections` limits how many tasks write to it at once.
 
     Some databases cannot compare or group the type that Spark picks for text. With a
-    `varchar_limit`, new tables get VARCHAR columns wherever their values fit.
+    `varchar_limit`, new tables get VARCHAR columns, except where they declare `free_text`.
     """
 
     spark: SparkSession
@@ -61,9 +61,10 @@ class Database:
         again after it has committed doubles rows in the staging table; the count reveals that,
         and the delivery starts over.
         """
-        rows = rows.select(spec.schema.names)
+        # Written out first, so that the few connections do not narrow the work before them.
+        rows = materialize_as_files(rows.select(spec.schema.names))
         expected = rows.count()
-        self._write(rows.limit(0), spec.name, "ignore", **self._column_types(rows))
+        self._write(rows.limit(0), spec.name, "ignore", **self._column_types(spec))
         for _ in range(_ATTEMPTS):
             with self._staged(rows, spec.name) as staging, self._transaction() as statement:
                 counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
@@ -74,15 +75,14 @@ class Database:
                     )
         raise RowsDiffer(f"could not stage exactly {expected} rows for {spec.name}")
 
-    def _column_types(self, rows: DataFrame) -> dict[str, str]:
-        """The writer option that gives VARCHAR to those text columns that fit it."""
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        if not (texts and self.varchar_limit):
-            return {}
-        longest = rows.agg(*(F.max(F.octet_length(name)) for name in texts)).first()
-        fitting = [name for name, size in zip(texts, longest) if (size or 0) <= self.varchar_limit]
-        varchars = ", ".join(f"{name} varchar({self.varchar_limit})" for name in fitting)
-        return {"createTableColumnTypes": varchars} if varchars else {}
+    def _column_types(self, spec: TableSpec) -> dict[str, str]:
+        """The writer option that gives VARCHAR to the declared text columns of bounded length."""
+        varchars = ", ".join(
+            f"{column.name} varchar({self.varchar_limit})"
+            for column in spec.schema
+            if column.dataType == StringType() and column.name not in spec.free_text
+        )
+        return {"createTableColumnTypes": varchars} if varchars and self.varchar_limit else {}
 
     def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000, **options)

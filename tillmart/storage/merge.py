@@ -26,15 +26,15 @@ def append_new(version: Version, rows: DataFrame, **notes) -> int:
     if version.has_files:
         rows = without_keys(materialize(rows), version.read(), key)
     staged = table.stage(rows)
-    while added := table.scan(staged).count():
+    while staged.row_count:
         try:
-            version.commit([*version.folders, *staged], **notes)
+            version.commit([*version.folders, *staged.folders], **notes)
             break
         except CommitConflict:
             seen, version = set(version.folders), table.version()
             theirs = table.scan(set(version.folders) - seen)
-            staged = table.stage(without_keys(table.scan(staged), theirs, key))
-    return added
+            staged = table.stage(without_keys(table.scan(staged.folders), theirs, key))
+    return staged.row_count
 
 
 def merge_partitions(

@@ -14,10 +14,9 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.operators.rows import is_among
 from tillmart.schemas import TableSpec
 from tillmart.session import fallback_settings
 from tillmart.storage.files import Folder
@@ -35,6 +34,23 @@ class CommitConflict(RuntimeError):
     """Another job changed the table after this one had read it."""
 
 
+@dataclass(frozen=True)
+class Staged:
+    """The folders of a load that no reader sees yet, and how many rows they hold."""
+
+    folders: Sequence[str]
+    row_count: int
+
+
+def _label(value: object) -> str:
+    """A partition value, or its text, as it stands in a folder's name."""
+    return _NULL_PARTITION if value is None else str(value).lower()
+
+
+def _values(labels: Collection[str]) -> list[str | None]:
+    return [None if label == _NULL_PARTITION else label for label in labels]
+
+
 class Table:
     """A table at `path` with the columns and layout of `spec`."""
 
@@ -56,7 +72,8 @@ class Table:
         if number == 0:
             return Version(self)
         entry = self.log.read_entry(str(number))
-        return Version(self, number, entry["folders"], entry["adopted"], entry["notes"])
+        contents = (entry["folders"], entry["adopted"], entry.get("superseded", ()))
+        return Version(self, number, *contents, entry["notes"])
 
     def read(self) -> DataFrame:
         return self.version().read()
@@ -70,8 +87,8 @@ class Table:
             Version(self, adopted=adopt and Folder(self.spark, adopt).full_path()).commit([])
         return self
 
-    def stage(self, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
-        """Write `rows` where no reader sees them yet, and return the folders written.
+    def stage(self, rows: DataFrame, rows_per_file: int | None = None) -> Staged:
+        """Write `rows` where no reader sees them yet, counting them on the way.
 
         Rows are gathered by partition, and adaptive execution splits an outsized partition over
         several tasks. A caller that gives `rows_per_file` has distributed the rows itself.
@@ -84,6 +101,8 @@ class Table:
                 rows = rows.hint("rebalance", spec.partition_by)
         elif spec.sparse:
             rows = rows.hint("rebalance")
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
         writer = rows.write.format(spec.file_format).options(**spec.file_options)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -91,8 +110,9 @@ class Table:
         with fallback_settings(rows.sparkSession, settings):
             writer.save(self.location(load), partitionBy=spec.partition_by)
         if not spec.partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in Folder(self.spark, self.location(load)).names()]
+            return Staged([load], written.get["rows"])
+        names = Folder(self.spark, self.location(load)).names()
+        return Staged([f"{load}/{name}" for name in names], written.get["rows"])
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders, committed or not, as a single file scan."""
@@ -101,9 +121,13 @@ class Table:
     def location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that `rows` fall into: at most one per calendar day."""
-        return [value for (value,) in rows.select(self.spec.partition()).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partition values that `rows` fall into: at most one per calendar day or bucket.
+
+        They come as text, because Spark has dates that Python cannot hold.
+        """
+        values = rows.select(self.spec.partition().cast("string")).distinct()
+        return [value for (value,) in values.collect()]
 
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a search spares listing the many versions of a stream."""
@@ -139,31 +163,36 @@ class Table:
 class Version:
     """A table as one commit left it. Writing from an outdated version raises `CommitConflict`.
 
-    `notes` hold a job's progress. They are committed with the data they describe and pass on
-    to later versions.
+    It consists of its `folders` and of any `adopted` files, less those partitions of the latter
+    that have been `superseded`. `notes` hold a job's progress. They are committed with the data
+    they describe and pass on to later versions.
     """
 
     table: Table
     number: int = 0
     folders: Sequence[str] = ()
     adopted: str | None = None
+    superseded: Sequence[str] = ()
     notes: Mapping[str, object] = field(default_factory=dict)
+    known_count: int | None = None
 
     @property
     def has_files(self) -> bool:
         return bool(self.folders or self.adopted)
 
     def locations(self) -> list[str]:
-        """Where this version's files lie, for tools that read them directly."""
+        """Where the files lie that this version still uses."""
         written = [self.table.location(folder) for folder in self.folders]
         return [self.adopted, *written] if self.adopted else written
 
+    def count(self) -> int:
+        """The number of rows, which a version that has just been written whole knows already."""
+        return self.read().count() if self.known_count is None else self.known_count
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those with the given partition values."""
-        if partitions is None:
-            return self._with_adopted(self.table.scan(self.folders), F.lit(True))
-        rows = self.table.scan(self._folders_of(partitions))
-        return self._with_adopted(rows, is_among(self.table.spec.partition(), partitions))
+        """All rows, or those with the given partition values. Other folders are not even listed."""
+        rows = self.table.scan(self.folders if partitions is None else self._folders_of(partitions))
+        return rows.unionByName(self._adopted_rows(partitions)) if self.adopted else rows
 
     def read_marking_changes(self, since: Version, flag: str) -> DataFrame:
         """All rows, with `flag` true on those that were written after the version `since`."""
@@ -173,39 +202,78 @@ class Version:
             self.table.scan(written).withColumn(flag, F.lit(True))
         )
 
+    def read_beyond(self, other: Version) -> DataFrame:
+        """The rows in those of this version's files that another version does not share."""
+        unshared = replace(self, folders=sorted(set(self.folders) - set(other.folders)))
+        if self.adopted != other.adopted:
+            return unshared.read()
+        rows = self.table.scan(unshared.folders)
+        if lost := set(other.superseded) - set(self.superseded):
+            return rows.unionByName(self._adopted_rows(_values(lost)))
+        return rows
+
+    def draft(
+        self,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        rows_per_file: int | None = None,
+    ) -> Version:
+        """The table with the given partitions, by default all, emptied and with `rows` added.
+
+        The draft can be read and audited. Nobody else sees it until it is published.
+        """
+        staged = self.table.stage(rows, rows_per_file)
+        if partitions is None:
+            whole = {"folders": staged.folders, "known_count": staged.row_count}
+            return Version(self.table, self.number, notes=self.notes, **whole)
+        kept = sorted(set(self.folders) - set(self._folders_of(partitions)))
+        superseded = sorted({*self.superseded, *map(_label, partitions)}) if self.adopted else ()
+        folders = [*kept, *staged.folders]
+        return replace(self, folders=folders, superseded=superseded, known_count=None)
+
+    def publish(self, **notes) -> Version:
+        """Commit a draft."""
+        return replace(self.commit(self.folders, **notes), known_count=self.known_count)
+
     def append(self, rows: DataFrame, **notes) -> Version:
-        return self.commit([*self.folders, *self.table.stage(rows)], **notes)
+        return self.commit([*self.folders, *self.table.stage(rows).folders], **notes)
 
     def replace(self, rows: DataFrame, **notes) -> Version:
-        return self.switch_to(self.table.stage(rows), **notes)
+        return self.draft(rows).publish(**notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection, **notes) -> Version:
         """Empty the given partitions and add `rows`. Other partitions keep their files."""
-        rows = rows.select(self.table.spec.schema.names)
-        rows = self._with_adopted(rows, ~is_among(self.table.spec.partition(), partitions))
-        kept = sorted(set(self.folders) - set(self._folders_of(partitions)))
-        return self.switch_to([*kept, *self.table.stage(rows)], **notes)
-
-    def switch_to(self, folders: Sequence[str], **notes) -> Version:
-        """Commit a version that holds the given folders and nothing else."""
-        return replace(self, adopted=None).commit(folders, **notes)
+        return self.draft(rows, partitions).publish(**notes)
 
     def commit(self, folders: Sequence[str], **notes) -> Version:
         """Commit a version that holds the given folders besides any adopted files."""
         number = self.number + 1
-        entry = {"folders": folders, "adopted": self.adopted, "notes": {**self.notes, **notes}}
+        entry = {
+            "folders": folders,
+            "adopted": self.adopted,
+            "superseded": self.superseded,
+            "notes": {**self.notes, **notes},
+        }
         layout = self.table.spec.layout()
         if not self.table.log.claim_entry(str(number), {"layout": layout, **entry}):
             raise CommitConflict(f"{self.table.path} has changed since version {self.number}")
         return Version(self.table, number, **entry)
 
     def _folders_of(self, partitions: Collection) -> list[str]:
-        labels = {_NULL_PARTITION if value is None else str(value).lower() for value in partitions}
+        labels = set(map(_label, partitions))
         return [folder for folder in self.folders if folder.rsplit("=", 1)[1] in labels]
 
-    def _with_adopted(self, rows: DataFrame, condition: Column) -> DataFrame:
-        if not self.adopted:
-            return rows
-        schema = self.table.spec.schema
-        adopted = self.table.spark.read.schema(schema).parquet(self.adopted)
-        return rows.unionByName(adopted.select(schema.names).where(condition))
+    def _adopted_rows(self, partitions: Collection | None) -> DataFrame:
+        spec = self.table.spec
+        rows = self.table.spark.read.schema(spec.schema).parquet(self.adopted)
+        rows = rows.select(spec.schema.names)
+
+        def lies_in(values: Collection) -> Column:
+            (_, kind), *_ = rows.select(spec.partition()).dtypes
+            typed = [F.lit(_label(value)).cast(kind) for value in values if value is not None]
+            is_listed = spec.partition().isNotNull() & spec.partition().isin(typed)
+            return is_listed | spec.partition().isNull() if None in values else is_listed
+
+        if self.superseded:
+            rows = rows.where(~lies_in(_values(self.superseded)))
+        return rows if partitions is None else rows.where(lies_in(partitions))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.schemas import TableSpec
+from tillmart.schemas import STORED_TABLES, TableSpec
 from tillmart.session import scratch_path
 from tillmart.storage.files import Folder
 from tillmart.storage.table import Table
@@ -41,7 +41,9 @@ class Warehouse:
         log = Folder(self.spark, self.path(name, "versions"))
         if not log.has(str(version or 1)):
             raise LookupError(f"{self.path(name)} has no version {version or 1}")
-        spec = TableSpec(name, **log.read_entry(str(version or 1))["layout"])
+        recorded = TableSpec(name, **log.read_entry(str(version or 1))["layout"])
+        # Only its declaration says which partition a row of an adopted table belongs to.
+        spec = next((spec for spec in STORED_TABLES if spec.name == name), recorded)
         return Table(self.spark, self.path(name), spec).version(version).read()
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ LIVE_CATALOG = TableSpec(
     "live_products",
     f"{PRODUCTS.columns}, effective_at timestamp_ntz, change_id bigint",
     key=("product_id",),
-)
+).in_buckets()
 
 INCOMPLETE_EDITS = TableSpec("incomplete_edits", PRODUCT_CHANGES.columns, key=("change_id",))
 

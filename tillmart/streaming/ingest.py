@@ -1,7 +1,8 @@
 """Continuous ingestion of the two sales feeds.
 
 A sale is new if neither the sales stored before the stream began nor the stream's own table hold
-its id, so a repeat is recognised however late it comes.
+its id, so a repeat is recognised however late it comes. All these ids are kept in one table of
+hash buckets, of which a batch opens only those that its own ids fall into.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tillmart.operators.joins import without_keys
 from tillmart.plans.sales_loads import QUARANTINE, faulty_records, parse_once, screen_files
 from tillmart.schemas import OFFLINE_SALES, ONLINE_FILES, ONLINE_SALES, TableSpec
 from tillmart.session import materialize
-from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED, Feed
+from tillmart.sources.feeds import OFFLINE_FEED, ONLINE_FEED
 from tillmart.streaming.runner import MicroBatch, StreamJob
 
 INGESTED_ORDERS = replace(
@@ -26,6 +27,12 @@ INGESTED_STORE_SALES = replace(
     OFFLINE_SALES, name="ingested_offline_sales", columns=f"{OFFLINE_SALES.columns}, line_id bigint"
 )
 
+KNOWN_ORDER_IDS = TableSpec("known_order_ids", "order_id string", ("order_id",)).in_buckets()
+
+KNOWN_TRANSACTION_IDS = TableSpec(
+    "known_transaction_ids", "transaction_id string", ("transaction_id",)
+).in_buckets()
+
 QUARANTINED_FILES = TableSpec(
     "quarantined_files",
     f"{ONLINE_FILES.columns}, record_no int, field string, rule string, bad_value string",
@@ -34,9 +41,18 @@ QUARANTINED_FILES = TableSpec(
 )
 
 
-def _unstored_sales(feed: Feed, records: DataFrame, stored: DataFrame) -> DataFrame:
-    sales = materialize(feed.first_sent(records).withColumnRenamed("received_at", "created_at"))
-    return without_keys(sales, stored, feed.sales.key)
+def _append_unknown(
+    batch: MicroBatch, sales: DataFrame, stored: DataFrame, target: TableSpec, ids: TableSpec
+) -> None:
+    """The ids are committed after the sales, so that a replay finds the same sales unknown."""
+    known = batch.warehouse.table(ids).version()
+    if not known.number:
+        ingested = batch.warehouse.read(target)
+        known = known.replace(stored.select(*ids.key).union(ingested.select(*ids.key)))
+    sales = materialize(sales.withColumnRenamed("received_at", "created_at"))
+    fresh = materialize(without_keys(sales, known.read(known.table.partitions_of(sales)), ids.key))
+    batch.append(target, fresh)
+    batch.append(ids, fresh)
 
 
 def ingest_online(files: DataFrame, stored: DataFrame) -> StreamJob:
@@ -46,7 +62,8 @@ def ingest_online(files: DataFrame, stored: DataFrame) -> StreamJob:
         records = ONLINE_FEED.records(batch.rows)
         accepted, rejected = screen_files(ONLINE_FEED, records, F.col("violations"))
         batch.append(QUARANTINED_FILES, batch.rows.join(rejected, "file_id"))
-        batch.append_new(INGESTED_ORDERS, _unstored_sales(ONLINE_FEED, accepted, stored))
+        orders = ONLINE_FEED.first_sent(accepted)
+        _append_unknown(batch, orders, stored, INGESTED_ORDERS, KNOWN_ORDER_IDS)
 
     return StreamJob("online_ingest", files, process, INGESTED_ORDERS)
 
@@ -57,7 +74,7 @@ def ingest_offline(lines: DataFrame, stored: DataFrame) -> StreamJob:
     def process(batch: MicroBatch) -> None:
         records = parse_once(OFFLINE_FEED, batch.rows)
         batch.append_new(QUARANTINE, faulty_records(records))
-        sales = _unstored_sales(OFFLINE_FEED, records, stored)
-        batch.append_new(INGESTED_STORE_SALES, sales.withColumnRenamed("record_no", "line_id"))
+        sales = OFFLINE_FEED.first_sent(records).withColumnRenamed("record_no", "line_id")
+        _append_unknown(batch, sales, stored, INGESTED_STORE_SALES, KNOWN_TRANSACTION_IDS)
 
     return StreamJob("offline_ingest", lines, process, INGESTED_STORE_SALES)

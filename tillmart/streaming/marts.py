@@ -1,4 +1,7 @@
-"""Keeping the fact, the daily mart and the store day totals current as sales arrive."""
+"""Keeping the fact, the daily mart and the store day totals current as sales arrive.
+
+A job works out the dimensions once when it starts, and keeps their names until it is restarted.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from tillmart.functions.money import total
 from tillmart.operators.rows import labels_where, none_null
 from tillmart.operators.sales import daily_mart, dated, sales_fact
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
-from tillmart.session import materialize
+from tillmart.session import materialize, materialize_as_files
 from tillmart.storage.merge import append_new
 from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming.runner import MicroBatch, StreamJob
@@ -60,6 +63,7 @@ def _name_or_park(
 
 def feed_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Append each sale to the fact, or park it if its customer or product is unknown."""
+    customers, products = map(materialize_as_files, (customers, products))
 
     def process(batch: MicroBatch) -> None:
         named, parked = _name_or_park(batch.rows, customers, products)
@@ -84,6 +88,7 @@ def release_parked(warehouse: Warehouse, customers: DataFrame, products: DataFra
 
 def feed_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Add each batch's totals to the mart, rewriting only the dates that the batch touches."""
+    customers, products = map(materialize_as_files, (customers, products))
 
     def process(batch: MicroBatch) -> None:
         additions = daily_mart(sales_fact(batch.rows, customers, products))

@@ -43,7 +43,8 @@ def stream_customer_history(
 ) -> DataFrame:
     """The customer history after merging the sound rows of every export."""
     inputs = Inputs(spark, folder)
-    job = dimensions.track_customers(inputs.stream(CUSTOMER_SNAPSHOTS))
+    # An export may span several files and must not be cut between batches.
+    job = dimensions.track_customers(inputs.stream(CUSTOMER_SNAPSHOTS, batch_bytes=None))
     return job.catch_up(inputs.adopt_into(output, CUSTOMER_HISTORY))
 
 

@@ -7,11 +7,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import month_start
+from tillmart.functions.clock import month_start, months_spanned
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
 from tillmart.operators.sales import OFFLINE, ONLINE, dated
 from tillmart.schemas import TableSpec
+from tillmart.session import materialize_as_files
 from tillmart.storage.table import Version
 from tillmart.streaming.runner import MicroBatch, StreamJob
 
@@ -68,7 +69,7 @@ def match_returns(returns: DataFrame, orders: DataFrame, max_days: int) -> DataF
 
 
 def track_returns(sales: DataFrame, max_days: int = 30) -> StreamJob:
-    """Match again the months whose returns a batch could affect.
+    """Match again, in the months that a batch can reach, the customers and products in it.
 
     A stream-stream outer join would need a watermark and could never take back its "no match".
     """
@@ -77,22 +78,20 @@ def track_returns(sales: DataFrame, max_days: int = 30) -> StreamJob:
     is_return = (channel == OFFLINE) & (quantity < 0)
 
     def rematch(version: Version, batch: MicroBatch, **notes) -> None:
-        reach = F.date_add("order_date", F.when(channel == ONLINE, max_days).otherwise(0))
-        reached = F.sequence("first", "last", F.expr("interval 1 month"))
-        months = version.table.partitions_of(
-            batch.rows.select(month_start("order_date"), month_start(reach))
-            .toDF("first", "last")
-            .distinct()
-            .select(F.explode(reached).alias("transaction_date"))
-        )
-        if not months:
+        day, pair = F.col("order_date"), ["customer_id", "product_id"]
+        reach = F.date_add(day, F.when(channel == ONLINE, max_days).otherwise(0))
+        if not (months := months_spanned(batch.rows, day, reach)):
             return
+        order_months = months_spanned(batch.rows, F.date_sub(month_start(day), max_days), reach)
+        touched = materialize_as_files(batch.rows.select(pair).distinct())
         kept = batch.warehouse.table(MATCHABLE_SALES).version()
-        earliest, latest = F.date_sub(F.lit(min(months)), max_days), F.last_day(F.lit(max(months)))
-        in_reach = F.col("order_date").between(earliest, latest)
-        orders = kept.read().where((channel == ONLINE) & in_reach)
-        matches = match_returns(kept.read(months).where(channel == OFFLINE), orders, max_days)
-        version.replace_partitions(matches, months, **notes)
+
+        def sales_of(name: str, among: list[str]) -> DataFrame:
+            return lookup(kept.read(among).where(channel == name), touched, pair, "left_semi")
+
+        matches = match_returns(sales_of(OFFLINE, months), sales_of(ONLINE, order_months), max_days)
+        untouched = lookup(version.read(months), touched, pair, "left_anti")
+        version.replace_partitions(untouched.unionByName(matches), months, **notes)
 
     def process(batch: MicroBatch) -> None:
         batch.append(MATCHABLE_SALES, batch.rows)

@@ -15,7 +15,7 @@ CUSTOMER_TOTALS = TableSpec(
     """customer_id string, first_date date, sale_count bigint, total_purchase decimal(28,2),
     purchase_category string""",
     key=("customer_id",),
-)
+).in_buckets()
 
 # A customer's first notice has no `from_tier`.
 TIER_NOTICES = TableSpec(
@@ -56,7 +56,8 @@ def track_spend_tiers(sales: DataFrame, tiers: SpendTiers = SpendTiers()) -> Str
         )
         additions = materialize(add_up(single_sales.withColumn("sale_count", F.lit(1))))
         # Notices need the totals as they were, so they are committed first.
-        changes = notices(additions, batch.warehouse.read(CUSTOMER_TOTALS))
+        totals = batch.warehouse.table(CUSTOMER_TOTALS)
+        changes = notices(additions, totals.version().read(totals.partitions_of(additions)))
         batch.append(TIER_NOTICES, changes.withColumn("batch_no", F.lit(batch.number)))
         batch.fold(CUSTOMER_TOTALS, additions, add_up)
 

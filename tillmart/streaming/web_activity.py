@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.clock import local_date, micros_in, month_start
+from tillmart.functions.clock import local_date, micros_in, month_start, months_spanned
 from tillmart.functions.money import total
 from tillmart.operators.joins import lookup
 from tillmart.schemas import TableSpec
@@ -25,13 +25,24 @@ SLIDING_REVENUE = TableSpec(
     derive_partition=lambda: month_start(local_date("window_start")),
 )
 
+
+def _month_of(instant: Column | str) -> Column:
+    return month_start(local_date(instant))
+
+
+def _session_month() -> Column:
+    """The month that holds a whole session. The few that span several lie together under null."""
+    first, last = _month_of("session_start"), _month_of("session_end")
+    return F.when(first == last, first)
+
+
 SESSIONS = TableSpec(
     "order_sessions",
     """customer_id string, session_start timestamp, session_end timestamp, order_count bigint,
     revenue decimal(28,2)""",
     key=("customer_id", "session_start"),
     partition_by="month",
-    derive_partition=lambda: month_start(local_date("session_start")),
+    derive_partition=_session_month,
 )
 
 
@@ -99,18 +110,15 @@ def track_sessions(orders: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
         if not version.has_files:
             return version.replace(fresh, **notes)
         fresh = materialize(fresh)
-        reaches = fresh.groupBy("customer_id").agg(
-            (F.unix_micros(F.min("session_start")) - micros_in(gap)).alias("since"),
-            (F.unix_micros(F.max("session_end")) + micros_in(gap)).alias("until"),
-        )
-        within_reach = (
-            lookup(version.read(), reaches, ["customer_id"], "inner")
-            .where(F.unix_micros("session_end") >= F.col("since"))
-            .where(F.unix_micros("session_start") <= F.col("until"))
-        )
-        months = version.table.partitions_of(fresh.unionByName(within_reach.select(fresh.columns)))
-        united = unite_sessions(version.read(months).unionByName(fresh), gap)
-        return version.replace_partitions(united, months, **notes)
+        start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+        since = _month_of(F.timestamp_micros(start - micros_in(gap)))
+        until = _month_of(F.timestamp_micros(end + micros_in(gap)))
+        in_reach = [None, *months_spanned(fresh, since, until)]
+        stored, customers = version.read(in_reach), fresh.select("customer_id").distinct()
+        theirs = lookup(stored, customers, ["customer_id"], "left_semi")
+        others = lookup(stored, customers, ["customer_id"], "left_anti")
+        united = unite_sessions(theirs.unionByName(fresh), gap)
+        return version.replace_partitions(others.unionByName(united), in_reach, **notes)
 
     def process(batch: MicroBatch) -> None:
         single_orders = (
