@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,32 +14,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, with `value` computed once however often a loop in `body` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element of an array combined with all before it, such as its running sum.
-
-    Appending to an array copies it, so a plain fold would take quadratic time. Here every pass
-    doubles the stretch that an element covers.
-    """
-
-    def widen(partial: Column, power: Column) -> Column:
-        stride = F.pow(2, power).cast("int")
-        return F.transform(
-            partial,
-            lambda own, at: F.when(at < stride, own).otherwise(combine(partial[at - stride], own)),
-        )
-
-    def scan(bound: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1)
-        return F.aggregate(passes, bound, widen)
-
-    return let(values, scan)
-
-
 def uniform(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, and is the same on every attempt."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2**52

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.columns import running, uniform, words
+from tillmart.functions.arrays import running
+from tillmart.llm.columns import uniform, words
 from tillmart.llm.documents import join_measured, row_key, with_document
 from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.rows import evaluate_once

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.arrays import let
 from tillmart.llm.binomial import p_value_below
-from tillmart.llm.columns import WORD, let, words
+from tillmart.llm.columns import WORD, words
 from tillmart.llm.documents import join_measured, row_key, without_rows
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import evaluate_once, labels_where

@@ -16,6 +16,7 @@ from tillmart.llm.language import fit_language_model
 from tillmart.llm.quality_rules import QualityFilter
 from tillmart.operators.ordered import GroupOrder
 from tillmart.session import materialize_as_files
+from tillmart.storage.files import Folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -24,12 +25,23 @@ FOLDS = 5
 QUERY_STRIDE = 20
 NEIGHBOURS = 20
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The Parquet table of that name in the folder."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents. A single small file may not split, so its rows are dealt to all cores."""
+    documents = read_table(spark, sf_dir, "documents")
+    is_lone = len(documents.inputFiles()) == 1
+    if is_lone and Folder(spark, f"{sf_dir}/documents.parquet").size_in_bytes() < _ROW_GROUP_BYTES:
+        return documents.repartition(spark.sparkContext.defaultParallelism)
+    return documents
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -53,7 +65,7 @@ def rotating_schedules(documents: DataFrame) -> DataFrame:
 
 def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw documents like those labelled good, as many as the labels suggest that there are."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels")
     is_good = F.col("quality") == 1
     target = join_measured(documents, labels.where(is_good).select("doc_id"), ["doc_id"], "semi")
@@ -63,7 +75,7 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language, learning from four fifths and holding out the rest."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     predictions = fit_language_model(documents.where(~held_out)).predict(documents)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -73,12 +85,12 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None
     """Count every document's words and greedy word pieces."""
     path = tokenizer_path(PIECE_VOCABULARY, tokenizers)
     automaton = wordpiece.PieceAutomaton.from_sentencepiece(path)
-    return wordpiece.count_tokens(read_table(spark, sf_dir, "documents"), automaton)
+    return wordpiece.count_tokens(read_documents(spark, sf_dir), automaton)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plan how often and when training uses each document, so that sources meet their weights."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     plan = Curriculum(rotating_schedules(documents)).plan(documents)
     return plan.withColumn("first_position", F.get("positions", 0)).drop("positions")
 
@@ -86,7 +98,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and its decoded text."""
     tokenizer = bpe.ByteTokenizer(tokenizer_path(BYTE_TOKENIZER, tokenizers))
-    return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer).select(
+    return bpe.round_trip(read_documents(spark, sf_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -96,13 +108,13 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizers: str | None = Non
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its class of near duplicates."""
-    classes = simhash.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    classes = simhash.near_duplicate_classes(read_documents(spark, sf_dir))
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by rules that provably spare the good ones of each language."""
-    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
     verdicts = QualityFilter().judge(documents, labels)
     return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
@@ -118,7 +130,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == name)).cast("long")
 
     identifiers = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
-    found = Sanitiser().find_spans(read_table(spark, sf_dir, "documents"))
+    found = Sanitiser().find_spans(read_documents(spark, sf_dir))
     return found.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in KINDS),
