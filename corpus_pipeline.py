@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.llm import bpe, simhash
+from tillmart.llm import bpe, queries, simhash
 from tillmart.llm.curriculum import Curriculum
 from tillmart.llm.disclosure import Sanitiser
 from tillmart.llm.quality_rules import QualityFilter
-from tillmart.llm.queries import BYTE_TOKENIZER, read_table, rotating_schedules, tokenizer_path
 from tillmart.session import materialize_as_files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts too. Repeats share a verdict."""
-    return QualityFilter().keep(docs, read_table(spark, sf_dir, "labels"))
+    return QualityFilter().keep(docs, queries.read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +35,13 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row up to three times, in training order. Null and wordless texts are not used."""
-    return Curriculum(rotating_schedules(docs)).arrange(docs)
+    return Curriculum(queries.rotating_schedules(docs)).arrange(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids and the digest of their decoding. Null counts as empty."""
-    encoded = bpe.round_trip(docs, bpe.ByteTokenizer(tokenizer_path(BYTE_TOKENIZER)))
+    tokenizer = bpe.ByteTokenizer(queries.tokenizer_path(queries.BYTE_TOKENIZER))
+    encoded = bpe.round_trip(docs, tokenizer)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, with each one's result written and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize_as_files(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
