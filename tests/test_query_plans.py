@@ -52,6 +52,11 @@ def test_both_joins_of_the_fact_split_a_hot_key(spark, small_tables, plan_of):
     assert len(re.findall(SPLIT_JOIN, plan_of(fact))) == 2
 
 
+def test_a_filter_on_one_customer_reaches_both_sales_scans(spark, small_tables, plan_of):
+    fact = Inputs(spark, small_tables).fact_sources().fact().where("customer_id = 'C7'")
+    assert plan_of(fact).count("EqualTo(customer_id,C7)") == 2
+
+
 def test_an_aggregate_on_the_join_key_does_not_prevent_the_split(spark, plan_of):
     number = F.col("id")
     rows = spark.range(60_000).withColumn("key", F.when(number % 3 == 0, 0).otherwise(number))

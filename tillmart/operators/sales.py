@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow, day_start, local_date, months_of, wall_clock
 from tillmart.functions.money import total
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, unpin
 from tillmart.operators.rows import is_among
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
 
@@ -86,7 +86,8 @@ def purchases(sales: DataFrame) -> DataFrame:
 def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with its customer's and product's current name, null where there is none."""
     names = customers.select("customer_id", F.col("name").alias("customer_name"))
-    named = lookup(sales, names, ["customer_id"])
+    # The sales keep their own customer ids, so that a filter on one still reaches the scans.
+    named = sales.join(unpin(names, ["customer_id"]), "customer_id", "left")
     named = lookup(named, products.select("product_id", "product_name"), ["product_id"])
     return named.select(FACT_SALES.schema.names)
 
