@@ -112,7 +112,7 @@ def test_single_jobs_tell_by_their_status_what_needs_attention(warehouse, run, d
     assert run("show", "rejected_files") == 0
     assert "quantity|malformed|      one" in capsys.readouterr().out
     assert [run("load-records", "--files", drop), run("audit")] == [0, 1]
-    assert run("backfill-fact", "2024-12-01", "2024-12-31") == 0
+    assert run("backfill-fact", "2024-08-31", "2024-12-31") == 0
     assert [run("update-mart"), run("audit")] == [0, 0]
 
     (drop / "offline_sales_late.csv").write_text("\n".join(late).replace("one", "1"))
