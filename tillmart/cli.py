@@ -18,6 +18,7 @@ from tillmart.plans.adoption import adopt_tables
 from tillmart.plans.compaction import TARGET_FILE_BYTES, compact
 from tillmart.plans.delivery import deliver
 from tillmart.plans.dimensions import load_dimension
+from tillmart.plans.erasure import erase_inactive
 from tillmart.plans.exports import CSV_EXPORT, JSON_EXPORT, export_channels
 from tillmart.plans.outcome import PublishRefused
 from tillmart.plans.progress import published_sources
@@ -175,6 +176,14 @@ def _update_names(warehouse: Warehouse, options: Namespace) -> None:
     propagate_names(warehouse)
 
 
+def _erase(warehouse: Warehouse, options: Namespace) -> int:
+    """Erase long-inactive customers, and print the old folders that are left to remove."""
+    remaining = erase_inactive(warehouse, options.limit)
+    for location in remaining:
+        print(location)
+    return len(remaining)
+
+
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Run every load up to the mart and the reports; the same --run-at resumes a stopped run."""
     refresh_all(_deliveries(warehouse, options), warehouse, _window(options), options.strict)
@@ -282,6 +291,7 @@ def _parser() -> ArgumentParser:
     job("catch-up", _catch_up, strict)
     job("update-mart", _update_mart, strict)
     job("update-names", _update_names)
+    job("erase", _erase).add_argument("limit", type=datetime.fromisoformat)
     job("audit", _audit)
     compaction = job("compact", _compact)
     compaction.add_argument("table", choices=_TABLES)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow
 from tillmart.operators.sales import daily_mart, sales_in_window
-from tillmart.plans import customers, products, renames, sales_loads
+from tillmart.plans import customers, erasure, products, renames, sales_loads
 from tillmart.plans.delivery import deliver
 from tillmart.plans.dimensions import load_dimension
 from tillmart.plans.exports import export_channels
@@ -52,6 +52,8 @@ RUN_AT = datetime(2025, 4, 2, 1)
 QUARTER_LOAD = LoadWindow(RUN_AT, start=datetime(2024, 12, 15), end=datetime(2025, 3, 25))
 MORNING_LOAD = LoadWindow(datetime(2024, 12, 22, 5, 30))
 
+RETENTION_LIMIT = datetime(2024, 1, 1)
+
 
 def _load_feed(inputs: Inputs, output: str | None, feed: Feed, window: LoadWindow) -> DataFrame:
     warehouse = inputs.adopt_into(output, feed.sales)
@@ -222,6 +224,25 @@ def refresh_mart_end_to_end(
     return refresh_all(inputs, inputs.adopt_into(output, *STORED_TABLES), window, strict)
 
 
+def _first_mart(inputs: Inputs, warehouse: Warehouse) -> None:
+    if not warehouse.table(MART_SALES_DAILY).version().number:
+        publish_mart(warehouse, publish_fact(warehouse, inputs.fact_sources().fact()).read())
+
+
+def erase_inactive_customers(
+    spark: SparkSession, folder: str, output: str | None = None, limit: datetime = RETENTION_LIMIT
+) -> DataFrame:
+    """The customer history after erasing, everywhere, those who were inactive from `limit` on."""
+    inputs = Inputs(spark, folder)
+    warehouse = inputs.adopt_into(output, ONLINE_SALES, OFFLINE_SALES)
+    if not warehouse.table(CUSTOMERS).version().number:
+        warehouse.write(CUSTOMER_HISTORY, inputs.read(CUSTOMER_HISTORY))
+        load_dimension(warehouse, CUSTOMER_HISTORY, CUSTOMERS)
+    _first_mart(inputs, warehouse)
+    erasure.erase_inactive(warehouse, limit)
+    return erasure.history_with_erasures(warehouse)
+
+
 def propagate_dimension_changes(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -229,10 +250,6 @@ def propagate_dimension_changes(
     inputs = Inputs(spark, folder)
     warehouse = inputs.adopt_into(output, CUSTOMER_HISTORY, PRODUCT_HISTORY)
 
-    def first_load() -> None:
-        if not warehouse.table(MART_SALES_DAILY).version().number:
-            publish_mart(warehouse, publish_fact(warehouse, inputs.fact_sources().fact()).read())
-
     def change_customers() -> None:
         customers.refresh_customers(warehouse, latest_export(inputs.read(CUSTOMER_SNAPSHOTS)))
 
@@ -240,7 +257,7 @@ def propagate_dimension_changes(
         products.merge_edits(warehouse, inputs.read(PRODUCT_CHANGES))
         load_dimension(warehouse, PRODUCT_HISTORY, PRODUCTS)
 
-    run_together(spark, first_load, change_customers, change_products)
+    run_together(spark, partial(_first_mart, inputs, warehouse), change_customers, change_products)
     renames.propagate_names(warehouse)
     return renames.mart_with_renames(warehouse)
 

@@ -35,6 +35,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._root, name))
 
+    def remove(self, name: str) -> None:
+        self._files.delete(self._to_path(self._root, name), True)
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._root).getLength()
 

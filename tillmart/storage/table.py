@@ -2,8 +2,8 @@
 
 Spark writes each load into a folder of its own, `data/load=<id>/`. Readers go by the newest
 entry under `versions/`, which lists the folders that make up the table, and adding that entry
-is the commit. So a stopped load is never seen, and as nothing is overwritten or removed,
-earlier versions stay readable.
+is the commit. So a stopped load is never seen, and as nothing is overwritten, earlier versions
+stay readable until a commit retires them.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tillmart.session import fallback_settings
 from tillmart.storage.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_READABLE_FROM = "readable_from"
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
 _TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -61,14 +62,19 @@ class Table:
         self.log = Folder(spark, f"{path}/versions")
         # Written folders never change, so the listing made to audit a load serves its readers too.
         self._scan = lru_cache(maxsize=1)(self._list_and_scan)
+        self._own_folders: set[str] = set()
 
     def version_numbers(self) -> list[int]:
-        return list(range(1, self._newest_number() + 1))
+        """The versions that can be read."""
+        newest = self.version()
+        return list(range(newest.notes.get(_READABLE_FROM, 1), newest.number + 1))
 
     def version(self, number: int | None = None) -> Version:
         """A committed version, by default the newest. Version 0 is the table before any commit."""
         if number is None:
             number = self._newest_number()
+        elif 0 < number < self.version().notes.get(_READABLE_FROM, 1):
+            raise LookupError(f"version {number} of {self.path} has been retired")
         if number == 0:
             return Version(self)
         entry = self.log.read_entry(str(number))
@@ -109,10 +115,21 @@ class Table:
         settings = _TIME_STATISTICS | (_EVERY_CORE if spec.partition_by else {})
         with fallback_settings(rows.sparkSession, settings):
             writer.save(self.location(load), partitionBy=spec.partition_by)
-        if not spec.partition_by:
-            return Staged([load], written.get["rows"])
-        names = Folder(self.spark, self.location(load)).names()
-        return Staged([f"{load}/{name}" for name in names], written.get["rows"])
+        folders = self._folders_in(load)
+        self._own_folders.update(folders)
+        return Staged(folders, written.get["rows"])
+
+    def discard_unused(self) -> list[str]:
+        """Of the folders that no readable version uses, remove those that were staged from here.
+
+        The others are left alone, and their locations returned.
+        """
+        used = {name for number in self.version_numbers() for name in self.version(number).folders}
+        data = Folder(self.spark, self.location(""))
+        for folder in self._own_folders - used:
+            data.remove(folder)
+        present = (folder for load in data.names() for folder in self._folders_in(load))
+        return [self.location(folder) for folder in present if folder not in used]
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders, committed or not, as a single file scan."""
@@ -129,6 +146,11 @@ class Table:
         values = rows.select(self.spec.partition().cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
+    def _folders_in(self, load: str) -> list[str]:
+        if not self.spec.partition_by:
+            return [load]
+        return [f"{load}/{name}" for name in Folder(self.spark, self.location(load)).names()]
+
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a search spares listing the many versions of a stream."""
 
@@ -235,6 +257,10 @@ class Version:
         """Commit a draft."""
         return replace(self.commit(self.folders, **notes), known_count=self.known_count)
 
+    def publish_alone(self, **notes) -> Version:
+        """Commit a draft and retire all earlier versions."""
+        return self.publish(**{_READABLE_FROM: self.number + 1}, **notes)
+
     def append(self, rows: DataFrame, **notes) -> Version:
         return self.commit([*self.folders, *self.table.stage(rows).folders], **notes)
 
