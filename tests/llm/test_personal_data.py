@@ -81,6 +81,12 @@ def test_telling_terms_are_generalised_or_else_removed(spark):
     assert sanitised(spark, [*exposed, lone, lone, *others]) == expected + others
 
 
+def test_a_listed_name_is_protected_like_an_identifier(spark):
+    texts = ["Émile Vask, harpist", "the harpist ÉMILE VASK", "Émile Vasko", *["the harbour"] * 30]
+    expected = ["[NAME], har*", "the har* [NAME]", *texts[2:]]
+    assert sanitised(spark, texts, names=["Émile Vask"]) == expected
+
+
 @pytest.mark.parametrize(("margin", "hidden"), [(-1e-6, "[REMOVED]"), (1e-6, "Nowak")])
 def test_disclosure_is_mutual_information_over_information_content(spark, margin, hidden):
     texts = ["Nowak: 192.0.2.1", "Nowak, 192.0.2.1", "192.0.2.1", "Nowak", "nowak", "NOWAK"]

@@ -10,7 +10,7 @@ expressions, and only documents that mention an entity are ever shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,13 +52,14 @@ class Sanitiser:
     within `reach` characters of a mention, and counts as evidence if it does so in `min_support`
     different texts. If its disclosure is `threshold` or more, it is replaced throughout those
     texts by what `generalise` makes of it, or removed if that still discloses as much.
-    `generalise` must not return a term.
+    `generalise` must not return a term. `names` are further entities to protect.
     """
 
     threshold: float = 0.9
     min_support: int = 2
     reach: int = 100
     generalise: Callable[[Column], Column] = initial_letters
+    names: Sequence[str] = ()
 
     def find_spans(self, documents: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, the `spans` to hide, and the sanitised `text`.
@@ -80,9 +81,8 @@ class Sanitiser:
 
     def _annotate(self, documents: DataFrame) -> DataFrame:
         text, mentions = F.col("document.text"), F.col("mentions")
-        rows = evaluate_once(
-            documents.select(F.struct("*").alias("document")), {"mentions": find_mentions(text)}
-        )
+        packed = documents.select(F.struct("*").alias("document"))
+        rows = evaluate_once(packed, {"mentions": find_mentions(text, self.names)})
         digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("digest")
         exposed = materialize_as_files(rows.where(F.size(mentions) > 0).select("*", digest))
 

@@ -1,8 +1,9 @@
-"""Direct identifiers in text: email addresses, IP addresses, card numbers and phone numbers."""
+"""Direct identifiers in text: email and IP addresses, card and phone numbers, and listed names."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -74,11 +75,18 @@ _DETECTORS = (
 KINDS = tuple(detector.kind for detector in _DETECTORS)
 
 
-def find_mentions(text: Column) -> Column:
+def _name_detector(names: Sequence[str]) -> _Detector:
+    listed = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+    return _Detector("name", "", rf"(?iU)(?<!\w)(?:{listed})(?!\w)", F.isnotnull, F.lower)
+
+
+def find_mentions(text: Column, names: Sequence[str] = ()) -> Column:
     """The spans of all identifiers, by `kind` and then start, each with the `entity` that it names.
 
     Each kind is searched on its own, so spans of different kinds may overlap. A match that fails
-    its check is dropped, and no part of it is tried again. A null text has no mentions.
+    its check is dropped, and no part of it is tried again. Any `names` are found as whole words in
+    any case. A null text has no mentions.
     """
     searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
-    return let(searched, lambda bound: F.concat(*(each.mentions(bound) for each in _DETECTORS)))
+    found = let(searched, lambda bound: F.concat(*(each.mentions(bound) for each in _DETECTORS)))
+    return F.concat(found, _name_detector(names).mentions(text)) if names else found
