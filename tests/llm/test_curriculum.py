@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import in_order, records, tuples
 from tests.llm.corpus import document, prose, table, words
 from tillmart.llm import queries
 from tillmart.llm.curriculum import Curriculum
+from tillmart.llm.documents import in_stored_order
 
 
 def schedules(spark, weights):
@@ -86,6 +88,16 @@ def test_the_mix_of_odd_documents_is_what_the_plan_says(spark, odd_corpus, odd_t
     assert sum(len(row["positions"]) for row in plan) == 3 * len(used)
 
 
+def test_the_order_of_a_stored_mix_can_be_read_back(spark, tmp_path):
+    rows = [document(n, prose(n, 1 + n)) for n in range(60)]
+    documents = table(spark, rows, clashing=True).withColumn("_metadata", F.lit("extra"))
+    ordered = documents.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    ordered.write.parquet(str(tmp_path / "mix"))
+    numbered = in_stored_order(spark.read.parquet(str(tmp_path / "mix")))
+    assert tuples(numbered.drop("text")) == [(n, n) for n in range(60)]
+    assert {row["sequence"] for row in records(in_stored_order(documents))} == {None}
+
+
 def test_no_documents_give_an_empty_plan(no_documents):
     assert Curriculum(queries.rotating_schedules(no_documents)).plan(no_documents).isEmpty()
 

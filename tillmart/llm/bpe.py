@@ -10,7 +10,7 @@ import json
 import re
 import struct
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -147,10 +147,11 @@ def _apply(
     rows: DataFrame,
     name: str,
     columns: str,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The vocabulary bounds the broadcast, and a worker keeps its memo from task to task."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    inputs = rows.select("doc_id", name)
+    inputs = rows.select("doc_id", *carry, name)
     return map_column(inputs, name, lambda values: step(shared.value, values), columns)
 
 
@@ -168,6 +169,7 @@ def decode(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     return _apply(_decode_all, tokenizer, encoded, "token_ids", "text string")
 
 
-def round_trip(documents: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
-    """The rows of `encode` with the text `decoded` from their ids, in a single pass."""
-    return _apply(_encode_and_decode, tokenizer, documents, "text", f"{_ENCODED}, decoded string")
+def round_trip(documents: DataFrame, tokenizer: ByteTokenizer, *carry: str) -> DataFrame:
+    """In one pass, the rows of `encode` with their `decoded` text and any columns to `carry`."""
+    columns = f"{_ENCODED}, decoded string"
+    return _apply(_encode_and_decode, tokenizer, documents, "text", columns, carry)

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import fits_broadcast, lookup
+from tillmart.operators.ordered import GroupOrder
 from tillmart.session import materialize_as_files
 
 
@@ -44,3 +46,23 @@ def with_document(wanted: DataFrame, documents: DataFrame, key: Column) -> DataF
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
     return wanted.join(single, "key")
+
+
+def in_stored_order(documents: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with each row's `sequence` number in its Parquet files, from 0.
+
+    Spark reads files in any order, so this is what keeps a sorted table's order through the next
+    job. Rows that do not come straight from files have no number.
+    """
+    try:
+        origin = documents.metadataColumn("_metadata")
+        path, row = origin["file_path"].alias("path"), origin["row_index"].alias("row")
+        located = documents.select("doc_id", "text", path, row)
+    except AnalysisException:
+        return documents.select("doc_id", "text", F.lit(None).cast("long").alias("sequence"))
+    # Part numbers outgrow their padding, so shorter names come first.
+    files = materialize_as_files(located.groupBy(F.length("path").alias("length"), "path").count())
+    order = GroupOrder.of(files, [], ["length", "path"])
+    starts = order.with_totals_before(files, start=F.col("count"))
+    sequence = (F.col("start") + F.col("row")).alias("sequence")
+    return join_measured(located, starts, ["path"], "inner").select("doc_id", "text", sequence)
