@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillmart.llm import bpe, queries, simhash
 from tillmart.llm.curriculum import Curriculum
 from tillmart.llm.disclosure import Sanitiser
+from tillmart.llm.documents import in_stored_order
 from tillmart.llm.quality_rules import QualityFilter
 from tillmart.session import materialize_as_files
 
@@ -39,9 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids and the digest of their decoding. Null counts as empty."""
+    """Give every row its token ids and the digest of their decoding. Null counts as empty.
+
+    A row's `sequence` is its place in the stored mix, and so in training.
+    """
     tokenizer = bpe.ByteTokenizer(queries.tokenizer_path(queries.BYTE_TOKENIZER))
-    encoded = bpe.round_trip(docs, tokenizer)
+    encoded = bpe.round_trip(in_stored_order(docs), tokenizer, "sequence")
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
