@@ -54,6 +54,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     tokenizer = bpe.ByteTokenizer(queries.tokenizer_path(queries.BYTE_TOKENIZER))
     decoded = [tokenizer.decode(row["token_ids"]) for row in encoded]
     assert sorted(decoded) == sorted(row["text"] for row in mixed)
+    assert sorted(row["sequence"] for row in encoded) == list(range(len(mixed)))
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in decoded]
     assert digests == [row["decoded_sha256"] for row in encoded]
 
