@@ -15,7 +15,7 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.columns import uniform
@@ -228,18 +228,13 @@ class VectorIndex:
             )
         )
 
-        def one_of(count: str, identity: str) -> Column:
-            return F.pmod(F.xxhash64(identity), count)
+        def dealt(rows: DataFrame, identity: str, to_one: str, to_each: str) -> DataFrame:
+            one = F.pmod(F.xxhash64(identity), f"{to_one}s").alias(to_one)
+            each = F.explode(F.sequence(F.lit(0), F.col(f"{to_each}s") - 1)).alias(to_each)
+            return rows.join(grid, "cell").select(*rows.columns, one, each)
 
-        def each_of(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-        asking = routed.join(grid, "cell").select(
-            "*", each_of("parts").alias("part"), one_of("lanes", "query_id").alias("lane")
-        )
-        offered = stored.join(grid, "cell").select(
-            "*", one_of("parts", "vec_id").alias("part"), each_of("lanes").alias("lane")
-        )
+        asking = dealt(routed, "query_id", to_one="lane", to_each="part")
+        offered = dealt(stored, "vec_id", to_one="part", to_each="lane")
 
         def search(tile: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
             cell, part, _ = (key.as_py() for key in tile)
