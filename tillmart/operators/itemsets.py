@@ -26,22 +26,23 @@ def frequent_pairs(
 ) -> DataFrame:
     """Each pair `item_a` < `item_b` with the number of `baskets` it shares, if that is enough.
 
-    Pairing is quadratic in a basket's size, so large baskets get two exact remedies. A frequent
-    pair must occur outside any `min_baskets - 1` baskets, so that many of the largest are never
-    paired and only add to the counts of pairs found elsewhere. Other large baskets are cut into
-    slices, and each combination of two slices is paired in whichever task it hashes to.
+    Rare items go first. Pairing is quadratic in a basket's size, so large baskets get two more
+    exact remedies. A frequent pair must occur outside any `min_baskets - 1` baskets, so that many
+    of the largest are never paired and only add to the counts of pairs found elsewhere. The others
+    are cut into slices, and each combination of two is paired in whichever task it hashes to.
     """
     large = materialize(contents.groupBy("basket").count().where(F.col("count") > items_per_slice))
+    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    contents = lookup(contents, frequent, ["item"], "left_semi")
     if large.isEmpty():
         return _count_pairs(_pairs_of_small(contents)).where(F.col("baskets") >= min_baskets)
 
     giants = large.orderBy(F.desc("count"), "basket").limit(min_baskets - 1).select("basket")
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
     sliceable = lookup(contents, large.join(giants, "basket", "left_anti"), ["basket"], "inner")
     pairs = _count_pairs(
         union_all(
             _pairs_of_small(lookup(contents, large, ["basket"], "left_anti")),
-            _pairs_of_large(lookup(sliceable, frequent, ["item"], "left_semi"), items_per_slice),
+            _pairs_of_large(sliceable, items_per_slice),
         )
     )
     in_giants = (
