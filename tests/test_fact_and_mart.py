@@ -170,3 +170,13 @@ def test_a_repeated_export_replaces_the_previous_one(warehouse):
         warehouse.write(OFFLINE_SALES, frame(OFFLINE_SALES, [StoreSale(sale)]))
         export_channels(warehouse)
     assert column(warehouse.read(CSV_EXPORT), "transaction_id") == ["B"]
+
+
+def test_a_full_refresh_counts_while_it_writes(spark, small_tables):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "refresh")
+    try:
+        refresh_mart_end_to_end(spark, small_tables)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("refresh")) <= 105
