@@ -1,12 +1,13 @@
 """The five stages on a corpus with planted cases. The addresses in it are made up."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.compare import records
-from tests.llm.corpus import document, prose, table
+from tests.compare import records, tuples
+from tests.llm.corpus import document, prose, table, words
 from tillmart.llm import bpe, queries
 from tillmart.session import materialize_as_files
 
@@ -67,5 +68,28 @@ def test_a_stage_copes_with_odd_documents_on_its_own(spark, folder, odd_table, n
     assert len(records(dict(corpus_pipeline.STAGES)[name](spark, odd_table, folder))) == count
 
 
+def test_the_mix_of_odd_documents_holds_only_rows_with_words(spark, folder, odd_table):
+    given = Counter(tuples(odd_table))
+    mixed = Counter(tuples(corpus_pipeline.mix_sources(spark, odd_table, folder)))
+    assert mixed and all(words(row[1]) and uses <= 3 * given[row] for row, uses in mixed.items())
+
+
+def test_a_corpus_without_any_text_stops_no_query(spark, tmp_path):
+    blank = table(spark, [document(1, None, None, None), document(2, "")])
+    folder = write_inputs(spark, tmp_path, blank, [(1, 1), (2, None)])
+    per_document = (
+        queries.importance_sample,
+        queries.language_predictions,
+        queries.token_counts,
+        queries.source_mix,
+        queries.token_digests,
+        queries.near_duplicates,
+        queries.quality_verdicts,
+        queries.personal_data,
+    )
+    for query in per_document:
+        assert [row[0] for row in tuples(query(spark, folder))] == [1, 2]
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path, no_documents):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, no_documents, [])).isEmpty()

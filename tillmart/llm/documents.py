@@ -52,7 +52,7 @@ def in_stored_order(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text`, with each row's `sequence` number in its Parquet files, from 0.
 
     Spark reads files in any order, so this is what keeps a sorted table's order through the next
-    job. Rows that do not come straight from files have no number.
+    job. Rows that cannot be traced to a file have no number.
     """
     try:
         origin = documents.metadataColumn("_metadata")
@@ -61,8 +61,9 @@ def in_stored_order(documents: DataFrame) -> DataFrame:
     except AnalysisException:
         return documents.select("doc_id", "text", F.lit(None).cast("long").alias("sequence"))
     # Part numbers outgrow their padding, so shorter names come first.
-    files = materialize_as_files(located.groupBy(F.length("path").alias("length"), "path").count())
+    by_file = located.groupBy(F.length("path").alias("length"), "path")
+    files = materialize_as_files(by_file.agg(F.max("row").alias("last_row")))
     order = GroupOrder.of(files, [], ["length", "path"])
-    starts = order.with_totals_before(files, start=F.col("count"))
+    starts = order.with_totals_before(files, start=F.col("last_row") + 1)
     sequence = (F.col("start") + F.col("row")).alias("sequence")
     return join_measured(located, starts, ["path"], "inner").select("doc_id", "text", sequence)
