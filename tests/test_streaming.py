@@ -236,3 +236,16 @@ def test_a_late_order_finds_a_session_that_began_months_before(spark, warehouse,
         stream = Inputs(spark, write_tables(inputs, {ONLINE_SALES: orders})).stream(ONLINE_SALES)
         sessions = web_activity.track_sessions(stream, timedelta(days=28)).catch_up(warehouse)
     assert column(sessions, "order_count") == [1, 5]
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(warehouse, monkeypatch):
+    monkeypatch.setattr("tillmart.plans.compaction.FOLDERS_PER_PARTITION", 3)
+    backlog = [WebOrder(f"W{n}") for n in range(20_000)]
+    first = warehouse.table(ONLINE_SALES).version().replace(frame(ONLINE_SALES, backlog))
+    for number in range(6):
+        order = frame(ONLINE_SALES, [WebOrder(str(number))])
+        MicroBatch(warehouse, "orders", number, order).append(ONLINE_SALES, order)
+    last = first.table.version()
+    assert len(last.folders) <= 4
+    assert column(last.read_beyond(first), "order_id") == list("012345")
+    assert last.count() == 20_006

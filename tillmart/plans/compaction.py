@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillmart.storage.merge import require_same_rows
 from tillmart.storage.table import Table, Version
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+FOLDERS_PER_PARTITION = 32
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
@@ -32,6 +35,27 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Version
     return draft.publish()
 
 
+def merge_small_folders(version: Version) -> Version:
+    """Unite the small folders of every partition that has too many; mostly there is nothing to do.
+
+    A folder that outweighs all smaller ones together stays, so a row is rewritten only when the
+    folder around it doubles.
+    """
+    table, partitions, small = version.table, defaultdict(list), set()
+    for folder in version.folders:
+        partitions[folder.partition("/")[2]].append(folder)
+    for folders in partitions.values():
+        if len(folders) > FOLDERS_PER_PARTITION:
+            sizes = {it: Folder(table.spark, table.location(it)).size_in_bytes() for it in folders}
+            while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
+                del sizes[max(sizes, key=sizes.get)]
+            small.update(sizes)
+    if not small:
+        return version
+    kept = [folder for folder in version.folders if folder not in small]
+    return version.commit([*kept, *table.stage(table.scan(small).hint("rebalance")).folders])
+
+
 def _one_task_per_file(
     rows: DataFrame, spec: TableSpec, files: int, rows_per_file: int
 ) -> DataFrame:

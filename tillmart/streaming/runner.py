@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.plans.compaction import merge_small_folders
 from tillmart.schemas import TableSpec
 from tillmart.storage.merge import append_new, merge_partitions
 from tillmart.storage.table import CommitConflict, Version
@@ -39,7 +40,7 @@ class MicroBatch:
         table, note = self.warehouse.table(spec), f"last_batch_of_{self.job}"
         while (version := table.version()).notes.get(note, -1) < self.number:
             with suppress(CommitConflict):
-                write(version, *arguments, **{note: self.number})
+                write(merge_small_folders(version), *arguments, **{note: self.number})
                 return
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The tables that streams append to or rewrite, and that need compacting now and then."""
+"""The tables that the streaming jobs keep for themselves."""
 
 from tillmart.plans.sales_loads import QUARANTINE
 from tillmart.streaming import dimensions, ingest, marts, returns, spend_tiers, web_activity
