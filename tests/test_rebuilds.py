@@ -1,6 +1,6 @@
 """Partial rebuilds and adoption: what they read, what they report and when they refuse."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -142,6 +142,14 @@ def test_commits_show_which_dates_were_added_to_or_corrected(warehouse, tmp_path
     assert catch_up(warehouse, published_sources(warehouse)).version.folders == new.folders
 
 
+def test_a_sale_beyond_the_calendar_does_not_stop_the_catching_up(warehouse):
+    catch_up(warehouse, sources(*OLD_SALES))
+    last_hour = datetime(9999, 12, 31, 23, tzinfo=UTC)
+    newer = sources(*OLD_SALES, WebOrder("placeholder", order_date=last_hour, created_at=LATER))
+    years = catch_up(warehouse, newer).read().selectExpr("year(order_date) as year")
+    assert column(years, "year") == [2024, 2024, 10_000]
+
+
 def test_new_names_reach_fact_and_mart_once_even_after_a_stop(warehouse):
     sales = [StoreSale(who, customer_id=who) for who in ("C1", "C2", "C3")]
     sales.append(StoreSale("kept", transaction_date=SECOND))

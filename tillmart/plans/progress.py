@@ -6,9 +6,9 @@ dates are rebuilt rather than added to, which makes a rerun harmless.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,14 +59,16 @@ class Arrears:
         added = unite_channels(*map(Version.read_beyond, current, earlier))
         dropped = unite_channels(*map(Version.read_beyond, earlier, current))
         changed = added.exceptAll(dropped).union(dropped.exceptAll(added))
-        return cls({day for (day,) in changed.select("order_date").distinct().collect()}, mark)
+        days = changed.select(F.unix_date("order_date")).distinct().collect()
+        return cls(_dates(day for (day,) in days), mark)
 
     @classmethod
     def _by_load_time(cls, sales: DataFrame, mart: Version, last: Mapping) -> Arrears:
         """Sales without a commit log are told by `created_at` and checked by their number."""
         is_new = F.col("created_at") > instant_of_micros(last.get("through"))
         newest = F.unix_micros(F.max("created_at")).alias("newest")
-        dates = sales.groupBy("order_date").agg(F.count("*"), F.count_if(is_new), newest).collect()
+        day_number = F.unix_date("order_date")
+        dates = sales.groupBy(day_number).agg(F.count("*"), F.count_if(is_new), newest).collect()
         sale_count = sum(count for _, count, _, _ in dates)
         through = max((row.newest or 0 for row in dates), default=0)
         mark = {"through": through, "sale_count": sale_count}
@@ -75,6 +77,14 @@ class Arrears:
         days = {day for day, _, new, _ in dates if new}
         # A slow load can commit after a quicker one with a later run time, so below the mark.
         if last["sale_count"] + sum(new for _, _, new, _ in dates) != sale_count:
-            counted = mart.read().groupBy("order_date").agg(F.sum("total_order")).collect()
+            counted = mart.read().groupBy(day_number).agg(F.sum("total_order")).collect()
             days |= {day for day, _ in {row[:2] for row in dates} ^ set(map(tuple, counted))}
-        return cls(days, mark)
+        return cls(_dates(days), mark)
+
+
+def _dates(day_numbers: Iterable[int | None]) -> set[date | None] | None:
+    """The dates, or `None` for all if one of them lies outside Python's calendar."""
+    try:
+        return {None if day is None else date(1970, 1, 1) + timedelta(day) for day in day_numbers}
+    except OverflowError:
+        return None
