@@ -1,9 +1,11 @@
 """The audit on small WARC files, which are made up and damaged on purpose for the tests."""
 
 import gzip
+import hashlib
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import in_order, tuples
@@ -34,6 +36,11 @@ def offsets(members):
     return list(accumulate(map(len, members), initial=0))
 
 
+def extents_of(data, make, size=10**9):
+    file, starts = pa.BufferReader(data), range(0, len(data), size)
+    return [it for start in starts for it in split_extents(file, make is compressed, start, size)]
+
+
 def write(tmp_path, replicas):
     for replica, archives in replicas.items():
         (tmp_path / replica).mkdir()
@@ -53,13 +60,31 @@ def forest(spark, folders):
 def test_damage_to_any_byte_spares_the_neighbouring_records(make):
     members = [make(0, b""), make(1), make(2, record(3)), make(4, b"x" * 3_000_000)]
     data, bounds = b"".join(members), offsets(members)
-    sound = split_extents(memoryview(data), make is compressed)
-    assert [extent[:2] for extent in sound] == list(zip(bounds, bounds[1:]))
+    sound = extents_of(data, make)
+    assert [extent[:2] for extent in sound] == list(zip(bounds, map(len, members)))
     for at in range(bounds[1], bounds[2]):
-        extents = list(split_extents(memoryview(flipped(data, at)[:-1]), make is compressed))
+        extents = extents_of(flipped(data, at)[:-1], make)
         assert [start for start, *_ in extents] == bounds[:-1]
-        assert extents[2][2]["warc-record-id"] == "<2>"
-        assert extents[3][1:] == (len(data) - 1, None)
+        assert extents[0::2] == sound[0::2] and extents[1] != sound[1]
+        assert extents[3][1::2] == (len(members[3]) - 1, False, None)
+
+
+@pytest.mark.parametrize("make", [record, compressed])
+def test_splits_of_any_size_give_the_same_extents(monkeypatch, make):
+    monkeypatch.setattr("tillmart.llm.warc._HEAD_BYTES", 64)
+    members = [b"debris" * 30, make(0), make(1, b"y" * 900), make(2)[:-9], make(3), b"\0" * 150]
+    data = b"".join(members)
+    whole = extents_of(data, make)
+    assert [extent[2] for extent in whole] == [hashlib.sha256(it).digest() for it in members]
+    for size in range(1, 400):
+        assert extents_of(data, make, size) == whole
+
+
+def test_a_large_file_is_read_in_splits_like_a_small_one(spark, tmp_path):
+    archives = {"é 1%/a.warc.gz": map(compressed, range(40)), "b.warc": [record(1)]}
+    (folder,) = write(tmp_path, {"only": archives}).values()
+    whole, split = (tuples(read_extents(spark, folder, size)) for size in (10**6, 500))
+    assert len(whole) == 41 and split == whole
 
 
 def test_each_kind_of_damage_is_located_and_blamed_on_the_minority(spark, tmp_path):

@@ -123,7 +123,7 @@ class MerkleForest:
 
     def _departures(self, disputed: DataFrame) -> DataFrame:
         """Per place and dissenting replica, the extents `found` and `expected`; null for none."""
-        holdings = F.map_from_entries(F.collect_list(F.struct("replica", F.struct(*_EXTENT))))
+        holdings = F.map_from_entries(F.collect_set(F.struct("replica", F.struct(*_EXTENT))))
         copies = F.array(*(holdings[name] for name in self.replicas))
 
         def ballot(copy: Column, seat: Column) -> Column:

@@ -1,7 +1,10 @@
 """Locating and hashing the records of WARC files, damaged ones included.
 
 Files may be plain or compressed record by record. A file is cut into extents that cover all its
-bytes: a record each, or the unreadable bytes between two records. One task reads one whole file.
+bytes: a record each, or the unreadable bytes between two records.
+
+A large file is read by several tasks, each from the first record that starts in its split. Should
+that lie inside another record's payload, its bytes are covered twice, alike in every replica.
 """
 
 from __future__ import annotations
@@ -11,15 +14,21 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmart.llm.tasks import map_batches
+from tillmart.operators.rows import union_all
+from tillmart.session import shuffle_partitions
 from tillmart.storage.files import Folder
 
+SPLIT_BYTES = 128 * 1024 * 1024
+
 _EXTENT = pa.schema(
     {
         "archive": pa.string(),
@@ -33,8 +42,8 @@ _EXTENT = pa.schema(
 )
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_VERSION_LINE = rb"WARC/\d\.\d+\r\n"
-_HEADER = re.compile(_VERSION_LINE + rb"(?:(?:[ \t]|[^:\r\n]++:)[^\r\n]*+\r\n)++\r\n")
+_WARC_MAGIC = b"WARC/"
+_HEADER = re.compile(_WARC_MAGIC + rb"\d\.\d+\r\n(?:(?:[ \t]|[^:\r\n]++:)[^\r\n]*+\r\n)++\r\n")
 _FIELD = re.compile(rb"\n(content-length|warc-record-id|warc-target-uri):([^\r]*)", re.IGNORECASE)
 _RECORD_END = b"\r\n\r\n"
 
@@ -44,9 +53,30 @@ _HEAD_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 4_096
 
 
-def _header_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[str, str]] | None:
+class _Tail:
+    """A file's bytes from `start` on, fetched only as far as they are asked for."""
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        self.size = file.size() - start
+        self._file, self._data = file, bytearray()
+        file.seek(start)
+
+    def through(self, end: int) -> bytearray:
+        if (lacking := min(end, self.size) - len(self._data)) > 0:
+            self._data += self._file.read(lacking + _HEAD_BYTES)
+        return self._data
+
+    def find(self, magic: bytes, start: int, end: int) -> int | None:
+        for low in range(start, min(end, self.size), _HEAD_BYTES):
+            high = min(low + _HEAD_BYTES, end) + len(magic) - 1
+            if (at := self.through(high).find(magic, low, high)) >= 0:
+                return at
+        return None
+
+
+def _header_at(data: bytes, offset: int) -> tuple[int, dict[str, str]] | None:
     """The end of the header that starts at `offset`, and the fields of it that matter here."""
-    if not (header := _HEADER.match(data, offset)):
+    if not (header := _HEADER.match(data, offset, offset + _HEAD_BYTES)):
         return None
     return header.end(), {
         name.decode().lower(): value.decode(errors="replace").strip()
@@ -54,18 +84,19 @@ def _header_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[str, st
     }
 
 
-def _plain_record(data: memoryview, offset: int) -> tuple[int, dict[str, str]] | None:
-    block, fields = _header_at(data, offset) or (offset, {})
+def _plain_record(tail: _Tail, offset: int) -> tuple[int, dict[str, str]] | None:
+    block, fields = _header_at(tail.through(offset + _HEAD_BYTES), offset) or (offset, {})
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
     end = block + int(fields["content-length"]) + len(_RECORD_END)
-    return (end, fields) if data[end - len(_RECORD_END) : end] == _RECORD_END else None
+    is_closed = end <= tail.size and tail.through(end).endswith(_RECORD_END, block, end)
+    return (end, fields) if is_closed else None
 
 
-def _compressed_record(data: memoryview, offset: int) -> tuple[int, dict[str, str]] | None:
+def _compressed_record(tail: _Tail, offset: int) -> tuple[int, dict[str, str]] | None:
     inflater, head = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
     while not inflater.eof:
-        if not (chunk := data[offset : offset + _CHUNK_BYTES]):
+        if not (chunk := tail.through(offset + _CHUNK_BYTES)[offset : offset + _CHUNK_BYTES]):
             return None
         offset += len(chunk)
         try:
@@ -76,46 +107,73 @@ def _compressed_record(data: memoryview, offset: int) -> tuple[int, dict[str, st
     return header and (offset - len(inflater.unused_data), header[1])
 
 
-def split_extents(data: memoryview, compressed: bool) -> Iterator[tuple[int, int, dict | None]]:
-    """The start and end of each extent, with its header fields or `None` if it is unreadable."""
-    opening = re.compile(_GZIP_MAGIC if compressed else _VERSION_LINE)
-    read = _compressed_record if compressed else _plain_record
-    covered = search_from = 0
-    while found := opening.search(data, search_from):
-        search_from = found.end()
-        if record := read(data, found.start()):
-            if covered < found.start():
-                yield covered, found.start(), None
-            yield found.start(), *record
-            covered = search_from = record[0]
-    if covered < len(data):
-        yield covered, len(data), None
-
-
-def _describe(archive: str, data: memoryview) -> Iterator[tuple]:
-    for start, end, fields in split_extents(data, archive.endswith(".gz")):
+def split_extents(file: pa.NativeFile, compressed: bool, start: int, size: int) -> Iterator[tuple]:
+    """The records that start in a split, and the unreadable bytes after each or before the first.
+
+    They come in the columns of `read_extents`, without the archive.
+    """
+    magic, read = (_GZIP_MAGIC, _compressed_record) if compressed else (_WARC_MAGIC, _plain_record)
+    tail = _Tail(file, start)
+
+    def next_record(at: int, before: int) -> tuple[int, int, dict | None]:
+        while (at := tail.find(magic, at, before)) is not None:
+            if record := read(tail, at):
+                return at, *record
+            at += 1
+        return tail.size, tail.size, None
+
+    def extent(first: int, end: int, fields: dict | None) -> tuple:
         names = [(fields or {}).get(name) for name in ("warc-record-id", "warc-target-uri")]
-        digest = hashlib.sha256(data[start:end]).digest()
-        yield archive, start, end - start, digest, fields is not None, *names
+        digest = hashlib.sha256(tail.through(end)[first:end]).digest()
+        return start + first, end - first, digest, fields is not None, *names
+
+    first, end, fields = next_record(0, size if start else tail.size)
+    covered = first if start else 0
+    while True:
+        if covered < first:
+            yield extent(covered, first, None)
+        if fields is None or first >= size:
+            return
+        yield extent(first, end, fields)
+        covered = end
+        first, end, fields = next_record(end, tail.size)
+
 
+def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    store, name = FileSystem.from_uri(quote(path, safe=":/@"))
+    return store.open_input_file(name)
 
-def read_extents(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_extents(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The extents of all `.warc` and `.warc.gz` files below a folder.
 
     Each has its `archive`, named from the folder on, its `offset`, `length` and SHA-256 `digest`
-    as stored, whether it is `readable`, and if so its `record_id` and `target_uri`.
+    as stored, whether it is `readable`, and if so its `record_id` and `target_uri`. Spark can only
+    read binary files whole, so those over `split_bytes` must lie in a store that Arrow can open.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
-                extents = _describe(archive, memoryview(content.as_buffer()).cast("B"))
-                for rows in batched(extents, _ROWS_PER_BATCH):
-                    yield pa.record_batch(list(map(list, zip(*rows))), schema=_EXTENT)
+            splits = batch.drop_columns("content").to_pylist()
+            for split, content in zip(splits, batch["content"]):
+                archive, start = split["archive"], split["start"]
+                with _open(split["path"], content) as file:
+                    for found in split_extents(file, archive.endswith(".gz"), start, split_bytes):
+                        yield archive, *found
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(extents(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_EXTENT)
 
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
+    length = F.col("length")
+    starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(split_bytes))).alias("start")
+    small = files.where(length <= split_bytes).select("path", F.lit(0).alias("start"), "content")
+    large = files.where(length > split_bytes).select("path", starts)
+    splits = union_all(small, large.repartition(shuffle_partitions(spark)))
     archive = F.substr("path", F.lit(len(Folder(spark, folder).full_path()) + 2))
-    contents = files.select(archive.alias("archive"), "content")
-    return map_batches(contents, scan, from_arrow_schema(_EXTENT))
+    return map_batches(splits.withColumn("archive", archive), scan, from_arrow_schema(_EXTENT))
