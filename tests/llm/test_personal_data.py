@@ -68,17 +68,19 @@ def test_identifiers_are_masked_even_where_they_overlap(spark):
         "+1 555 0100 99@example.net": "[PHONE][EMAIL]",
         "300.1.1.1 4111111111111112 +1234567": "300.1.1.1 4111111111111112 +1234567",
     }
-    assert sanitised(spark, texts) == list(texts.values())
+    assert sanitised(spark, texts, min_support=2) == list(texts.values())
 
 
-def test_telling_terms_are_generalised_or_else_removed(spark):
+@pytest.mark.parametrize(("min_support", "seen_once"), [(1, "[REMOVED]"), (2, "Quentin")])
+def test_telling_terms_are_generalised_or_else_removed(spark, min_support, seen_once):
     far = " and so on" * 20
     exposed = [f"Write to Kowalczyk Zyxwv at k@example.org{far} KOWALCZYK{end}" for end in ".!"]
     lone = "Write to Quentin at q@example.org"
     others = [f"Write to kowtowing {number} at once{far}" for number in range(40)]
     expected = [f"Write to kow* [REMOVED] at [EMAIL]{far} kow*{end}" for end in ".!"]
-    expected += ["Write to Quentin at [EMAIL]"] * 2
-    assert sanitised(spark, [*exposed, lone, lone, *others]) == expected + others
+    expected += [f"Write to {seen_once} at [EMAIL]"] * 2
+    texts = [*exposed, lone, lone, *others]
+    assert sanitised(spark, texts, min_support=min_support) == expected + others
 
 
 def test_a_listed_name_is_protected_like_an_identifier(spark):
@@ -106,7 +108,7 @@ def test_huge_and_repeated_rows_with_nulls_are_sanitised(spark):
     domain = "x@" + "y." * 20_000 + "z"
     rows = [document(1, listing), *[document(None, domain, None, None)] * 2]
     result = Sanitiser().sanitise(table(spark, rows, clashing=True))
-    masked = re.sub(r"\S+@\S+", "[EMAIL]", listing)
+    masked = "[REMOVED] [EMAIL] " * 5_000
     assert [row[:2] for row in tuples(result)] == [(None, "[EMAIL]")] * 2 + [(1, masked)]
 
 
@@ -121,3 +123,4 @@ def test_the_sample_corpus_has_the_identifiers_found_by_hand(spark, medium_table
     result = tuples(queries.personal_data(spark, medium_tables))
     without_terms = [(*row[:-1], row[-1].split(",term:")[0]) for row in result]
     assert without_terms == in_order(map(summary, rows))
+    assert without_terms != result

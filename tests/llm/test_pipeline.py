@@ -14,7 +14,8 @@ from tillmart.session import materialize_as_files
 CLEAN = [document(n, prose(n), source=f"source{n % 3}") for n in range(1_000, 1_300)]
 JUNK = [document(n, prose(n).replace(" ", "### ")) for n in range(2_000, 2_020)]
 COPIES = [document(3_000, CLEAN[0]["text"]), document(3_001, CLEAN[1]["text"].upper() + "\n")]
-PRIVATE = document(4_000, f"{prose(4_000)} pat@example.org", source="tiny")
+LETTER = f"{prose(4_000)}\n{'-' * 100}\n"
+PRIVATE = document(4_000, f"{LETTER}Zyxwv, pat@example.org", source="tiny")
 
 
 def write_inputs(spark, folder, documents, qualities):
@@ -45,7 +46,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
 
     assert ids(filtered) == ids([*CLEAN, *COPIES, PRIVATE]) | {None, -1, 7, 11, 12}
     assert ids(distinct) == ids(filtered) - ids(COPIES) - {12}
-    masked = f"{prose(4_000)} [EMAIL]"
+    masked = f"{LETTER}[REMOVED], [EMAIL]"
     changed = [(row["text"], row["n_chars"]) for row in sanitised if row not in distinct]
     assert changed == [(masked, len(masked))]
     assert len(sanitised) == len(distinct)

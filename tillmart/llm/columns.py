@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmart.functions.arrays import let
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -14,6 +16,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, power: Column) -> Column:
+            ahead = passed + F.pow(2, power).cast("int")
+            return F.when(F.get(ordered, ahead - 1) <= wanted, ahead).otherwise(passed)
+
+        powers = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance) - 1).eqNullSafe(wanted)
+
+    return let(value, search)
+
+
 def uniform(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, and is the same on every attempt."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2**52

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.arrays import let
+from tillmart.llm.columns import sorted_contains
 from tillmart.llm.identifiers import find_mentions
 from tillmart.llm.spans import Cutter, matches, replace_spans, with_cutter
 from tillmart.operators.joins import lookup
@@ -48,15 +49,17 @@ def _rewritten(text: Column, spans: Column) -> Column:
 class Sanitiser:
     """Masks identifiers, and in the same documents all terms that disclose them.
 
-    A term is a run of letters and digits in any case. It co-occurs with an entity if it lies
-    within `reach` characters of a mention, and counts as evidence if it does so in `min_support`
-    different texts. If its disclosure is `threshold` or more, it is replaced throughout those
-    texts by what `generalise` makes of it, or removed if that still discloses as much.
-    `generalise` must not return a term. `names` are further entities to protect.
+    A term is a run of letters and digits in any case, and co-occurs with an entity if it lies
+    within `reach` characters of a mention. If its disclosure is `threshold` or more, it is replaced
+    throughout those texts by what `generalise` makes of it, which must not be a term itself, or
+    removed if that still discloses as much. `names` are further entities to protect.
+
+    Most personal data occurs only once, so by default a word that the corpus has nowhere else is
+    hidden too. A higher `min_support` asks for that many different texts as evidence.
     """
 
     threshold: float = 0.9
-    min_support: int = 2
+    min_support: int = 1
     reach: int = 100
     generalise: Callable[[Column], Column] = initial_letters
     names: Sequence[str] = ()
@@ -93,7 +96,7 @@ class Sanitiser:
         risks = (
             lookup(contexts, telling.select("entity", "form"), ["entity", "form"], "left_semi")
             .groupBy("digest")
-            .agg(F.collect_set("form").alias("risky"))
+            .agg(F.sort_array(F.collect_set("form")).alias("risky"))
         )
 
         masks = F.transform(
@@ -171,7 +174,7 @@ class Sanitiser:
     def _term_spans(self, text: Column, risky: Column) -> Column:
         def hide(span: Column) -> Column:
             general = self.generalise(F.lower(span["value"]))
-            replacement = F.when(~F.array_contains(risky, general), general).otherwise(REMOVED)
+            replacement = F.when(~sorted_contains(risky, general), general).otherwise(REMOVED)
             return F.struct(
                 F.lit(TERM_KIND).alias("kind"),
                 span["start"].alias("start"),
@@ -181,5 +184,5 @@ class Sanitiser:
 
         terms = matches(text, f"[{_TERM_CHARACTERS}]+")
         return F.transform(
-            F.filter(terms, lambda span: F.array_contains(risky, F.lower(span["value"]))), hide
+            F.filter(terms, lambda span: sorted_contains(risky, F.lower(span["value"]))), hide
         )
