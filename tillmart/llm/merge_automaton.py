@@ -30,34 +30,38 @@ class _Arc(NamedTuple):
     shorter: _Arc | None = None
 
 
+class _Gadget(NamedTuple):
+    """A merge, and the state that its new one is `copied` from.
+
+    The new state has no arc for `right`, nor for tokens that grow out of it later. `spared` is the
+    newest of those that exist already.
+    """
+
+    left: int
+    right: int
+    merged: int
+    copied: int
+    spared: int | None
+
+
 class MergeAutomaton:
     """The automaton for tokens with the given `labels` and `merges` of ids, first merge first."""
 
     def __init__(self, labels: Mapping[int, bytes], merges: Sequence[tuple[int, int]]):
         ids = {label: token for token, label in labels.items()}
         single_bytes = [ids[bytes([byte])] for byte in range(256)]
-        targets = dict.fromkeys(single_bytes, _START)
-        extensions: dict[int, list[int]] = defaultdict(list)
-        gadgets = []
-        for left, right in merges:
-            merged = ids[labels[left] + labels[right]]
-            if merged in targets or left not in targets or right not in targets:
-                raise ValueError(f"{labels[merged]!r} is not a new token made of earlier ones")
-            # Tokens that will grow out of `right` inherit the missing arc; older ones keep theirs.
-            spared = extensions[right][-1] if extensions[right] else None
-            gadgets.append((left, right, merged, targets[left], spared))
-            extensions[left].append(merged)
-            targets[merged], targets[left] = targets[right], len(gadgets)
-
+        products = [(left, right, ids[labels[left] + labels[right]]) for left, right in merges]
+        gadgets, targets, extensions = _add_gadgets(single_bytes, products)
         columns, ends = _number_columns(single_bytes, extensions)
+
         gaps: list[tuple[int, ...]] = [()]
         usable = set(single_bytes)
-        for left, right, merged, original, spared in gadgets:
-            has_arc = bisect_right(gaps[original], columns[right]) % 2 == 0
+        for left, right, merged, copied, spared in gadgets:
+            has_arc = bisect_right(gaps[copied], columns[right]) % 2 == 0
             if has_arc and left in usable and right in usable:
                 usable.add(merged)
             gap_end = ends[right] if spared is None else columns[spared]
-            gaps.append(_with_gap(gaps[original], columns[right], gap_end))
+            gaps.append(_with_gap(gaps[copied], columns[right], gap_end))
 
         rows = {state: array("i", gaps[state]) for state in {targets[token] for token in usable}}
         self._arcs = _arcs_by_prefix(
@@ -92,6 +96,21 @@ class MergeAutomaton:
         return tokens
 
 
+def _add_gadgets(
+    single_bytes: Sequence[int], merges: Sequence[tuple[int, int, int]]
+) -> tuple[list[_Gadget], dict[int, int], dict[int, list[int]]]:
+    """The gadgets, whose states count from 1, and each token's final target and its extensions."""
+    gadgets, targets, extensions = [], dict.fromkeys(single_bytes, _START), defaultdict(list)
+    for left, right, merged in merges:
+        if merged in targets or left not in targets or right not in targets:
+            raise ValueError(f"token {merged} is not a new token made of earlier ones")
+        spared = extensions[right][-1] if extensions[right] else None
+        gadgets.append(_Gadget(left, right, merged, targets[left], spared))
+        extensions[left].append(merged)
+        targets[merged], targets[left] = targets[right], len(gadgets)
+    return gadgets, targets, extensions
+
+
 def _number_columns(
     single_bytes: Sequence[int], extensions: Mapping[int, Sequence[int]]
 ) -> tuple[dict[int, int], dict[int, int]]:
