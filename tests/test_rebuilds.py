@@ -122,6 +122,10 @@ def test_fact_and_mart_are_rebuilt_together_or_not_at_all(warehouse):
     assert tuples(warehouse.read(REBUILD_FINDINGS)) == sorted([*SECOND_DAY_FINDINGS, undated])
     assert tuples(warehouse.read(FACT_SALES)) == tuples(newer.fact())
 
+    before = version_numbers(warehouse)
+    catch_up(warehouse, newer, strict=True)
+    assert version_numbers(warehouse) == before and warehouse.read(REBUILD_FINDINGS).isEmpty()
+
 
 def test_commits_show_which_dates_were_added_to_or_corrected(warehouse, tmp_path):
     january, may = date(2024, 1, 5), date(2024, 5, 5)
@@ -139,7 +143,9 @@ def test_commits_show_which_dates_were_added_to_or_corrected(warehouse, tmp_path
     assert column(new.read(), "order_date") == [january, may, FIRST, THIRD]
 
     compact(sales)
-    assert catch_up(warehouse, published_sources(warehouse)).version.folders == new.folders
+    idle = catch_up(warehouse, published_sources(warehouse)).version
+    assert set(idle.folders) == set(new.folders)
+    assert idle.notes["caught_up"] == {"versions": [0, sales.version().number]}
 
 
 def test_a_sale_beyond_the_calendar_does_not_stop_the_catching_up(warehouse):

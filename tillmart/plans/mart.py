@@ -48,7 +48,7 @@ def refresh_mart(warehouse: Warehouse, sources: FactSources, strict: bool = Fals
     """Recompute the dates of the sales loaded since the last refresh; the first builds all."""
     version = warehouse.table(MART_SALES_DAILY).version()
     due = Arrears.of(version, sources, "refreshed")
-    if due.days == set():
+    if due.mark == version.notes.get("refreshed") and due.days == set():
         return Outcome(version)
     fact = sources.fact_of_days(due.days)
     return _publish_days(warehouse, version, fact, due.days, strict, refreshed=due.mark)

@@ -42,7 +42,8 @@ def catch_up(warehouse: Warehouse, sources: FactSources, strict: bool = False) -
     """Rebuild fact and mart on the dates whose sales have changed; the first run builds all."""
     mart = warehouse.table(MART_SALES_DAILY).version()
     due = Arrears.of(mart, sources, "caught_up")
-    if due.days == set():
+    if due.mark == mart.notes.get("caught_up") and due.days == set():
+        warehouse.table(REBUILD_FINDINGS).version().commit([])
         return Outcome(mart)
     return _rebuild(warehouse, mart, sources, due.days, strict, caught_up=due.mark)
 
