@@ -83,13 +83,17 @@ def purchases(sales: DataFrame) -> DataFrame:
     return dated(sales).where(F.col("quantity") > 0)
 
 
-def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with its customer's and product's current name, null where there is none."""
+def with_names(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each sale's current `customer_name` and `product_name`, null where there is none."""
     names = customers.select("customer_id", F.col("name").alias("customer_name"))
     # The sales keep their own customer ids, so that a filter on one still reaches the scans.
     named = sales.join(unpin(names, ["customer_id"]), "customer_id", "left")
-    named = lookup(named, products.select("product_id", "product_name"), ["product_id"])
-    return named.select(FACT_SALES.schema.names)
+    return lookup(named, products.select("product_id", "product_name"), ["product_id"])
+
+
+def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sale with its current names, in the columns of the fact."""
+    return with_names(sales, customers, products).select(FACT_SALES.schema.names)
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
-from tillmart.operators.sales import daily_mart, sales_fact
+from tillmart.operators.sales import daily_mart, sales_fact, with_names
 from tillmart.plans.outcome import Outcome, report
 from tillmart.schemas import CUSTOMERS, FACT_SALES, MART_SALES_DAILY, PRODUCTS, TableSpec
 from tillmart.storage.warehouse import Warehouse
@@ -60,9 +59,7 @@ def _bring_mart_level(warehouse: Warehouse) -> None:
 
 def _renamed_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     old = fact.withColumnsRenamed({f"{name}_name": f"old_{name}_name" for name in _DIMENSIONS})
-    names = customers.select("customer_id", F.col("name").alias("customer_name"))
-    named = lookup(old, names, ["customer_id"])
-    named = lookup(named, products.select("product_id", "product_name"), ["product_id"])
+    named = with_names(old, customers, products)
     return named.where(_is_renamed("customer") | _is_renamed("product"))
 
 
