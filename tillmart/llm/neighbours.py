@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.columns import uniform
 from tillmart.llm.kmeans_tree import KMeansTree
 from tillmart.llm.tasks import map_batches
-from tillmart.session import materialize_as_files
+from tillmart.session import materialize_as_files, shuffle_partitions
 
 _CELL_LEAVES = 128
 _ROUTED_PER_BATCH = 64
@@ -34,7 +34,7 @@ _FOUND = "query_id long, slot long, found array<struct<loss: double, vec_id: lon
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     is_sound = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_sound & F.exists(vector, lambda value: value != 0)
     return vectors.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
@@ -51,6 +51,7 @@ def _draw(rows: DataFrame, count: int, seed: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Vectors travel in their own precision, and become doubles only here."""
     return np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), dimensions)
 
 
@@ -134,8 +135,7 @@ class VectorIndex:
                 leaves = tree.leaves_of(_matrix(batch["vector"], dimensions))
                 yield batch.append_column("leaf", pa.array(leaves))
 
-        filed = map_batches(rows, file, "vec_id long, vector array<double>, leaf int")
-        filed = materialize_as_files(filed)
+        filed = materialize_as_files(map_batches(rows, file, f"{rows.schema.toDDL()}, leaf int"))
         sizes = dict(filed.groupBy("leaf").count().collect())
         leaf_sizes = [sizes.get(leaf, 0) for leaf in range(len(tree.leaf_numbers))]
         return cls(tree, filed, leaf_sizes, tile_rows)
@@ -209,8 +209,10 @@ class VectorIndex:
                     routed = batch.take(rows).append_column("cell", pa.array(cells))
                     yield routed.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
-        columns = "query_id long, vector array<double>, cell long, leaves array<int>"
-        return map_batches(queries.withColumnRenamed("vec_id", "query_id"), route, columns)
+        # A query is little data but much work, which adaptive execution would leave to few tasks.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession))
+        spread = spread.withColumnRenamed("vec_id", "query_id")
+        return map_batches(spread, route, f"{spread.schema.toDDL()}, cell long, leaves array<int>")
 
     def _nearest(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """One row per `query_id` with the array of what it `found`, nearest first."""
