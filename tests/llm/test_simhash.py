@@ -10,6 +10,8 @@ import xxhash
 from tests.compare import in_order, records, tuples
 from tests.llm.corpus import document, prose, table, words
 from tillmart.llm import queries, simhash
+from tillmart.llm.documents import row_key, with_document
+from tillmart.session import materialize_as_files
 
 
 def fingerprint(text):
@@ -74,6 +76,13 @@ def test_exactly_one_row_of_each_class_stays(odd_table):
     assert ids == [None, -1, 1, 4, 5, 6, 7, 8, 9, 10, 11, 11]
 
 
+def test_the_texts_that_stay_are_picked_with_one_shuffle_per_side(spark, small_tables, capsys):
+    documents = queries.read_table(spark, small_tables, "documents")
+    wanted = materialize_as_files(documents.select(row_key("text")))
+    with_document(wanted.hint("merge"), documents, row_key("text")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_the_sample_corpus_gets_the_classes_found_by_hand(spark, small_tables):
     rows = records(queries.read_table(spark, small_tables, "documents"))
     expected = [(doc_id, f"{own:016x}", first) for doc_id, own, first in classes_by_hand(rows)]

@@ -42,6 +42,8 @@ def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> Data
 
 def with_document(wanted: DataFrame, documents: DataFrame, key: Column) -> DataFrame:
     """Add to each row of `wanted` the `document` that has its `key`; of repeated rows, just one."""
+    # A stored key has nullable fields. Were it cast at the join, the texts would be shuffled twice.
+    key = key.cast(wanted.schema["key"].dataType).alias("key")
     keyed = documents.select(key, F.struct("*").alias("document"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
