@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import in_order, tuples
+from tests.llm.memory import within_memory
 from tillmart.llm.fixity import MerkleForest, audit_replicas
 from tillmart.llm.warc import read_extents, split_extents
 
@@ -72,6 +73,7 @@ def test_damage_to_any_byte_spares_the_neighbouring_records(make):
 @pytest.mark.parametrize("make", [record, compressed])
 def test_splits_of_any_size_give_the_same_extents(monkeypatch, make):
     monkeypatch.setattr("tillmart.llm.warc._HEAD_BYTES", 64)
+    monkeypatch.setattr("tillmart.llm.warc._READ_AHEAD_BYTES", 16)
     members = [b"debris" * 30, make(0), make(1, b"y" * 900), make(2)[:-9], make(3), b"\0" * 150]
     data = b"".join(members)
     whole = extents_of(data, make)
@@ -80,6 +82,16 @@ def test_splits_of_any_size_give_the_same_extents(monkeypatch, make):
         assert extents_of(data, make, size) == whole
 
 
+def test_neither_a_huge_record_nor_a_wiped_stretch_is_held_in_memory():
+    zeros = bytes(80 * 2**20)
+    members = [record(0), record(1, zeros), zeros, record(2)]
+    data = b"".join(members)
+    with within_memory(megabytes=40):
+        extents = extents_of(data, record)
+    assert [extent[2] for extent in extents] == [hashlib.sha256(it).digest() for it in members]
+    assert [extent[3] for extent in extents] == [True, True, False, True]
+
+
 def test_a_large_file_is_read_in_splits_like_a_small_one(spark, tmp_path):
     archives = {"é 1%/a.warc.gz": map(compressed, range(40)), "b.warc": [record(1)]}
     (folder,) = write(tmp_path, {"only": archives}).values()

@@ -50,33 +50,44 @@ _RECORD_END = b"\r\n\r\n"
 # Compressed records are inflated a chunk at a time, and only their beginning is kept.
 _CHUNK_BYTES = 16 * 1024
 _HEAD_BYTES = 1024 * 1024
+_READ_AHEAD_BYTES = 8 * 1024 * 1024
 _ROWS_PER_BATCH = 4_096
 
 
-class _Tail:
-    """A file's bytes from `start` on, fetched only as far as they are asked for."""
+class _Reader:
+    """Reads a file through one buffer, so that no record or damaged stretch is ever held whole."""
 
-    def __init__(self, file: pa.NativeFile, start: int):
-        self.size = file.size() - start
-        self._file, self._data = file, bytearray()
-        file.seek(start)
+    def __init__(self, file: pa.NativeFile):
+        self.size = file.size()
+        self._file, self._first, self._buffer = file, 0, memoryview(b"")
 
-    def through(self, end: int) -> bytearray:
-        if (lacking := min(end, self.size) - len(self._data)) > 0:
-            self._data += self._file.read(lacking + _HEAD_BYTES)
-        return self._data
+    def read(self, start: int, count: int) -> memoryview:
+        """So many bytes from `start` on, or all that are left."""
+        start, end = min(start, self.size), min(start + count, self.size)
+        if start < self._first or end > self._first + len(self._buffer):
+            # A record is hashed once its end is known, so some of what lies behind is needed again.
+            self._first = max(start - _HEAD_BYTES, 0)
+            last = min(end + _READ_AHEAD_BYTES, self.size)
+            self._buffer = memoryview(self._file.read_at(last - self._first, self._first))
+        return self._buffer[start - self._first : end - self._first]
 
     def find(self, magic: bytes, start: int, end: int) -> int | None:
         for low in range(start, min(end, self.size), _HEAD_BYTES):
-            high = min(low + _HEAD_BYTES, end) + len(magic) - 1
-            if (at := self.through(high).find(magic, low, high)) >= 0:
-                return at
+            searched = self.read(low, min(_HEAD_BYTES, end - low) + len(magic) - 1)
+            if found := re.search(re.escape(magic), searched):
+                return low + found.start()
         return None
 
+    def digest(self, start: int, end: int) -> bytes:
+        digest = hashlib.sha256()
+        for low in range(start, end, _HEAD_BYTES):
+            digest.update(self.read(low, min(_HEAD_BYTES, end - low)))
+        return digest.digest()
 
-def _header_at(data: bytes, offset: int) -> tuple[int, dict[str, str]] | None:
-    """The end of the header that starts at `offset`, and the fields of it that matter here."""
-    if not (header := _HEADER.match(data, offset, offset + _HEAD_BYTES)):
+
+def _header(head: bytes | memoryview) -> tuple[int, dict[str, str]] | None:
+    """The length of the header that a record begins with, and the fields of it that matter here."""
+    if not (header := _HEADER.match(head)):
         return None
     return header.end(), {
         name.decode().lower(): value.decode(errors="replace").strip()
@@ -84,26 +95,27 @@ def _header_at(data: bytes, offset: int) -> tuple[int, dict[str, str]] | None:
     }
 
 
-def _plain_record(tail: _Tail, offset: int) -> tuple[int, dict[str, str]] | None:
-    block, fields = _header_at(tail.through(offset + _HEAD_BYTES), offset) or (offset, {})
+def _plain_record(reader: _Reader, offset: int) -> tuple[int, dict[str, str]] | None:
+    header_bytes, fields = _header(reader.read(offset, _HEAD_BYTES)) or (0, {})
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    end = block + int(fields["content-length"]) + len(_RECORD_END)
-    is_closed = end <= tail.size and tail.through(end).endswith(_RECORD_END, block, end)
+    block_end = offset + header_bytes + int(fields["content-length"])
+    end = block_end + len(_RECORD_END)
+    is_closed = end <= reader.size and reader.read(block_end, len(_RECORD_END)) == _RECORD_END
     return (end, fields) if is_closed else None
 
 
-def _compressed_record(tail: _Tail, offset: int) -> tuple[int, dict[str, str]] | None:
+def _compressed_record(reader: _Reader, offset: int) -> tuple[int, dict[str, str]] | None:
     inflater, head = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
     while not inflater.eof:
-        if not (chunk := tail.through(offset + _CHUNK_BYTES)[offset : offset + _CHUNK_BYTES]):
+        if not (chunk := reader.read(offset, _CHUNK_BYTES)):
             return None
         offset += len(chunk)
         try:
             head += inflater.decompress(chunk)[: _HEAD_BYTES - len(head)]
         except zlib.error:
             return None
-    header = _header_at(head, 0)
+    header = _header(head)
     return header and (offset - len(inflater.unused_data), header[1])
 
 
@@ -113,30 +125,29 @@ def split_extents(file: pa.NativeFile, compressed: bool, start: int, size: int)
     They come in the columns of `read_extents`, without the archive.
     """
     magic, read = (_GZIP_MAGIC, _compressed_record) if compressed else (_WARC_MAGIC, _plain_record)
-    tail = _Tail(file, start)
+    reader, split_end = _Reader(file), start + size
 
     def next_record(at: int, before: int) -> tuple[int, int, dict | None]:
-        while (at := tail.find(magic, at, before)) is not None:
-            if record := read(tail, at):
+        while (at := reader.find(magic, at, before)) is not None:
+            if record := read(reader, at):
                 return at, *record
             at += 1
-        return tail.size, tail.size, None
+        return reader.size, reader.size, None
 
     def extent(first: int, end: int, fields: dict | None) -> tuple:
         names = [(fields or {}).get(name) for name in ("warc-record-id", "warc-target-uri")]
-        digest = hashlib.sha256(tail.through(end)[first:end]).digest()
-        return start + first, end - first, digest, fields is not None, *names
+        return first, end - first, reader.digest(first, end), fields is not None, *names
 
-    first, end, fields = next_record(0, size if start else tail.size)
+    first, end, fields = next_record(start, split_end if start else reader.size)
     covered = first if start else 0
     while True:
         if covered < first:
             yield extent(covered, first, None)
-        if fields is None or first >= size:
+        if fields is None or first >= split_end:
             return
         yield extent(first, end, fields)
         covered = end
-        first, end, fields = next_record(end, tail.size)
+        first, end, fields = next_record(end, reader.size)
 
 
 def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
