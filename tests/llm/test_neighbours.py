@@ -41,6 +41,17 @@ def test_a_search_of_all_leaves_is_exact_however_a_hot_leaf_is_tiled(spark, monk
     assert tuples(found) == list(brute_force(vectors, range(0, 450, 5), 10))
 
 
+def test_copies_that_no_query_can_find_are_not_searched(spark):
+    matrix = np.random.default_rng(0).normal(size=(300, 5))
+    matrix[::3] = 4 * matrix[0]
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = embeddings(spark, vectors.items())
+    index = VectorIndex.build(rows).for_nearest(6)
+    assert index.rows.count() == 200 + 7
+    found = index.search(rows, 6, len(index.leaf_sizes))
+    assert tuples(found) == list(brute_force(vectors, vectors, 6))
+
+
 def test_clustered_vectors_of_any_length_need_few_leaves_for_the_recall(spark):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(40, 16)).repeat(100, axis=0) + random.normal(0, 0.3, (4_000, 16))

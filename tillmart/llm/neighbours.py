@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.columns import uniform
@@ -144,6 +144,18 @@ class VectorIndex:
     def dimensions(self) -> int:
         return self.tree.centres.shape[1]
 
+    def for_nearest(self, k: int) -> VectorIndex:
+        """An index with the same results up to rank `k`, to which further copies add no work.
+
+        Ties go to the smaller id, so of equal vectors only the first `k` can be found, and one
+        more by a query among them. Spark applies this limit before the shuffle too, so a vector
+        with any number of copies does not gather in one task.
+        """
+        copies = Window.partitionBy("leaf", "vector").orderBy("vec_id")
+        placed = self.rows.withColumn("place", F.row_number().over(copies))
+        findable = placed.where(F.col("place") <= k + 1).drop("place")
+        return replace(self, rows=materialize_as_files(findable))
+
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256, seed: int = 1
     ) -> Calibration:
@@ -264,7 +276,7 @@ def nearest_neighbours(
 
     Without usable queries or candidates there are no rows.
     """
-    index = VectorIndex.build(vectors)
+    index = VectorIndex.build(vectors).for_nearest(k)
     calibration = index.calibrate(queries, k, recall)
     found = index.search(queries, k, calibration.visits)
     return found.withColumn("measured_recall", F.lit(calibration.recall))
