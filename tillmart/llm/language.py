@@ -11,7 +11,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.columns import uniform
 from tillmart.llm.documents import join_measured
-from tillmart.llm.tasks import map_batches, map_column, slices
+from tillmart.llm.tasks import STRETCH_LENGTH, map_batches, map_column, slices
 from tillmart.session import materialize_as_files
 
 UNDETERMINED = "und"
@@ -34,6 +34,8 @@ _FITTING_TASKS = 32
 
 _NGRAM_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+Presence = tuple[np.ndarray, np.ndarray]
+
 
 @cache
 def _alphabet() -> np.ndarray:
@@ -45,11 +47,29 @@ def _alphabet() -> np.ndarray:
     return folded
 
 
-def ngram_presence(texts: Sequence[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit keys of all n-grams that occur, and a matrix of which texts hold each."""
-    joined = "".join(f" {text} " for text in texts).encode("utf-32-le")
+def ngram_presence(texts: Sequence[str], longest: int) -> Presence:
+    """The 64-bit keys of all n-grams that occur, and a matrix of which texts hold each.
+
+    Long texts are read in overlapping stretches, so that only their distinct n-grams pile up.
+    """
+    padded = [f" {text} " for text in texts]
+    starts = range(0, max(map(len, padded), default=1), STRETCH_LENGTH)
+    parts = ([text[at : at + STRETCH_LENGTH + longest - 1] for text in padded] for at in starts)
+    return reduce(_united, (_presence_within(part, longest) for part in parts))
+
+
+def _united(one: Presence, other: Presence) -> Presence:
+    keys = np.union1d(one[0], other[0])
+    present = np.zeros((len(keys), one[1].shape[1]), bool)
+    for own_keys, own_present in (one, other):
+        present[np.searchsorted(keys, own_keys)] |= own_present
+    return keys, present
+
+
+def _presence_within(texts: Sequence[str], longest: int) -> Presence:
+    joined = "".join(texts).encode("utf-32-le")
     characters = _alphabet()[np.frombuffer(joined, "<u4")].astype(np.uint64)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in texts])
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, texts)))
     keys, blocks, ngrams = [], [], characters
     for length in range(1, longest + 1):
         first, last = rows[: len(ngrams)], rows[length - 1 :]

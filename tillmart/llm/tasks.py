@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,6 +21,8 @@ from tillmart.session import scratch_path
 SLICE_BYTES = 2 * 1024 * 1024
 # Charged to every row, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 512
+# A longer text is worked through in stretches of about this many characters or bytes.
+STRETCH_LENGTH = 256 * 1024
 
 WHITE_SPACE = list(b" \t\n\v\f\r")
 
@@ -91,6 +94,15 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def stretches[Text: (str, bytes)](text: Text, boundary: re.Pattern[Text]) -> Iterator[Text]:
+    """The whole text in consecutive stretches, cut only where a match of `boundary` starts."""
+    start = 0
+    while cut := boundary.search(text, start + STRETCH_LENGTH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def split_runs(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into runs of bytes of one kind, leaving out those of kind 0.
 
