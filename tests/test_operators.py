@@ -125,6 +125,13 @@ def test_frequent_pairs_count_large_baskets_in_full(draw, min_baskets, items_per
     assert tuples(frequent_pairs(contents_of(baskets), min_baskets, items_per_slice)) == expected
 
 
+def test_frequent_pairs_may_need_more_baskets_than_can_be_left_unpaired(draw):
+    baskets = [draw.sample(range(8), draw.choice([2, 6, 7])) for _ in range(160)]
+    expected = sorted((*pair, n) for pair, n in shared_by(baskets, [2], 70).items())
+    assert 0 < len(expected) < 28
+    assert tuples(frequent_pairs(contents_of(baskets), 70, items_per_slice=4)) == expected
+
+
 def test_frequent_sets_have_any_size(draw):
     baskets = [draw.sample(range(12), draw.randrange(1, 7)) for _ in range(90)] + [range(6)] * 4
     found = tuples(frequent_sets(contents_of(baskets), 4))

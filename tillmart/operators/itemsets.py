@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
-from tillmart.session import materialize, materialize_as_files, shuffle_partitions
+from tillmart.session import materialize, materialize_as_files, run_together, shuffle_partitions
 
 ITEMS_PER_SLICE = 128
+# Each basket that is left unpaired takes one bit of a long.
+_MAX_GIANTS = 64
 
 
 def _pop_each(items: str) -> tuple[Column, Column]:
@@ -26,18 +28,42 @@ def frequent_pairs(
 ) -> DataFrame:
     """Each pair `item_a` < `item_b` with the number of `baskets` it shares, if that is enough.
 
-    Rare items go first. Pairing is quadratic in a basket's size, so large baskets get two more
-    exact remedies. A frequent pair must occur outside any `min_baskets - 1` baskets, so that many
-    of the largest are never paired and only add to the counts of pairs found elsewhere. The others
-    are cut into slices, and each combination of two is paired in whichever task it hashes to.
+    Rare items go first. The others travel as numbers, since pairs far outnumber the input rows.
     """
-    large = materialize(contents.groupBy("basket").count().where(F.col("count") > items_per_slice))
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    contents = lookup(contents, frequent, ["item"], "left_semi")
+    numbered = frequent.select("item", F.monotonically_increasing_id().alias("code"))
+    oversized = contents.groupBy("basket").count().where(F.col("count") > items_per_slice)
+    codes, large = run_together(
+        contents.sparkSession,
+        lambda: materialize_as_files(numbered),
+        lambda: materialize(oversized),
+    )
+    coded = lookup(contents, codes, ["item"], "inner").select("basket", F.col("code").alias("item"))
+    pairs = _shared_baskets(coded, large, min_baskets, items_per_slice)
+    pairs = pairs.where(F.col("baskets") >= min_baskets)
+    for side in "ab":
+        pairs = lookup(pairs, codes.toDF(side, f"item_{side}"), [f"item_{side}"])
+    return pairs.select(
+        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "baskets"
+    )
+
+
+def _shared_baskets(
+    contents: DataFrame, large: DataFrame, min_baskets: int, items_per_slice: int
+) -> DataFrame:
+    """Pairs with their number of `baskets`, among them all that reach `min_baskets`.
+
+    Pairing is quadratic in a basket's size, so the `large` ones get two exact remedies. A frequent
+    pair must occur outside any `min_baskets - 1` baskets, so up to that many of the largest are
+    never paired and only add to the counts of pairs found elsewhere. The others are cut into
+    slices, and each combination of two is paired in whichever task it hashes to.
+    """
     if large.isEmpty():
-        return _count_pairs(_pairs_of_small(contents)).where(F.col("baskets") >= min_baskets)
+        return _count_pairs(_pairs_of_small(contents))
 
-    giants = large.orderBy(F.desc("count"), "basket").limit(min_baskets - 1).select("basket")
+    giants = large.orderBy(F.desc("count"), "basket").limit(min(min_baskets - 1, _MAX_GIANTS))
+    bit = F.expr("shiftleft(1L, row_number() over (order by basket) - 1)")
+    giants = giants.select("basket", bit.alias("bit"))
     sliceable = lookup(contents, large.join(giants, "basket", "left_anti"), ["basket"], "inner")
     pairs = _count_pairs(
         union_all(
@@ -45,15 +71,11 @@ def frequent_pairs(
             _pairs_of_large(sliceable, items_per_slice),
         )
     )
-    in_giants = (
-        contents.join(F.broadcast(giants), "basket").groupBy("item").agg(F.collect_list("basket"))
-    )
+    in_giants = contents.join(F.broadcast(giants), "basket").groupBy("item").agg(F.bit_or("bit"))
     for side in "ab":
         pairs = lookup(pairs, in_giants.toDF(f"item_{side}", f"giants_{side}"), [f"item_{side}"])
-    shared_giants = F.coalesce(F.array_size(F.array_intersect("giants_a", "giants_b")), F.lit(0))
-    return pairs.select(
-        "item_a", "item_b", (F.col("baskets") + shared_giants).alias("baskets")
-    ).where(F.col("baskets") >= min_baskets)
+    shared_giants = F.zeroifnull(F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
+    return pairs.select("item_a", "item_b", (F.col("baskets") + shared_giants).alias("baskets"))
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
