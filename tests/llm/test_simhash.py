@@ -9,7 +9,8 @@ import xxhash
 
 from tests.compare import in_order, records, tuples
 from tests.llm.corpus import document, prose, table, words
-from tillmart.llm import queries, simhash
+from tests.llm.memory import within_memory
+from tillmart.llm import queries, simhash, tasks
 from tillmart.llm.documents import row_key, with_document
 from tillmart.session import materialize_as_files
 
@@ -37,6 +38,21 @@ def classes_by_hand(rows):
         yield row["doc_id"], own, min(ids, default=None)
 
 
+@pytest.mark.parametrize("stretch_length", [1, 4, 25])
+def test_a_fingerprint_is_the_same_wherever_its_text_is_cut(monkeypatch, stretch_length):
+    monkeypatch.setattr(tasks, "STRETCH_LENGTH", stretch_length)
+    draw = random.Random(0)
+    for _ in range(500):
+        text = "".join(draw.choices("aBÉ\x85  \n\v", k=draw.randrange(60)))
+        assert simhash.fingerprint(text.encode(), 3) == fingerprint(text).to_bytes(8, "little")
+
+
+def test_a_long_text_is_fingerprinted_in_little_memory():
+    text = prose(0, 1_000).encode() * 500
+    with within_memory(megabytes=20):
+        simhash.fingerprint(text, 3)
+
+
 @pytest.mark.parametrize(
     ("max_distance", "segments", "bucket_limit"),
     [(2, 2, 4_096), (2, 2, 3), (0, 2, 4_096), (3, 2, 8), (5, 3, 4_096)],

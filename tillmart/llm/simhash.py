@@ -9,7 +9,8 @@ and are searched once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.documents import row_key, with_document
-from tillmart.llm.tasks import map_column
+from tillmart.llm.tasks import map_column, stretches
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import union_all
@@ -32,15 +33,30 @@ BUCKET_LIMIT = 4_096
 
 _BITS = 64
 _HASH_SEED = 42
+_SPACE = re.compile(rb"\s")
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The windows of `size` words, stretch by stretch. Fewer words are one window together."""
+    carried, is_short = [], True
+    for stretch in stretches(text, _SPACE):
+        found = carried = carried + stretch.lower().split()
+        if len(found) >= size:
+            yield zip(*(found[start:] for start in range(size)))
+            carried, is_short = found[len(found) - size + 1 :], False
+    if is_short and carried:
+        yield [carried]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> bytes:
     """The bits that are set in over half of the shingles' hashes, as eight little-endian bytes."""
-    found = text.lower().split()
-    windows = zip(*(found[start:] for start in range(min(shingle_words, len(found)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(_HASH_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, _BITS)
-    return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+    votes, voters = np.zeros(_BITS, np.uint32), 0
+    for windows in _shingles(text, shingle_words):
+        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(_HASH_SEED))
+        bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, _BITS)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        voters += len(bits)
+    return np.packbits(votes > voters // 2).tobytes()
 
 
 def _mask(bits: Iterable[int]) -> int:
