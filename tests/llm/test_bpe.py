@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import in_order, records, tuples
-from tillmart.llm import bpe, queries
+from tests.llm.memory import within_memory
+from tillmart.llm import bpe, queries, tasks
 from tillmart.llm.merge_automaton import MergeAutomaton
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "aaa", "==", "00", "é"])
@@ -69,6 +70,23 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer, library, text):
     assert tokenizer.decode(tokenizer.encode(text)) == text
 
 
+@pytest.mark.parametrize("stretch_length", [1, 7])
+def test_the_ids_are_the_same_wherever_a_text_is_cut(
+    tokenizer, library, monkeypatch, stretch_length
+):
+    monkeypatch.setattr(tasks, "STRETCH_LENGTH", stretch_length)
+    fragments = [*"  \n\t\x1c\x85\xa0\u3000'.7é\U000323b0", "the", "'ll", "<|endoftext|>"]
+    text = "".join(random.Random(0).choices(fragments, k=20_000))
+    assert tokenizer.encode(text) == packed(library_ids(library, text))
+
+
+def test_a_long_text_is_encoded_in_little_memory(tokenizer, library):
+    phrase, repeats = " on and on", 200_000
+    with within_memory(megabytes=20):
+        ids = tokenizer.encode(phrase * repeats)
+    assert ids == packed(library_ids(library, phrase)) * repeats
+
+
 def test_every_token_is_decoded_and_found_again_among_random_neighbours(tokenizer, library):
     ids = list(range(library.get_vocab_size() + 2))
     random.Random(0).shuffle(ids)

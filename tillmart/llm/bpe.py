@@ -22,12 +22,14 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from tillmart.llm.merge_automaton import MergeAutomaton
-from tillmart.llm.tasks import map_column
+from tillmart.llm.tasks import map_column, stretches
 
 # The split into words that byte-level tokenizers make before they merge.
 _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# No word reaches across the start of white space, or depends on what lies beyond it.
+_WORD_BREAK = regex.compile(r"(?<=\S)\s")
 
 # A worker remembers the ids of words up to this many bytes in all, overhead included.
 _MEMO_BYTES = 96 * 1024 * 1024
@@ -82,6 +84,9 @@ class ByteTokenizer:
             return [text[slice(*word.span())] for word in _WORDS.finditer(masked)]
         return _WORDS.findall(text, concurrent=False)
 
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self._ids_of.__getitem__, self._words(text)))
+
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. The name of an added token stands for that token."""
         ids: list[bytes] = []
@@ -89,7 +94,7 @@ class ByteTokenizer:
             if place % 2:
                 ids.append(struct.pack("<I", self._added[part]))
             else:
-                ids.extend(map(self._ids_of.__getitem__, self._words(part)))
+                ids.extend(map(self._encode_plain, stretches(part, _WORD_BREAK)))
         return b"".join(ids)
 
     def decode(self, packed: bytes) -> str:
