@@ -7,8 +7,10 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import records, tuples
+from tests.interference import session_settings
 from tests.llm.corpus import document, prose, table, words
 from tillmart.llm import bpe, queries
+from tillmart.operators import joins
 from tillmart.session import materialize_as_files
 
 CLEAN = [document(n, prose(n), source=f"source{n % 3}") for n in range(1_000, 1_300)]
@@ -61,6 +63,23 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert digests == [row["decoded_sha256"] for row in encoded]
 
 
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.importance_sample, queries.language_predictions]
+)
+def test_the_result_is_the_same_if_nothing_is_small_enough_to_broadcast(
+    spark, folder, monkeypatch, job
+):
+    expected = tuples(job(spark, folder))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "7",
+    }
+    with session_settings(spark, as_if_large):
+        assert tuples(job(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(
     ("name", "count"),
     [("quality_rules", 8), ("near_duplicates", 12), ("personal_data", 17), ("token_ids", 17)],
