@@ -166,3 +166,12 @@ def test_new_keys_are_the_same_with_and_without_a_broadcast(spark, monkeypatch,
     batch = spark.range(98, 103)
     assert joins.fits_broadcast(batch) == bool(limit)
     assert column(joins.without_keys(batch, spark.range(100), ["id"]), "id") == [100, 101, 102]
+
+
+def test_keys_too_many_to_broadcast_still_filter_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "_FILTER_BLOCKS", 512)
+    batch = spark.range(0, 300_000, 100).select(F.col("id").cast("int"))
+    passed = set(column(joins.narrowed_for(batch, spark.range(300_000), ["id"]), "id"))
+    assert passed >= set(range(0, 300_000, 100))
+    assert len(passed) < 3_000 + 0.025 * 297_000

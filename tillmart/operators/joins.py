@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
+# So many rows of two numbers keep a Bloom filter within the limit, however many keys it holds.
+_FILTER_BLOCKS = 2**19
+_BITS_PER_KEY = 3
+
 
 def lookup(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with one or a few rows per key, however hot a key is in `rows`.
@@ -41,14 +46,34 @@ def narrowed_for(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     """Rows of the much larger `stored`, among them all that share a key with `batch`.
 
     An outer or anti join from `batch` cannot broadcast it, and would shuffle every stored row for
-    every batch. If the batch's keys are few, they filter the stored rows in the scan instead.
+    every batch. So the stored rows are filtered in the scan: by the batch's keys if they are few,
+    and otherwise by a Bloom filter of them.
     """
     wanted = batch.select(*keys)
     if not fits_broadcast(wanted):
-        return stored
+        return _possibly_among(stored, wanted)
     return stored.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with one of the `wanted` keys, and some others.
+
+    A key sets a few bits within one block of 64. About 2% of the other rows pass a filter of three
+    million keys, a fifth one of ten million, and nearly all one of fifty million.
+    """
+    # Equal values hash alike only in one type.
+    common = rows.select(wanted.columns).union(wanted).schema
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    block = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % _FILTER_BLOCKS
+    places = (F.pmod(F.shiftright(hashed, 6 * at), 64).cast("int") for at in range(_BITS_PER_KEY))
+    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(Column.bitwiseOR, singles)
+
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (block == blocks["_block"]) & (bits.bitwiseAND(blocks["_bits"]) == bits)
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
 def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in the uniquely keyed, much larger `stored`."""
     return batch.join(narrowed_for(batch, stored.select(*keys), keys), list(keys), "left_anti")
