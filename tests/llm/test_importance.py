@@ -4,14 +4,19 @@ import math
 import re
 import string
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, records, tuples
 from tests.llm.corpus import document, prose, table
+from tests.llm.memory import within_memory
 from tillmart.llm import importance, queries
 
 BUCKETS = 97
@@ -49,6 +54,23 @@ def test_weights_are_the_likelihood_ratio_of_the_two_models(spark, odd_corpus, o
     assert sorted(row[3:] for row in result) == [(n, n <= 5) for n in range(1, len(result) + 1)]
 
 
+@given(st.lists(st.none() | st.text("aBé.- \n", max_size=30), max_size=6), st.integers(1, 12))
+@settings(max_examples=300, deadline=None, database=None)
+def test_no_token_or_pair_is_lost_between_stretches(texts, stretch_bytes):
+    column = pa.array(["before", *texts, "after"])[1:-1]
+    with patch.object(importance, "SLICE_BYTES", stretch_bytes):
+        found = [pair for part in importance.hashed_ngrams(column, BUCKETS) for pair in zip(*part)]
+    expected = [(row, bucket) for row, text in enumerate(texts) for bucket in features(text)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_huge_text_is_hashed_in_little_memory():
+    texts = pa.array(["some more words " * 2**21])
+    with within_memory(64):
+        count = sum(len(rows) for rows, _ in importance.hashed_ngrams(texts, BUCKETS))
+    assert count == 2 * 3 * 2**21 - 1
+
+
 def test_rows_are_drawn_in_proportion_to_their_weight(spark):
     is_heavy = F.col("doc_id") % 2 == 0
     rows = spark.range(40_000).toDF("doc_id")

@@ -1,5 +1,8 @@
 """Piece counts against greedy matching that builds the pieces."""
 
+from unittest.mock import patch
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +10,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.compare import in_order, records, tuples
 from tests.llm.corpus import words
-from tillmart.llm import queries
+from tests.llm.memory import within_memory
+from tillmart.llm import queries, wordpiece
 from tillmart.llm.wordpiece import PieceAutomaton, count_tokens
 
 PIECES = st.sets(st.text("abé", min_size=1, max_size=4), max_size=14)
@@ -44,6 +48,24 @@ def test_a_failed_long_match_gives_way_to_shorter_pieces(word, count):
     assert PieceAutomaton(["a", "abcdx"], ["b", "c", "cdy", "dz"]).count(word.encode()) == count
 
 
+@given(st.lists(st.none() | st.text("abé \n", max_size=30), max_size=6), st.integers(1, 12))
+@settings(max_examples=300, deadline=None, database=None)
+def test_no_word_is_cut_between_stretches(texts, stretch_bytes):
+    starting, continuing = {"a", "ab", "é"}, {"a", "bb", "é"}
+    column = pa.array(["before", *texts, "after"])[1:-1]
+    with patch.object(wordpiece, "_SLICE_BYTES", stretch_bytes):
+        counts = PieceAutomaton(starting, continuing).count_texts(column)
+    rows = [{"doc_id": row, "text": text} for row, text in enumerate(texts)]
+    assert list(zip(range(len(texts)), *counts)) == list(counts_by_hand(rows, starting, continuing))
+
+
+def test_a_huge_text_is_counted_in_little_memory():
+    texts = pa.array(["some more words " * 2**22])
+    with within_memory(160):
+        counts = PieceAutomaton(["some", "word"], ["s"]).count_texts(texts)
+    assert [count / 2**22 for (count,) in counts] == [3, 4, 1]
+
+
 def test_odd_documents_are_counted_whole(odd_corpus, odd_table, no_documents):
     starting, continuing = {*"abcdefghx9", "again", "漢"}, {*"abcdefghijklmnop9", "xxx", "x", "字"}
     automaton = PieceAutomaton(starting, continuing)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.columns import uniform
-from tillmart.llm.tasks import WHITE_SPACE, map_batches, map_column, slices, split_runs
+from tillmart.llm.tasks import SLICE_BYTES, WHITE_SPACE, map_batches, map_column, slices, split_runs
 from tillmart.operators.ordered import GroupOrder
 from tillmart.session import materialize_as_files, run_together
 
@@ -33,14 +33,19 @@ _BYTE_KINDS[list(string.punctuation.encode())] = 2
 _PAIR_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the bucket of every lower-cased token, and of every pair of neighbours."""
-    tokens, codes, rows = split_runs(pc.utf8_lower(texts), _BYTE_KINDS)
-    singles = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))[codes]
-    within_text = rows[1:] == rows[:-1]
-    pairs = (singles[:-1] * _PAIR_MIXER + singles[1:])[within_text]
-    features = (np.concatenate([singles, pairs]) >> 32) * np.uint64(buckets) >> 32
-    return np.concatenate([rows, rows[1:][within_text]]), features.view(np.int64)
+def hashed_ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the bucket of every lower-cased token, and of every pair of neighbours.
+
+    They come stretch by stretch, and the last token of one stretch pairs with the next one's first.
+    """
+    chain, chain_rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for tokens, codes, rows in split_runs(pc.utf8_lower(texts), _BYTE_KINDS, SLICE_BYTES):
+        singles = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))[codes]
+        chain, chain_rows = np.append(chain[-1:], singles), np.append(chain_rows[-1:], rows)
+        within_text = chain_rows[1:] == chain_rows[:-1]
+        pairs = (chain[:-1] * _PAIR_MIXER + chain[1:])[within_text]
+        features = (np.concatenate([singles, pairs]) >> 32) * np.uint64(buckets) >> 32
+        yield np.concatenate([rows, chain_rows[1:][within_text]]), features.view(np.int64)
 
 
 def ngram_counts(documents: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -49,7 +54,8 @@ def ngram_counts(documents: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for part in slices(batches, "text"):
-            counts += np.bincount(hashed_ngrams(part["text"], buckets)[1], minlength=buckets)
+            for _, features in hashed_ngrams(part["text"], buckets):
+                counts += np.bincount(features, minlength=buckets)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "count": counts[seen]})
 
@@ -73,9 +79,11 @@ def importance_weights(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     """Each document's `n_features` and `log_weight`."""
 
     def weigh(texts: pa.Array) -> list[np.ndarray]:
-        rows, features = hashed_ngrams(texts, len(ratios))
-        weights = np.bincount(rows, ratios[features], len(texts)).astype(float)
-        return [np.bincount(rows, minlength=len(texts)), weights]
+        counts, weights = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for rows, features in hashed_ngrams(texts, len(ratios)):
+            counts += np.bincount(rows, minlength=len(texts))
+            weights += np.bincount(rows, ratios[features], len(texts))
+        return [counts, weights]
 
     texts = documents.select("doc_id", "text")
     return map_column(texts, "text", weigh, "n_features long, log_weight double")

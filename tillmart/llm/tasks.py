@@ -26,6 +26,9 @@ STRETCH_LENGTH = 256 * 1024
 
 WHITE_SPACE = list(b" \t\n\v\f\r")
 
+# The distinct runs of bytes, and for every run in order its index among them and its text's row.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _shipping_lock = threading.Lock()
@@ -103,17 +106,25 @@ def stretches[Text: (str, bytes)](text: Text, boundary: re.Pattern[Text]) -> Ite
     yield text[start:]
 
 
-def split_runs(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_runs(texts: pa.Array, kinds: np.ndarray, stretch_bytes: int) -> Iterator[Runs]:
     """Cut texts into runs of bytes of one kind, leaving out those of kind 0.
 
-    Returns the distinct runs, and for every run in order its index among them and its text's row.
+    The runs come in order, for about `stretch_bytes` at a time. No run is ever cut in two.
     """
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = encoded.buffers()
     bounds = np.frombuffer(offsets, np.int64)[encoded.offset :][: len(encoded) + 1]
-    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    data = np.frombuffer(content, np.uint8)
+    gap = re.compile(b"[%b]" % re.escape(bytes(np.flatnonzero(kinds == 0).tolist())))
+    start, last = bounds[0], bounds[-1]
+    while start < last:
+        cut = gap.search(data, start + stretch_bytes, last)
+        end = cut.start() if cut else last
+        yield _runs_within(data[start:end], bounds.clip(start, end) - start, kinds)
+        start = end
+
 
+def _runs_within(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> Runs:
     kind = kinds[data]
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kind[1:] != kind[:-1]
@@ -124,5 +135,6 @@ def split_runs(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
     runs = pa.Array.from_buffers(pa.large_binary(), len(wanted), buffers).filter(wanted)
     coded = runs.dictionary_encode()
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(edges[:-1][wanted], bounds)))
+    per_text = np.diff(np.searchsorted(edges[:-1][wanted], bounds))
+    rows = np.repeat(np.arange(len(per_text)), per_text)
     return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), rows

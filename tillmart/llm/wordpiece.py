@@ -90,6 +90,15 @@ class PieceAutomaton:
                 return 0
         return pieces
 
+    def count_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, its number of words, of tokens, and of words that cannot be matched."""
+        totals = np.zeros((3, len(texts)), np.int64)
+        for distinct, codes, rows in split_runs(texts, _BYTE_KINDS, _SLICE_BYTES):
+            pieces = np.fromiter(map(self.count, distinct), np.int64, len(distinct))[codes]
+            for total, amounts in zip(totals, (None, pieces.clip(min=1), pieces == 0)):
+                total += np.bincount(rows, amounts, len(texts)).astype(np.int64)
+        return list(totals)
+
 
 def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """One row per input row: `doc_id`, `n_words`, `n_tokens` and `n_unknown`.
@@ -98,14 +107,6 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     be matched counts as one unknown token. A null or empty text counts 0 throughout. Other columns
     are ignored, repeated rows are answered alike, and no documents give no rows.
     """
-
-    def count(texts: pa.Array) -> list[np.ndarray]:
-        distinct, codes, rows = split_runs(texts, _BYTE_KINDS)
-        pieces = np.fromiter(map(automaton.count, distinct), np.int64, len(distinct))[codes]
-        return [
-            np.bincount(rows, amounts, len(texts)).astype(np.int64)
-            for amounts in (None, pieces.clip(min=1), pieces == 0)
-        ]
-
+    texts = documents.select("doc_id", "text")
     columns = "n_words long, n_tokens long, n_unknown long"
-    return map_column(documents.select("doc_id", "text"), "text", count, columns, _SLICE_BYTES)
+    return map_column(texts, "text", automaton.count_texts, columns, _SLICE_BYTES)
