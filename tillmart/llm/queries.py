@@ -14,6 +14,7 @@ from tillmart.llm.documents import join_measured
 from tillmart.llm.identifiers import KINDS
 from tillmart.llm.language import fit_language_model
 from tillmart.llm.quality_rules import QualityFilter
+from tillmart.operators.joins import narrowed_for
 from tillmart.operators.ordered import GroupOrder
 from tillmart.session import materialize_as_files
 from tillmart.storage.files import Folder
@@ -68,7 +69,8 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_documents(spark, sf_dir).select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels")
     is_good = F.col("quality") == 1
-    target = join_measured(documents, labels.where(is_good).select("doc_id"), ["doc_id"], "semi")
+    good = labels.where(is_good).select("doc_id")
+    target = join_measured(narrowed_for(good, documents, ["doc_id"]), good, ["doc_id"], "semi")
     (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
     return importance.resample(documents, target, round(share * documents.count()))
 
