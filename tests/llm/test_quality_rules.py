@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, records, tuples
+from tests.interference import session_settings
 from tests.llm.corpus import document, prose, table, words
 from tillmart.llm import queries
 from tillmart.llm.binomial import p_value_below
 from tillmart.llm.quality_rules import QualityFilter, Rule
+from tillmart.operators import joins
+from tillmart.session import materialize_as_files
 
 SYMBOLS = Rule("symbols", "n_symbols", range(100))
 
@@ -102,6 +105,18 @@ def test_unlabelled_junk_goes_and_a_score_at_the_cutoff_stays(spark):
     assert [row[0] for row in tuples(kept)] == [*range(100), 200, 200]
 
 
+def test_no_text_is_shuffled_however_many_are_labelled_or_rejected(spark, monkeypatch, capsys):
+    rows = [with_symbols(n, 10 + n % 2, "en") for n in range(400)]
+    documents = materialize_as_files(table(spark, rows))
+    known = labels(spark, [(n, 1 - n % 2) for n in range(300)])
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 500)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = QualityFilter(rules=[SYMBOLS]).keep(documents, known)
+        assert [row[0] for row in tuples(kept)] == list(range(0, 400, 2))
+        kept.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
 def test_no_documents_get_no_verdicts(spark, no_documents):
     assert QualityFilter().judge(no_documents, labels(spark, [(1, 1)])).isEmpty()
 

@@ -34,12 +34,6 @@ def join_measured(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: s
     return lookup(rows, keyed, keys, how)
 
 
-def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `key` is not in `unwanted`."""
-    keyed = documents.select(key, F.struct("*").alias("document"))
-    return join_measured(keyed, unwanted.select("key"), ["key"], "left_anti").select("document.*")
-
-
 def with_document(wanted: DataFrame, documents: DataFrame, key: Column) -> DataFrame:
     """Add to each row of `wanted` the `document` that has its `key`; of repeated rows, just one."""
     # A stored key has nullable fields. Were it cast at the join, the texts would be shuffled twice.

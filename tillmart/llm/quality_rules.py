@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillmart.functions.arrays import let
 from tillmart.llm.binomial import p_value_below
 from tillmart.llm.columns import WORD, words
-from tillmart.llm.documents import join_measured, row_key, without_rows
-from tillmart.operators.joins import lookup
+from tillmart.llm.documents import join_measured, row_key
+from tillmart.operators.joins import lookup, narrowed_for
 from tillmart.operators.rows import evaluate_once, labels_where
 from tillmart.session import materialize_as_files
 
@@ -131,13 +131,14 @@ class QualityFilter:
 
     def measure(self, documents: DataFrame) -> DataFrame:
         """Each row's `key`, `stratum`, `STATISTICS` and `base_failed`, computed once."""
-        key, stratum = row_key("text", self.stratum), F.struct(self.stratum).alias("stratum")
-        measured = evaluate_once(
-            documents.select(key, stratum, "text"), {"statistics": text_statistics(F.col("text"))}
-        ).select("key", "stratum", "statistics.*")
+        return materialize_as_files(self._statistics(documents, row_key("text", self.stratum)))
+
+    def _statistics(self, documents: DataFrame, carried: Column) -> DataFrame:
+        rows = documents.select(carried, F.struct(self.stratum).alias("stratum"), "text")
+        measured = evaluate_once(rows, {"statistics": text_statistics(F.col("text"))})
+        measured = measured.select("*", "statistics.*").drop("text", "statistics")
         too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-        base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-        return materialize_as_files(measured.withColumn("base_failed", base_failed))
+        return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
     def calibrate(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
         """The chosen `cutoff` per `stratum` and `rule`, with the evidence for it.
@@ -197,12 +198,9 @@ class QualityFilter:
             )
         )
 
-    def _verdicts(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        measured = self.measure(documents)
-        limits = (
-            self.calibrate(measured, labels)
-            .groupBy("stratum")
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+    def _verdicts(self, measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+        limits = cutoffs.groupBy("stratum").agg(
+            F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
         )
         broken = {rule.name: F.expr(rule.score) > F.col("limits")[rule.name] for rule in self.rules}
         return (
@@ -218,11 +216,18 @@ class QualityFilter:
         and a score equal to its cutoff passes. Repeated rows are judged alike and count once as
         evidence. Other columns are ignored, and no documents give no rows.
         """
-        return self._verdicts(documents, labels).select(
+        measured = self.measure(documents)
+        return self._verdicts(measured, self.calibrate(measured, labels)).select(
             "key.doc_id", *STATISTICS, "base_failed", "kept", "failed_rules"
         )
 
     def keep(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        """The rows that `judge` keeps, with all their columns."""
-        rejected = self._verdicts(documents, labels).where(~F.col("kept"))
-        return without_rows(documents, row_key("text", self.stratum), rejected)
+        """The rows that `judge` keeps, with all their columns.
+
+        The labelled documents are measured first, for the cutoffs. Then every text is judged where
+        it is read, so none is shuffled however many are rejected.
+        """
+        labelled = self.measure(narrowed_for(labels, documents, ["doc_id"]))
+        measured = self._statistics(documents, F.struct("*").alias("document"))
+        verdicts = self._verdicts(measured, self.calibrate(labelled, labels))
+        return verdicts.where("kept").select("document.*")
