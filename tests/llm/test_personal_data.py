@@ -7,6 +7,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -98,6 +100,45 @@ def test_disclosure_is_mutual_information_over_information_content(spark, margin
     assert sanitised(spark, texts, threshold=disclosure + margin) == expected
 
 
+@pytest.mark.parametrize("near", [0, 3, 9])
+def test_a_telling_term_is_hidden_however_far_from_the_identifier(spark, near):
+    bodies = [f" {number}{'' if number < near else ' and so on' * 50}" for number in range(10)]
+    letters = [f"Dear Zyxwv{body} k@example.org" for body in bodies]
+    others = [f"Dear all{body}" for body in bodies] * 9
+    expected = [f"Dear [REMOVED]{body} [EMAIL]" for body in bodies]
+    assert sanitised(spark, letters + others) == expected + others
+
+
+@pytest.mark.parametrize(("threshold", "broadcast"), [(0.9, 1_000), (0.55, 5), (1, 0)])
+def test_the_hidden_terms_are_those_of_counting_all_pairs(spark, monkeypatch, threshold, broadcast):
+    monkeypatch.setattr("tillmart.llm.disclosure._BROADCAST_FORMS", broadcast)
+    draw = random.Random(0)
+    contents = []
+    for _ in range(200):
+        terms = [f"w{int(2_000 ** draw.random())}word" for _ in range(40)]
+        users = [int(60 ** draw.random()) for _ in range(draw.randint(0, 2))]
+        contents.append((terms, [f"u{n}@example.{end}" for n in users for end in ("org", "net")]))
+    contents += contents[:20]
+
+    held = [({*terms, *(f"{term[:3]}*" for term in terms)}, {*mails}) for terms, mails in contents]
+    alone = Counter(item for forms, mails in held for item in forms | mails)
+    together = Counter(pair for forms, mails in held for pair in product(forms, mails))
+
+    def discloses(form, mail):
+        content = -math.log(alone[mail] / len(contents))
+        return (math.log(together[form, mail] / alone[form]) + content) / content >= threshold
+
+    def shown(term, mails):
+        safe = (f for f in (term, f"{term[:3]}*") if not any(discloses(f, m) for m in mails))
+        return next(safe, "[REMOVED]")
+
+    texts = [" ".join(terms + mails) for terms, mails in contents]
+    assert sanitised(spark, texts, threshold=threshold) == [
+        " ".join([shown(term, mails) for term in terms] + ["[EMAIL]"] * len(mails))
+        for terms, mails in contents
+    ]
+
+
 def test_documents_without_identifiers_stay_as_they_are(odd_table, no_documents):
     assert tuples(Sanitiser().sanitise(odd_table)) == tuples(odd_table)
     assert Sanitiser().find_spans(no_documents).isEmpty()

@@ -1,6 +1,7 @@
 """The five stages on a corpus with planted cases. The addresses in it are made up."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -20,6 +21,20 @@ LETTER = f"{prose(4_000)}\n{'-' * 100}\n"
 PRIVATE = document(4_000, f"{LETTER}Zyxwv, pat@example.org", source="tiny")
 
 
+def with_unique_terms_hidden(text, others):
+    """Among some 300 documents, only a form that no other has discloses a lone identifier."""
+
+    def general(term):
+        return f"{term[: min(len(term) // 2, 3)].lower()}*"
+
+    def shown(match):
+        return next((f for f in (match[0], general(match[0])) if f.lower() in known), "[REMOVED]")
+
+    terms = {term.lower() for other in others for term in re.findall(r"[^\W_]+", other)}
+    known = terms | set(map(general, terms))
+    return re.sub(r"[^\W_]+", shown, text)
+
+
 def write_inputs(spark, folder, documents, qualities):
     documents.write.parquet(str(folder / "documents.parquet"))
     labels = spark.createDataFrame(qualities, "doc_id long, quality int")
@@ -48,7 +63,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
 
     assert ids(filtered) == ids([*CLEAN, *COPIES, PRIVATE]) | {None, -1, 7, 11, 12}
     assert ids(distinct) == ids(filtered) - ids(COPIES) - {12}
-    masked = f"{LETTER}[REMOVED], [EMAIL]"
+    others = [row["text"] for row in distinct if row["doc_id"] != PRIVATE["doc_id"]]
+    masked = f"{with_unique_terms_hidden(LETTER, others)}[REMOVED], [EMAIL]"
     changed = [(row["text"], row["n_chars"]) for row in sanitised if row not in distinct]
     assert changed == [(masked, len(masked))]
     assert len(sanitised) == len(distinct)

@@ -1,7 +1,7 @@
 """Sanitising personal data, along with the words that would give it away.
 
 The protected entities are the identifiers found in the corpus. Masking one is not enough if a
-rare name beside it tells whose it was. A term's disclosure is its pointwise mutual information
+rare name in its text tells whose it was. A term's disclosure is its pointwise mutual information
 with the entity, as a share of the entity's own information content, both estimated from document
 counts over the whole corpus. The model is that of Sánchez and Batet, "C-sanitized: a privacy
 model for document redaction and sanitization" (2016). Everything here runs as DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.arrays import let
 from tillmart.llm.columns import sorted_contains
 from tillmart.llm.identifiers import find_mentions
-from tillmart.llm.spans import Cutter, matches, replace_spans, with_cutter
+from tillmart.llm.spans import matches, replace_spans
 from tillmart.operators.joins import lookup
 from tillmart.operators.rows import evaluate_once
 from tillmart.session import materialize_as_files
@@ -29,6 +29,13 @@ REMOVED = "[REMOVED]"
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
+# The counts of so many short, common forms are broadcast. All other counts are found by a shuffle.
+_BROADCAST_FORMS = 100_000
+_BROADCAST_FORM_BYTES = 64
+
+# Keeps rounding from ruling out a pair whose disclosure is just the threshold.
+_SLACK = 1 + 1e-9
+
 
 def initial_letters(term: Column) -> Column:
     """A term's first half, but three characters at most, followed by an asterisk."""
@@ -49,8 +56,8 @@ def _rewritten(text: Column, spans: Column) -> Column:
 class Sanitiser:
     """Masks identifiers, and in the same documents all terms that disclose them.
 
-    A term is a run of letters and digits in any case, and co-occurs with an entity if it lies
-    within `reach` characters of a mention. If its disclosure is `threshold` or more, it is replaced
+    A term is a run of letters and digits in any case, and co-occurs with an entity if it stands
+    anywhere in a text that mentions it. If its disclosure is `threshold` or more, it is replaced
     throughout those texts by what `generalise` makes of it, which must not be a term itself, or
     removed if that still discloses as much. `names` are further entities to protect.
 
@@ -60,7 +67,6 @@ class Sanitiser:
 
     threshold: float = 0.9
     min_support: int = 1
-    reach: int = 100
     generalise: Callable[[Column], Column] = initial_letters
     names: Sequence[str] = ()
 
@@ -89,12 +95,16 @@ class Sanitiser:
         digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("digest")
         exposed = materialize_as_files(rows.where(F.size(mentions) > 0).select("*", digest))
 
-        contexts = materialize_as_files(self._contexts(exposed))
-        telling = self._disclosures(rows, exposed, contexts, documents.count()).where(
-            F.col("disclosure") >= self.threshold
+        entities = materialize_as_files(self._entities(exposed, documents.count()))
+        forms = materialize_as_files(
+            rows.select(F.explode(self._forms(text, mentions)).alias("form"))
+            .groupBy("form")
+            .agg(F.count("*").alias("with_form"))
         )
+        pairs = materialize_as_files(self._pairs(exposed, entities, forms))
+        telling = self._disclosures(pairs).where(F.col("disclosure") >= self.threshold)
         risks = (
-            lookup(contexts, telling.select("entity", "form"), ["entity", "form"], "left_semi")
+            lookup(pairs, telling.select("entity", "form"), ["entity", "form"], "left_semi")
             .groupBy("digest")
             .agg(F.sort_array(F.collect_set("form")).alias("risky"))
         )
@@ -110,10 +120,13 @@ class Sanitiser:
         clean = rows.where(F.size(mentions) == 0).select("document", masks.alias("spans"))
         return clean.union(lookup(exposed, risks, ["digest"]).select("document", spans))
 
-    def _forms(self, stretch: Column) -> Column:
-        """The distinct terms of a stretch and their generalisations, but for those at its ends."""
+    def _forms(self, text: Column, mentions: Column) -> Column:
+        """The distinct terms of a whole text and their generalisations."""
         inner = let(
-            F.split(stretch, f"[^{_TERM_CHARACTERS}]+"),
+            F.split(
+                F.concat(F.lit(" "), _blanked(text, mentions), F.lit(" ")),
+                f"[^{_TERM_CHARACTERS}]+",
+            ),
             lambda parts: F.slice(parts, 2, F.size(parts) - 2),
         )
         return let(
@@ -123,52 +136,61 @@ class Sanitiser:
             ),
         )
 
-    def _contexts(self, exposed: DataFrame) -> DataFrame:
-        """Each `entity` and `form` that co-occur in a text, with the text's number of `copies`."""
-        texts = exposed.groupBy("digest").agg(
-            F.count("*").alias("copies"),
-            F.first("document.text").alias("text"),
-            F.first("mentions").alias("mentions"),
-        )
-        margin = F.lit(" " * (self.reach + 1))
-        padded = F.concat(margin, _blanked(F.col("text"), F.col("mentions")), margin)
+    def _entities(self, exposed: DataFrame, total: int) -> DataFrame:
+        """Each text's `digest` and number of `copies`, once for each `entity` with its `prior`.
 
-        def surroundings(cut: Cutter) -> Column:
-            def around(span: Column) -> Column:
-                stretch = cut(span["start"], span["end"] + 2 * F.length(margin))
-                return F.struct(span["entity"].alias("entity"), self._forms(stretch).alias("forms"))
-
-            return F.transform("mentions", around)
+        A form shares at most all of an entity's documents, so it cannot disclose the entity if it
+        is in more than `ceiling` documents. Entities of just the same texts are disclosed by the
+        same forms, so one stands for them all, and a list of addresses makes the pairs of one.
+        """
+        named = (
+            exposed.select("digest", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+            .groupBy("digest", "entity")
+            .agg(F.count("*").alias("copies"))
+        )
+        halves = (F.bit_xor(F.xxhash64(F.substring("digest", start, 8))) for start in (1, 9))
+        prior = F.col("with_entity") / max(total, 1)
+        ceiling = F.col("with_entity") * F.pow(prior, self.threshold - 1) * _SLACK
+        distinct = (
+            named.groupBy("entity")
+            .agg(F.sum("copies").alias("with_entity"), F.array(*halves).alias("digest_of_texts"))
+            .groupBy("with_entity", "digest_of_texts")
+            .agg(F.min("entity").alias("entity"))
+            .select("entity", prior.alias("prior"), ceiling.alias("ceiling"))
+        )
+        return lookup(named, distinct, ["entity"], "inner")
 
-        return (
-            texts.select("digest", "copies", F.inline(with_cutter(padded, surroundings)))
-            .select("digest", "copies", "entity", F.explode("forms").alias("form"))
-            .distinct()
+    def _pairs(self, exposed: DataFrame, entities: DataFrame, forms: DataFrame) -> DataFrame:
+        """The rows of `entities`, once for each `form` of their text that is within the ceiling."""
+        texts = exposed.groupBy("digest").agg(
+            F.first("document.text").alias("text"), F.first("mentions").alias("mentions")
+        )
+        ceilings = entities.groupBy("digest").agg(F.max("ceiling").alias("ceiling"))
+        each_form = F.explode(self._forms(F.col("text"), F.col("mentions"))).alias("form")
+        commonest = (
+            forms.where(F.octet_length("form") <= _BROADCAST_FORM_BYTES)
+            .orderBy(F.desc("with_form"), "form")
+            .limit(_BROADCAST_FORMS)
+        )
+        within = F.col("with_form") <= F.col("ceiling")
+        possible = (
+            texts.join(ceilings, "digest")
+            .select("digest", "ceiling", each_form)
+            .join(F.broadcast(commonest), "form", "left")
+            .where(F.isnull("with_form") | within)
+            .drop("with_form")
         )
+        rare = lookup(possible, forms, ["form"], "inner").where(within).drop("ceiling")
+        return lookup(rare, entities, ["digest"], "inner").where(within).drop("ceiling")
 
-    def _disclosures(
-        self, rows: DataFrame, exposed: DataFrame, contexts: DataFrame, total: int
-    ) -> DataFrame:
+    def _disclosures(self, pairs: DataFrame) -> DataFrame:
         """The `disclosure` of each supported pair; null for an entity that all documents name."""
-        pairs = (
-            contexts.groupBy("entity", "form")
+        counted = (
+            pairs.groupBy("entity", "form", "prior", "with_form")
             .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
             .where(F.col("support") >= self.min_support)
         )
-        entities = (
-            exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-            .groupBy("entity")
-            .agg((F.count("*") / max(total, 1)).alias("prior"))
-        )
-        blanked = _blanked(F.col("document.text"), F.col("mentions"))
-        whole = F.concat(F.lit(" "), blanked, F.lit(" "))
-        forms = (
-            rows.select(F.explode(self._forms(whole)).alias("form"))
-            .groupBy("form")
-            .agg(F.count("*").alias("with_form"))
-        )
         mutual_information = F.log(F.col("with_both") / F.col("with_form")) - F.log("prior")
-        counted = lookup(lookup(pairs, entities, ["entity"], "inner"), forms, ["form"], "inner")
         return counted.withColumn("disclosure", F.try_divide(mutual_information, -F.log("prior")))
 
     def _term_spans(self, text: Column, risky: Column) -> Column:
