@@ -15,7 +15,8 @@ from tests.compare import assert_matches_sql, column, run_sql, tuples
 from tillmart.models import categories, demand, queries, repeat_purchase, segments, suspicion
 from tillmart.models.metrics import metrics_spec
 from tillmart.models.queries import LAST_FOUR_WEEKS, LAST_QUARTER, YEAR_END
-from tillmart.models.recommendations import Recommender
+from tillmart.models.recommendations import TASTE_WEIGHT, Recommender
+from tillmart.models.tastes import TASTES
 from tillmart.operators.sales import unite_channels
 from tillmart.reports.sql import BUYING_HABITS
 from tillmart.schemas import OFFLINE_SALES, ONLINE_SALES, PRODUCT_HISTORY
@@ -184,6 +185,32 @@ def test_customers_get_new_products_however_many_they_own(spark, odd_tables, mon
         assert len(offers) == min(3, len(unowned)) and offers.keys() <= unowned.keys()
 
 
+def test_offers_are_the_best_scoring_of_the_whole_catalogue(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    owns = draw.random((40, 300)).argsort(axis=0) < 3
+    owns[0], owns[1] = True, np.arange(300) >= 4
+    leanings = np.vstack([draw.dirichlet([spread] * TASTES, 20) for spread in (5, 0.1)])
+    leanings[2] = 0
+    appeals = draw.dirichlet([1] * 300, TASTES).T
+    tastes = [
+        spark.createDataFrame(enumerate(values.tolist()), f"position long, {name} array<double>")
+        for name, values in (("leanings", leanings), ("appeal", appeals))
+    ]
+    monkeypatch.setattr("tillmart.models.recommendations.learn_tastes", lambda *_: tastes)
+    # Rows and columns go by their number of purchases, as the positions of the tastes do.
+    owns = owns[np.argsort(-owns.sum(axis=1))][:, np.argsort(-owns.sum(axis=0))]
+    bought = [StoreSale("T", "S1", f"C{who:02}", f"P{item:03}") for who, item in np.argwhere(owns)]
+    sales = unite_channels(frame(ONLINE_SALES, []), frame(OFFLINE_SALES, bought))
+    offers = offers_by_customer(Recommender(sales, LAST_QUARTER).by_taste())
+
+    popularity = owns.sum(axis=0) / owns.sum()
+    scores = (1 - TASTE_WEIGHT) * popularity + TASTE_WEIGHT * leanings @ appeals.T
+    for who, own in enumerate(owns):
+        best = [item for item in np.argsort(-scores[who], kind="stable") if not own[item]][:10]
+        assert list(offers[f"C{who:02}"]) == [f"P{item:03}" for item in best]
+        assert list(offers[f"C{who:02}"].values()) == pytest.approx(scores[who, best].tolist())
+
+
 def test_buyers_of_the_rarest_products_get_offers_of_their_own():
     baskets = {f"regular {n}": [f"staple {item}" for item in range(1_100)] for n in range(5)}
     for hobby in ("chess", "yarn"):
