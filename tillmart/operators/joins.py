@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.rows import union_all
+from tillmart.session import materialize_as_files, small_tasks
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
@@ -15,6 +18,9 @@ _ROW_OVERHEAD_BYTES = 48
 _FILTER_BLOCKS = 2**19
 _BITS_PER_KEY = 3
 
+# Keys are ranked by their number of rows, in so many levels for each doubling of it.
+_LEVELS_PER_DOUBLING = 16
+
 
 def lookup(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with one or a few rows per key, however hot a key is in `rows`.
@@ -37,11 +43,92 @@ def unpin(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows` are small enough to be sent to every executor."""
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    (size,) = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()
+    (size,) = rows.agg(F.sum(_row_bytes(rows))).first()
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.octet_length(text) + _ROW_OVERHEAD_BYTES
+
+
+def with_dimensions(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], gather_by: str | None = None
+) -> DataFrame:
+    """Left-join `rows` to tables with one row per key, given by key, moving as little as possible.
+
+    A dimension that fits the broadcast limit is sent to the rows. Of a larger one, the most used
+    keys are, up to that limit, and only the rows of its other keys are shuffled. Rows that are to
+    be gathered by a column get the broadcast values afterwards, so they travel without them. All
+    is shuffled in a session that has switched broadcasts off. The inputs are read several times.
+    """
+
+    def gathered(joined: DataFrame) -> DataFrame:
+        return joined.hint("rebalance", gather_by) if gather_by else joined
+
+    joined = rows
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        for key, keyed in dimensions.items():
+            joined = lookup(joined, keyed, [key])
+        return gathered(joined)
+
+    sent, rare = _divided_by_use(rows, dimensions)
+    for key, keyed in rare.items():
+        frequent = F.broadcast(sent[key].select(key))
+        keyed = keyed.withColumnsRenamed({name: f"_{name}" for name in keyed.drop(key).columns})
+        shuffled = lookup(joined.join(frequent, key, "left_anti"), keyed, [key])
+        joined = union_all(joined.join(frequent, key, "left_semi"), shuffled)
+    joined = gathered(joined)
+    for key, keyed in sent.items():
+        joined = joined.join(F.broadcast(unpin(keyed, [key])), key, "left")
+    for name in (name for key, keyed in rare.items() for name in keyed.drop(key).columns):
+        joined = joined.withColumn(name, F.coalesce(name, f"_{name}")).drop(f"_{name}")
+    return joined
+
+
+def _divided_by_use(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The part of each dimension to broadcast, and the other keys that `rows` use, if any."""
+    sized = (
+        keyed.select(F.lit(key).alias("key"), _row_bytes(keyed).alias("bytes"))
+        for key, keyed in dimensions.items()
+    )
+    sent, rare = dict(dimensions), {}
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("_level")
+    with small_tasks(rows.sparkSession):
+        sizes = dict(union_all(*sized).groupBy("key").sum("bytes").collect())
+        for key, keyed in dimensions.items():
+            if sizes.get(key, 0) <= BROADCAST_LIMIT_BYTES:
+                continue
+            uses = rows.groupBy(key).count().select(key, level)
+            used = materialize_as_files(uses.join(keyed, key, "left"))
+            levels = used.groupBy("_level").agg(F.sum(_row_bytes(keyed))).collect()
+            room = BROADCAST_LIMIT_BYTES
+            for number, size in sorted(levels, reverse=True):
+                if (room := room - size) < 0:
+                    rare[key] = used.where(F.col("_level") <= number).drop("_level")
+                    used = used.where(F.col("_level") > number)
+                    break
+            sent[key] = used.drop("_level")
+    return sent, rare
+
+
+def split_by_keys(rows: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a key listed in any of `wanted`, and the others, which have none.
+
+    Neither part is shuffled, so a change to few keys need only move the first. Null matches null.
+    """
+    marked, passes = rows, F.lit(False)
+    for number, keys in enumerate(wanted):
+        block, bits = _filter_place(rows, keys)
+        at, held = f"_block_{number}", f"_bits_{number}"
+        blocks = keys.groupBy(block.alias(at)).agg(F.bit_or(bits).alias(held))
+        marked = marked.join(F.broadcast(blocks), block == F.col(at), "left")
+        passes |= bits.bitwiseAND(F.zeroifnull(held)) == bits
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def narrowed_for(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the much larger `stored`, among them all that share a key with `batch`.
 
@@ -61,17 +148,21 @@ def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     A key sets a few bits within one block of 64. About 2% of the other rows pass a filter of three
     million keys, a fifth one of ten million, and nearly all one of fifty million.
     """
+    block, bits = _filter_place(rows, wanted)
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (block == blocks["_block"]) & (bits.bitwiseAND(blocks["_bits"]) == bits)
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
+def _filter_place(rows: DataFrame, wanted: DataFrame) -> tuple[Column, Column]:
+    """The block of the Bloom filter that a key of either table falls into, and its bits there."""
     # Equal values hash alike only in one type.
     common = rows.select(wanted.columns).union(wanted).schema
     hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     block = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % _FILTER_BLOCKS
     places = (F.pmod(F.shiftright(hashed, 6 * at), 64).cast("int") for at in range(_BITS_PER_KEY))
     singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(Column.bitwiseOR, singles)
-
-    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (block == blocks["_block"]) & (bits.bitwiseAND(blocks["_bits"]) == bits)
-    return rows.join(F.broadcast(blocks), passes, "left_semi")
+    return block, reduce(Column.bitwiseOR, singles)
 
 
 def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

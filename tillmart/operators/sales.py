@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow, day_start, local_date, months_of, wall_clock
-from tillmart.functions.money import total
-from tillmart.operators.joins import lookup, unpin
-from tillmart.operators.rows import is_among
+from tillmart.functions.money import TOTAL, total
+from tillmart.operators.joins import lookup, split_by_keys, with_dimensions
+from tillmart.operators.rows import is_among, union_all
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
 
 # The two values of `transaction_type`, and the `store_id` of every web order.
@@ -83,17 +83,25 @@ def purchases(sales: DataFrame) -> DataFrame:
     return dated(sales).where(F.col("quantity") > 0)
 
 
-def with_names(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def with_names(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, gathered: bool = False
+) -> DataFrame:
     """Add each sale's current `customer_name` and `product_name`, null where there is none."""
-    names = customers.select("customer_id", F.col("name").alias("customer_name"))
-    # The sales keep their own customer ids, so that a filter on one still reaches the scans.
-    named = sales.join(unpin(names, ["customer_id"]), "customer_id", "left")
-    return lookup(named, products.select("product_id", "product_name"), ["product_id"])
+    names = {
+        "customer_id": customers.select("customer_id", F.col("name").alias("customer_name")),
+        "product_id": products.select("product_id", "product_name"),
+    }
+    return with_dimensions(sales, names, FACT_SALES.partition_by if gathered else None)
 
 
-def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with its current names, in the columns of the fact."""
-    return with_names(sales, customers, products).select(FACT_SALES.schema.names)
+def sales_fact(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, gathered: bool = False
+) -> DataFrame:
+    """Every sale with its current names, in the columns of the fact.
+
+    A fact that is to be written is best `gathered` by date here, before names double its size.
+    """
+    return with_names(sales, customers, products, gathered).select(FACT_SALES.schema.names)
 
 
 @dataclass(frozen=True)
@@ -118,15 +126,17 @@ class FactSources:
     def sales(self) -> DataFrame:
         return unite_channels(self.online(None), self.offline(None))
 
-    def fact(self) -> DataFrame:
-        return sales_fact(self.sales(), self.customers, self.products)
+    def fact(self, gathered: bool = False) -> DataFrame:
+        return sales_fact(self.sales(), self.customers, self.products, gathered)
 
-    def fact_of_days(self, days: Collection[date | None] | None) -> DataFrame:
+    def fact_of_days(
+        self, days: Collection[date | None] | None, gathered: bool = False
+    ) -> DataFrame:
         if days is None:
-            return self.fact()
+            return self.fact(gathered)
         months = months_of(days)
         sales = sales_of_days(self.online(months), self.offline(months), days)
-        return sales_fact(sales, self.customers, self.products)
+        return sales_fact(sales, self.customers, self.products, gathered)
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,9 +149,34 @@ def daily_mart(fact: DataFrame) -> DataFrame:
 
     The fact holds an order id once per channel, and the channel is part of the grain. Counting
     rows therefore counts distinct orders, without the second shuffle of a distinct aggregate.
+
+    The grain is nearly as fine as the fact's, so adding up before the shuffle would only fill
+    memory. Shuffling by ranges of the key leaves the rows gathered by date, ready to be written,
+    and still spreads a busy date over many tasks.
     """
-    return fact.groupBy(*MART_SALES_DAILY.key).agg(
+    key = MART_SALES_DAILY.key
+    gathered = fact.select(*key, "quantity", "price").repartitionByRange(*key)
+    return gathered.groupBy(*key).agg(
         F.sum("quantity").alias("total_quantity"),
         total("price").alias("total_price_paid"),
         F.count("*").alias("total_order"),
     )
+
+
+def daily_mart_in_place(fact: DataFrame) -> DataFrame:
+    """`daily_mart` of a fact that is gathered by date already and cheap to read several times.
+
+    A sale that shares its mart row with no other becomes that row where it lies. Shuffling a hash
+    of every sale's key finds the others, and only they are shuffled whole.
+    """
+    key, spot = MART_SALES_DAILY.key, ["order_date", "key_hash"]
+    hashed = fact.withColumn("key_hash", F.hash(*key))
+    shared = hashed.groupBy(spot).count().where(F.col("count") > 1).select(spot)
+    sharing, alone = split_by_keys(hashed, shared)
+    single = alone.select(
+        *key,
+        F.col("quantity").cast("long").alias("total_quantity"),
+        F.col("price").cast(TOTAL).alias("total_price_paid"),
+        F.lit(1).cast("long").alias("total_order"),
+    )
+    return union_all(single, daily_mart(sharing))

@@ -20,7 +20,8 @@ class TableSpec:
     `partition_by` names what divides its files into folders: one of its columns, or a value
     that `derive_partition` computes from them. A `sparse` table takes a few rows out of large
     scans; they are gathered before writing, or every scan task would leave a tiny file.
-    `free_text` names the columns that people fill in, whose length nothing bounds.
+    `free_text` names the columns that people fill in, whose length nothing bounds. Within a
+    partition's files, rows that are alike in `sort_by` lie together, so that they compress well.
     """
 
     name: str
@@ -32,6 +33,7 @@ class TableSpec:
     free_text: tuple[str, ...] = ()
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -164,6 +166,7 @@ FACT_SALES = TableSpec(
     key=("transaction_type", "order_id"),
     partition_by="order_date",
     free_text=("customer_name", "product_name"),
+    sort_by=("product_id",),
 )
 
 MART_SALES_DAILY = TableSpec(
@@ -181,6 +184,7 @@ MART_SALES_DAILY = TableSpec(
     ),
     partition_by="order_date",
     free_text=("customer_name", "product_name"),
+    sort_by=("product_id",),
 )
 
 STORED_TABLES = (ONLINE_SALES, OFFLINE_SALES, CUSTOMER_HISTORY, PRODUCT_HISTORY)

@@ -8,7 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +28,17 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes a task by compressed bytes. Sorted or hashed, sales take ten times that and more.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
+}
+_SHUFFLE_PIECES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PIECES_PER_CORE = 64
+
 _fallback_users: Counter[tuple[SparkSession, str]] = Counter()
 _fallback_lock = threading.Lock()
 
@@ -111,6 +122,16 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                     spark.conf.unset(name)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, more rows make more tasks rather than larger ones.
+
+    Shuffles are cut into many pieces, which adaptive execution joins up to a fixed size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    pieces = max(shuffle_partitions(spark), _PIECES_PER_CORE * cores)
+    return fallback_settings(spark, {**_TASK_SIZES, _SHUFFLE_PIECES: str(pieces)})
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs side by side; all of them end before a failure is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:

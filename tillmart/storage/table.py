@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.schemas import TableSpec
-from tillmart.session import fallback_settings
+from tillmart.session import fallback_settings, small_tasks
 from tillmart.storage.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,6 +27,8 @@ _READABLE_FROM = "readable_from"
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
 _TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Opening files dominates a small load over many dates, so it should still use every core.
 _EVERY_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -93,27 +95,32 @@ class Table:
             Version(self, adopted=adopt and Folder(self.spark, adopt).full_path()).commit([])
         return self
 
-    def stage(self, rows: DataFrame, rows_per_file: int | None = None) -> Staged:
+    def stage(
+        self, rows: DataFrame, rows_per_file: int | None = None, gathered: bool = False
+    ) -> Staged:
         """Write `rows` where no reader sees them yet, counting them on the way.
 
         Rows are gathered by partition, and adaptive execution splits an outsized partition over
-        several tasks. A caller that gives `rows_per_file` has distributed the rows itself.
+        several tasks. A caller that has `gathered` them, or gives `rows_per_file`, has distributed
+        the rows itself.
         """
         spec, load = self.spec, f"load={uuid.uuid4()}"
         rows = spec.conform(rows)
         if spec.partition_by:
             rows = rows.withColumn(spec.partition_by, spec.partition())
-            if not rows_per_file:
+            if not (rows_per_file or gathered):
                 rows = rows.hint("rebalance", spec.partition_by)
-        elif spec.sparse:
+        elif spec.sparse and not gathered:
             rows = rows.hint("rebalance")
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
         writer = rows.write.format(spec.file_format).options(**spec.file_options)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        settings = _TIME_STATISTICS | (_EVERY_CORE if spec.partition_by else {})
-        with fallback_settings(rows.sparkSession, settings):
+        settings = _TIME_STATISTICS | _COMPACT_FILES | (_EVERY_CORE if spec.partition_by else {})
+        with fallback_settings(rows.sparkSession, settings), small_tasks(rows.sparkSession):
             writer.save(self.location(load), partitionBy=spec.partition_by)
         folders = self._folders_in(load)
         self._own_folders.update(folders)
@@ -207,6 +214,11 @@ class Version:
         written = [self.table.location(folder) for folder in self.folders]
         return [self.adopted, *written] if self.adopted else written
 
+    def loaded_bytes(self) -> int:
+        """The size of the loads that this version uses any part of, adopted files aside."""
+        loads = {self.table.location(folder.split("/")[0]) for folder in self.folders}
+        return sum(Folder(self.table.spark, load).size_in_bytes() for load in loads)
+
     def count(self) -> int:
         """The number of rows, which a version that has just been written whole knows already."""
         return self.read().count() if self.known_count is None else self.known_count
@@ -239,12 +251,13 @@ class Version:
         rows: DataFrame,
         partitions: Collection | None = None,
         rows_per_file: int | None = None,
+        gathered: bool = False,
     ) -> Version:
         """The table with the given partitions, by default all, emptied and with `rows` added.
 
         The draft can be read and audited. Nobody else sees it until it is published.
         """
-        staged = self.table.stage(rows, rows_per_file)
+        staged = self.table.stage(rows, rows_per_file, gathered)
         if partitions is None:
             whole = {"folders": staged.folders, "known_count": staged.row_count}
             return Version(self.table, self.number, notes=self.notes, **whole)
