@@ -7,7 +7,8 @@ from tests.compare import column, tuples
 from tests.written_plans import shuffles_with, written_plans
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
-from tillmart.plans import rebuilds
+from tillmart.plans import queries, rebuilds
+from tillmart.schemas import FACT_SALES
 from tillmart.sources.inputs import Inputs
 
 
@@ -48,3 +49,12 @@ def test_a_rebuild_shuffles_no_names_for_its_fact_or_its_audit(warehouse, source
     (fact,), (audit,) = plans("fact_sales"), plans("rebuild_findings")
     assert not any(shuffles_with(plan, "order_id", "customer_name") for plan in (fact, audit))
     assert tuples(mart) == tuples(daily_mart(sources.fact()))
+
+
+def test_renaming_copies_the_sales_of_other_ids(spark, warehouse, small_tables, large_fact):
+    with written_plans() as plans:
+        mart = queries.propagate_dimension_changes(spark, small_tables, warehouse.root)
+    assert not shuffles_with(plans("fact_sales")[-1], "order_id", "customer_name")
+    assert not shuffles_with(plans("renamed_sales")[-1], "order_id")
+    assert tuples(mart.drop("renamed_sales")) == tuples(daily_mart(warehouse.read(FACT_SALES)))
+    assert sum(column(mart, "renamed_sales")) == warehouse.read_by_name("renamed_sales").count()

@@ -226,7 +226,7 @@ def refresh_mart_end_to_end(
 
 def _first_mart(inputs: Inputs, warehouse: Warehouse) -> None:
     if not warehouse.table(MART_SALES_DAILY).version().number:
-        publish_mart(warehouse, publish_fact(warehouse, inputs.fact_sources().fact()).read())
+        publish_mart(warehouse, publish_fact(warehouse, inputs.fact_sources()).version)
 
 
 def erase_inactive_customers(

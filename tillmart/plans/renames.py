@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.joins import split_by_keys
 from tillmart.operators.rows import union_all
-from tillmart.operators.sales import daily_mart, sales_fact, with_names
+from tillmart.operators.sales import sales_fact, with_names
+from tillmart.plans.mart import draft_mart
 from tillmart.plans.outcome import Outcome, report
 from tillmart.schemas import CUSTOMERS, FACT_SALES, MART_SALES_DAILY, PRODUCTS, TableSpec
+from tillmart.session import materialize_as_files, small_tasks
 from tillmart.storage.warehouse import Warehouse
 
 RENAMED_SALES = TableSpec(
@@ -37,14 +40,14 @@ def propagate_names(warehouse: Warehouse) -> Outcome:
     fact = warehouse.table(FACT_SALES).version()
     customers, products = warehouse.read(CUSTOMERS), warehouse.read(PRODUCTS)
     renamed = warehouse.table(RENAMED_SALES).version()
-    renamed = renamed.draft(_renamed_sales(fact.read(), customers, products))
+    renamed = renamed.draft(_renamed_sales(fact.read(), customers, products), gathered=True)
     changes = 0
     if renamed.count():
         changes = report(warehouse, RENAMED_IDS, _renamed_ids(renamed.publish().read()))
         days = fact.table.partitions_of(renamed.read())
-        sales = fact.read(days).drop("customer_name", "product_name")
+        rows = _with_new_names(fact.read(days), renamed.read(), customers, products)
         note = {"renamed": {"version": fact.number + 1, "days": days}}
-        fact.replace_partitions(sales_fact(sales, customers, products), days, **note)
+        fact.draft(rows, days, gathered=True).publish(**note)
         _bring_mart_level(warehouse)
     return Outcome(warehouse.table(MART_SALES_DAILY).version(), changes)
 
@@ -53,8 +56,17 @@ def _bring_mart_level(warehouse: Warehouse) -> None:
     fact, mart = (warehouse.table(spec).version() for spec in (FACT_SALES, MART_SALES_DAILY))
     last = fact.notes.get("renamed")
     if last and mart.notes.get("renamed_as_of") != last["version"]:
-        rows = daily_mart(fact.read(last["days"]))
-        mart.replace_partitions(rows, last["days"], renamed_as_of=last["version"])
+        draft_mart(mart, fact, last["days"]).publish(renamed_as_of=last["version"])
+
+
+def _with_new_names(
+    stored: DataFrame, renamed: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The `stored` sales, still gathered by date. Only those of renamed ids are joined anew."""
+    ids = (renamed.where(_is_renamed(name)).select(f"{name}_id") for name in _DIMENSIONS)
+    touched, others = split_by_keys(stored, *ids)
+    sales = touched.drop("customer_name", "product_name")
+    return union_all(others, sales_fact(sales, customers, products, gathered=True))
 
 
 def _renamed_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,7 +90,14 @@ def _renamed_ids(renamed: DataFrame) -> DataFrame:
 
 def mart_with_renames(warehouse: Warehouse) -> DataFrame:
     """The mart, with each row's number of `renamed_sales` in the last run that renamed any."""
-    grain = F.struct(*MART_SALES_DAILY.key).alias("grain")
-    counts = warehouse.read(RENAMED_SALES).groupBy(grain).agg(F.count("*").alias("renamed_sales"))
-    rows = warehouse.read(MART_SALES_DAILY).select("*", grain).join(counts, "grain", "left")
-    return rows.drop("grain").fillna({"renamed_sales": 0})
+    renamed, grain = warehouse.read(RENAMED_SALES), F.struct(*MART_SALES_DAILY.key)
+    counts = renamed.groupBy(grain.alias("grain")).agg(F.count("*").alias("renamed_sales"))
+    touched, others = split_by_keys(
+        warehouse.read(MART_SALES_DAILY),
+        renamed.where(_is_renamed("customer")).select("customer_name"),
+        renamed.where(_is_renamed("product")).select("product_id"),
+    )
+    with small_tasks(warehouse.spark):
+        counted = touched.join(counts, grain == F.col("grain"), "left").drop("grain")
+        counted = materialize_as_files(counted)
+    return union_all(counted, others).fillna({"renamed_sales": 0})
