@@ -4,12 +4,13 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import column, tuples
-from tests.written_plans import shuffles_with, written_plans
+from tests.written_plans import fewest_pieces, shuffles_with, written_plans
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
 from tillmart.plans import queries, rebuilds
 from tillmart.schemas import FACT_SALES
 from tillmart.sources.inputs import Inputs
+from tillmart.streaming.queries import stream_mart_daily
 
 
 @pytest.fixture
@@ -58,3 +59,9 @@ def test_renaming_copies_the_sales_of_other_ids(spark, warehouse, small_tables,
     assert not shuffles_with(plans("renamed_sales")[-1], "order_id")
     assert tuples(mart.drop("renamed_sales")) == tuples(daily_mart(warehouse.read(FACT_SALES)))
     assert sum(column(mart, "renamed_sales")) == warehouse.read_by_name("renamed_sales").count()
+
+
+def test_a_streamed_batch_is_added_up_in_small_pieces(spark, odd_tables):
+    with written_plans() as plans:
+        stream_mart_daily(spark, odd_tables)
+    assert min(map(fewest_pieces, plans())) >= 64

@@ -15,7 +15,7 @@ from tillmart.functions.money import total
 from tillmart.operators.rows import labels_where, none_null
 from tillmart.operators.sales import daily_mart, dated, sales_fact
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
-from tillmart.session import materialize, materialize_as_files
+from tillmart.session import materialize, materialize_as_files, small_tasks
 from tillmart.storage.merge import append_new
 from tillmart.storage.warehouse import Warehouse
 from tillmart.streaming.runner import MicroBatch, StreamJob
@@ -88,7 +88,8 @@ def release_parked(warehouse: Warehouse, customers: DataFrame, products: DataFra
 
 def feed_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Add each batch's totals to the mart, rewriting only the dates that the batch touches."""
-    customers, products = map(materialize_as_files, (customers, products))
+    with small_tasks(sales.sparkSession):
+        customers, products = map(materialize_as_files, (customers, products))
 
     def process(batch: MicroBatch) -> None:
         additions = daily_mart(sales_fact(batch.rows, customers, products))
