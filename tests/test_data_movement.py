@@ -8,7 +8,7 @@ from tests.written_plans import fewest_pieces, shuffles_with, written_plans
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
 from tillmart.plans import queries, rebuilds
-from tillmart.schemas import FACT_SALES
+from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
 from tillmart.sources.inputs import Inputs
 from tillmart.streaming.queries import stream_mart_daily
 
@@ -65,3 +65,12 @@ def test_a_streamed_batch_is_added_up_in_small_pieces(spark, odd_tables):
     with written_plans() as plans:
         stream_mart_daily(spark, odd_tables)
     assert min(map(fewest_pieces, plans())) >= 64
+
+
+def test_erasing_copies_the_sales_of_active_customers(spark, warehouse, small_tables, large_fact):
+    with written_plans() as plans:
+        queries.erase_inactive_customers(spark, small_tables, warehouse.root)
+    _, rewritten = plans("fact_sales")
+    assert "Union" in rewritten and fewest_pieces(rewritten) >= 64
+    mart = daily_mart(warehouse.read(FACT_SALES))
+    assert tuples(warehouse.read(MART_SALES_DAILY)) == tuples(mart)

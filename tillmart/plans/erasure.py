@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.clock import business_time
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, split_by_keys
 from tillmart.operators.rows import union_all
-from tillmart.operators.sales import daily_mart
+from tillmart.plans.mart import draft_mart
 from tillmart.plans.progress import published_sources
 from tillmart.schemas import CUSTOMER_HISTORY, CUSTOMERS, FACT_SALES, MART_SALES_DAILY, TableSpec
-from tillmart.session import materialize_as_files
+from tillmart.session import materialize_as_files, small_tasks
 from tillmart.storage.merge import append_new, require_same_rows
 from tillmart.storage.table import Version
 from tillmart.storage.warehouse import Warehouse
@@ -47,7 +47,8 @@ def erase_inactive(warehouse: Warehouse, limit: datetime) -> list[str]:
     wrote them. Those from other runs are not touched: they are returned, for their owner to remove.
     """
     history, sales = warehouse.read(CUSTOMER_HISTORY), published_sources(warehouse).sales()
-    inactive = materialize_as_files(inactive_customers(history, sales, limit))
+    with small_tasks(warehouse.spark):
+        inactive = materialize_as_files(inactive_customers(history, sales, limit))
     append_new(warehouse.table(ERASED_CUSTOMERS).version(), inactive)
 
     for spec in (CUSTOMER_HISTORY, CUSTOMERS):
@@ -74,10 +75,15 @@ def _erased(rows: DataFrame, inactive: DataFrame, *personal: str) -> DataFrame:
 
 
 def _erase_from_fact(fact: Version, inactive: DataFrame) -> Version:
-    changed = _erased(fact.read(), inactive, "customer_name").where("changed")
+    """Only the sales that may be an inactive customer's are shuffled; the others are copied."""
+    suspects, _ = split_by_keys(fact.read(), inactive)
+    changed = _erased(suspects, inactive, "customer_name").where("changed")
     if not (days := fact.table.partitions_of(changed)):
         return fact
-    draft = fact.draft(_erased(fact.read(days), inactive, "customer_name"), days)
+    suspects, others = split_by_keys(fact.read(days), inactive)
+    erased = _erased(suspects, inactive, "customer_name").select(others.columns)
+    rows = union_all(others, erased.hint("rebalance", "order_date"))
+    draft = fact.draft(rows, days, gathered=True)
     _require_same_totals(fact.read(days), draft.read(days), F.lit(1), "quantity", "price")
     return draft.publish_alone(erased_in=fact.number + 1)
 
@@ -87,7 +93,7 @@ def _erase_from_mart(mart: Version, fact: Version) -> None:
     if not mart.has_files or mart.notes.get("erased_in") == erased_in:
         return
     days = fact.table.partitions_of(fact.read().where(F.col("customer_name") == ERASED))
-    draft = mart.draft(daily_mart(fact.read(days)), days)
+    draft = draft_mart(mart, fact, days)
     measures = ("total_order", "total_quantity", "total_price_paid")
     _require_same_totals(mart.read(), draft.read(), *measures)
     draft.publish_alone(erased_in=erased_in)
