@@ -3,11 +3,13 @@
 import pytest
 
 from tests.builders import frame
-from tests.compare import column, tuples
-from tests.written_plans import fewest_pieces, shuffles_with, written_plans
+from tests.compare import assert_matches_sql, column, tuples
+from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written_plans
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
 from tillmart.plans import queries, rebuilds
+from tillmart.reports.queries import fact_sales_as_of
+from tillmart.reports.sql import FACT_SALES_AS_OF
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
 from tillmart.sources.inputs import Inputs
 from tillmart.streaming.queries import stream_mart_daily
@@ -74,3 +76,10 @@ def test_erasing_copies_the_sales_of_active_customers(spark, warehouse, small_ta
     assert "Union" in rewritten and fewest_pieces(rewritten) >= 64
     mart = daily_mart(warehouse.read(FACT_SALES))
     assert tuples(warehouse.read(MART_SALES_DAILY)) == tuples(mart)
+
+
+def test_sales_meet_large_histories_without_being_sorted(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.as_of._SMALL_HISTORY", 0)
+    fact = fact_sales_as_of(spark, odd_tables)
+    assert plan_text(fact).count(") ShuffledHashJoin") == 2
+    assert_matches_sql(fact, odd_tables, FACT_SALES_AS_OF)

@@ -21,6 +21,9 @@ from tillmart.session import materialize
 
 FEW_VERSIONS = 128
 
+# The periods of so many versions take about the 10 MB that Spark broadcasts by default.
+_SMALL_HISTORY = 50_000
+
 # Stand-ins for a missing start and a missing end.
 _DAWN = "-99999-01-01"
 _DOOMSDAY = "+99999-01-01"
@@ -51,10 +54,13 @@ class VersionsInForce:
             F.struct(*VERSION_ORDER, *values).alias("version"),
         ).where(F.col("since") < F.col("until"))
 
-        busy = spans.groupBy("owner").count().where(F.col("count") > few_versions)
-        if busy.isEmpty():
+        counts = spans.groupBy("owner").count()
+        versions, most = counts.agg(F.sum("count"), F.max("count")).first()
+        self.is_large = (versions or 0) > _SMALL_HISTORY
+        if (most or 0) <= few_versions:
             self.periods = _periods_of_few(spans)
             return
+        busy = counts.where(F.col("count") > few_versions)
         busy = materialize(busy.select("owner", F.lit(True).alias("is_busy")))
         if fits_broadcast(busy):
             busy = F.broadcast(busy)
@@ -76,6 +82,9 @@ class VersionsInForce:
             events, is_busy = lookup(events, self.busy_keys, [self.key]), F.col("is_busy")
             covers = period.moment.eqNullSafe(F.when(is_busy, moment)) & (is_busy | covers)
         periods = self.periods.select(F.struct("*").alias("period"))
+        if self.is_large:
+            # Events stream past their task's periods. A merge join would sort and spill them all.
+            periods = periods.hint("shuffle_hash")
         joined = unpin(events, [self.key]).join(
             periods, (period.owner == F.col(self.key)) & covers, "left"
         )
