@@ -8,6 +8,7 @@ from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
 from tillmart.plans import queries, rebuilds
+from tillmart.plans.mart import refresh_mart
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
@@ -83,3 +84,9 @@ def test_sales_meet_large_histories_without_being_sorted(spark, odd_tables, monk
     fact = fact_sales_as_of(spark, odd_tables)
     assert plan_text(fact).count(") ShuffledHashJoin") == 2
     assert_matches_sql(fact, odd_tables, FACT_SALES_AS_OF)
+
+
+def test_a_mart_refresh_shuffles_its_sales_once(warehouse, sources):
+    with written_plans() as plans:
+        refresh_mart(warehouse, sources)
+    assert [shuffles_with(plan, "store_id") for plan in plans("mart_sales_daily")] == [1]
