@@ -7,7 +7,7 @@ from tests.compare import assert_matches_sql, column, tuples
 from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written_plans
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart
-from tillmart.plans import queries, rebuilds
+from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.mart import refresh_mart
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
@@ -90,3 +90,10 @@ def test_a_mart_refresh_shuffles_its_sales_once(warehouse, sources):
     with written_plans() as plans:
         refresh_mart(warehouse, sources)
     assert [shuffles_with(plan, "store_id") for plan in plans("mart_sales_daily")] == [1]
+
+
+def test_a_full_refresh_adds_the_names_after_gathering_the_fact(spark, odd_tables, large_fact):
+    with written_plans() as plans:
+        mart = queries.refresh_mart_end_to_end(spark, odd_tables)
+    assert [shuffles_with(plan, "order_id", "product_name") for plan in plans("fact_sales")] == [0]
+    assert_matches_sql(mart, odd_tables, sql.REFRESH_MART_END_TO_END)

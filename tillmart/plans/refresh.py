@@ -119,12 +119,13 @@ def refresh_all(
         partial(sales, OFFLINE_FEED),
     )
     sources = published_sources(warehouse)
-    once(FACT_SALES, lambda: publish_fact(warehouse, sources.fact(), strict))
+    once(FACT_SALES, lambda: publish_fact(warehouse, sources, strict))
 
-    fact = warehouse.read(FACT_SALES)
+    stored = warehouse.table(FACT_SALES).version()
+    fact = stored.read()
     run_together(
         spark,
-        partial(once, MART_SALES_DAILY, lambda: publish_mart(warehouse, fact, strict)),
+        partial(once, MART_SALES_DAILY, lambda: publish_mart(warehouse, stored, strict)),
         partial(standing_report, MONTHLY_REVENUE, monthly_revenue(fact)),
         partial(standing_report, TOP_CATEGORIES, top_categories(fact, sources.products)),
         partial(standing_report, SPEND_TIERS, new_customer_spend_tiers(fact)),
