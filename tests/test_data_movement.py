@@ -1,17 +1,21 @@
 """Large jobs shuffle sales seldom, narrow and in small pieces, and still give the same rows."""
 
+from datetime import date
+
 import pytest
 
-from tests.builders import frame
+from tests.builders import StoreSale, frame
 from tests.compare import assert_matches_sql, column, tuples
 from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written_plans
+from tillmart.models.recommendations import Recommender
+from tillmart.models.tastes import learn_tastes
 from tillmart.operators import joins
-from tillmart.operators.sales import daily_mart
+from tillmart.operators.sales import daily_mart, unite_channels
 from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.mart import refresh_mart
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
-from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
+from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES
 from tillmart.sources.inputs import Inputs
 from tillmart.streaming.queries import stream_mart_daily
 
@@ -97,3 +101,34 @@ def test_a_full_refresh_adds_the_names_after_gathering_the_fact(spark, odd_table
         mart = queries.refresh_mart_end_to_end(spark, odd_tables)
     assert [shuffles_with(plan, "order_id", "product_name") for plan in plans("fact_sales")] == [0]
     assert_matches_sql(mart, odd_tables, sql.REFRESH_MART_END_TO_END)
+
+
+def test_only_customers_whom_the_leading_products_do_not_settle_are_searched(monkeypatch):
+    monkeypatch.setattr("tillmart.models.recommendations._HEAD_DEPTH", 4)
+    baskets = {f"C{who:02}": range(1 + 40 // (1 + who)) for who in range(60)}
+    bought = [StoreSale("T", "S1", who, f"P{n:02}") for who, own in baskets.items() for n in own]
+    sales = unite_channels(frame(ONLINE_SALES, []), frame(OFFLINE_SALES, bought))
+    search, searched, tastes = Recommender._first_unowned, set(), []
+
+    def watched(recommender, followed, *rest):
+        searched.update(column(followed, "customer_id"))
+        return search(recommender, followed, *rest)
+
+    monkeypatch.setattr(Recommender, "_first_unowned", watched)
+    monkeypatch.setattr("tillmart.models.recommendations._BLOCK_POSITIONS", 2)
+
+    def learned_once(*arguments):
+        # Two fits differ in their last digits, so both searches get the same one.
+        tastes[:] = tastes or learn_tastes(*arguments)
+        return tastes
+
+    monkeypatch.setattr("tillmart.models.recommendations.learn_tastes", learned_once)
+    recommender = Recommender(sales, date(2025, 1, 1), 2)
+    offers = tuples(recommender.by_taste()), tuples(recommender.by_popularity())
+    assert "C01" in searched and "C59" not in searched
+
+    def search_all(recommender, customers, head, search):
+        return search(customers, recommender.owned)
+
+    monkeypatch.setattr(Recommender, "_head_first", search_all)
+    assert offers == (tuples(recommender.by_taste()), tuples(recommender.by_popularity()))
