@@ -13,6 +13,7 @@ from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart, unite_channels
 from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.mart import refresh_mart
+from tillmart.quality.queries import check_mart_key
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES
@@ -132,3 +133,9 @@ def test_only_customers_whom_the_leading_products_do_not_settle_are_searched(mon
 
     monkeypatch.setattr(Recommender, "_head_first", search_all)
     assert offers == (tuples(recommender.by_taste()), tuples(recommender.by_popularity()))
+
+
+def test_the_mart_key_is_checked_in_small_pieces(spark, odd_tables):
+    with written_plans() as plans:
+        check_mart_key(spark, odd_tables)
+    assert min(map(fewest_pieces, plans())) >= 64

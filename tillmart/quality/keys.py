@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillmart.functions.money import total
 from tillmart.functions.text import fold
 from tillmart.operators.history import open_versions
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, with_dimensions
 from tillmart.operators.rows import union_all
+from tillmart.session import materialize_as_files, small_tasks
 
 
 def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
@@ -34,15 +35,21 @@ def primary_key_breaches(
 
 def mart_key_breaches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Where date and product fail as a key of the mart, whose grain is finer than that."""
-    mart_row = F.struct("name", "transaction_type", "store_id")
+    mart_row = ["order_date", "product_id", "name", "transaction_type", "store_id"]
     problem = F.when(F.isnull("order_date"), "null_date").when(F.col("mart_rows") > 1, "duplicate")
-    return (
-        lookup(sales, customers.select("customer_id", "name"), ["customer_id"])
+    # Few sales share a mart row, so thinning them out before the shuffle would only fill memory.
+    breaches = (
+        with_dimensions(sales, {"customer_id": customers.select("customer_id", "name")})
+        .select(mart_row)
+        .repartition(*mart_row)
+        .distinct()
         .groupBy("order_date", "product_id")
-        .agg(F.count_distinct(mart_row).alias("mart_rows"))
+        .agg(F.count("*").alias("mart_rows"))
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
     )
+    with small_tasks(sales.sparkSession):
+        return materialize_as_files(breaches)
 
 
 def orphan_keys(sales: DataFrame, history: DataFrame, dimension: str) -> DataFrame:
