@@ -139,3 +139,11 @@ def test_the_mart_key_is_checked_in_small_pieces(spark, odd_tables):
     with written_plans() as plans:
         check_mart_key(spark, odd_tables)
     assert min(map(fewest_pieces, plans())) >= 64
+
+
+def test_a_mart_of_large_dimensions_is_added_up_in_small_pieces(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 200)
+    with written_plans() as plans:
+        mart = queries.load_mart_sales_daily(spark, odd_tables)
+    assert min(map(fewest_pieces, plans("mart_sales_daily"))) >= 64
+    assert_matches_sql(mart, odd_tables, sql.LOAD_MART_SALES_DAILY)

@@ -147,7 +147,7 @@ def _backfill_fact(warehouse: Warehouse, options: Namespace) -> None:
 
 def _load_mart(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the daily mart from the sales fact."""
-    mart.publish_mart(warehouse, warehouse.read(FACT_SALES), options.strict)
+    mart.publish_mart(warehouse, warehouse.table(FACT_SALES).version(), options.strict)
 
 
 def _backfill_mart(warehouse: Warehouse, options: Namespace) -> None:
