@@ -147,3 +147,11 @@ def test_a_mart_of_large_dimensions_is_added_up_in_small_pieces(spark, odd_table
         mart = queries.load_mart_sales_daily(spark, odd_tables)
     assert min(map(fewest_pieces, plans("mart_sales_daily"))) >= 64
     assert_matches_sql(mart, odd_tables, sql.LOAD_MART_SALES_DAILY)
+
+
+def test_a_fact_load_shuffles_its_sales_once_and_without_names(spark, odd_tables):
+    with written_plans() as plans:
+        queries.load_fact_sales(spark, odd_tables)
+    (plan,) = plans("fact_sales")
+    assert shuffles_with(plan, "order_id") == 1
+    assert not shuffles_with(plan, "order_id", "customer_name")

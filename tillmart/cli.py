@@ -136,7 +136,7 @@ def _load_products(warehouse: Warehouse, options: Namespace) -> None:
 
 def _load_fact(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the sales fact from both channels."""
-    fact.publish_fact(warehouse, published_sources(warehouse).fact(), options.strict)
+    fact.publish_fact(warehouse, published_sources(warehouse), options.strict)
 
 
 def _backfill_fact(warehouse: Warehouse, options: Namespace) -> None:

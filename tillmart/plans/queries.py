@@ -200,8 +200,8 @@ def load_fact_sales(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The sales fact: both channels with current customer and product names."""
-    fact = Inputs(spark, folder).fact_sources().fact()
-    return publish_fact(Warehouse.at(spark, output), fact, strict).read()
+    sources = Inputs(spark, folder).fact_sources()
+    return publish_fact(Warehouse.at(spark, output), sources, strict).read()
 
 
 def load_mart_sales_daily(
