@@ -12,6 +12,7 @@ from tillmart.models.tastes import learn_tastes
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart, unite_channels
 from tillmart.plans import queries, rebuilds, sql
+from tillmart.plans.fact import backfill_fact
 from tillmart.plans.mart import refresh_mart
 from tillmart.quality.queries import check_mart_key
 from tillmart.reports.queries import fact_sales_as_of
@@ -155,3 +156,11 @@ def test_a_fact_load_shuffles_its_sales_once_and_without_names(spark, odd_tables
     (plan,) = plans("fact_sales")
     assert shuffles_with(plan, "order_id") == 1
     assert not shuffles_with(plan, "order_id", "customer_name")
+
+
+def test_a_backfill_shuffles_its_sales_and_its_order_ids_once_each(warehouse, sources):
+    with written_plans() as plans:
+        backfill_fact(warehouse, sources, date(2024, 1, 1), date(2024, 12, 31))
+    (fact,), (audit,) = plans("fact_sales"), plans("fact_sales_findings")
+    assert (shuffles_with(fact, "order_id"), shuffles_with(audit, "order_id")) == (1, 1)
+    assert not shuffles_with(fact, "order_id", "customer_name")
