@@ -15,6 +15,7 @@ from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.fact import backfill_fact
 from tillmart.plans.mart import refresh_mart
 from tillmart.quality.queries import check_mart_key
+from tillmart.quality.sales import control_totals
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES
@@ -164,3 +165,11 @@ def test_a_backfill_shuffles_its_sales_and_its_order_ids_once_each(warehouse, so
     (fact,), (audit,) = plans("fact_sales"), plans("fact_sales_findings")
     assert (shuffles_with(fact, "order_id"), shuffles_with(audit, "order_id")) == (1, 1)
     assert not shuffles_with(fact, "order_id", "customer_name")
+
+
+def test_control_totals_are_added_up_in_small_pieces(sources):
+    fact = sources.fact()
+    with written_plans() as plans:
+        totals = control_totals(sources.sales(), fact, daily_mart(fact))
+    assert min(map(fewest_pieces, plans())) >= 64
+    assert set(column(totals, "mart_agrees")) == {True}

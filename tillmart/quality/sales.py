@@ -14,6 +14,7 @@ from tillmart.operators.as_of import VersionsInForce
 from tillmart.operators.joins import lookup
 from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.rows import literal_rows, union_all
+from tillmart.session import materialize_as_files, small_tasks
 
 
 def price_differences(sales: DataFrame, product_history: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def control_totals(sales: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFr
         layer("fact", fact, F.lit(1), "quantity", "price"),
         layer("mart", mart, "total_order", "total_quantity", "total_price_paid"),
     )
-    return (
+    totals = (
         layers.groupBy("order_date", "transaction_type")
         .agg(*map(totals_of, ("stored", "fact", "mart")))
         .select(
@@ -66,6 +67,8 @@ def control_totals(sales: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFr
             (F.col("mart") == F.col("stored")).alias("mart_agrees"),
         )
     )
+    with small_tasks(sales.sparkSession):
+        return materialize_as_files(totals)
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
