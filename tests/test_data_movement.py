@@ -7,6 +7,7 @@ import pytest
 from tests.builders import StoreSale, frame
 from tests.compare import assert_matches_sql, column, tuples
 from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written_plans
+from tillmart.models.queries import score_suspicious_sales
 from tillmart.models.recommendations import Recommender
 from tillmart.models.tastes import learn_tastes
 from tillmart.operators import joins
@@ -173,3 +174,9 @@ def test_control_totals_are_added_up_in_small_pieces(sources):
         totals = control_totals(sources.sales(), fact, daily_mart(fact))
     assert min(map(fewest_pieces, plans())) >= 64
     assert set(column(totals, "mart_agrees")) == {True}
+
+
+def test_scored_sales_get_their_ranks_without_being_sorted(spark, odd_tables, sources):
+    scored = score_suspicious_sales(spark, odd_tables)
+    assert "SortMergeJoin" not in plan_text(scored)
+    assert column(scored, "order_id") == column(sources.sales(), "order_id")

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.as_of import VersionsInForce
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, with_dimensions
 from tillmart.operators.ordered import GroupOrder
 from tillmart.operators.rows import union_all
-from tillmart.session import materialize
+from tillmart.session import materialize, materialize_as_files, small_tasks
 
 # For each departure, the log factor that is unremarkable even if no sale ever goes that far.
 _LEAST_SPREAD = {"unit_price": 0.02, "amount_bought": 0.25, "customer_spend": 0.5}
@@ -80,11 +80,15 @@ def describe_sales(sales: DataFrame, product_history: DataFrame) -> DataFrame:
     )
     customers = sales.groupBy("customer_id").agg(median(log_amount).alias("usual_spend"))
 
+    usual = {
+        "customer_id": materialize_as_files(customers),
+        "product_id": materialize_as_files(products.join(statuses, "product_id", "left")),
+    }
+    with small_tasks(sales.sparkSession):
+        known = with_dimensions(materialize(_with_kind(sales)), usual)
     prices = VersionsInForce(sales, product_history, "product_id", "sold_local", ["price"])
-    priced = prices.attach(materialize(_with_kind(sales)), "listed")
-    known = lookup(priced, products.join(statuses, "product_id", "left"), ["product_id"])
     due = F.coalesce(F.ln("listed.price"), "usual_price")
-    return lookup(known, customers, ["customer_id"]).select(
+    return prices.attach(known, "listed").select(
         *_SALE,
         (log_amount - log_units - due).alias("unit_price"),
         (log_units - F.col("usual_units")).alias("amount_bought"),
@@ -116,7 +120,9 @@ def score_sales(sales: DataFrame, product_history: DataFrame) -> DataFrame:
 
     A wholly ordinary sale scores 0, and equal scores share a rank.
     """
-    described = materialize(describe_sales(sales, product_history))
+    described = describe_sales(sales, product_history)
+    with small_tasks(sales.sparkSession):
+        described = materialize(described)
     scores = _trait_scores(described)
     reasons = (F.struct(scores[t].alias("score"), F.lit(t).alias("trait")) for t in TRAITS)
     suspicion = F.col("suspicion")
@@ -126,6 +132,7 @@ def score_sales(sales: DataFrame, product_history: DataFrame) -> DataFrame:
     levels = materialize(scored.groupBy(suspicion).count().withColumn("highest_first", -suspicion))
     order = GroupOrder.of(levels, [], ["highest_first"])
     ranks = order.with_totals_before(levels, above=F.col("count"))
-    return lookup(scored, ranks, ["suspicion"]).select(
+    # A merge join would sort, and spill, all sales once more.
+    return lookup(scored, ranks.hint("shuffle_hash"), ["suspicion"]).select(
         *_SALE, suspicion, (F.col("above") + 1).alias("suspicion_rank"), "main_reason"
     )
