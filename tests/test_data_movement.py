@@ -13,6 +13,7 @@ from tillmart.models.tastes import learn_tastes
 from tillmart.operators import joins
 from tillmart.operators.sales import daily_mart, unite_channels
 from tillmart.plans import queries, rebuilds, sql
+from tillmart.plans.adoption import adopt_tables
 from tillmart.plans.fact import backfill_fact
 from tillmart.plans.mart import refresh_mart
 from tillmart.quality.queries import check_mart_key
@@ -180,3 +181,9 @@ def test_scored_sales_get_their_ranks_without_being_sorted(spark, odd_tables, so
     scored = score_suspicious_sales(spark, odd_tables)
     assert "SortMergeJoin" not in plan_text(scored)
     assert column(scored, "order_id") == column(sources.sales(), "order_id")
+
+
+def test_the_keys_of_an_adopted_table_are_counted_in_small_pieces(spark, warehouse, odd_tables):
+    with written_plans() as plans:
+        adopt_tables(warehouse, {ONLINE_SALES: Inputs(spark, odd_tables).path(ONLINE_SALES)})
+    assert min(map(fewest_pieces, plans("adoption_findings"))) >= 64
