@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import StoreSale, frame
 from tests.compare import assert_matches_sql, column, tuples
@@ -10,7 +11,7 @@ from tests.written_plans import fewest_pieces, plan_text, shuffles_with, written
 from tillmart.models.queries import score_suspicious_sales
 from tillmart.models.recommendations import Recommender
 from tillmart.models.tastes import learn_tastes
-from tillmart.operators import joins
+from tillmart.operators import gathering, joins
 from tillmart.operators.sales import daily_mart, unite_channels
 from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.adoption import adopt_tables
@@ -35,6 +36,12 @@ def large_fact(monkeypatch):
     monkeypatch.setattr("tillmart.plans.mart._SMALL_FACT_BYTES", 0)
 
 
+@pytest.fixture
+def many_sales(spark, sources, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", max(1, sources.sales().count() // tasks))
+
+
 @pytest.mark.parametrize(("limit", "sent"), [(0, []), (110, ["hot", "unknown"]), (300, None)])
 def test_a_large_dimension_broadcasts_only_its_most_used_keys(monkeypatch, limit, sent):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
@@ -187,3 +194,31 @@ def test_the_keys_of_an_adopted_table_are_counted_in_small_pieces(spark, warehou
     with written_plans() as plans:
         adopt_tables(warehouse, {ONLINE_SALES: Inputs(spark, odd_tables).path(ONLINE_SALES)})
     assert min(map(fewest_pieces, plans("adoption_findings"))) >= 64
+
+
+def test_a_gathering_keeps_every_row_and_spreads_a_busy_date(spark, monkeypatch):
+    for name, size in {"ROWS_PER_TASK": 500, "_ROWS_PER_PACK": 64, "_BUFFER_BYTES": 1}.items():
+        monkeypatch.setattr(gathering, name, size)
+    rows = spark.range(1000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "IF(id % 2 = 0, NULL, date_from_unix_date(int(id % 7 - 2) * 1000000)) AS day",
+        "string(id DIV 4) AS item",
+        "elt(int(id % 3) + 1, '', NULL, 'é') AS note",
+        "CAST(id % 2 * -9999999999999999.99 AS decimal(18,2)) AS price",
+    )
+    gathered = gathering.Gathering.of(rows, "day", ["item"]).gather(rows).checkpoint()
+    as_text = [F.col(name).cast("string") for name in rows.columns]
+    assert tuples(gathered.select(as_text)) == tuples(rows.select(as_text))
+    assert max(column(gathered.groupBy(F.spark_partition_id()).count(), "count")) < 700
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, 200])
+def test_a_large_mart_refresh_shuffles_its_sales_packed(
+    warehouse, sources, many_sales, monkeypatch, limit
+):
+    expected = tuples(daily_mart(sources.fact()))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    with written_plans() as plans:
+        mart = refresh_mart(warehouse, sources).read()
+    (plan,) = plans("mart_sales_daily")
+    assert (shuffles_with(plan, "pack"), shuffles_with(plan, "store_id", "product_name")) == (1, 0)
+    assert tuples(mart) == expected

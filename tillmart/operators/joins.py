@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.gathering import Gathering
 from tillmart.operators.rows import union_all
 from tillmart.session import materialize_as_files, small_tasks
 
@@ -53,17 +54,20 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def with_dimensions(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], gather_by: str | None = None
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], gather_by: str | Gathering | None = None
 ) -> DataFrame:
     """Left-join `rows` to tables with one row per key, given by key, moving as little as possible.
 
     A dimension that fits the broadcast limit is sent to the rows. Of a larger one, the most used
     keys are, up to that limit, and only the rows of its other keys are shuffled. Rows that are to
-    be gathered by a column get the broadcast values afterwards, so they travel without them. All
-    is shuffled in a session that has switched broadcasts off. The inputs are read several times.
+    be gathered, by a column or a `Gathering`, get the broadcast values afterwards, so they travel
+    without them. All is shuffled in a session that has switched broadcasts off. The inputs are
+    read several times.
     """
 
     def gathered(joined: DataFrame) -> DataFrame:
+        if isinstance(gather_by, Gathering):
+            return gather_by.gather(joined)
         return joined.hint("rebalance", gather_by) if gather_by else joined
 
     joined = rows

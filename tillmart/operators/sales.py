@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.clock import LoadWindow, day_start, local_date, months_of, wall_clock
 from tillmart.functions.money import TOTAL, total
+from tillmart.operators.gathering import TASK, Gathering
 from tillmart.operators.joins import lookup, split_by_keys, with_dimensions
 from tillmart.operators.rows import is_among, union_all
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY
@@ -84,14 +85,17 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 
 def with_names(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, gathered: bool = False
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    gather_by: str | Gathering | None = None,
 ) -> DataFrame:
     """Add each sale's current `customer_name` and `product_name`, null where there is none."""
     names = {
         "customer_id": customers.select("customer_id", F.col("name").alias("customer_name")),
         "product_id": products.select("product_id", "product_name"),
     }
-    return with_dimensions(sales, names, FACT_SALES.partition_by if gathered else None)
+    return with_dimensions(sales, names, gather_by)
 
 
 def sales_fact(
@@ -101,7 +105,8 @@ def sales_fact(
 
     A fact that is to be written is best `gathered` by date here, before names double its size.
     """
-    return with_names(sales, customers, products, gathered).select(FACT_SALES.schema.names)
+    gather_by = FACT_SALES.partition_by if gathered else None
+    return with_names(sales, customers, products, gather_by).select(FACT_SALES.schema.names)
 
 
 @dataclass(frozen=True)
@@ -132,11 +137,16 @@ class FactSources:
     def fact_of_days(
         self, days: Collection[date | None] | None, gathered: bool = False
     ) -> DataFrame:
+        return sales_fact(self._sales_of_days(days), self.customers, self.products, gathered)
+
+    def mart_of_days(self, days: Collection[date | None] | None) -> DataFrame:
+        return sales_mart(self._sales_of_days(days), self.customers, self.products)
+
+    def _sales_of_days(self, days: Collection[date | None] | None) -> DataFrame:
         if days is None:
-            return self.fact(gathered)
+            return self.sales()
         months = months_of(days)
-        sales = sales_of_days(self.online(months), self.offline(months), days)
-        return sales_fact(sales, self.customers, self.products, gathered)
+        return sales_of_days(self.online(months), self.offline(months), days)
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -155,8 +165,25 @@ def daily_mart(fact: DataFrame) -> DataFrame:
     and still spreads a busy date over many tasks.
     """
     key = MART_SALES_DAILY.key
-    gathered = fact.select(*key, "quantity", "price").repartitionByRange(*key)
-    return gathered.groupBy(*key).agg(
+    return _added_up(fact.select(*key, "quantity", "price").repartitionByRange(*key), *key)
+
+
+def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """`daily_mart` of the fact of `sales`, which are read several times.
+
+    Many sales are gathered by the part of the grain that needs no name. They travel packed and
+    are then named and added up where they lie.
+    """
+    spread_by = ["product_id", "transaction_type", "store_id"]
+    narrow = sales.select("order_date", *spread_by, "customer_id", "quantity", "price")
+    if not (gathering := Gathering.of(narrow, "order_date", spread_by)):
+        return daily_mart(sales_fact(sales, customers, products))
+    named = with_names(narrow, customers, products, gathering)
+    return _added_up(named, TASK, *MART_SALES_DAILY.key).drop(TASK)
+
+
+def _added_up(fact: DataFrame, *key: str) -> DataFrame:
+    return fact.groupBy(*key).agg(
         F.sum("quantity").alias("total_quantity"),
         total("price").alias("total_price_paid"),
         F.count("*").alias("total_order"),

@@ -208,8 +208,8 @@ def load_mart_sales_daily(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The daily mart: units, amount and orders per day, product, customer, channel and store."""
-    fact = Inputs(spark, folder).fact_sources().fact()
-    return publish_mart(Warehouse.at(spark, output), fact, strict).read()
+    sources = Inputs(spark, folder).fact_sources()
+    return publish_mart(Warehouse.at(spark, output), sources, strict).read()
 
 
 def refresh_mart_end_to_end(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.clock import local_date, month_start
 from tillmart.functions.money import total
 from tillmart.operators.rows import labels_where, none_null
-from tillmart.operators.sales import daily_mart, dated, sales_fact
+from tillmart.operators.sales import dated, sales_fact, sales_mart
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, TableSpec
 from tillmart.session import materialize, materialize_as_files, small_tasks
 from tillmart.storage.merge import append_new
@@ -92,7 +92,7 @@ def feed_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> St
         customers, products = map(materialize_as_files, (customers, products))
 
     def process(batch: MicroBatch) -> None:
-        additions = daily_mart(sales_fact(batch.rows, customers, products))
+        additions = sales_mart(batch.rows, customers, products)
         batch.fold(MART_SALES_DAILY, additions, _adding_up(MART_SALES_DAILY))
 
     return StreamJob("mart_daily", sales, process, MART_SALES_DAILY)
