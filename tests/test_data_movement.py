@@ -222,3 +222,15 @@ def test_a_large_mart_refresh_shuffles_its_sales_packed(
     (plan,) = plans("mart_sales_daily")
     assert (shuffles_with(plan, "pack"), shuffles_with(plan, "store_id", "product_name")) == (1, 0)
     assert tuples(mart) == expected
+
+
+def test_a_large_backfill_shuffles_its_sales_packed(warehouse, sources, monkeypatch):
+    start, end = date(2024, 1, 1), date(2024, 12, 31)
+    expected = tuples(sources.fact().where(F.col("order_date").between(start, end)))
+    tasks = 2 * warehouse.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", max(1, len(expected) // tasks))
+    with written_plans() as plans:
+        fact = backfill_fact(warehouse, sources, start, end).read()
+    (plan,) = plans("fact_sales")
+    assert (shuffles_with(plan, "pack"), shuffles_with(plan, "order_id")) == (1, 0)
+    assert tuples(fact) == expected

@@ -105,7 +105,10 @@ def sales_fact(
 
     A fact that is to be written is best `gathered` by date here, before names double its size.
     """
-    gather_by = FACT_SALES.partition_by if gathered else None
+    gather_by = None
+    if gathered:
+        sales = sales.select([name for name in FACT_SALES.schema.names if name in sales.columns])
+        gather_by = Gathering.of(sales, "order_date", ["order_id"]) or "order_date"
     return with_names(sales, customers, products, gather_by).select(FACT_SALES.schema.names)
 
 
