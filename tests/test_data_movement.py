@@ -17,6 +17,7 @@ from tillmart.plans import queries, rebuilds, sql
 from tillmart.plans.adoption import adopt_tables
 from tillmart.plans.fact import backfill_fact
 from tillmart.plans.mart import refresh_mart
+from tillmart.quality.keys import repeated_keys
 from tillmart.quality.queries import check_mart_key
 from tillmart.quality.sales import control_totals
 from tillmart.reports.queries import fact_sales_as_of
@@ -234,3 +235,15 @@ def test_a_large_backfill_shuffles_its_sales_packed(warehouse, sources, monkeypa
     (plan,) = plans("fact_sales")
     assert (shuffles_with(plan, "pack"), shuffles_with(plan, "order_id")) == (1, 0)
     assert tuples(fact) == expected
+
+
+def test_repeated_keys_are_found_without_hashing_all_that_a_task_reads(spark):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr(
+        """CASE WHEN id IN (1, 59999) THEN 'far apart' WHEN id IN (2, 20000) THEN NULL
+        WHEN id = 4 THEN '' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END AS key"""
+    )
+    repeats = repeated_keys(rows, F.col("key"))
+    before_shuffle, _ = plan_text(repeats).split(") Exchange")
+    assert ") HashAggregate" not in before_shuffle
+    found = repeats.orderBy("key_value").collect()
+    assert found == [(None, 2), ("far apart", 2), ("hot", 20_000)]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillmart.functions.money import total
 from tillmart.functions.text import fold
@@ -14,9 +18,22 @@ from tillmart.session import materialize_as_files, small_tasks
 
 
 def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """Each `key_value` that occurs more than once, with its `row_count`."""
-    counts = rows.groupBy(key.alias("key_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    """Each `key_value` that occurs more than once, with its `row_count`.
+
+    Nearly all keys are unique, so a plain aggregate would hash all that a task reads, however
+    large its file's row groups are. Keys are counted batch by batch instead, which still thins out
+    a hot one, and these counts are sorted and added up after the shuffle.
+    """
+
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch[0].value_counts().flatten(), ["key_value", "row_count"])
+
+    keys = rows.select(key.alias("key_value"))
+    counted = StructType([*keys.schema, StructField("row_count", LongType())])
+    in_all = F.sum("row_count").over(Window.partitionBy("key_value"))
+    counts = keys.mapInArrow(count_each, counted).withColumn("row_count", in_all)
+    return counts.where(F.col("row_count") > 1).distinct()
 
 
 def primary_key_breaches(
