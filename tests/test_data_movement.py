@@ -23,6 +23,7 @@ from tillmart.quality.sales import control_totals
 from tillmart.reports.queries import fact_sales_as_of
 from tillmart.reports.sql import FACT_SALES_AS_OF
 from tillmart.schemas import FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES
+from tillmart.session import fallback_settings
 from tillmart.sources.inputs import Inputs
 from tillmart.streaming.queries import stream_mart_daily
 
@@ -225,6 +226,39 @@ def test_a_large_mart_refresh_shuffles_its_sales_packed(
     assert tuples(mart) == expected
 
 
+@pytest.mark.parametrize("limit", [0, 200])
+def test_names_that_are_not_broadcast_travel_to_the_gathered_sales(
+    warehouse, sources, many_sales, monkeypatch, limit
+):
+    expected_mart, expected_fact = tuples(daily_mart(sources.fact())), tuples(sources.fact())
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    # Spark would broadcast tables as small as these of its own accord.
+    with fallback_settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        with written_plans() as plans:
+            mart = refresh_mart(warehouse, sources).read()
+        fact = sources.fact(gathered=True)
+        for plan in (*plans("mart_sales_daily"), plan_text(fact)):
+            assert not shuffles_with(plan, "price") and not shuffles_with(plan, "store_id")
+        assert (tuples(mart), tuples(fact)) == (expected_mart, expected_fact)
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(27, 1), (6, 2), (4, 3)])
+def test_rows_for_very_many_tasks_are_packed_by_ranges_first(spark, monkeypatch, fan_out, hops):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(gathering, "_FAN_OUT", fan_out)
+    rows = spark.range(0, 2700, 1, 4).selectExpr(
+        "0 AS day",
+        "id AS item",
+        "elt(int(id % 3) + 1, '', NULL, 'é') AS note",
+        "id * 0.5 AS price",
+    )
+    places = frame("_value int, _size bigint, _start bigint", [(0, 2700, 0)])
+    gathered = gathering.Gathering("day", ["item"], places, 27).gather(rows)
+    assert shuffles_with(plan_text(gathered), "pack") == hops
+    arrived = gathered.withColumn("off", F.spark_partition_id() - gathered[gathering.TASK])
+    assert tuples(arrived.drop(gathering.TASK)) == tuples(rows.withColumn("off", F.lit(0)))
+
+
 def test_a_large_backfill_shuffles_its_sales_packed(warehouse, sources, monkeypatch):
     start, end = date(2024, 1, 1), date(2024, 12, 31)
     expected = tuples(sources.fact().where(F.col("order_date").between(start, end)))

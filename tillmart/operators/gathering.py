@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ TASK = "_task"
 
 ROWS_PER_TASK = 200_000
 _ROWS_PER_PACK = 32_768
+
+# A task holds so many bytes of rows for so many destinations, and has at most `_FAN_OUT` of these.
 _BUFFER_BYTES = 16 * 1024 * 1024
+_PACKS_PER_BUFFER = 256
+_FAN_OUT = 2048
 
 
 @dataclass(frozen=True)
@@ -48,33 +53,77 @@ class Gathering:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """`rows` in their tasks, with its number as `TASK`. Grouping by that needs no shuffle."""
+        return _delivered(self._placed(rows), self.tasks)
+
+    def with_values(
+        self, gathered: DataFrame, wanting: DataFrame, keyed: DataFrame, key: str
+    ) -> DataFrame:
+        """Left-join `gathered` rows to a table with one row per `key`, without moving them again.
+
+        `wanting` are those of them that may find a match, as they were before the gathering; none
+        of their keys should be hot. Each task is sent the values of its keys, once each.
+        """
+        wanted = self._placed(wanting).select(key, TASK).repartition(key).distinct()
+        values = wanted.join(keyed, key).repartitionById(self.tasks, TASK)
+        return gathered.join(values.hint("shuffle_hash"), [TASK, key], "left")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
         place = F.col("_start") + F.pmod(F.xxhash64(*self.spread_by), F.col("_size"))
         task = (F.zeroifnull(place) / ROWS_PER_TASK).cast("int").alias(TASK)
         same_value = F.col(self.by).eqNullSafe(F.col("_value"))
-        placed = rows.join(F.broadcast(self.places), same_value, "left").select(*rows.columns, task)
-        return _unpacked(_packed(placed).repartitionById(self.tasks, TASK), rows.schema)
+        return rows.join(F.broadcast(self.places), same_value, "left").select(*rows.columns, task)
+
+
+def _delivered(rows: DataFrame, tasks: int) -> DataFrame:
+    """`rows` in the tasks that their `TASK` names.
 
+    Dealt to ever more tasks at once, packs would shrink and their number would grow with the square
+    of the rows. Beyond `_FAN_OUT` tasks, rows first go to a range of tasks and are packed anew.
+    """
+    hops = max(1, math.ceil(math.log(tasks, _FAN_OUT)))
+    fan_out = math.ceil(tasks ** (1 / hops))
+    widest, *narrower = (fan_out**hop for hop in reversed(range(hops)))
+    packs = _packed(rows, widest, fan_out)
+    for width in narrower:
+        by_range = packs.hint("rebalance", TASK).sortWithinPartitions(TASK)
+        packs = _packed(by_range, width, fan_out, anew=True)
+    return _unpacked(packs.repartitionById(tasks, TASK), rows.drop(TASK).schema)
+
+
+def _packed(rows: DataFrame, width: int, fan_out: int, anew: bool = False) -> DataFrame:
+    """One `pack` per range of `width` tasks and bounded stretch of `rows`, or of packs' rows.
+
+    `TASK` numbers the range. A stretch is long enough to fill the packs of `fan_out` ranges.
+    """
+    buffer_bytes = _BUFFER_BYTES * math.ceil(fan_out / _PACKS_PER_BUFFER)
+    # With many destinations, packs are too small for dictionaries to pay.
+    layout = {"compression": "zstd", "use_dictionary": False, "write_statistics": False}
 
-def _packed(rows: DataFrame) -> DataFrame:
-    """One `pack` per `TASK` and bounded stretch of `rows`."""
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in (pack for batch in batches for pack in batch["pack"]):
+            file = pq.ParquetFile(pa.BufferReader(pack.as_buffer()))
+            yield from file.read(use_threads=False).to_batches()
 
     def packs_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, start = pa.Table.from_batches(batches).sort_by(TASK), 0
-        for task, size in (found.values() for found in held[TASK].value_counts().to_pylist()):
-            own = held.slice(start, size).drop_columns(TASK)
+        ranges = pc.divide(held[TASK], width).value_counts().to_pylist()
+        if width == 1:
+            held = held.drop_columns(TASK)
+        for number, size in (found.values() for found in ranges):
+            own = held.slice(start, size)
             for at in range(0, size, _ROWS_PER_PACK):
-                pack, some = pa.BufferOutputStream(), own.slice(at, _ROWS_PER_PACK)
-                pq.write_table(some, pack, compression="zstd", write_statistics=False)
+                pack = pa.BufferOutputStream()
+                pq.write_table(own.slice(at, _ROWS_PER_PACK), pack, **layout)
                 yield pa.record_batch(
-                    {TASK: pa.array([task], pa.int32()), "pack": [pack.getvalue().to_pybytes()]}
+                    {TASK: pa.array([number], pa.int32()), "pack": [pack.getvalue().to_pybytes()]}
                 )
             start += size
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in opened(batches) if anew else batches:
             held.append(batch)
-            if (size := size + batch.nbytes) >= _BUFFER_BYTES:
+            if (size := size + batch.nbytes) >= buffer_bytes:
                 yield from packs_of(held)
                 held, size = [], 0
         if held:

@@ -60,13 +60,14 @@ def with_dimensions(
 
     A dimension that fits the broadcast limit is sent to the rows. Of a larger one, the most used
     keys are, up to that limit, and only the rows of its other keys are shuffled. Rows that are to
-    be gathered, by a column or a `Gathering`, get the broadcast values afterwards, so they travel
-    without them. All is shuffled in a session that has switched broadcasts off. The inputs are
-    read several times.
+    be gathered by a column get the broadcast values afterwards, so they travel without them. The
+    rows of a `Gathering` get all values afterwards, and no join moves them. All is shuffled in a
+    session that has switched broadcasts off. The inputs are read several times.
     """
+    packed = isinstance(gather_by, Gathering)
 
     def gathered(joined: DataFrame) -> DataFrame:
-        if isinstance(gather_by, Gathering):
+        if packed:
             return gather_by.gather(joined)
         return joined.hint("rebalance", gather_by) if gather_by else joined
 
@@ -76,13 +77,23 @@ def with_dimensions(
             joined = lookup(joined, keyed, [key])
         return gathered(joined)
 
+    if packed:
+        # Otherwise a dimension is computed twice: to be measured and to be joined.
+        with small_tasks(rows.sparkSession):
+            dimensions = {key: materialize_as_files(keyed) for key, keyed in dimensions.items()}
+        joined = gathered(rows)
     sent, rare = _divided_by_use(rows, dimensions)
     for key, keyed in rare.items():
         frequent = F.broadcast(sent[key].select(key))
         keyed = keyed.withColumnsRenamed({name: f"_{name}" for name in keyed.drop(key).columns})
-        shuffled = lookup(joined.join(frequent, key, "left_anti"), keyed, [key])
-        joined = union_all(joined.join(frequent, key, "left_semi"), shuffled)
-    joined = gathered(joined)
+        if packed:
+            wanting = rows.join(frequent, key, "left_anti")
+            joined = gather_by.with_values(joined, wanting, keyed, key)
+        else:
+            shuffled = lookup(joined.join(frequent, key, "left_anti"), keyed, [key])
+            joined = union_all(joined.join(frequent, key, "left_semi"), shuffled)
+    if not packed:
+        joined = gathered(joined)
     for key, keyed in sent.items():
         joined = joined.join(F.broadcast(unpin(keyed, [key])), key, "left")
     for name in (name for key, keyed in rare.items() for name in keyed.drop(key).columns):
